@@ -1,10 +1,11 @@
 """Repairing sales from the product master."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.feeds import source_order
 from tillbook.functions.labels import UNKNOWN_CATEGORY
+from tillbook.functions.reuse import built_once
 from tillbook.functions.text import title_case
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import first_per_group
@@ -28,15 +29,17 @@ def repair_from_master(sales: DataFrame, products: DataFrame, key_profile: DataF
     :param products: one row per product, as :func:`product_lookup` gives it.
     :param key_profile: see :func:`tillbook.operators.joins.lookup_join`.
     """
-    listing = products.select(
-        "product_id", F.lit(True).alias("_listed"), *(F.col(name).alias(f"_listed_{name}") for name in PRODUCT_VALUES)
-    )
+    listing = products.selectExpr("product_id", "true AS _listed", *(f"{c} AS _listed_{c}" for c in PRODUCT_VALUES))
     joined = lookup_join(sales, listing, ["product_id"], spread_by=source_order(sales), key_profile=key_profile)
+    return joined.withColumns(_repairs()).selectExpr(*map(quoted, sales.columns), "price_imputed")
+
+
+@built_once
+def _repairs() -> dict[str, Column]:
     backfill = F.col("_listed") & (F.col("category") == UNKNOWN_CATEGORY)
-    repaired = {
+    return {
         "product_name": F.coalesce("_listed_product_name", title_case(F.col("product_name"))),
         "category": F.when(backfill, F.col("_listed_category")).otherwise(F.col("category")),
         "price": F.coalesce("price", "_listed_price"),
         "price_imputed": F.col("price").isNull() & F.col("_listed_price").isNotNull(),
     }
-    return joined.withColumns(repaired).select(*map(quoted, sales.columns), "price_imputed")

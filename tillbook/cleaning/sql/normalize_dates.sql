@@ -1,5 +1,6 @@
 WITH pieces AS (
     SELECT source, row_no, transaction_date AS text,
+           try_cast(regexp_extract(text, '^(-?\d{1,6})(\.\d+)?$', 1) AS INTEGER) AS serial,
            regexp_extract(
                regexp_replace(text, '^(\d{4}-\d\d?-\d\d?)[ T]([\d:.]+)(Z|[+-]\d\d:\d\d)?$', '\1 \2'),
                '^(.*?)(?: ((?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(\.\d{1,6})?)?))?$',
@@ -10,8 +11,7 @@ WITH pieces AS (
 days AS (
     SELECT *,
            CASE
-               WHEN regexp_full_match(text, '-?\d{1,6}(\.\d+)?')
-                   THEN DATE '1899-12-30' + split_part(text, '.', 1)::INTEGER
+               WHEN serial BETWEEN -81182 AND 106751 THEN DATE '1899-12-30' + serial
                WHEN regexp_full_match(piece.day, '\d{4}-\d\d?-\d\d?') THEN try_strptime(piece.day, '%Y-%m-%d')::DATE
                WHEN piece.fraction <> '' THEN NULL
                WHEN regexp_full_match(piece.day, '\d\d?[/-]\d\d?[/-]\d{4}')

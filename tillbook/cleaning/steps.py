@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import labels
-from tillbook.functions.dates import DATE_LAYOUTS, month_name, parse_timestamp
+from tillbook.functions.dates import DATE_LAYOUTS, month_name, parse_stripped_timestamp
 from tillbook.functions.free_form_dates import parse_free_form
 from tillbook.functions.money import line_revenue
 from tillbook.functions.numbers import normalize_discount
 from tillbook.functions.privacy import mask_email, mask_phone
+from tillbook.functions.reuse import built_once
+from tillbook.functions.text import strip
 from tillbook.operators.projection import with_costly_column
 
 
@@ -18,31 +20,50 @@ def normalize_dates(
     sales: DataFrame, layouts: Sequence[str] = DATE_LAYOUTS, free_form: bool = False, into: str = "transaction_date"
 ) -> DataFrame:
     """Read ``transaction_date`` as a timestamp, or null. ``free_form`` also recovers dates in no listed layout."""
-    raw = F.col("transaction_date")
-    moment = parse_timestamp(raw, layouts)
-    return with_costly_column(sales, into, F.coalesce(moment, parse_free_form(raw)) if free_form else moment)
+    stripped, parsed = _date_reading(into, tuple(layouts), free_form)
+    return with_costly_column(sales.withColumn(into, stripped), into, parsed)
+
+
+@built_once
+def _date_reading(column: str, layouts: tuple[str, ...], free_form: bool) -> tuple[Column, Column]:
+    listed = parse_stripped_timestamp(F.col(column), layouts)
+    parsed = F.coalesce(listed, parse_free_form(F.col(column))) if free_form else listed
+    return strip(F.col("transaction_date")), parsed
 
 
 def standardize_labels(sales: DataFrame, category_aliases: Mapping[str, str] = labels.CATEGORY_ALIASES) -> DataFrame:
     """Bring category, channel, city and payment method to one spelling each."""
-    return sales.withColumns(
-        {
-            "category": labels.standardize_category(F.col("category"), category_aliases),
-            "purchase_location": labels.standardize_channel(F.col("purchase_location")),
-            "city": labels.standardize_city(F.col("city")),
-            "payment_method": labels.standardize_payment(F.col("payment_method")),
-        }
-    )
+    return sales.withColumns(_standard_labels(tuple(category_aliases.items())))
+
+
+@built_once
+def _standard_labels(category_aliases: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    return {
+        "category": labels.standardize_category(F.col("category"), dict(category_aliases)),
+        "purchase_location": labels.standardize_channel(F.col("purchase_location")),
+        "city": labels.standardize_city(F.col("city")),
+        "payment_method": labels.standardize_payment(F.col("payment_method")),
+    }
 
 
 def normalize_discounts(sales: DataFrame) -> DataFrame:
     """Turn the ``discount`` text into a fraction from 0 to 1."""
-    return sales.withColumn("discount", normalize_discount(F.col("discount")))
+    return sales.withColumn("discount", _discount_fraction())
+
+
+@built_once
+def _discount_fraction() -> Column:
+    return normalize_discount(F.col("discount"))
 
 
 def mask_contacts(sales: DataFrame) -> DataFrame:
     """Replace ``email`` and ``phone`` by their masks. ``customer_name`` stays readable."""
-    return sales.withColumns({"email": mask_email(F.col("email")), "phone": mask_phone(F.col("phone"))})
+    return sales.withColumns(_masks())
+
+
+@built_once
+def _masks() -> dict[str, Column]:
+    return {"email": mask_email(F.col("email")), "phone": mask_phone(F.col("phone"))}
 
 
 def add_revenue(sales: DataFrame) -> DataFrame:
@@ -53,6 +74,5 @@ def add_revenue(sales: DataFrame) -> DataFrame:
 def add_date_features(sales: DataFrame) -> DataFrame:
     """Add ``year``, ``month``, ``month_name`` and calendar ``quarter`` to rows whose date is already read."""
     moment = F.col("transaction_date")
-    return sales.withColumns(
-        {"year": F.year(moment), "month": F.month(moment), "month_name": month_name(moment), "quarter": F.quarter(moment)}
-    )
+    features = {"year": F.year, "month": F.month, "month_name": month_name, "quarter": F.quarter}
+    return sales.withColumns({name: feature(moment) for name, feature in features.items()})

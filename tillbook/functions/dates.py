@@ -85,7 +85,11 @@ def parse_timestamp(raw: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Colum
     A serial counts whole days, so its fraction is dropped. Every layout may be followed by ``H:mm`` or
     ``H:mm:ss``. The zone of an ISO timestamp is ignored: sales are dated by the clock of their shop.
     """
-    text = strip(raw)
+    return parse_stripped_timestamp(strip(raw), layouts)
+
+
+def parse_stripped_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """:func:`parse_timestamp` for a column that is already stripped, which makes for a much smaller plan."""
     numeric = _rewrite_for([layout for layout in layouts if "MMM" not in layout])
     named = _rewrite_for([layout for layout in layouts if "MMM" in layout])
     numeric_as_iso = f"{numeric.year}-{numeric.month}-{numeric.day_and_time}"
@@ -126,7 +130,7 @@ def month_number(text: Column) -> Column:
 
 def month_name(moment: Column) -> Column:
     """The full English name of the month, whatever the session's locale and time zone."""
-    return F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(moment))
+    return F.try_element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(moment))
 
 
 def month_start(moment: Column) -> Column:

@@ -31,7 +31,10 @@ def title_case(text: Column) -> Column:
     """
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
     # U+0149 is the one letter whose title form starts with an uncased character.
-    return F.regexp_replace(F.initcap(spaced), rf" (?={_CASED_LETTER}|\x{{02BC}}N)", "")
+    any_text = F.regexp_replace(F.initcap(spaced), rf" (?={_CASED_LETTER}|\x{{02BC}}N)", "")
+    # Most labels are one ASCII word, which needs no Unicode tables.
+    one_word = F.overlay(F.lower(text), F.upper(F.substring(text, 1, 1)), 1, 1)
+    return F.when(text.rlike(r"\A[A-Za-z]*\z"), one_word).otherwise(any_text)
 
 
 def capitalize(text: Column) -> Column:

@@ -45,9 +45,16 @@ def _standardised_position(customers: DataFrame) -> Column:
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        # Each seeding step adds a new position while few are left, so enough steps fill every segment.
         return KMeans(
-            k=segments, weightCol="count", initSteps=segments - 1, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed
+            k=segments,
+            weightCol="count",
+            # Each seeding step adds a new position while few are left, so this many fill every segment.
+            initSteps=segments - 1,
+            # The block solver fails when there are fewer distinct positions than segments.
+            solver="row",
+            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            seed=seed,
         ).fit(points)
 
     return min(run_concurrently(points.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)

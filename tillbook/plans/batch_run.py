@@ -1,6 +1,7 @@
 """The batch job: clean the feeds, then publish the fact and the ten KPI tables as CSV."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def run_workbook_batch(
     output_folder: str,
     options: CleaningOptions = DEFAULT_OPTIONS,
     run_id: str | None = None,
-    extra_columns: tuple[str, ...] = (),
+    extra_columns: Sequence[str] = (),
     text_ids: bool = False,
 ) -> dict[str, int]:
     """:func:`run_batch` over a folder or archive of workbooks. Unusable files and sheets are logged and skipped."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import midnight, month_start
 from tillbook.operators.joins import lookup_join
 from tillbook.reporting.kpis import headline_measures
+from tillbook.schema import quoted
 
 # Each list of a slicer and the fact column that it filters.
 SLICER_LISTS = {"cities": "city", "categories": "category", "payment_methods": "payment_method"}
@@ -108,5 +109,8 @@ def slicer_cube(fact: DataFrame) -> DataFrame:
 
 
 def drill_through(fact: DataFrame, kpi_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fact rows behind the chosen rows of any KPI table, each at most once."""
-    return lookup_join(fact, kpi_rows.select(*keys), keys, "left_semi", spread_by=["row_no"])
+    """The fact rows behind the chosen rows of any KPI table, each at most once. The summary has no keys."""
+    if not keys:
+        return fact
+    behind = lookup_join(fact, kpi_rows.select(*keys), keys, "left_semi", spread_by=["row_no"])
+    return behind.select(*map(quoted, fact.columns))

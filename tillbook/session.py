@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM does not compile methods beyond 8000 bytes, so Spark should not fuse operators into larger ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state outgrows the heap, because no row may be dropped for being late.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

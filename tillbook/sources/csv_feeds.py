@@ -38,8 +38,9 @@ def ingest_csv(deliveries: DataFrame, quarantine_folder: str, text_ids: bool = F
 def csv_sales(deliveries: DataFrame, text_ids: bool = False) -> DataFrame:
     """The well-formed records as a typed feed with ``file_id`` and ``row_no``, their place after the header."""
     records = _records(_files(deliveries)).where(_record_fault().isNull())
-    cells = layout.pick_cells(SALE_COLUMNS, F.col("fields"), F.col("places"))
-    return conform_sales(records.select("file_id", F.col("record_no").alias("row_no"), *cells), "CSV feeds", text_ids)
+    picked = records.withColumn("values", layout.pick_cells(F.col("cells"), F.col("places")))
+    as_text = picked.select("file_id", F.col("record_no").alias("row_no"), *layout.named_cells("values", SALE_COLUMNS))
+    return conform_sales(as_text, "CSV feeds", text_ids)
 
 
 def csv_rejects(deliveries: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def _file_fault() -> Column:
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """The records after the header of every accepted file, cut into ``fields``."""
+    """The records after the header of every accepted file, cut into ``cells``."""
     names = F.col("names")
     records = (
         files.where(_file_fault().isNull())
@@ -88,11 +89,11 @@ def _records(files: DataFrame) -> DataFrame:
         )
         .where(F.col("record_no") > 0)
     )
-    return with_costly_column(records, "fields", _fields(F.col("record")))
+    return with_costly_column(records, "cells", _fields(F.col("record")))
 
 
 def _record_fault() -> Column:
-    fields, width = F.col("fields"), F.col("width")
+    fields, width = F.col("cells"), F.col("width")
     return (
         F.when(fields.isNull(), "unclosed_quote")
         .when(F.size(fields) < width, "too_few_fields")

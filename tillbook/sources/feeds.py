@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 
 from tillbook.functions.headings import normalize_heading
 from tillbook.functions.numbers import nan_to_null, number_text, parse_decimal, parse_whole_number
+from tillbook.functions.reuse import built_once
 from tillbook.schema import MASTER_NAME, PRODUCT_TYPES, PROVENANCE, SALE_TYPES, SOURCE_ORDER, quoted, with_text_ids
 
 log = logging.getLogger(__name__)
@@ -69,23 +70,31 @@ def conform(table: DataFrame, types: Mapping[str, str], name: str) -> DataFrame:
     table = normalize_headers(table)
     if absent := missing_columns(table, types):
         log.warning("%s lacks the columns %s; they are taken as null", name, ", ".join(absent))
+    if "row_no" not in table.columns:
+        table = table.withColumn("row_no", F.monotonically_increasing_id())
     found = {field.name: field.dataType for field in table.schema}
-    row_no = F.col("row_no") if "row_no" in found else F.monotonically_increasing_id()
-    typed = (
-        (convert(F.col(column), found[column], wanted) if column in found else F.lit(None).cast(wanted)).alias(column)
-        for column, wanted in types.items()
-    )
-    others = (quoted(column) for column in found if column not in types and column != "row_no")
-    return table.select(row_no.cast("bigint").alias("row_no"), *typed, *others)
-
-
-def convert(value: Column, found: DataType, wanted: str) -> Column:
-    """A value of any type as ``string``, ``double`` or ``bigint``."""
-    if wanted == "string":
-        return number_text(value) if isinstance(found, FractionalType) else value.cast("string")
-    if wanted == "double":
-        return nan_to_null(value.cast("double")) if isinstance(found, NumericType) else parse_decimal(value.cast("string"))
-    return value.cast("bigint") if isinstance(found, IntegralType) else parse_whole_number(value.cast("string"))
+    wanted = {"row_no": "bigint", **types}
+    typed = (_as_type(column, found.get(column), sql_type) for column, sql_type in wanted.items())
+    return table.select(*typed, *(quoted(column) for column in found if column not in wanted))
+
+
+@built_once
+def _as_type(name: str, found: DataType | None, wanted: str) -> Column:
+    """A column of any type, or an absent one, as ``string``, ``double`` or ``bigint``."""
+    value = F.col(name)
+    if found is None:
+        converted = F.lit(None).cast(wanted)
+    elif wanted == "double":
+        is_number = isinstance(found, NumericType)
+        converted = nan_to_null(value.cast("double")) if is_number else parse_decimal(value.cast("string"))
+    elif wanted == found.simpleString():
+        return value
+    elif wanted == "string":
+        converted = number_text(value) if isinstance(found, FractionalType) else value.cast("string")
+    else:
+        is_integer = isinstance(found, IntegralType)
+        converted = value.cast("bigint") if is_integer else parse_whole_number(value.cast("string"))
+    return converted.alias(name)
 
 
 def normalize_headers(table: DataFrame) -> DataFrame:

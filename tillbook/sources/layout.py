@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.headings import heading_name
+from tillbook.schema import quoted
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +48,14 @@ def places_of(columns: Sequence[str], names: Column) -> Column:
     return F.transform(F.lit(list(columns)), lambda column: F.array_position(names, column).cast("int") - 1)
 
 
-def pick_cells(columns: Sequence[str], cells: Column, places: Column) -> list[Column]:
-    """The wanted columns of a row as text."""
-    return [null_if_missing(F.get(cells, places[index])).alias(column) for index, column in enumerate(columns)]
+def pick_cells(cells: Column, places: Column) -> Column:
+    """The cells of a row at those places, as an array of text in which missing values are null."""
+    return F.transform(places, lambda place: null_if_missing(F.get(cells, place)))
+
+
+def named_cells(picked: str, columns: Sequence[str]) -> list[Column]:
+    """The array column ``picked`` as one column per name."""
+    return [F.expr(f"{picked}[{index}] AS {quoted(name)}") for index, name in enumerate(columns)]
 
 
 def warn_of_mismatches(report: DataFrame) -> None:

@@ -1,11 +1,13 @@
 """A data folder: the raw tables, each a Parquet file or folder named ``<table>.parquet``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.feeds import RawInputs, combine_feeds, conform_master
+from tillbook.concurrency import run_concurrently
 from tillbook.schema import FEED_NAMES, MASTER_NAME
+from tillbook.sources.feeds import RawInputs, combine_feeds, conform_master
 from tillbook.storage.files import Location
 
 WORKBOOK_ARCHIVE = "workbooks"
@@ -22,16 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(Location(spark, table_path(data_dir, name)).require(f"Table {name}").path)
 
 
-def read_sales(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED_NAMES, text_ids: bool = False) -> DataFrame:
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Several tables by name. Their files are listed and their schemas read side by side."""
+    return dict(zip(names, run_concurrently(spark, partial(read_table, spark, data_dir), names)))
+
+
+def read_sales(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED_NAMES) -> DataFrame:
     """The raw rows of all feeds."""
-    return combine_feeds({name: read_table(spark, data_dir, name) for name in feeds}, text_ids)
+    return combine_feeds(read_tables(spark, data_dir, feeds))
 
 
-def read_master(spark: SparkSession, data_dir: str, text_ids: bool = False) -> DataFrame:
+def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the product master, superseded ones included."""
-    return conform_master(read_table(spark, data_dir, MASTER_NAME), text_ids)
+    return conform_master(read_table(spark, data_dir, MASTER_NAME))
 
 
-def read_inputs(spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED_NAMES, text_ids: bool = False) -> RawInputs:
+def read_inputs(
+    spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED_NAMES, text_ids: bool = False
+) -> RawInputs:
     """The feeds and the master, ready for cleaning."""
-    return RawInputs(read_sales(spark, data_dir, feeds, text_ids), read_master(spark, data_dir, text_ids), tuple(feeds))
+    tables = read_tables(spark, data_dir, [*feeds, MASTER_NAME])
+    return RawInputs.of({name: tables[name] for name in feeds}, tables[MASTER_NAME], text_ids)

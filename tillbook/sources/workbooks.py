@@ -14,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.functions.headings import normalize_heading
+from tillbook.operators.projection import with_costly_column
 from tillbook.operators.staging import stage
-from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, PROVENANCE, SALE_COLUMNS, quoted
+from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, PROVENANCE, SALE_COLUMNS
 from tillbook.sources import layout, xlsx
 from tillbook.sources.feeds import RawInputs, conform_master, conform_sales
 
@@ -99,7 +100,7 @@ def _expected_columns() -> Column:
 
 
 def _with_names(chunks: DataFrame) -> DataFrame:
-    return chunks.withColumn("names", layout.column_names(F.col("headings")))
+    return with_costly_column(chunks, "names", layout.column_names(F.col("headings")))
 
 
 def _sheet_layouts(chunks: DataFrame) -> DataFrame:
@@ -108,11 +109,16 @@ def _sheet_layouts(chunks: DataFrame) -> DataFrame:
 
 def _sheet_rows(chunks: DataFrame, sheets: Sequence[str], columns: Sequence[str]) -> DataFrame:
     names = F.col("names")
-    return (
+    rows = (
         _with_names(chunks.where(F.col("sheet").isin(*sheets)))
         .where(~layout.has_collision(names))
         .withColumn("places", layout.places_of(columns, names))
         .select("file_id", "sheet", "places", F.inline("rows"))
-        .select("file_id", "sheet", "sheet_row", *layout.pick_cells(columns, F.col("cells"), F.col("places")))
-        .where(F.coalesce(*map(quoted, columns)).isNotNull())
+    )
+    # Blank rows are recognised on one array. From a filter over all the columns, the optimiser would derive a
+    # constraint for every subset of them.
+    return (
+        with_costly_column(rows, "values", layout.pick_cells(F.col("cells"), F.col("places")))
+        .where(F.array_max("values").isNotNull())
+        .select("file_id", "sheet", "sheet_row", *layout.named_cells("values", columns))
     )
