@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.odd_tables import write_odd_tables
 from tests.support.tables import write_data_dir
+from tillbook.operators.skew import HOT_KEY_SETTING
 from tillbook.session import build_session
 
 
@@ -31,18 +32,27 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name))
+            originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables the way large ones are planned: nothing is broadcast and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Plan small tables the way large ones are planned: no broadcasts, no merged partitions, and hot keys."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            HOT_KEY_SETTING: "5",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

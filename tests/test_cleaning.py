@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import product, sale, write_data_dir
 from tillbook.cleaning import queries
-from tillbook.cleaning.audit import QUARANTINE_TABLE, quarantine
 from tillbook.cleaning.dedup import dedup_by_status, dedup_exact
 from tillbook.cleaning.fact import CleaningOptions, clean_sales, read_fact
+from tillbook.cleaning.rejects import QUARANTINE_TABLE, quarantine
 from tillbook.operators.staging import stage
 from tillbook.reporting.kpis import kpi_tables
 from tillbook.schema import SALE_COLUMNS

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial, reduce
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def test_category(check):
 
 def test_payment_method(check):
     cases = {" upi": "UPI", "NETBANKING": "NetBanking", "upi lite": "Upi Lite", "net banking": "Net Banking"}
-    check(labels.standardize_payment, {**cases, "e-wallet": "E-Wallet", " ": "", None: None})
+    standardize = partial(reduce, lambda value, step: step(value), labels.LABEL_STEPS["payment_method"])
+    check(standardize, {**cases, "e-wallet": "E-Wallet", " ": "", None: None})
 
 
 def test_only_the_unpadded_status_is_successful(check):

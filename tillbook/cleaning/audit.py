@@ -1,4 +1,4 @@
-"""Accounting for the rows that cleaning drops or repairs: as counts, and row by row."""
+"""Counting the rows that each cleaning stage loads, drops or repairs."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,16 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, assess_sales, first_broken_rule, validity_rules
-from tillbook.sources.feeds import RawInputs, data_columns, source_order
-from tillbook.cleaning.steps import mask_contacts
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.ranking import first_per_group
-from tillbook.operators.staging import stage
-from tillbook.schema import MASTER_NAME, SALE_KEY, quoted
-from tillbook.storage.table_store import TableStore
-
-QUARANTINE_TABLE = "rejected_rows"
+from tillbook.cleaning.fact import first_broken_rule, validity_rules
+from tillbook.schema import MASTER_NAME
+from tillbook.sources.feeds import RawInputs, data_columns
 
 _METRIC_OF_REASON = {
     "failed_payment": "failed_payments",
@@ -61,41 +54,3 @@ def quality_audit(inputs: RawInputs, assessed: DataFrame) -> DataFrame:
 def _metrics(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     values = F.create_map(*(part for metric, value in aggregates.items() for part in (F.lit(metric), value)))
     return rows.agg(values.alias("values")).select(F.explode("values").alias("metric", "value"))
-
-
-def rejected_rows(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Every raw row that is not in the fact, with its ``reason``. Contacts are not masked yet.
-
-    For duplicates, ``kept_source`` and ``kept_row_no`` name the report of the sale that was kept instead.
-    """
-    sales = inputs.sales
-    order = source_order(sales)
-    position, sale = F.struct(*order), F.struct(*SALE_KEY).alias("_sale")
-    keyed = sales.select("*", sale)
-    kept_columns = ["source", *(column for column in order if column != "feed_no")]
-    kept = assess_sales(RawInputs(keyed, inputs.master, inputs.sources), options).select(
-        "_sale", F.struct(position.alias("position"), first_broken_rule().alias("reason"), *kept_columns).alias("_kept")
-    )
-    is_duplicate = position != F.col("_kept.position")
-    judged = lookup_join(keyed, stage(kept), ["_sale"], "inner", spread_by=order)
-    first_copies = first_per_group(sales, data_columns(sales), order).select(*order, F.lit(True).alias("_first_copy"))
-    reason = (
-        F.when(F.col("_first_copy").isNull(), "exact_duplicate")
-        .when(is_duplicate, "key_duplicate")
-        .otherwise(F.col("_kept.reason"))
-    )
-    return (
-        judged.where(is_duplicate | F.col("_kept.reason").isNotNull())
-        .join(first_copies, order, "left")
-        .select(
-            *map(quoted, sales.columns),
-            reason.alias("reason"),
-            *(F.when(is_duplicate, F.col("_kept")[column]).alias(f"kept_{column}") for column in kept_columns),
-        )
-    )
-
-
-def quarantine(inputs: RawInputs, folder: str, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Store the rejected rows under ``folder`` with masked contacts, in place of earlier ones, and return them."""
-    with TableStore(inputs.sales.sparkSession, folder).update() as update:
-        return update.replace(QUARANTINE_TABLE, mask_contacts(rejected_rows(inputs, options)))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.feeds import data_columns, source_order
-from tillbook.functions.labels import is_successful
+from tillbook.functions.labels import SUCCESSFUL, is_successful
 from tillbook.operators.ranking import first_per_group
 from tillbook.schema import PROVENANCE, SALE_KEY
+from tillbook.sources.feeds import data_columns, source_order
 
 
 def dedup_exact(sales: DataFrame) -> DataFrame:
@@ -20,32 +20,51 @@ def dedup_exact(sales: DataFrame) -> DataFrame:
     )
 
 
-def precedence(sales: DataFrame, success_first: bool = False) -> Column:
-    """A struct that is greatest for the report of a sale that deduplication keeps.
+def prevailing_first(sales: DataFrame, success_first: bool = False) -> list[Column]:
+    """The order that puts first the report of a sale that deduplication keeps.
 
     The greatest raw status by code point wins and null is least, so ``successful`` beats ``failed``, which
     beats ``Successful``. With ``success_first`` any successful status beats all others. Ties go to source order.
     """
-    status = F.col("payment_status")
+    return [*map(F.desc, _merits(success_first)), *map(F.asc, source_order(sales))]
+
+
+def precedence(sales: DataFrame, success_first: bool = False) -> Column:
+    """:func:`prevailing_first` for use in aggregates: a struct that is greatest for the report that is kept."""
     # Inverting the bits reverses the order of whole numbers and, unlike negation, cannot overflow.
-    earliness = (F.bitwise_not(column).alias(column) for column in source_order(sales))
-    return F.struct(*([is_successful(status).alias("successful")] if success_first else []), status, *earliness)
+    return F.struct(*_merits(success_first), *map(F.bitwise_not, source_order(sales)))
+
+
+def _merits(success_first: bool) -> list[Column]:
+    status = F.col("payment_status")
+    return [is_successful(status), status] if success_first else [status]
 
 
 def dedup_by_status(sales: DataFrame, success_first: bool = False) -> DataFrame:
-    """One whole row per sale: the report with the greatest :func:`precedence`.
+    """One whole row per sale: the report that :func:`prevailing_first` puts first.
 
     Exact copies are reports of the same sale, so this subsumes :func:`dedup_exact` in a single shuffle.
     """
-    return first_per_group(sales, SALE_KEY, [precedence(sales, success_first).desc()])
+    return first_per_group(sales, SALE_KEY, prevailing_first(sales, success_first))
+
+
+def decisive_reports(sales: DataFrame) -> DataFrame:
+    """The reports that are successful or can outrank a successful one. No others have a say in the fact.
+
+    Capitals sort first, so every spelling of success is at least the upper-case one. The filter reaches the scan.
+    """
+    return sales.where(F.col("payment_status") >= SUCCESSFUL.upper())
 
 
 def compare_priorities(sales: DataFrame) -> DataFrame:
     """The row that each sale keeps with success first, and whether that ``rescued`` a paid sale."""
     report = F.struct("source", "row_no", "payment_status")
-    contests = sales.groupBy(*SALE_KEY).agg(
-        F.max_by(report, precedence(sales, success_first=True)).alias("kept"),
-        F.max("payment_status").alias("default_status"),
-    )
     rescued = is_successful(F.col("kept.payment_status")) & ~is_successful(F.col("default_status"))
-    return contests.select("kept.source", "kept.row_no", "transaction_id", "kept.payment_status", rescued.alias("rescued"))
+    return (
+        sales.groupBy(*SALE_KEY)
+        .agg(
+            F.max_by(report, precedence(sales, success_first=True)).alias("kept"),
+            F.max("payment_status").alias("default_status"),
+        )
+        .select("kept.source", "kept.row_no", "transaction_id", "kept.payment_status", rescued.alias("rescued"))
+    )

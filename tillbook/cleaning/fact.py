@@ -4,7 +4,7 @@ The whole job is one shuffle of the feeds, for deduplication, and one join with
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import and_
 
@@ -12,16 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning import steps
-from tillbook.cleaning.dedup import dedup_by_status
-from tillbook.sources.feeds import RawInputs
-from tillbook.cleaning.master import product_lookup, repair_from_master
+from tillbook.cleaning.dedup import decisive_reports, dedup_by_status
+from tillbook.cleaning.master import REPAIR_FLAGS, product_lookup, repair_from_master
 from tillbook.functions.dates import DATE_LAYOUTS
-from tillbook.functions.labels import CATEGORY_ALIASES, UNKNOWN_CATEGORY, is_successful
+from tillbook.functions.labels import CATEGORY_ALIASES, is_successful
+from tillbook.functions.reuse import built_once
+from tillbook.sources.feeds import RawInputs
 from tillbook.sources.tables import read_inputs
 
-# What :func:`assess_sales` notes about a row beyond its cleaned values.
-REPAIR_FLAGS = ("category_unknown", "price_imputed")
-
 
 @dataclass(frozen=True)
 class CleaningOptions:
@@ -36,7 +34,8 @@ class CleaningOptions:
 DEFAULT_OPTIONS = CleaningOptions()
 
 
-def validity_rules() -> dict[str, Column]:
+@built_once
+def validity_rules() -> Mapping[str, Column]:
     """What a repaired sale must satisfy, under the reason given when it does not, in the order of checking."""
     return {
         "failed_payment": is_successful(F.col("payment_status")),
@@ -46,6 +45,7 @@ def validity_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def is_valid() -> Column:
     """Whether an assessed sale belongs in the fact. As a conjunction, each rule is pushed down on its own."""
     return reduce(and_, validity_rules().values())
@@ -57,14 +57,16 @@ def first_broken_rule() -> Column:
 
 
 def repair_sales(
-    sales: DataFrame, products: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS, key_profile: DataFrame | None = None
+    sales: DataFrame, products: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS, raw: DataFrame | None = None
 ) -> DataFrame:
-    """Give every row its cleaned values, derived columns and ``REPAIR_FLAGS``. No row is added or dropped."""
+    """Give every row its cleaned values, derived columns and ``REPAIR_FLAGS``. No row is added or dropped.
+
+    :param raw: the rows from which ``sales`` were deduplicated, where best-sellers are cheaper to count.
+    """
     return (
         sales.transform(steps.normalize_dates, options.date_layouts, options.free_form_dates)
         .transform(steps.standardize_labels, options.category_aliases)
-        .withColumn("category_unknown", F.col("category") == UNKNOWN_CATEGORY)
-        .transform(repair_from_master, products, key_profile)
+        .transform(repair_from_master, products, sales if raw is None else raw)
         .transform(steps.normalize_discounts)
         .transform(steps.mask_contacts)
         .transform(steps.add_revenue)
@@ -73,9 +75,9 @@ def repair_sales(
 
 
 def assess_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One repaired row per sale, valid or not. The fact, the audit and the quarantine all start from it."""
+    """One repaired row per sale, valid or not. The fact and the audit both start from it."""
     sales = dedup_by_status(inputs.sales, options.success_first)
-    return repair_sales(sales, product_lookup(inputs.master), options, key_profile=inputs.sales)
+    return repair_sales(sales, product_lookup(inputs.master), options, raw=inputs.sales)
 
 
 def valid_sales(assessed: DataFrame) -> DataFrame:
@@ -83,9 +85,14 @@ def valid_sales(assessed: DataFrame) -> DataFrame:
     return assessed.where(is_valid()).drop(*REPAIR_FLAGS)
 
 
+def flagged_fact(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The cleaned fact with its ``REPAIR_FLAGS``. Reports that have no say in it are not even shuffled."""
+    return assess_sales(replace(inputs, sales=decisive_reports(inputs.sales)), options).where(is_valid())
+
+
 def clean_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The cleaned fact: provenance, the sale columns, any extra columns, revenue and the calendar fields."""
-    return valid_sales(assess_sales(inputs, options))
+    return flagged_fact(inputs, options).drop(*REPAIR_FLAGS)
 
 
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import first_per_group
 from tillbook.schema import PRODUCT_COLUMNS, PRODUCT_VALUES, quoted
 
+# What the repair notes about a row beyond its cleaned values.
+REPAIR_FLAGS = ("category_unknown", "price_imputed")
+
 
 def product_lookup(master: DataFrame) -> DataFrame:
     """The last master row of each product, nulls and all. Rows without an id are ignored."""
@@ -19,27 +22,29 @@ def product_lookup(master: DataFrame) -> DataFrame:
     return first_per_group(listed, ["product_id"], [F.desc(column) for column in order])
 
 
-def repair_from_master(sales: DataFrame, products: DataFrame, key_profile: DataFrame | None = None) -> DataFrame:
-    """Correct names, impute prices and backfill categories with one join, and add ``price_imputed``.
+def repair_from_master(sales: DataFrame, products: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Correct names, impute prices and backfill categories with one join, and add the ``REPAIR_FLAGS``.
 
     The master's name wins over the feed's, but the feed's price and category win over the master's. Only an
     ``Unknown`` category is replaced, by whatever the master lists, even null.
 
     :param sales: rows whose category is already standardised.
     :param products: one row per product, as :func:`product_lookup` gives it.
-    :param key_profile: see :func:`tillbook.operators.joins.lookup_join`.
+    :param raw: the rows from which ``sales`` were derived, where best-sellers are cheaper to count.
     """
     listing = products.selectExpr("product_id", "true AS _listed", *(f"{c} AS _listed_{c}" for c in PRODUCT_VALUES))
-    joined = lookup_join(sales, listing, ["product_id"], spread_by=source_order(sales), key_profile=key_profile)
-    return joined.withColumns(_repairs()).selectExpr(*map(quoted, sales.columns), "price_imputed")
+    sold = (sales if raw is None else raw).groupBy("product_id").count()
+    joined = lookup_join(sales, listing, ["product_id"], spread_by=source_order(sales), key_counts=sold)
+    return joined.withColumns(_repairs()).selectExpr(*map(quoted, sales.columns), *REPAIR_FLAGS)
 
 
 @built_once
 def _repairs() -> dict[str, Column]:
-    backfill = F.col("_listed") & (F.col("category") == UNKNOWN_CATEGORY)
+    unknown = F.col("category") == UNKNOWN_CATEGORY
     return {
         "product_name": F.coalesce("_listed_product_name", title_case(F.col("product_name"))),
-        "category": F.when(backfill, F.col("_listed_category")).otherwise(F.col("category")),
+        "category": F.when(F.col("_listed") & unknown, F.col("_listed_category")).otherwise(F.col("category")),
         "price": F.coalesce("price", "_listed_price"),
+        "category_unknown": unknown,
         "price_imputed": F.col("price").isNull() & F.col("_listed_price").isNotNull(),
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.cleaning import audit, dedup, master, steps
+from tillbook.cleaning import audit, dedup, master, rejects, steps
 from tillbook.cleaning.fact import assess_sales, read_fact
 from tillbook.functions.free_form_dates import parse_free_form
 from tillbook.operators.staging import scratch_folder
@@ -92,5 +92,5 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed rows that cleaning drops, and list them with their reasons."""
-    stored = audit.quarantine(read_inputs(spark, data_dir), scratch_folder(spark, "quarantine"))
+    stored = rejects.quarantine(read_inputs(spark, data_dir), scratch_folder(spark, "quarantine"))
     return stored.select(*ROW_ID, "transaction_id", "reason", "kept_source", "kept_row_no")

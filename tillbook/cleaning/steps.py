@@ -1,6 +1,8 @@
 """The row-by-row cleaning steps. Each maps a table to a table, so they chain with ``DataFrame.transform``."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,18 +34,22 @@ def _date_reading(column: str, layouts: tuple[str, ...], free_form: bool) -> tup
 
 
 def standardize_labels(sales: DataFrame, category_aliases: Mapping[str, str] = labels.CATEGORY_ALIASES) -> DataFrame:
-    """Bring category, channel, city and payment method to one spelling each."""
-    return sales.withColumns(_standard_labels(tuple(category_aliases.items())))
+    """Bring category, channel, city and payment method to one spelling each.
+
+    A step mentions its input several times. As a projection of its own it computes that input once, where nested
+    expressions would repeat it for every mention.
+    """
+    return reduce(DataFrame.withColumns, _label_projections(tuple(category_aliases.items())), sales)
 
 
 @built_once
-def _standard_labels(category_aliases: tuple[tuple[str, str], ...]) -> dict[str, Column]:
-    return {
-        "category": labels.standardize_category(F.col("category"), dict(category_aliases)),
-        "purchase_location": labels.standardize_channel(F.col("purchase_location")),
-        "city": labels.standardize_city(F.col("city")),
-        "payment_method": labels.standardize_payment(F.col("payment_method")),
-    }
+def _label_projections(category_aliases: tuple[tuple[str, str], ...]) -> list[dict[str, Column]]:
+    category_steps = [partial(labels.standardize_category, aliases=dict(category_aliases))]
+    steps_of = {"category": category_steps, **labels.LABEL_STEPS}
+    return [
+        {label: step(F.col(label)) for label, step in zip(steps_of, steps) if step}
+        for steps in zip_longest(*steps_of.values())
+    ]
 
 
 def normalize_discounts(sales: DataFrame) -> DataFrame:
@@ -68,11 +74,20 @@ def _masks() -> dict[str, Column]:
 
 def add_revenue(sales: DataFrame) -> DataFrame:
     """Add ``revenue`` to rows whose discount is already a fraction."""
-    return sales.withColumn("revenue", line_revenue(F.col("price"), F.col("quantity"), F.col("discount")))
+    return sales.withColumn("revenue", _revenue())
+
+
+@built_once
+def _revenue() -> Column:
+    return line_revenue(F.col("price"), F.col("quantity"), F.col("discount"))
 
 
 def add_date_features(sales: DataFrame) -> DataFrame:
     """Add ``year``, ``month``, ``month_name`` and calendar ``quarter`` to rows whose date is already read."""
-    moment = F.col("transaction_date")
+    return sales.withColumns(_date_features())
+
+
+@built_once
+def _date_features() -> dict[str, Column]:
     features = {"year": F.year, "month": F.month, "month_name": month_name, "quarter": F.quarter}
-    return sales.withColumns({name: feature(moment) for name, feature in features.items()})
+    return {name: feature(F.col("transaction_date")) for name, feature in features.items()}

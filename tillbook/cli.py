@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillbook import catalog
-from tillbook.cleaning.audit import quarantine
 from tillbook.cleaning.fact import CleaningOptions
 from tillbook.cleaning.master import product_lookup
+from tillbook.cleaning.rejects import quarantine
 from tillbook.plans import batch_run, fact_ledger, product_dimension
 from tillbook.schema import FEED_NAMES
 from tillbook.session import build_session

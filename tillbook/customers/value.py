@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import midnight, month_start
 from tillbook.functions.money import comparable
+from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.ordered import group_total, scan_in_order, sum_before
 from tillbook.operators.staging import stage
-from tillbook.reporting.kpis import grouped
 
 TOP_SCORE = 5
 
 
 def rfm_measures(fact: DataFrame, as_of: date) -> DataFrame:
     """Each customer's days since the last sale, number of sales and revenue, over the sales before ``as_of``."""
-    return grouped(fact.where(F.col("transaction_date") < midnight(as_of)), "customer_id").agg(
-        F.datediff(F.lit(as_of), F.max("transaction_date")).alias("recency_days"),
-        F.count("*").alias("frequency"),
-        F.sum("revenue").alias("monetary"),
+    return aggregate_by(
+        fact.where(F.col("transaction_date") < midnight(as_of)),
+        ["customer_id"],
+        recency_days=F.datediff(F.lit(as_of), F.max("transaction_date")),
+        frequency=F.count("*"),
+        monetary=F.sum("revenue"),
     )
 
 
@@ -59,10 +61,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
     Sales are reduced to customer months first, so the calendar bounds every window, even the walk-in account's.
     """
-    months = grouped(fact.withColumn("month_start", month_start(F.col("transaction_date"))), "customer_id", "month_start")
+    dated = fact.withColumn("month_start", month_start(F.col("transaction_date")))
     active = F.col("active_customers")
     return (
-        months.agg(F.sum("revenue").alias("revenue"))
+        aggregate_by(dated, ["customer_id", "month_start"], revenue=F.sum("revenue"))
         .withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_id")))
         .groupBy("cohort_month", (_month_index("month_start") - _month_index("cohort_month")).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import capitalize, fold, look_up, strip, title_case
 
 UNKNOWN_CATEGORY = "Unknown"
+SUCCESSFUL = "successful"
 
 # Lower-cased category spellings and the category that each stands for.
 CATEGORY_ALIASES = {
@@ -31,22 +32,19 @@ def standardize_category(text: Column, aliases: Mapping[str, str] = CATEGORY_ALI
     return F.coalesce(look_up(fold(text), aliases), F.lit(UNKNOWN_CATEGORY))
 
 
-def standardize_channel(text: Column) -> Column:
-    """`` ONLINE `` gives ``Online`` and ``IN STORE`` gives ``In store``."""
-    return capitalize(strip(text))
-
-
-def standardize_city(text: Column) -> Column:
-    """Strip and title-case. Misspellings stay apart; see :mod:`tillbook.quality.spellings`."""
-    return title_case(strip(text))
+def usual_payment_spelling(method: Column) -> Column:
+    """A title-cased payment method as it is usually written: ``Upi`` gives ``UPI``, but ``Upi Lite`` stays."""
+    return F.coalesce(look_up(method, PAYMENT_SPELLINGS), method)
 
 
-def standardize_payment(text: Column) -> Column:
-    """Strip and title-case, except for the methods in ``PAYMENT_SPELLINGS``."""
-    method = title_case(strip(text))
-    return F.coalesce(look_up(method, PAYMENT_SPELLINGS), method)
+# The steps that standardise each free-text label, in order. They leave misspellings apart.
+LABEL_STEPS = {
+    "purchase_location": (strip, capitalize),
+    "city": (strip, title_case),
+    "payment_method": (strip, title_case, usual_payment_spelling),
+}
 
 
 def is_successful(status: Column) -> Column:
     """Whether a payment went through. Case is ignored but padding is not, and null means no."""
-    return F.lower(status).eqNullSafe("successful")
+    return F.lower(status).eqNullSafe(SUCCESSFUL)

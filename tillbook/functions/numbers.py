@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import strip
 
 # Spark's casts also accept ``1d``, ``0x1p3`` and ``NaN``, so the syntax is checked first.
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"\A[+-]?\d+\z"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_INTEGER = r"[+-]?\d+"
+_INFINITY = r"[+-]?(?i:inf(?:inity)?)"
 
 
 def nan_to_null(number: Column) -> Column:
@@ -17,8 +18,15 @@ def nan_to_null(number: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read an optional sign, digits with an optional point, and an optional exponent as a double."""
-    number = strip(text)
-    return F.when(number.rlike(_DECIMAL), number.try_cast("double"))
+    return _parse_double(text, _DECIMAL)
+
+
+def _parse_double(text: Column, syntax: str) -> Column:
+    return F.regexp_substr(strip(text), F.lit(_whole_text(syntax))).try_cast("double")
+
+
+def _whole_text(syntax: str) -> str:
+    return rf"\A(?:{syntax})\z"
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -27,8 +35,8 @@ def parse_whole_number(text: Column) -> Column:
     No double is involved, so ids beyond 2**53 keep every digit.
     """
     number = strip(text)
-    return F.when(number.rlike(_INTEGER), number.try_cast("bigint")).when(
-        number.rlike(_DECIMAL) & _is_whole(number), number.try_cast("decimal(38, 0)").try_cast("bigint")
+    return F.when(number.rlike(_whole_text(_INTEGER)), number.try_cast("bigint")).when(
+        number.rlike(_whole_text(_DECIMAL)) & _is_whole(number), number.try_cast("decimal(38, 0)").try_cast("bigint")
     )
 
 
@@ -46,8 +54,11 @@ def number_text(number: Column) -> Column:
     return F.when(whole == number, whole.cast("string")).when(~F.isnan(number), number.cast("string"))
 
 
+def parse_discount(text: Column) -> Column:
+    """Read a discount as the number that it states, which may be infinite, or null."""
+    return _parse_double(text, f"{_DECIMAL}|{_INFINITY}")
+
+
 def normalize_discount(text: Column) -> Column:
     """Read a discount as a fraction. Junk means no discount; numbers are clipped to 0..1, never rescaled."""
-    infinite = F.when(strip(text).rlike(r"(?i)\A\+?inf(?:inity)?\z"), 1.0)
-    number = F.coalesce(parse_decimal(text), infinite, F.lit(0.0))
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), number))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), parse_discount(text)))

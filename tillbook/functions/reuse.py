@@ -17,7 +17,7 @@ def built_once(build: Callable[..., Expressions]) -> Callable[..., Expressions]:
     used again for as long as their Spark context lives.
     """
 
-    @lru_cache(maxsize=16)
+    @lru_cache(maxsize=256)
     def build_for(_context: Hashable, *arguments: Hashable) -> Expressions:
         return build(*arguments)
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 # Every white-space character; the ideographic space U+3000 is the last one in Unicode.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
 def strip(text: Column) -> Column:
     """Remove outer white space. Unlike ``trim`` this covers tabs, line breaks and no-break spaces."""
-    # Searching the character list is slow, so values that start and end in visible ASCII skip it.
-    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    # Searching the full character list is slow, and ASCII text needs only its first few.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def fold(text: Column) -> Column:
@@ -32,9 +33,8 @@ def title_case(text: Column) -> Column:
     spaced = F.regexp_replace(text, f"{_CASED_LETTER}+", " $0")
     # U+0149 is the one letter whose title form starts with an uncased character.
     any_text = F.regexp_replace(F.initcap(spaced), rf" (?={_CASED_LETTER}|\x{{02BC}}N)", "")
-    # Most labels are one ASCII word, which needs no Unicode tables.
-    one_word = F.overlay(F.lower(text), F.upper(F.substring(text, 1, 1)), 1, 1)
-    return F.when(text.rlike(r"\A[A-Za-z]*\z"), one_word).otherwise(any_text)
+    # Most labels are plain words, for which ``initcap`` is right as it is.
+    return F.when(text.rlike(r"\A[A-Za-z ]*\z"), F.initcap(text)).otherwise(any_text)
 
 
 def capitalize(text: Column) -> Column:

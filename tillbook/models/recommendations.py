@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import midnight
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.ordered import scan_in_order, sum_before
+from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.staging import stage
 from tillbook.products.baskets import MIN_BASKETS, basket_lines
@@ -76,14 +76,15 @@ def _popular_candidates(owned: DataFrame, picks: int) -> DataFrame:
     that the customer owns, and that one ranks no lower than the number owned plus ``picks``. This stays exact
     for a walk-in account that has bought nearly everything, without gathering its purchases in one place.
     """
-    buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("place"), F.lit(1).alias("one"))
-    ranked = scan_in_order(buyers, [], ["place", "product_id"], ahead=sum_before("one"))
+    buyers = owned.groupBy("product_id").agg((-F.count("*")).alias("place"))
+    ranked = scan_in_order(buyers, [], ["place", "product_id"], ahead=count_before())
     ranking = stage(ranked.select("product_id", (F.col("ahead") + 1).alias("popularity_rank")))
     customers = owned.groupBy("customer_id").count()
 
     rank = F.col("popularity_rank")
     owned_ranks = lookup_join(owned, ranking, ["product_id"], "inner", spread_by=["customer_id"])
-    counted = lookup_join(owned_ranks, customers, ["customer_id"], "inner", spread_by=["product_id"], key_profile=owned)
-    anchors = counted.where(rank < F.col("count") + picks).select("customer_id", rank).union(customers.select("customer_id", F.lit(0)))
+    counted = lookup_join(owned_ranks, customers, ["customer_id"], spread_by=["product_id"], key_counts=customers)
+    near_top = counted.where(rank < F.col("count") + picks).select("customer_id", rank)
+    anchors = near_top.union(customers.select("customer_id", F.lit(0)))
     following = stage(anchors).withColumn("popularity_rank", F.explode(F.sequence(rank + 1, rank + picks)))
     return lookup_join(following, ranking, ["popularity_rank"], "inner", spread_by=["customer_id"])

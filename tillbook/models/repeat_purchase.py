@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import sum_or_zero
 from tillbook.models.logistic import fit_and_score
+from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.staging import stage
-from tillbook.reporting.kpis import grouped
 
 HALF_LIVES_IN_DAYS = (30, 90, 365)
 # Ages are clamped so that a stray date such as 1899-12-30 does not make an outlier of its customer.
@@ -23,7 +23,8 @@ PENALTY = 1.0
 
 def predict_repeat_purchase(fact: DataFrame, cutoff: date, months_ahead: int = 3) -> DataFrame:
     """For each customer known at ``cutoff``, the ``probability`` of buying in the next months, and what happened."""
-    days = grouped(fact.withColumn("sale_day", F.col("transaction_date").cast("date")), "customer_id", "sale_day").count()
+    dated = fact.withColumn("sale_day", F.col("transaction_date").cast("date"))
+    days = aggregate_by(dated, ["customer_id", "sale_day"], count=F.count("*"))
     customers = stage(
         days.groupBy("customer_id").agg(
             _as_seen_on(F.add_months(F.lit(cutoff), -months_ahead), F.lit(cutoff)).alias("then"),

@@ -50,5 +50,6 @@ def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that remain between merged nodes."""
     one_end = lookup_join(edges, merges.toDF("a", "merged_a"), ["a"], spread_by=["b"])
-    both_ends = lookup_join(one_end, merges.toDF("b", "merged_b"), ["b"], spread_by=["a"], key_profile=edges)
+    degrees = edges.groupBy("b").count()
+    both_ends = lookup_join(one_end, merges.toDF("b", "merged_b"), ["b"], spread_by=["a"], key_counts=degrees)
     return _without_loops(both_ends.select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.ordered import scan_in_order, sum_before
+from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import stage
 
 NARROW_BASKET = 128
@@ -23,7 +23,9 @@ _BASKET = ["prefix", "basket"]
 _PAIR = ["prefix", "a", "b"]
 
 
-def frequent_itemsets(lines: DataFrame, min_baskets: int, max_size: int, narrow_basket: int = NARROW_BASKET) -> DataFrame:
+def frequent_itemsets(
+    lines: DataFrame, min_baskets: int, max_size: int, narrow_basket: int = NARROW_BASKET
+) -> DataFrame:
     """The sets of 2 to ``max_size`` items that at least ``min_baskets`` baskets hold.
 
     :param lines: distinct, non-null ``basket`` and ``item`` values, best a staged table.
@@ -70,7 +72,8 @@ def _pairs_in_any_baskets(members: DataFrame, wide_baskets: DataFrame, min_baske
     wide = stage(lookup_join(members, wide_baskets, _BASKET, "inner", spread_by=["item"]))
     in_narrow = _pairs_in_narrow(narrow)
     only_in_wide = _pairs_shared_by_wide(wide, min_baskets).withColumn("baskets", F.lit(0))
-    candidates = _count_pairs(in_narrow).unionByName(only_in_wide).groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))
+    proposed = _count_pairs(in_narrow).unionByName(only_in_wide)
+    candidates = proposed.groupBy(*_PAIR).agg(F.max("baskets").alias("baskets"))
     return in_narrow.unionByName(stage(_probe_wide(stage(candidates), wide, min_baskets)))
 
 
@@ -80,8 +83,8 @@ def _pairs_shared_by_wide(wide: DataFrame, min_baskets: int) -> DataFrame:
     The narrowest of ``min_baskets`` shared baskets is not among the ``min_baskets - 1`` widest of either item,
     so each item leaves those out. However wide the widest baskets are, they yield no candidates.
     """
-    widest_first = wide.withColumns({"width": -F.col("width"), "one": F.lit(1)})
-    ranked = scan_in_order(widest_first, ["prefix", "item"], ["width", "basket"], wider=sum_before("one"))
+    widest_first = wide.withColumn("width", -F.col("width"))
+    ranked = scan_in_order(widest_first, ["prefix", "item"], ["width", "basket"], wider=count_before())
     rest = stage(ranked.where(F.col("wider") >= min_baskets - 1).select(*_BASKET, "item"))
     firsts, seconds = rest.withColumnRenamed("item", "a"), rest.withColumnRenamed("item", "b")
     met = lookup_join(firsts, seconds, _BASKET, "inner", spread_by=["a"], rows_per_salt=NARROW_BASKET)
@@ -94,7 +97,8 @@ def _probe_wide(candidates: DataFrame, wide: DataFrame, min_baskets: int) -> Dat
     reached = candidates
     for item, other in (("a", "b"), ("b", "a")):
         counts = reach.toDF("prefix", item, f"reach_{item}")
-        reached = lookup_join(reached, counts, ["prefix", item], "inner", spread_by=[other], key_profile=candidates)
+        partners = candidates.groupBy("prefix", item).count()
+        reached = lookup_join(reached, counts, ["prefix", item], "inner", spread_by=[other], key_counts=partners)
     a_is_rarer = F.col("reach_a") <= F.col("reach_b")
     hopeful = reached.where(F.col("baskets") + F.least("reach_a", "reach_b") >= min_baskets).select(
         *_PAIR,
@@ -103,6 +107,6 @@ def _probe_wide(candidates: DataFrame, wide: DataFrame, min_baskets: int) -> Dat
     )
     members = wide.select(*_BASKET, "item")
     with_one = lookup_join(stage(hopeful), members, ["prefix", "item"], "inner", spread_by=["partner"])
-    partners = members.withColumnRenamed("item", "partner")
-    with_both = lookup_join(with_one, partners, [*_BASKET, "partner"], "left_semi", spread_by=["item"])
+    as_partners = members.withColumnRenamed("item", "partner")
+    with_both = lookup_join(with_one, as_partners, [*_BASKET, "partner"], "left_semi", spread_by=["item"])
     return with_both.select(*_BASKET, "a", "b")

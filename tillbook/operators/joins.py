@@ -1,4 +1,4 @@
-"""An equi-join that broadcasts its right side only if that is small, and salts hot keys otherwise."""
+"""Joins that hold up under hot keys, and broadcast only what is measured or bounded to be small."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,10 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+from tillbook.operators.skew import hot_keys
 
-# The bound on the broadcast list of hot keys. Any key outside it holds less than a 10,000th of the rows.
-MAX_HOT_KEYS = 10_000
+# A Bloom filter has this many sections of this many 64-bit words: 16 MB of bits, however many keys it holds.
+FILTER_SECTIONS = 1024
+WORDS_PER_SECTION = 2048
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -30,8 +31,8 @@ def lookup_join(
     how: str = "left",
     *,
     spread_by: Sequence[str],
-    key_profile: DataFrame | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
+    key_counts: DataFrame | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a ``table`` of any size.
 
@@ -42,33 +43,42 @@ def lookup_join(
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param spread_by: columns that differ between the rows of one key. The salt is their hash rather than a
         random number, so a retried task sends every row where it went before.
-    :param key_profile: a table that is cheaper to scan than ``rows`` and has about the same key frequencies.
+    :param key_counts: the keys with about their ``count`` in ``rows``, if that is to be had for less than counting.
+    :param rows_per_salt: a limit below the usual one, for joins in which each row finds many partners.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot_keys = _hot_keys(rows if key_profile is None else key_profile, keys, rows_per_salt)
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    hot = hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, rows_per_salt)
+    salts = F.coalesce(F.col("_pieces"), F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """The most frequent keys and their numbers of salts. Exact counts make both join sides agree on them."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .select(F.struct(*keys).alias("_hot_key"), "_salts")
-        .orderBy(F.desc("_salts"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-    )
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: Column) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and a few others, found without shuffling ``rows``.
+
+    The wanted keys are reduced to a Bloom filter of fixed size, in which each sets three bits of one word. Null
+    equals null, and the keys must have the same types in both tables.
+
+    :param section: a whole number that the keys determine, such as their day. Where the wanted keys crowd into a
+        few sections, only those fill up and the filter stays selective in all the others.
+    """
+    word = F.pmod(section, F.lit(FILTER_SECTIONS)) * WORDS_PER_SECTION + F.pmod("_hash", F.lit(WORDS_PER_SECTION))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48)))
+
+    def placed(table: DataFrame) -> DataFrame:
+        return table.withColumn("_hash", F.xxhash64(*keys)).withColumns({"_word": word, "_bits": bits})
+
+    bloom_filter = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+    looked_up = placed(rows).join(F.broadcast(bloom_filter), "_word")
+    return looked_up.where("_set_bits & _bits = _bits").drop("_hash", "_word", "_bits", "_set_bits")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,28 +1,34 @@
 """Running totals, neighbours and as-of joins over ordered groups of any size.
 
-A plain window puts a whole group in one task. Here the rows are range-partitioned into slices of even size,
-which cuts a hot group into as many pieces as it needs. The window runs inside each slice, and a one-row summary
-of each piece carries its effect over to the other pieces of the same group.
+A plain window puts a whole group in one task, so it is used only for groups that are counted to be small. The
+rows of hot groups are range-partitioned into slices of even size, which cuts each into as many pieces as it needs.
+The window runs inside each slice, and a one-row summary of each piece carries its effect over to the other pieces
+of the same group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import null_safe_join
+from tillbook.operators.skew import hot_keys
 from tillbook.operators.staging import stage
 
 
 class Measure(NamedTuple):
-    """A window aggregate that can be computed piecewise."""
+    """A window aggregate of the SQL expression ``value`` that can be computed piecewise."""
 
-    column: str
+    value: str
     frame: Callable[[WindowSpec, Sequence[str]], WindowSpec]
     aggregate: Callable[[Column], Column]
     summarize_piece: Callable[[Column, Column], Column]
     add_other_pieces: Callable[[Column, Column], Column]
+    without_rows: int | None = None
+
+
+Measures = Mapping[str, Measure]
 
 
 def _rows_before(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
@@ -45,10 +51,16 @@ def sum_before(column: str) -> Measure:
         _rows_before,
         F.sum,
         summarize_piece=lambda value, position: F.sum(value),
-        add_other_pieces=lambda own, others: F.zeroifnull(own) + F.zeroifnull(others),
+        add_other_pieces=lambda own, others: own + F.zeroifnull(others),
+        without_rows=0,
     )
 
 
+def count_before() -> Measure:
+    """The number of the group's earlier rows."""
+    return sum_before("1")
+
+
 def group_total(column: str) -> Measure:
     """The sum over all the group's rows."""
     return Measure(
@@ -89,13 +101,32 @@ def scan_in_order(rows: DataFrame, /, groups: Sequence[str], order: Sequence[str
     result well defined, and it lets a group be cut between any two rows.
     """
     if not groups:
-        return scan_in_order(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
+        return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures).drop("_all")
+    rows = stage(rows)
+    hot = hot_keys(rows.groupBy(F.xxhash64(*groups).alias("group")).count())
+    hot_groups = [group for (group,) in hot.select("_hot_key.group").collect()]
+    if not hot_groups:
+        return _scan_whole_groups(rows, groups, order, measures)
+    is_hot = F.xxhash64(*groups).isin(hot_groups)
+    return _scan_whole_groups(rows.where(~is_hot), groups, order, measures).unionByName(
+        _scan_in_slices(rows.where(is_hot), groups, order, measures)
+    )
+
+
+def _scan_whole_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
+    group = Window.partitionBy(*groups)
+    return rows.withColumns(
+        {
+            name: F.coalesce(m.aggregate(F.expr(m.value)).over(m.frame(group, order)), F.lit(m.without_rows))
+            for name, m in measures.items()
+        }
+    )
+
+
+def _scan_in_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Measures) -> DataFrame:
     # Range bounds come from a sample. Staging fixes them, so that summaries and rows agree on the slices.
     sliced = stage(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = Window.partitionBy(*groups, "_slice")
-    within_piece = sliced.withColumns(
-        {name: m.aggregate(F.col(m.column)).over(m.frame(piece, order)) for name, m in measures.items()}
-    )
+    within_piece = _scan_whole_groups(sliced, [*groups, "_slice"], order, measures)
     carried = F.broadcast(_carried_between_pieces(sliced, groups, order, measures))
     return (
         null_safe_join(within_piece, carried, [*groups, "_slice"], "left")
@@ -105,7 +136,7 @@ def scan_in_order(rows: DataFrame, /, groups: Sequence[str], order: Sequence[str
 
 
 def _carried_between_pieces(
-    sliced: DataFrame, groups: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    sliced: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
     """What each piece of a cut group needs from the others.
 
@@ -113,14 +144,14 @@ def _carried_between_pieces(
     """
     position = F.struct(*order)
     pieces = sliced.groupBy(*groups, "_slice").agg(
-        *(m.summarize_piece(F.col(m.column), position).alias(name) for name, m in measures.items())
+        *(m.summarize_piece(F.expr(m.value), position).alias(name) for name, m in measures.items())
     )
     group = Window.partitionBy(*groups)
     carried = (m.aggregate(F.col(name)).over(m.frame(group, ["_slice"])).alias(name) for name, m in measures.items())
     return (
-        pieces.select(*groups, "_slice", F.struct(*carried).alias("_carried"), F.count("*").over(group).alias("_pieces"))
+        pieces.withColumns({"_carried": F.struct(*carried), "_pieces": F.count("*").over(group)})
         .where(F.col("_pieces") > 1)
-        .drop("_pieces")
+        .select(*groups, "_slice", "_carried")
     )
 
 
@@ -150,10 +181,10 @@ def as_of_join(
 
     event_turn, nearest = {"backward": (-1, last_before), "forward": (1, first_after)}[direction]
     event = F.struct(*(name for name in events.columns if name not in keys)).alias("_event")
+    dated_events = events.dropna(subset=[*keys, event_time])
     timeline = rows.select("*", *on_timeline(row_time, 0, row_order)).unionByName(
-        events.dropna(subset=[*keys, event_time]).select(*keys, event, *on_timeline(event_time, event_turn, event_order)),
-        allowMissingColumns=True,
+        dated_events.select(*keys, event, *on_timeline(event_time, event_turn, event_order)), allowMissingColumns=True
     )
-    scanned = scan_in_order(stage(timeline), keys, ["_time", "_turn"], _nearest=nearest("_event"))
+    scanned = scan_in_order(timeline, keys, ["_time", "_turn"], _nearest=nearest("_event"))
     match = F.when(F.col("_time").isNotNull(), F.col("_nearest"))
     return scanned.where(F.col("_event").isNull()).select(*rows.columns, match.alias(into))

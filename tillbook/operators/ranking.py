@@ -14,7 +14,7 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     is. Unlike ``max_by`` over a struct of the whole row, this leaves unused columns to be pruned at the scan.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= n)
+    return rows.withColumn(rank, position).where(f"{rank} <= {n}")
 
 
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:

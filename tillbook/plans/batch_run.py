@@ -11,7 +11,7 @@ from tillbook.cleaning.audit import quality_audit
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, assess_sales, valid_sales
 from tillbook.concurrency import run_concurrently
 from tillbook.functions.money import sum_or_zero
-from tillbook.operators.ordered import scan_in_order, sum_before
+from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.reporting.kpis import KPI_INPUT_COLUMNS, KPI_TABLES, kpi_tables
 from tillbook.sources.deliveries import read_deliveries
@@ -102,12 +102,12 @@ def published_kpi_records(exports: ExportFolder) -> DataFrame:
             F.input_file_name().alias("file"),
             # One task reads a file from start to end, so these ids ascend with the records of each file.
             F.monotonically_increasing_id().alias("read_order"),
-            F.lit(1).alias("one"),
             F.concat_ws("|", *(F.concat_ws("", key) for key in KPI_TABLES[name].keys)).alias("label"),
             F.col(KPI_TABLES[name].revenue_column).alias("revenue"),
         )
         for name, table in exports.read().items()
         if name in KPI_TABLES
     )
-    numbered = scan_in_order(stage(reduce(DataFrame.union, records)), ["output_name"], ["file", "read_order"], earlier=sum_before("one"))
+    stacked = reduce(DataFrame.union, records)
+    numbered = scan_in_order(stacked, ["output_name"], ["file", "read_order"], earlier=count_before())
     return numbered.select("output_name", (F.col("earlier") + 1).alias("record_no"), "label", "revenue")

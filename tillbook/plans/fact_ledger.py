@@ -1,37 +1,49 @@
 """The cleaned fact as a stored table that is kept current load by load.
 
-The table is a ledger. A report that takes the lead for its sale is entered as an ``insert``, and the report that
-it displaces as a ``delete``. So a load writes only what it changes, even when its late rows reach into every past
-month. Leading reports that fail a cleaning rule are entered too, marked as not ``valid``: they are no part of the
-fact, but they must still keep out weaker reports that arrive later.
-
-All reports of a sale share their raw date, so the ledger is partitioned by sale month and a load reads only the
-key columns of the months that it touches.
+A report that takes the lead for its sale is inserted into the ledger, and the report that it displaces is listed
+as deleted. So a load writes only what it changes, even when its late rows reach into every past month; readers
+leave the deleted rows out, and compaction removes them for good. Leading reports that fail a cleaning rule are
+inserted too, marked as not ``valid``: they are no part of the fact, but they must still keep out weaker reports
+that arrive later.
+
+All reports of a sale share their raw date, so the ledger is partitioned by sale month. A load scans the months
+that it touches through a Bloom filter of its sales, so it shuffles its own rows and their rivals, not the history.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.dedup import dedup_by_status, precedence
-from tillbook.cleaning.fact import DEFAULT_OPTIONS, REPAIR_FLAGS, CleaningOptions, is_valid, repair_sales
+from tillbook.cleaning.dedup import decisive_reports, prevailing_first
+from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, is_valid, repair_sales
+from tillbook.cleaning.master import REPAIR_FLAGS
+from tillbook.cleaning.steps import normalize_dates
 from tillbook.functions.dates import month_key
+from tillbook.operators.joins import null_safe_join, possible_matches
 from tillbook.operators.ranking import first_per_group
 from tillbook.operators.staging import scratch_scope, stage
-from tillbook.schema import ROW_ID, SALE_KEY, quoted
-from tillbook.storage.table_store import TableStore, Update, partitions_of
+from tillbook.schema import ID_COLUMNS
+from tillbook.sources.feeds import source_order
+from tillbook.storage.table_store import Snapshot, TableStore, Update, partitions_of
 
 LEDGER_TABLE = "fact_ledger"
+# The deleted rows that are still in the ledger's files, and those that compaction has taken out.
+DELETED_TABLE = "fact_deleted"
+PURGED_TABLE = "fact_purged"
+
+MAX_FOLDERS_PER_MONTH = 128
 
-_BOOKKEEPING = ("load_no", "change", "sale", "precedence", "valid")
+_SALE_KEY = (*ID_COLUMNS, "quantity", "raw_date")
+_BOOKKEEPING = ("load_no", "raw_date", "valid")
 
-# What a delete entry repeats of the displaced report: enough to identify it and to take it out of running totals.
-_RETRACTED = (
-    *ROW_ID,
-    "sale",
-    "precedence",
+# Enough of a report to rank it against others, to name it in the change log, and to add it to running totals.
+_ESSENTIALS = (
+    "load_no",
     "valid",
-    "transaction_id",
-    "customer_id",
+    "source",
+    *_SALE_KEY,
+    "payment_status",
     "customer_name",
     "category",
     "transaction_date",
@@ -52,64 +64,108 @@ def merge_load(
 
 
 def enter_load(
-    update: Update, load_no: int, sales: DataFrame, products: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS
+    update: Update,
+    load_no: int,
+    sales: DataFrame,
+    products: DataFrame,
+    options: CleaningOptions = DEFAULT_OPTIONS,
+    totals_only: bool = False,
 ) -> DataFrame:
-    """Write a load's entries within a larger update, and return the changes that they make to the fact."""
-    challengers = stage(_challengers(sales, products, options))
-    if LEDGER_TABLE in update:
-        entered = update.read(LEDGER_TABLE, partitions_of(challengers, _sale_month())).where(_is_insert())
-    else:
-        entered = challengers.limit(0)
-    # A lead only ever passes to a better report, so the best insert of a sale is the one that holds it now.
-    rivals = entered.select(*_RETRACTED).join(challengers.select("sale"), "sale", "left_semi")
-    holders = first_per_group(rivals, ["sale"], [F.desc("precedence")]).select("sale", F.struct(*_RETRACTED).alias("holder"))
-
-    holder = F.col("holder")
-    changes = F.when(holder.isNull(), F.lit(["insert"])).otherwise(F.lit(["insert", "delete"]))
-    values = (
-        F.when(_is_insert(), F.col(quoted(name))).otherwise(holder[name] if name in _RETRACTED else None).alias(name)
-        for name in challengers.columns
-    )
-    entries = (
-        challengers.join(holders, "sale", "left")
-        .where(holder.isNull() | (F.col("precedence") > holder["precedence"]))
-        .withColumn("change", F.explode(changes))
-        .select(F.lit(load_no).alias("load_no"), "change", *values)
-    )
-    return update.append(LEDGER_TABLE, entries, _sale_month()).where("valid")
+    """Write a load within a larger update, and return its part of the :func:`change_log`.
 
-
-def change_log(store: TableStore) -> DataFrame:
-    """Every row that entered or left the fact, with its ``load_no`` and ``change``."""
-    return store.read(LEDGER_TABLE).where("valid").drop("sale", "precedence", "valid")
+    :param totals_only: keep just the columns that running totals need, for a ledger that nobody reads as a fact.
+    """
+    reports = decisive_reports(sales).withColumns({"load_no": F.lit(load_no), "raw_date": F.col("transaction_date")})
+    # The load number comes last, so that a stored report beats a replay of itself.
+    order = [*prevailing_first(sales, options.success_first), F.col("load_no")]
+
+    def insert_leaders(contest: DataFrame) -> DataFrame:
+        leaders = first_per_group(contest, _SALE_KEY, order).where("_arrived").drop("_arrived")
+        entries = repair_sales(leaders, products, options, raw=sales).withColumn("valid", is_valid())
+        kept = _essentials(entries) if totals_only else entries.drop(*REPAIR_FLAGS)
+        return _essentials(update.append(LEDGER_TABLE, kept, _sale_month()))
+
+    arrived = reports.withColumn("_arrived", F.lit(True))
+    if LEDGER_TABLE not in update:
+        return _as_inserts(insert_leaders(arrived))
+    # A lead only ever passes to a better report, so the best stored report of a sale is the one that holds it.
+    holders = stage(first_per_group(_stored_rivals(update, reports, options), _SALE_KEY, order))
+    defending = holders.select(*_SALE_KEY, "payment_status", *source_order(sales), "load_no")
+    inserted = insert_leaders(arrived.unionByName(defending, allowMissingColumns=True))
+    displaced = null_safe_join(holders, inserted.select(*_SALE_KEY), _SALE_KEY, "left_semi").where("valid")
+    deleted = update.append(DELETED_TABLE, displaced.withColumn("deleted_in", F.lit(load_no)))
+    return _as_inserts(inserted).unionByName(_as_deletes(deleted))
 
 
 def current_fact(store: TableStore, months: set[int] | None = None) -> DataFrame:
     """The fact as of the last load, or only some ``months`` of it, given as numbers such as 202403."""
-    entries = store.snapshot().read(LEDGER_TABLE, months).where("valid")
-    # A report's precedence ends in its place in source order, so it identifies the report.
-    deleted = entries.where(~_is_insert()).select("precedence")
-    return entries.where(_is_insert()).join(deleted, "precedence", "left_anti").drop(*_BOOKKEEPING)
+    return _without_deleted(store.snapshot(), months).where("valid").drop(*_BOOKKEEPING)
 
 
-def compact_ledger(store: TableStore, max_folders: int = 32) -> None:
-    """Rewrite into few files each month that more than ``max_folders`` loads have added to. Run it between loads."""
+def change_log(store: TableStore) -> DataFrame:
+    """Every row that entered or left the fact, with the ``load_no`` in which it did and the kind of ``change``."""
+    tables = store.snapshot()
+    readings = [
+        (LEDGER_TABLE, _as_inserts),
+        (DELETED_TABLE, _as_deletes),
+        (PURGED_TABLE, _as_inserts),
+        (PURGED_TABLE, _as_deletes),
+    ]
+    changes = (read(tables.read(name)) for name, read in readings if name in tables or name == LEDGER_TABLE)
+    return reduce(DataFrame.unionByName, changes)
+
+
+def compact_ledger(store: TableStore, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
+    """:func:`compact_months` as a commit of its own, to be run between loads."""
     with store.update() as update:
-        months = {month for month, folders in update.segments(LEDGER_TABLE).items() if len(folders) > max_folders}
-        if months:
-            update.replace_partitions(LEDGER_TABLE, update.read(LEDGER_TABLE, months), _sale_month(), months)
+        compact_months(update, max_folders)
+
+
+def compact_months(update: Update, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
+    """Rewrite each month that more than ``max_folders`` loads have added to, in few files and without deleted rows.
+
+    This changes neither the fact nor the change log.
+    """
+    months = {month for month, folders in update.segments(LEDGER_TABLE).items() if len(folders) > max_folders}
+    if not months:
+        return
+    update.replace_partitions(LEDGER_TABLE, _without_deleted(update, months), _sale_month(), months)
+    if DELETED_TABLE in update:
+        deleted, rewritten = update.read(DELETED_TABLE), _sale_month().isin(months)
+        update.append(PURGED_TABLE, deleted.where(rewritten))
+        update.replace(DELETED_TABLE, deleted.where(~rewritten))
+
+
+def _stored_rivals(tables: Snapshot, reports: DataFrame, options: CleaningOptions) -> DataFrame:
+    """All stored reports of the sales that ``reports`` are about, and of a few other sales."""
+    dated = normalize_dates(reports, options.date_layouts, options.free_form_dates)
+    stored = _essentials(tables.read(LEDGER_TABLE, partitions_of(dated, _sale_month())))
+    sale_day = F.zeroifnull(F.unix_date(F.col("transaction_date").cast("date")))
+    return possible_matches(stored, dated, _SALE_KEY, section=sale_day)
+
+
+def _without_deleted(tables: Snapshot, months: set[int] | None) -> DataFrame:
+    entries = tables.read(LEDGER_TABLE, months)
+    if DELETED_TABLE not in tables:
+        return entries
+    entry_id = ["load_no", *source_order(entries)]
+    return null_safe_join(entries, tables.read(DELETED_TABLE).select(*entry_id), entry_id, "left_anti")
+
+
+def _essentials(entries: DataFrame) -> DataFrame:
+    return entries.select(*_ESSENTIALS, *source_order(entries))
+
+
+def _as_inserts(entries: DataFrame) -> DataFrame:
+    return _changes(entries, "insert")
 
 
-def _challengers(sales: DataFrame, products: DataFrame, options: CleaningOptions) -> DataFrame:
-    """The load's best report of each sale, cleaned, beside the raw key and rank with which it competes."""
-    ranked = dedup_by_status(sales, options.success_first).withColumns(
-        {"sale": F.struct(*SALE_KEY), "precedence": precedence(sales, options.success_first)}
-    )
-    return repair_sales(ranked, products, options, key_profile=sales).withColumn("valid", is_valid()).drop(*REPAIR_FLAGS)
+def _as_deletes(deleted: DataFrame) -> DataFrame:
+    return _changes(deleted.withColumn("load_no", F.col("deleted_in")), "delete")
 
 
-def _is_insert() -> Column:
-    return F.col("change") == "insert"
+def _changes(entries: DataFrame, change: str) -> DataFrame:
+    return _essentials(entries).where("valid").withColumn("change", F.lit(change)).drop("valid", "raw_date")
 
 
 def _sale_month() -> Column:

@@ -28,10 +28,18 @@ def products_bought_together(fact: DataFrame, min_baskets: int = MIN_BASKETS) ->
     pairs = frequent_itemsets(lines, min_baskets, max_size=2).select(
         F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), "baskets"
     )
-    with_a = lookup_join(pairs, holders.toDF("product_a", "baskets_a"), ["product_a"], spread_by=["product_b"])
-    with_both = lookup_join(with_a, holders.toDF("product_b", "baskets_b"), ["product_b"], spread_by=["product_a"], key_profile=pairs)
+    counted = pairs
+    for side in "ab":
+        product = f"product_{side}"
+        counted = lookup_join(
+            counted,
+            holders.toDF(product, f"baskets_{side}"),
+            [product],
+            spread_by=["product_a", "product_b"],
+            key_counts=pairs.groupBy(product).count(),
+        )
     confidence_a, confidence_b = F.col("baskets") / F.col("baskets_a"), F.col("baskets") / F.col("baskets_b")
-    return with_both.select(
+    return counted.select(
         *pairs.columns,
         confidence_a.alias("confidence_a"),
         confidence_b.alias("confidence_b"),

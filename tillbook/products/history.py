@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_revenue
-from tillbook.operators.ordered import as_of_join, first_after, last_before, scan_in_order, sum_before
+from tillbook.operators.ordered import as_of_join, count_before, first_after, last_before, scan_in_order
 from tillbook.operators.ranking import first_per_group
 from tillbook.schema import PRODUCT_VALUES, ROW_ID
 from tillbook.sources.feeds import source_order
@@ -17,14 +17,17 @@ def product_history(master: DataFrame) -> DataFrame:
     version.
     """
     listed = master.where(F.col("product_id").isNotNull())
-    entries = first_per_group(listed, ["product_id", "loaded_at"], [F.desc(name) for name in source_order(master)])
-    entries = entries.select("product_id", F.col("loaded_at").alias("valid_from"), F.struct(*PRODUCT_VALUES).alias("entry"))
+    entries = first_per_group(listed, ["product_id", "loaded_at"], list(map(F.desc, source_order(master)))).select(
+        "product_id", F.col("loaded_at").alias("valid_from"), F.struct(*PRODUCT_VALUES).alias("entry")
+    )
     changes = (
         scan_in_order(entries, ["product_id"], ["valid_from"], previous=last_before("entry"))
         .where(~F.col("entry").eqNullSafe(F.col("previous")))
-        .select("product_id", "valid_from", "entry.*", F.lit(1).alias("one"))
+        .select("product_id", "valid_from", "entry.*")
+    )
+    versions = scan_in_order(
+        changes, ["product_id"], ["valid_from"], earlier=count_before(), valid_to=first_after("valid_from")
     )
-    versions = scan_in_order(changes, ["product_id"], ["valid_from"], earlier=sum_before("one"), valid_to=first_after("valid_from"))
     version = (F.col("earlier") + 1).cast("int").alias("version")
     return versions.select("product_id", version, *PRODUCT_VALUES, "valid_from", "valid_to")
 
@@ -32,7 +35,7 @@ def product_history(master: DataFrame) -> DataFrame:
 def price_at_sale_time(fact: DataFrame, master: DataFrame) -> DataFrame:
     """Each sale with the ``list_price`` of its day, and its revenue had that price been imputed instead of today's.
 
-    :param fact: valid sales that still have their ``price_imputed`` flag.
+    :param fact: the result of :func:`tillbook.cleaning.fact.flagged_fact`.
     """
     order, measures = source_order(fact), ("price", "quantity", "discount", "revenue", "price_imputed")
     priced = as_of_join(

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import group_total, scan_in_order, sum_before
 from tillbook.operators.staging import stage
-from tillbook.reporting.kpis import grouped
 from tillbook.schema import ROW_ID
 
 
@@ -16,8 +16,8 @@ def median_prices(fact: DataFrame, min_rows: int = 1) -> DataFrame:
     Spark's ``median`` holds all of a group's distinct values in one task. This counts rows per price and finds
     the middle by a running count instead, which spreads a best-seller's prices over many tasks.
     """
-    histogram = grouped(fact.where(F.col("price") > 0), "product_id", "price").count()
-    counted = scan_in_order(histogram, ["product_id"], ["price"], cheaper=sum_before("count"), rows=group_total("count"))
+    prices = aggregate_by(fact.where(F.col("price") > 0), ["product_id", "price"], count=F.count("*"))
+    counted = scan_in_order(prices, ["product_id"], ["price"], cheaper=sum_before("count"), rows=group_total("count"))
 
     def price_at(position: Column) -> Column:
         return F.min(F.when(F.col("cheaper") + F.col("count") >= position, F.col("price")))
@@ -31,7 +31,11 @@ def price_outliers(fact: DataFrame, factor: float = 3, min_rows: int = 5) -> Dat
     """The sales whose price is not positive, or more than ``factor`` times off their product's median."""
     sales = stage(fact.where(F.col("product_id").isNotNull()).select(*ROW_ID, "product_id", "price", "revenue"))
     price, median = F.col("price"), F.col("median_price")
-    flag = F.when(price <= 0, "not_positive").when(price * factor < median, "too_low").when(price > median * factor, "too_high")
+    flag = (
+        F.when(price <= 0, "not_positive")
+        .when(price * factor < median, "too_low")
+        .when(price > median * factor, "too_high")
+    )
     return (
         lookup_join(sales, stage(median_prices(sales, min_rows)), ["product_id"], "inner", spread_by=ROW_ID)
         .select(*ROW_ID, "product_id", price, median, "revenue", flag.alias("flag"))
@@ -48,10 +52,13 @@ def discount_response(fact: DataFrame) -> DataFrame:
     quantity, discount = F.col("quantity"), F.col("discount")
     discount_varies, quantity_varies = F.min(discount) < F.max(discount), F.min(quantity) < F.max(quantity)
     covariance = F.covar_pop(quantity, discount)
-    slope = F.when(discount_varies, F.when(quantity_varies, F.try_divide(covariance, F.var_pop(discount))).otherwise(0.0))
-    return grouped(fact.where(discount < 1), "category").agg(
-        F.count("*").alias("sale_rows"),
-        slope.alias("slope"),
-        (F.avg(quantity) - slope * F.avg(discount)).alias("intercept"),
-        F.when(quantity_varies, slope * F.try_divide(covariance, F.var_pop(quantity))).alias("r_squared"),
+    fitted = F.when(quantity_varies, F.try_divide(covariance, F.var_pop(discount))).otherwise(0.0)
+    slope = F.when(discount_varies, fitted)
+    return aggregate_by(
+        fact.where(discount < 1),
+        ["category"],
+        sale_rows=F.count("*"),
+        slope=slope,
+        intercept=F.avg(quantity) - slope * F.avg(discount),
+        r_squared=F.when(quantity_varies, slope * F.try_divide(covariance, F.var_pop(quantity))),
     )

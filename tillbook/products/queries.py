@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning.fact import assess_sales, is_valid, read_fact
+from tillbook.cleaning.fact import flagged_fact, read_fact
 from tillbook.products import baskets, history, prices
 from tillbook.sources.tables import read_inputs, read_master
 
@@ -15,7 +15,7 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale beside the list price of its day, which sizes the error of imputing today's price."""
     inputs = read_inputs(spark, data_dir)
-    return history.price_at_sale_time(assess_sales(inputs).where(is_valid()), inputs.master)
+    return history.price_at_sale_time(flagged_fact(inputs), inputs.master)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

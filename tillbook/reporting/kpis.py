@@ -7,10 +7,11 @@ A grouped table leaves out the rows that are null in one of its keys, so it may
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import comparable, format_count, format_money, format_percent, round_kpi, sum_or_zero
+from tillbook.operators.grouping import aggregate_by
 
 TOP_CUSTOMERS = 20
 
@@ -18,14 +19,9 @@ CUSTOMER_KEYS = ("customer_id", "customer_name")
 PRODUCT_KEYS = ("product_id", "product_name", "category")
 
 
-def grouped(fact: DataFrame, *keys: str) -> GroupedData:
-    """The rows that have a value in every key, grouped by those keys. Empty text is a value."""
-    return fact.dropna(subset=keys).groupBy(*keys)
-
-
 def revenue_by(fact: DataFrame, *keys: str) -> DataFrame:
     """The unordered ``total_revenue`` of each combination of keys."""
-    return grouped(fact, *keys).agg(F.sum("revenue").alias("total_revenue"))
+    return aggregate_by(fact, keys, total_revenue=F.sum("revenue"))
 
 
 def best_first(keys: Sequence[str]) -> list[Column]:
@@ -99,17 +95,18 @@ def revenue_monthly(fact: DataFrame) -> DataFrame:
 
 def city_category(fact: DataFrame) -> DataFrame:
     """Transactions and revenue per city and category. Only rows with a transaction id count as transactions."""
-    return grouped(fact, "city", "category").agg(*_transactions_and_revenue()).orderBy("city", "category")
+    return aggregate_by(fact, ["city", "category"], **_transactions_and_revenue()).orderBy("city", "category")
 
 
 def quarterly(fact: DataFrame) -> DataFrame:
     """Transactions, revenue, distinct customers and the mean discount fraction per calendar quarter."""
-    customers, discount = F.count_distinct("customer_id"), F.avg("discount")
-    return (
-        grouped(fact, "year", "quarter")
-        .agg(*_transactions_and_revenue(), customers.alias("unique_customers"), discount.alias("avg_discount"))
-        .orderBy("year", "quarter")
-    )
+    return aggregate_by(
+        fact,
+        ["year", "quarter"],
+        **_transactions_and_revenue(),
+        unique_customers=F.count_distinct("customer_id"),
+        avg_discount=F.avg("discount"),
+    ).orderBy("year", "quarter")
 
 
 def top_customers(fact: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -117,8 +114,8 @@ def top_customers(fact: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     return ranked_revenue(fact, *CUSTOMER_KEYS).limit(n)
 
 
-def _transactions_and_revenue() -> list[Column]:
-    return [F.count("transaction_id").alias("transactions"), F.sum("revenue").alias("revenue")]
+def _transactions_and_revenue() -> dict[str, Column]:
+    return {"transactions": F.count("transaction_id"), "revenue": F.sum("revenue")}
 
 
 class KpiTable(NamedTuple):

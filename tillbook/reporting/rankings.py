@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import comparable
-from tillbook.operators.ordered import group_total, scan_in_order, sum_before
+from tillbook.operators.ordered import count_before, group_total, scan_in_order, sum_before
 from tillbook.operators.ranking import top_per_group, top_ranked
-from tillbook.operators.staging import stage
 from tillbook.reporting.kpis import PRODUCT_KEYS, best_first, revenue_by
 
 
@@ -25,12 +24,12 @@ def top_products_by_city_category(fact: DataFrame, n: int = 3) -> DataFrame:
 def product_revenue_classes(fact: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Rank all products that earn something, and class each by the share of revenue ranked before it."""
     revenue = F.col("total_revenue")
-    totals = revenue_by(fact, "product_id").withColumns({"place": -comparable(revenue), "one": F.lit(1)})
+    totals = revenue_by(fact, "product_id").withColumn("place", -comparable(revenue))
     ranked = scan_in_order(
-        stage(totals.where(F.col("place") < 0)),
+        totals.where(F.col("place") < 0),
         groups=[],
         order=["place", "product_id"],
-        products_before=sum_before("one"),
+        products_before=count_before(),
         revenue_before=sum_before("total_revenue"),
         all_revenue=group_total("total_revenue"),
     )

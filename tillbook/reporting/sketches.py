@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.reporting.kpis import grouped
+from tillbook.operators.grouping import aggregate_by
 from tillbook.storage.table_store import TableStore
 
 SKETCH_TABLE = "customer_sketches"
@@ -25,7 +25,7 @@ FREQUENT_ITEM_MARGIN = 0.0005
 def customer_sketches(fact: DataFrame) -> DataFrame:
     """One summary of the customers of each city and quarter. Ids may be numbers or text."""
     customers = F.hll_sketch_agg("customer_id", HLL_PRECISION)
-    return grouped(fact, "city", "year", "quarter").agg(F.count("*").alias("sale_rows"), customers.alias("customers"))
+    return aggregate_by(fact, ["city", "year", "quarter"], sale_rows=F.count("*"), customers=customers)
 
 
 def store_customer_sketches(fact: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +36,8 @@ def store_customer_sketches(fact: DataFrame, folder: str) -> DataFrame:
 
 def estimate_unique_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per city and quarter, per city, per quarter and overall, from the summaries alone."""
-    groups = sketches.groupingSets([["city", "year", "quarter"], ["city"], ["year", "quarter"], []], "city", "year", "quarter")
+    finest = ["city", "year", "quarter"]
+    groups = sketches.groupingSets([finest, ["city"], ["year", "quarter"], []], *finest)
     parts = F.concat_ws("_", *(F.when(F.col(name).isNotNull(), name) for name in ("city", "quarter")))
     return groups.agg(
         F.sum("sale_rows").alias("sale_rows"),
@@ -47,9 +48,9 @@ def estimate_unique_customers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(fact: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per category and percentile, the revenue of a row whose rank is close to that percentile."""
     values = F.percentile_approx("revenue", [percentile / 100 for percentile in percentiles], PERCENTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), values)
     return (
-        grouped(fact, "category")
-        .agg(F.count("*").alias("sale_rows"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"))
+        aggregate_by(fact, ["category"], sale_rows=F.count("*"), values=by_percentile)
         .select("*", F.explode("values").alias("percentile", "approx_value"))
         .select("category", "percentile", "sale_rows", "approx_value")
     )
@@ -60,7 +61,8 @@ def frequent_products(fact: DataFrame, min_share: float = 0.005) -> DataFrame:
     if min_share < 2 * FREQUENT_ITEM_MARGIN:
         raise ValueError(f"Shares below {2 * FREQUENT_ITEM_MARGIN} are too small for the summary to resolve")
     threshold = min_share - FREQUENT_ITEM_MARGIN
-    leaders = F.expr(f"approx_top_k(product_id, {int(1 / (threshold - FREQUENT_ITEM_MARGIN / 2))}, {FREQUENT_ITEM_COUNTERS})")
+    most_leaders = int(1 / (threshold - FREQUENT_ITEM_MARGIN / 2))
+    leaders = F.expr(f"approx_top_k(product_id, {most_leaders}, {FREQUENT_ITEM_COUNTERS})")
     return (
         fact.where(F.col("product_id").isNotNull())
         .groupBy("year")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import share
-from tillbook.reporting.kpis import grouped, revenue_by
+from tillbook.operators.grouping import aggregate_by
+from tillbook.reporting.kpis import revenue_by
 
 WEEK_DAYS = 7
 
@@ -24,7 +25,7 @@ def category_growth(fact: DataFrame) -> DataFrame:
 def daily_revenue(fact: DataFrame) -> DataFrame:
     """Rows and revenue per sale day and category."""
     dated = fact.withColumn("sale_day", F.col("transaction_date").cast("date"))
-    return grouped(dated, "sale_day", "category").agg(F.count("*").alias("transactions"), F.sum("revenue").alias("revenue"))
+    return aggregate_by(dated, ["sale_day", "category"], transactions=F.count("*"), revenue=F.sum("revenue"))
 
 
 def daily_revenue_trend(fact: DataFrame) -> DataFrame:
@@ -48,4 +49,5 @@ def _with_quiet_days(daily: DataFrame) -> DataFrame:
     )
     days = months.withColumn("sale_day", F.explode(F.sequence("first_day", F.last_day("first_day"))))
     sold = F.try_element_at("sales", F.col("sale_day"))
-    return days.select("category", "sale_day", *(F.zeroifnull(sold[name]).alias(name) for name in ("transactions", "revenue")))
+    figures = (F.zeroifnull(sold[name]).alias(name) for name in ("transactions", "revenue"))
+    return days.select("category", "sale_day", *figures)

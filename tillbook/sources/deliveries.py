@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import size_in_bytes
-from tillbook.operators.ordered import scan_in_order, sum_before
+from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import stage
 from tillbook.storage.files import Location
 
@@ -33,7 +33,7 @@ def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame
     if is_archive(path):
         return spread(spark.read.parquet(path).select(*DELIVERY_COLUMNS))
     files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    listing = scan_in_order(files.select("path", F.lit(1).alias("one")), [], ["path"], earlier=sum_before("one"))
+    listing = scan_in_order(files.select("path"), [], ["path"], earlier=count_before())
     numbers = stage(listing.select("path", (F.col("earlier") + 1).alias("file_id")))
     return files.join(numbers, "path", "left").select("file_id", F.col("path").alias("file_name"), "content")
 

@@ -74,27 +74,26 @@ def conform(table: DataFrame, types: Mapping[str, str], name: str) -> DataFrame:
         table = table.withColumn("row_no", F.monotonically_increasing_id())
     found = {field.name: field.dataType for field in table.schema}
     wanted = {"row_no": "bigint", **types}
-    typed = (_as_type(column, found.get(column), sql_type) for column, sql_type in wanted.items())
-    return table.select(*typed, *(quoted(column) for column in found if column not in wanted))
+    conversions = {column: _conversion(column, found.get(column), sql_type) for column, sql_type in wanted.items()}
+    typed = table.withColumns({column: value for column, value in conversions.items() if value is not None})
+    order = list({**wanted, **found})
+    return typed if order == list(found) else typed.select(*map(quoted, order))
 
 
 @built_once
-def _as_type(name: str, found: DataType | None, wanted: str) -> Column:
-    """A column of any type, or an absent one, as ``string``, ``double`` or ``bigint``."""
+def _conversion(name: str, found: DataType | None, wanted: str) -> Column | None:
+    """A column of any type, or an absent one, as ``string``, ``double`` or ``bigint``; ``None`` if it is that already."""
     value = F.col(name)
     if found is None:
-        converted = F.lit(None).cast(wanted)
-    elif wanted == "double":
-        is_number = isinstance(found, NumericType)
-        converted = nan_to_null(value.cast("double")) if is_number else parse_decimal(value.cast("string"))
-    elif wanted == found.simpleString():
-        return value
-    elif wanted == "string":
-        converted = number_text(value) if isinstance(found, FractionalType) else value.cast("string")
-    else:
-        is_integer = isinstance(found, IntegralType)
-        converted = value.cast("bigint") if is_integer else parse_whole_number(value.cast("string"))
-    return converted.alias(name)
+        return F.lit(None).cast(wanted)
+    as_text = value.cast("string")
+    if wanted == "double":
+        return nan_to_null(value.cast("double")) if isinstance(found, NumericType) else parse_decimal(as_text)
+    if wanted == found.simpleString():
+        return None
+    if wanted == "string":
+        return number_text(value) if isinstance(found, FractionalType) else as_text
+    return value.cast("bigint") if isinstance(found, IntegralType) else parse_whole_number(as_text)
 
 
 def normalize_headers(table: DataFrame) -> DataFrame:

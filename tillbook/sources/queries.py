@@ -22,12 +22,12 @@ def ingest_workbook_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heading of every workbook with its standard name, marking extra and colliding columns."""
-    return workbooks.heading_report(workbooks.decode_workbooks(_workbooks(spark, data_dir)))
+    return workbooks.heading_report(_headings(spark, data_dir))
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each expected sheet of each workbook. Mismatches are logged too."""
-    report = stage(workbooks.schema_report(workbooks.decode_workbooks(_workbooks(spark, data_dir))))
+    report = stage(workbooks.schema_report(_headings(spark, data_dir)))
     layout.warn_of_mismatches(report)
     return report
 
@@ -47,5 +47,9 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(data_dir, WORKBOOK_ARCHIVE), "xlsx")
 
 
+def _headings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.decode_workbooks(_workbooks(spark, data_dir), with_rows=())
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(data_dir, CSV_ARCHIVE), "csv")

@@ -31,16 +31,19 @@ _CHUNK_SCHEMA = (
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def decode_workbooks(deliveries: DataFrame) -> DataFrame:
-    """The chunks of every expected sheet. One that cannot be read has a single chunk with a ``fault``."""
+def decode_workbooks(deliveries: DataFrame, with_rows: Sequence[str] = SHEETS) -> DataFrame:
+    """The chunks of every expected sheet. One that cannot be read has a single chunk with a ``fault``.
+
+    :param with_rows: the sheets whose rows are wanted. The others give only their headings, which is much faster.
+    """
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
-    decode = partial(xlsx.decode_batches, sheets=SHEETS, schema=to_arrow_schema(schema))
+    decode = partial(xlsx.decode_batches, sheets=SHEETS, with_rows=tuple(with_rows), schema=to_arrow_schema(schema))
     return deliveries.select("file_id", "content").mapInArrow(decode, schema)
 
 
 def load_workbooks(deliveries: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
     """Decode once, warn of whatever is wrong with these sheets, and return their staged chunks."""
-    chunks = stage(decode_workbooks(deliveries).where(F.col("sheet").isin(*sheets)))
+    chunks = stage(decode_workbooks(deliveries, sheets).where(F.col("sheet").isin(*sheets)))
     layout.warn_of_mismatches(schema_report(chunks))
     return chunks
 
@@ -91,7 +94,8 @@ def product_master(chunks: DataFrame, text_ids: bool = False) -> DataFrame:
 def workbook_inputs(chunks: DataFrame, extra_columns: Sequence[str] = (), text_ids: bool = False) -> RawInputs:
     """All workbooks as one set of inputs, so that duplicates and master rows count across files."""
     rows = raw_sales(chunks, extra_columns).withColumnsRenamed({"sheet": "source", "sheet_row": "row_no"})
-    sales = conform_sales(rows.withColumn("feed_no", F.array_position(F.lit(list(FEED_NAMES)), F.col("source"))), "workbooks", text_ids)
+    feed_no = F.array_position(F.lit(list(FEED_NAMES)), F.col("source"))
+    sales = conform_sales(rows.withColumn("feed_no", feed_no), "workbooks", text_ids)
     return RawInputs(sales, product_master(chunks, text_ids), FEED_NAMES)
 
 

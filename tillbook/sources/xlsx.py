@@ -8,57 +8,69 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import reduce
+from itertools import chain, count, islice
 from xml.etree import ElementTree
+from xml.parsers import expat
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
 ROWS_PER_CHUNK = 1000
-CHUNKS_PER_BATCH = 64
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
-_DAMAGE = (BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+_DAMAGED_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_DAMAGED_CONTENT = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
 
 SheetRow = tuple[int, list[str | None]]
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], sheets: Sequence[str], schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], sheets: Sequence[str], with_rows: Collection[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``file_id`` and ``content`` into at least one chunk per file and wanted sheet."""
-    chunks = []
+    """Turn ``file_id`` and ``content`` into at least one chunk per file and sheet.
+
+    Sheets that are not ``with_rows`` give only their headings. The chunks of a file are held back, in Arrow's
+    compact form, until all of it is read, so a damaged file contributes no rows at all.
+    """
+
+    def packed(file_id: int, chunks: Iterator[dict]) -> list[pa.RecordBatch]:
+        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "chunk_no": 0, **chunk}], schema) for chunk in chunks]
+
     for batch in batches:
         for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-            for chunk in _chunks(content.as_py(), sheets):
-                chunks.append({"file_id": file_id, "chunk_no": 0, **chunk})
-                if len(chunks) == CHUNKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(chunks, schema)
-                    chunks = []
-    if chunks:
-        yield pa.RecordBatch.from_pylist(chunks, schema)
-
-
-def _chunks(content: bytes, sheets: Sequence[str]) -> Iterator[dict]:
-    """A file is decoded whole before anything is emitted, so a damaged one contributes no rows at all."""
-    try:
-        workbook = Workbook(content)
-        found = {sheet: list(workbook.rows(sheet)) for sheet in sheets if sheet in workbook.sheet_paths}
-    except _DAMAGE:
-        yield from ({"sheet": sheet, "fault": "unreadable"} for sheet in sheets)
+            try:
+                workbook = Workbook(content.as_py())
+                found = chain.from_iterable(_chunks(workbook, sheet, sheet in with_rows) for sheet in sheets)
+                decoded = packed(file_id, found)
+            except (*_DAMAGED_ARCHIVE, *_DAMAGED_CONTENT):
+                decoded = packed(file_id, ({"sheet": sheet, "fault": "unreadable"} for sheet in sheets))
+            yield from decoded
+
+
+def _chunks(workbook: "Workbook", sheet: str, with_rows: bool) -> Iterator[dict]:
+    if sheet not in workbook.sheet_paths:
+        yield {"sheet": sheet, "fault": "missing_sheet"}
         return
-    yield from ({"sheet": sheet, "fault": "missing_sheet"} for sheet in sheets if sheet not in found)
-    for sheet, rows in found.items():
-        headings = next((cells for number, cells in rows if number == 1), [])
-        body = [row for row in rows if row[0] > 1]
-        for chunk_no, start in enumerate(range(0, len(body) or 1, ROWS_PER_CHUNK)):
-            yield {"sheet": sheet, "chunk_no": chunk_no, "headings": headings, "rows": body[start : start + ROWS_PER_CHUNK]}
+    rows = workbook.rows(sheet)
+    first = next(rows, (1, []))
+    headings = first[1] if first[0] == 1 else []
+    if not with_rows:
+        workbook.verify(sheet)
+        yield {"sheet": sheet, "headings": headings}
+        return
+    body = (row for row in chain([first], rows) if row[0] > 1)
+    for chunk_no in count():
+        chunk = list(islice(body, ROWS_PER_CHUNK))
+        yield {"sheet": sheet, "chunk_no": chunk_no, "headings": headings, "rows": chunk}
+        if len(chunk) < ROWS_PER_CHUNK:
+            return
 
 
 class Workbook:
@@ -78,7 +90,8 @@ class Workbook:
         }
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        self._strings = list(map(_text, self._stream(parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+        shared_strings = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        self._strings = list(map(_text, shared_strings))
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def rows(self, sheet: str) -> Iterator[SheetRow]:
@@ -95,6 +108,11 @@ class Workbook:
                 cells.append(self._value(cell))
             yield number, cells
 
+    def verify(self, sheet: str) -> None:
+        """Raise an error if the sheet is damaged, at a fraction of the cost of reading its cells."""
+        with self._zip.open(self.sheet_paths[sheet]) as part:
+            expat.ParserCreate().ParseFile(part)
+
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         for child in cell:
@@ -130,11 +148,11 @@ class Workbook:
     def _relationships(self, path: str) -> dict[str, tuple[str, str]]:
         """The kind and path of each part that this part refers to, by relationship id."""
         folder, name = posixpath.split(path)
-        links = (link.attrib for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels")))
-        return {
-            link["Id"]: (posixpath.basename(link["Type"]), posixpath.normpath(posixpath.join("/", folder, link["Target"]))[1:])
-            for link in links
-        }
+        related = {}
+        for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels")):
+            target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
+            related[link.attrib["Id"]] = (posixpath.basename(link.attrib["Type"]), target[1:])
+        return related
 
 
 def _column_number(letters: str) -> int:
@@ -153,8 +171,8 @@ def _literal(kind: str, value: str) -> str | None:
 
 def _text(string: ElementTree.Element) -> str:
     """Plain or rich text, without its phonetic guides."""
-    pieces = (_text(part) if part.tag.endswith("}r") else _unescape(part.text or "") for part in string if part.tag.endswith(("}r", "}t")))
-    return "".join(pieces)
+    parts = (part for part in string if part.tag.endswith(("}r", "}t")))
+    return "".join(_text(part) if part.tag.endswith("}r") else _unescape(part.text or "") for part in parts)
 
 
 def _unescape(text: str) -> str:

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions
 from tillbook.cleaning.master import product_lookup
+from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.staging import stage
-from tillbook.plans.fact_ledger import enter_load
-from tillbook.reporting.kpis import CUSTOMER_KEYS, TOP_CUSTOMERS, best_first, grouped
+from tillbook.plans.fact_ledger import compact_months, enter_load
+from tillbook.reporting.kpis import CUSTOMER_KEYS, TOP_CUSTOMERS, best_first
 from tillbook.storage.table_store import Update
 from tillbook.streaming.sinks import start_into_store
 
@@ -48,17 +49,21 @@ def maintain_fact(
     views: Sequence[LiveView] = (),
     options: CleaningOptions = DEFAULT_OPTIONS,
     every: str | None = None,
+    views_only: bool = False,
 ) -> StreamingQuery:
     """Merge a stream of raw sales into the ledger under ``folder``, and update the ``views`` in the same commit.
 
     The master is read once, at the start. Give the same views and options for the whole life of a folder.
+
+    :param views_only: nobody will read the fact itself, so clean and store only the columns that views need.
     """
     products = stage(product_lookup(master))
 
     def merge(update: Update, batch_no: int, batch: DataFrame) -> None:
-        changes = enter_load(update, batch_no, batch, products, options)
+        changes = enter_load(update, batch_no, batch, products, options, totals_only=views_only)
         for view in views:
             _refresh(update, view, changes)
+        compact_months(update)
 
     return start_into_store(sales, folder, merge, every)
 
@@ -90,4 +95,4 @@ def _signed(changes: DataFrame) -> DataFrame:
 
 
 def _add_up(increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return grouped(increments, *keys).agg(*(F.sum(name).alias(name) for name in ("sale_rows", "exact", "oversized")))
+    return aggregate_by(increments, keys, **{name: F.sum(name) for name in ("sale_rows", "exact", "oversized")})

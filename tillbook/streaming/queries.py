@@ -61,5 +61,6 @@ def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _maintained(spark: SparkSession, data_dir: str, *views: live_fact.LiveView) -> TableStore:
     folder = scratch_folder(spark, "stream")
-    live_fact.maintain_fact(_feeds(spark, data_dir), read_master(spark, data_dir), folder, views).awaitTermination()
+    sales, master = _feeds(spark, data_dir), read_master(spark, data_dir)
+    live_fact.maintain_fact(sales, master, folder, views, views_only=bool(views)).awaitTermination()
     return TableStore(spark, folder)
