@@ -11,7 +11,19 @@ from tillbook.schema import SALE_COLUMNS
 
 NAN = float("nan")
 
-_NAMES = ["Laptop", "laptp", " LAP-TOP ", "t-shirt", "T Shirt!", "café chair", "cafe chaír", "", "???", None, "x" * 3000]
+_NAMES = [
+    "Laptop",
+    "laptp",
+    " LAP-TOP ",
+    "t-shirt",
+    "T Shirt!",
+    "café chair",
+    "cafe chaír",
+    "",
+    "???",
+    None,
+    "x" * 3000,
+]
 _CHOICES = {
     "transaction_id": [*range(40), None, 2**63 - 1, -(2**63)],
     "customer_id": [*range(30), 0, 0, 0, 0, None, -5],
@@ -62,18 +74,25 @@ def write_odd_tables(folder):
     draw = random.Random(7)
     rows = [{column: draw.choice(_CHOICES[column]) for column in SALE_COLUMNS} for _ in range(900)]
     for original in rows[:400]:
-        column = draw.choice(["payment_status", "payment_status", "transaction_date", "transaction_id", "price", "city"])
+        column = draw.choice(
+            ["payment_status", "payment_status", "transaction_date", "transaction_id", "price", "city"]
+        )
         rows.append({**original, column: draw.choice(_CHOICES[column])})
     rows += rows[:60] + [dict.fromkeys(SALE_COLUMNS)] * 3 + [sale(product_id=None)] * 600
     draw.shuffle(rows)
-    rows = [{**row, "row_no": 5 * (n % 997) - 900 + n // 997, "loaded_at": draw.choice(_DELIVERIES)} for n, row in enumerate(rows)]
+    rows = [
+        {**row, "row_no": 5 * (n % 997) - 900 + n // 997, "loaded_at": draw.choice(_DELIVERIES)}
+        for n, row in enumerate(rows)
+    ]
     master = [
         product(
             draw.choice([*range(8), 0, 0, 0, 50, None]),
             draw.choice(["Laptop", "Laptop", "T-Shirt", "Café Chair", "x" * 3000, None]),
             draw.choice(["Electronics", "Electronics", "furniture", None]),
             draw.choice([11.0, 11.0, 0.0, NAN, None]),
-            loaded_at=draw.choice([*_DELIVERIES, datetime(2024, 1, 15), datetime(2024, 1, 15) + timedelta(microseconds=1)]),
+            loaded_at=draw.choice(
+                [*_DELIVERIES, datetime(2024, 1, 15), datetime(2024, 1, 15) + timedelta(microseconds=1)]
+            ),
         )
         for _ in range(90)
     ]

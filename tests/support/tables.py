@@ -14,7 +14,9 @@ DELIVERED = datetime(2024, 1, 16, 2)
 
 
 def _raw_schema(types):
-    return pa.schema([("row_no", pa.int64()), *((name, _ARROW_TYPES[kind]) for name, kind in types.items()), _LOADED_AT])
+    return pa.schema(
+        [("row_no", pa.int64()), *((name, _ARROW_TYPES[kind]) for name, kind in types.items()), _LOADED_AT]
+    )
 
 
 def _delivery_schema(content_type):

@@ -11,11 +11,13 @@ from tests.support.tables import product, sale, write_data_dir
 from tests.support.workbooks import product_sheet, sales_sheet, workbook
 from tillbook.cli import main
 from tillbook.plans.batch_run import FACT_OUTPUT, control_totals, run_batch
+from tillbook.plans.fact_ledger import current_fact
 from tillbook.reporting.kpis import KPI_TABLES
 from tillbook.schema import DERIVED_COLUMNS, SALE_COLUMNS
 from tillbook.sources.tables import read_inputs
 from tillbook.storage import csv_exports
 from tillbook.storage.csv_exports import ExportFolder
+from tillbook.storage.table_store import TableStore
 
 OUTPUTS = (FACT_OUTPUT, *KPI_TABLES)
 
@@ -24,7 +26,9 @@ def test_a_stopped_run_is_invisible_and_a_restart_completes_it(spark, tmp_path,
     output = str(tmp_path / "output")
 
     def inputs(sales):
-        return read_inputs(spark, write_data_dir(tmp_path / f"in-{sales}", retail_data1=[sale(n) for n in range(sales)]))
+        return read_inputs(
+            spark, write_data_dir(tmp_path / f"in-{sales}", retail_data1=[sale(n) for n in range(sales)])
+        )
 
     def published():
         return dict(rows_of(control_totals(ExportFolder(spark, output)), "output_name", "revenue"))
@@ -60,8 +64,13 @@ def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, ca
     landing.mkdir()
     columns = [*SALE_COLUMNS, "Till No", "ignored"]
     unpriced = sale(1, price="ask", **{"Till No": 4, "ignored": "x"})
-    first = workbook(retail_data1=sales_sheet([unpriced, sale(2, quantity="two")], columns), product_details=product_sheet([product(price=1)]))
-    second = workbook(retail_data2=sales_sheet([unpriced], columns[::-1]), product_details=product_sheet([product(price=7)]))
+    first = workbook(
+        retail_data1=sales_sheet([unpriced, sale(2, quantity="two")], columns),
+        product_details=product_sheet([product(price=1)]),
+    )
+    second = workbook(
+        retail_data2=sales_sheet([unpriced], columns[::-1]), product_details=product_sheet([product(price=7)])
+    )
     for name, content in {"a.xlsx": first, "b.xlsx": second, "c.xlsx": b"not a workbook"}.items():
         (landing / name).write_bytes(content)
 
@@ -70,11 +79,16 @@ def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, ca
 
     paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert sorted(paths) == sorted(OUTPUTS)
-    (record,) = (row for file in Path(paths[FACT_OUTPUT]).glob("*.csv") for row in csv.DictReader(file.read_text().splitlines()))
+    (record,) = (
+        row for file in Path(paths[FACT_OUTPUT]).glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())
+    )
     assert list(record) == [*SALE_COLUMNS, "till_no", *DERIVED_COLUMNS]
     assert (record["till_no"], record["revenue"], record["transaction_date"]) == ("4", "7.0", "2024-01-15 00:00:00")
-    assert all(note in caplog.text for note in ("unreadable", "missing_sheet", "exact_duplicates=1", "invalid_quantities=1"))
-    stored = [file.read_text() for file in output.rglob("*.csv")] + [str(pq.read_table(file).to_pylist()) for file in output.rglob("*.parquet")]
+    assert all(
+        note in caplog.text for note in ("unreadable", "missing_sheet", "exact_duplicates=1", "invalid_quantities=1")
+    )
+    stored = [file.read_text() for file in output.rglob("*.csv")]
+    stored += [str(pq.read_table(file).to_pylist()) for file in output.rglob("*.parquet")]
     assert not any(unpriced[contact] in text for text in stored for contact in ("email", "phone"))
 
 
@@ -85,6 +99,27 @@ def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, comma
     assert not (tmp_path / "output").exists()
 
 
+def test_csv_deliveries_become_outputs_and_a_rerun_supersedes_them(spark, tmp_path, capsys):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    (landing / "a.csv").write_text("Product ID,Quantity,Transaction Date,Payment Status\n10,2,45306,Successful\ncut\n")
+    paths = ["--input", str(landing), "--output", output, "--quarantine", str(tmp_path / "quarantine")]
+    for run_id, price in {"first": 5.0, "second": 6.0}.items():
+        data_dir = write_data_dir(tmp_path / run_id, product_details=[product(price=price)])
+        main(["run-csv", *paths, "--data", data_dir, "--run-id", run_id])
+    main(["superseded", "--output", output])
+    assert rows_of(ExportFolder(spark, output).read()["kpi_summary"], "total_revenue") == [(12,)]
+    assert capsys.readouterr().out == f"{output}/runs/first\n"
+
+
+def test_loads_are_merged_from_the_command_line(spark, tmp_path):
+    output = str(tmp_path / "fact")
+    for load_no, rows in enumerate([[sale(1), sale(2)], [sale(3), sale(1, payment_status="failed")]], 1):
+        data_dir = write_data_dir(tmp_path / f"load-{load_no}", retail_data1=rows)
+        main(["merge-load", "--data", data_dir, "--output", output, "--load-no", str(load_no)])
+    assert sorted(rows_of(current_fact(TableStore(spark, output)), "transaction_id")) == [(2,), (3,)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["list"])
     main(["query", "kpi_revenue_by_city", "--data", write_data_dir(tmp_path, retail_data1=[sale()])])

@@ -59,8 +59,12 @@ MASTER = [
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    first, second = ([{**row, "row_no": n} for n, row in ROWS.items() if (n in IN_SECOND_FEED) == side] for side in (False, True))
-    return write_data_dir(tmp_path_factory.mktemp("sixteen"), retail_data1=first, retail_data2=second, product_details=MASTER)
+    first, second = (
+        [{**row, "row_no": n} for n, row in ROWS.items() if (n in IN_SECOND_FEED) == side] for side in (False, True)
+    )
+    return write_data_dir(
+        tmp_path_factory.mktemp("sixteen"), retail_data1=first, retail_data2=second, product_details=MASTER
+    )
 
 
 def test_cleaned_rows(spark, data_dir):
@@ -127,7 +131,9 @@ def test_the_quarantine_has_raw_values_but_masked_contacts(spark, data_dir, tmp_
         14: ("missing_price", None),
         **dict.fromkeys((15, 16), ("invalid_quantity", None)),
     }
-    assert (rejected[2].city, rejected[2].email, rejected[2].phone) == (" mumbai ", "d0f631ca@example.com", "XXXXXX0001")
+    assert (rejected[2].city, rejected[2].email, rejected[2].phone) == (
+        " mumbai ", "d0f631ca@example.com", "XXXXXX0001"
+    )
 
 
 def test_options_rescue_paid_sales_and_typed_dates(spark, data_dir):
@@ -148,9 +154,12 @@ def test_feeds_are_matched_by_name_whatever_their_types(spark, caplog):
         "web": spark.createDataFrame([("7.0", "n.a.", "Goa")], "` Transaction ID` string, Price string, City string"),
         "till": spark.createDataFrame(
             [(9876543210.0, Decimal("2.50"), 8, date(2024, 1, 15), 0.25, "north")],
-            "phone double, price decimal(5, 2), transaction_id int, transaction_date date, discount double, `a.b` string",
+            "phone double, price decimal(5, 2), transaction_id int, transaction_date date,"
+            " discount double, `a.b` string",
+        ),
+        "app": spark.createDataFrame(
+            [(9.5, float("nan"), 45306)], "transaction_id double, price float, transaction_date int"
         ),
-        "app": spark.createDataFrame([(9.5, float("nan"), 45306)], "transaction_id double, price float, transaction_date int"),
     }
     columns = ["feed_no", "source", "transaction_id", "price", "city", "phone", "transaction_date", "discount", "`a.b`"]
     assert sorted(rows_of(combine_feeds(feeds), *columns)) == [
@@ -167,7 +176,11 @@ def test_colliding_headings_are_refused(spark):
 
 
 def test_text_ids_and_extra_columns_reach_the_fact(spark):
-    feed = spark.createDataFrame([sale("TXN-1", customer_id="C1", product_id="P10"), sale("TXN-2", customer_id="C1", product_id="P11")])
-    inputs = RawInputs.of({"web": feed.withColumn("Till", F.lit(4))}, spark.createDataFrame([product("P10", "Pro")]), text_ids=True)
+    feed = spark.createDataFrame(
+        [sale("TXN-1", customer_id="C1", product_id="P10"), sale("TXN-2", customer_id="C1", product_id="P11")]
+    )
+    inputs = RawInputs.of(
+        {"web": feed.withColumn("Till", F.lit(4))}, spark.createDataFrame([product("P10", "Pro")]), text_ids=True
+    )
     found = rows_of(clean_sales(inputs), "transaction_id", "product_name", "till")
     assert sorted(found) == [("TXN-1", "Pro", 4), ("TXN-2", "Laptop", 4)]

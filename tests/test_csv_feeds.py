@@ -4,9 +4,10 @@ import csv
 import io
 import random
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.deliveries import csv_rows
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_data_dir
+from tillbook.plans.queries import csv_batch_run
 from tillbook.schema import SALE_COLUMNS
 from tillbook.sources import csv_feeds
 from tillbook.sources.deliveries import read_deliveries
@@ -22,7 +23,16 @@ def test_sample_files_equal_a_plain_reading(spark, sample_dir):
     files = read_rows(sample_dir, "feed_files")
     expected = [(file["file_id"], *row.values()) for file in files for row in csv_rows(file["content"])]
     assert_same_rows(ingest_csv_feeds(spark, sample_dir).collect(), expected)
-    assert {"empty_file", "too_few_fields"} <= {reason for (reason,) in rows_of(csv_feed_rejects(spark, sample_dir), "reason")}
+    assert {"empty_file", "too_few_fields"} <= {
+        reason for (reason,) in rows_of(csv_feed_rejects(spark, sample_dir), "reason")
+    }
+
+
+def test_the_job_over_csv_files_equals_that_over_the_same_rows_as_a_feed(spark, sample_dir, tmp_path):
+    files = sorted(read_rows(sample_dir, "feed_files"), key=lambda file: file["file_id"])
+    rows = [row for file in files for row in csv_rows(file["content"])]
+    as_feed = write_data_dir(tmp_path, retail_data1=rows, product_details=read_rows(sample_dir, "product_details"))
+    assert_matches_definition(csv_batch_run(spark, sample_dir), as_feed, "retail_batch_run")
 
 
 def test_awkward_fields_equal_a_plain_reading(spark):

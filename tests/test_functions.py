@@ -35,7 +35,12 @@ def random_texts(count=1500):
 
 @pytest.mark.parametrize(
     ("function", "method"),
-    [(text.strip, str.strip), (text.title_case, str.title), (text.capitalize, str.capitalize), (heading_name, normalize_heading)],
+    [
+        (text.strip, str.strip),
+        (text.title_case, str.title),
+        (text.capitalize, str.capitalize),
+        (heading_name, normalize_heading),
+    ],
 )
 def test_text_functions_agree_with_python(check, function, method):
     check(function, {None: None, **{value: method(value) for value in random_texts()}})
@@ -70,7 +75,13 @@ def test_decimals(check):
 def test_whole_numbers(check):
     sevens = dict.fromkeys(["7", " +7 ", "007", "7.", "7.000", "0.7e1", "700e-2", ".007E3"], 7)
     junk = dict.fromkeys(["7.5", "#7", "7." + "0" * 50 + "1", "75e-1", "1e19", str(2**63), "1e999999999", "", None])
-    exact = {f"{2**63 - 1}.0": 2**63 - 1, str(-(2**63)): -(2**63), f"{2**53 + 1}.0": 2**53 + 1, "-0.0": 0, "1e18": 10**18}
+    exact = {
+        f"{2**63 - 1}.0": 2**63 - 1,
+        str(-(2**63)): -(2**63),
+        f"{2**53 + 1}.0": 2**53 + 1,
+        "-0.0": 0,
+        "1e18": 10**18,
+    }
     check(numbers.parse_whole_number, {**sevens, **junk, **exact})
 
 
@@ -96,7 +107,10 @@ def test_email_mask(check):
 
 def test_phone_mask(check):
     hidden = dict.fromkeys(["123", " 123\t", "", None], "XXXXXXXXXX")
-    check(privacy.mask_phone, {"4321": "XXXXXX4321", " +91 90000-00003\xa0": "XXXXXX0003", "12😀😀😀": "XXXXXX2😀😀😀", **hidden})
+    check(
+        privacy.mask_phone,
+        {"4321": "XXXXXX4321", " +91 90000-00003\xa0": "XXXXXX0003", "12😀😀😀": "XXXXXX2😀😀😀", **hidden},
+    )
 
 
 def test_rounding_and_display(check):
@@ -156,7 +170,9 @@ def test_times_of_day(check):
 
 
 def test_own_date_layouts(check):
-    check(lambda raw: parse_timestamp(raw, ["d.M.yyyy"]), {"3.4.2024 9:30": datetime(2024, 4, 3, 9, 30), "3/4/2024": None})
+    check(
+        lambda raw: parse_timestamp(raw, ["d.M.yyyy"]), {"3.4.2024 9:30": datetime(2024, 4, 3, 9, 30), "3/4/2024": None}
+    )
     with pytest.raises(ValueError, match="d.M.yy"):
         parse_timestamp(F.col("value"), ["d.M.yy"])
 
@@ -183,4 +199,8 @@ def test_free_form_dates(check):
 
 
 def test_month_names_are_written_in_full(check):
-    check(month_name, {datetime(2024, 1, 31, 23): "January", datetime(2024, 12, 1): "December", None: None}, "timestamp_ntz")
+    check(
+        month_name,
+        {datetime(2024, 1, 31, 23): "January", datetime(2024, 12, 1): "December", None: None},
+        "timestamp_ntz",
+    )

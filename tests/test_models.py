@@ -51,7 +51,9 @@ def test_categories_are_predicted_from_names(spark, sample_dir):
 def test_a_name_never_teaches_its_own_category(spark, tmp_path):
     def predictions(folder, *names):
         rows = [sale(product_name=name, category=category) for name, category in names]
-        return sorted(rows_of(queries.predict_product_category(spark, write_data_dir(tmp_path / folder, retail_data1=rows))))
+        return sorted(
+            rows_of(queries.predict_product_category(spark, write_data_dir(tmp_path / folder, retail_data1=rows)))
+        )
 
     assert predictions("one", (" Sofa", "furn"), ("SOFA", "home"), ("?", "misc"), (" ", "elec"), (None, "elec")) == [
         ("?", None, "Furniture"),
@@ -114,7 +116,11 @@ def test_the_forecast_continues_season_and_growth_past_stray_dates(spark):
 
 @pytest.mark.parametrize(
     ("model", "outcome"),
-    [(predict_repeat_purchase, "bought_again"), (forecast_category_revenue, "actual_revenue"), (recommend_products, "bought_later")],
+    [
+        (predict_repeat_purchase, "bought_again"),
+        (forecast_category_revenue, "actual_revenue"),
+        (recommend_products, "bought_later"),
+    ],
 )
 def test_later_sales_do_not_inform_a_model(fact, model, outcome):
     past = fact.where(F.col("transaction_date") < midnight(CUTOFF))
@@ -155,7 +161,9 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir, sold):
     assert len({(customer, item) for customer, _, item, _ in picks}) == len(picks)
     for customer, _, item, bought_later in picks:
         assert item in buyers and item not in owned[customer] and bought_later == (item in later[customer])
-    assert sum(pick[3] for pick in picks) > 1.3 * sum(len(later[customer] & set(items)) for customer, items in best_sellers.items())
+    assert sum(pick[3] for pick in picks) > 1.3 * sum(
+        len(later[customer] & set(items)) for customer, items in best_sellers.items()
+    )
 
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path):

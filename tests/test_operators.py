@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import frequent_itemsets
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, many_to_many_join, possible_matches
 from tillbook.operators.ordered import as_of_join, first_after, group_total, last_before, scan_in_order, sum_before
 from tillbook.operators.similarity import edit_distance_join
+from tillbook.operators.skew import HOT_KEY_SETTING
 from tillbook.operators.staging import scratch_scope, shared_folder, stage
 
 
@@ -37,12 +38,40 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, as_if_large, hot_key):
     assert max(per_task.values()) < 7_500
 
 
-@pytest.mark.parametrize("groups", [["group"], []])
-def test_scan_in_order_equals_a_sequential_scan(spark, as_if_large, groups):
+def test_a_join_salted_on_both_sides_equals_plain_join(spark, as_if_large):
+    left_keys, right_keys = [1] * 40 + [2] * 30 + [3, 4, None], [1] * 20 + [3] * 30 + [2, 4, 5, None]
+    left = spark.createDataFrame(list(enumerate(left_keys)), "a int, key int")
+    right = spark.createDataFrame(list(enumerate(right_keys)), "b int, key int")
+    salted = many_to_many_join(left, right, ["key"], left_id=["a"], right_id=["b"])
+    assert_same_rows(salted.collect(), left.join(right, "key").collect())
+    tasks = Counter(key for key, _ in set(rows_of(salted, "key", F.spark_partition_id())))
+    assert min(tasks[1], tasks[2], tasks[3]) > 1
+
+
+def test_the_bloom_filter_passes_every_match_and_little_else(spark):
+    rows = spark.range(500_000).select(F.nullif("id", F.lit(1)).alias("key"), (F.col("id") % 2).alias("day"))
+    is_wanted = (F.col("day") == 0) | F.col("key").isNull() | (F.col("key") % 100 == 3)
+    passed = possible_matches(rows, rows.where(is_wanted), ["key"], section=F.col("day"))
+    assert passed.columns == rows.columns
+    assert passed.where(is_wanted).count() == rows.where(is_wanted).count()
+    assert passed.where(~is_wanted).count() < 2_500
+
+
+@pytest.mark.parametrize(("groups", "hot_rows"), [(["group"], 5), (["group"], 100), (["group"], 1000), ([], 5)])
+def test_scan_in_order_equals_a_sequential_scan(spark, as_if_large, configure, groups, hot_rows):
+    configure({HOT_KEY_SETTING: hot_rows})
     draw = random.Random(1)
-    data = [(draw.choice(["hot"] * 8 + ["a", "z", None]), n, draw.randrange(9), n if n % 150 == 70 else None) for n in range(600)]
+    data = [
+        (draw.choice(["hot"] * 8 + ["a", "z", None]), n, draw.randrange(9), n if n % 150 == 70 else None)
+        for n in range(600)
+    ]
     frame = spark.createDataFrame(data, "group string, n int, amount int, mark int")
-    measures = {"s": sum_before("amount"), "t": group_total("amount"), "p": last_before("mark"), "f": first_after("mark")}
+    measures = {
+        "s": sum_before("amount"),
+        "t": group_total("amount"),
+        "p": last_before("mark"),
+        "f": first_after("mark"),
+    }
 
     def scanned(row):
         peers = [other for other in data if not groups or other[0] == row[0]]
@@ -94,7 +123,9 @@ def test_as_of_join_equals_a_search(spark, as_if_large, direction):
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(4).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -1), (-9, -9), (-8, None)]
+    links = [
+        *zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -1), (-9, -9), (-8, None)
+    ]
     members = defaultdict(set)
     for node, component in rows_of(connected_components(spark.createDataFrame(links, "x bigint, y bigint"))):
         members[component].add(node)
@@ -120,7 +151,9 @@ def test_edit_distance_join_equals_all_pairs(spark, max_distance, block_size):
     draw = random.Random(5)
 
     def texts():
-        return {draw.choice(["", "", "sofa "]) + "".join(draw.choices("abé中😀", k=draw.randrange(6))) for _ in range(150)}
+        return {
+            draw.choice(["", "", "sofa "]) + "".join(draw.choices("abé中😀", k=draw.randrange(6))) for _ in range(150)
+        }
 
     probes, targets = texts(), texts()
     distances = ((probe, target, edit_distance(probe, target)) for probe in probes for target in targets)
@@ -141,7 +174,9 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, narrow_basket):
     baskets = [draw.sample(range(14), draw.choice([1, 2, 3, 3, 4, 4, 6, 9])) for _ in range(50)]
     baskets += [[*range(20, 26), extra] for extra in range(3)] + [list(range(30, 40))] * 2 + [[30, 31, 32]]
     counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(basket), size))
-    lines = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    lines = spark.createDataFrame(
+        [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int"
+    )
     found = frequent_itemsets(stage(lines), 3, 4, narrow_basket)
     assert_same_rows(found.collect(), [(list(items), count) for items, count in counts.items() if count >= 3])
 

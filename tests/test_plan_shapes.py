@@ -46,6 +46,7 @@ def test_a_kpi_reads_only_its_columns_and_parses_dates_in_no_filter(spark, sampl
     plan = plan_of(QUERIES["kpi_revenue_by_city"](spark, sample_dir))
     assert not re.search("email|phone|customer_name|product_name|payment_method", plan)
     assert not re.search(r"Filter .*RLIKE", plan)
+    assert "GreaterThanOrEqual(payment_status,SUCCESSFUL)" in plan
 
 
 def test_slicers_reach_the_scan_of_a_stored_fact(spark, odd_dir, plan_of):
@@ -68,7 +69,9 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, pl
 @pytest.mark.parametrize("deduplicate", [dedup_exact, dedup_by_status])
 def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, configure, deduplicate):
     configure({"spark.sql.adaptive.enabled": "false"})
-    copies = spark.range(200_000, numPartitions=4).select(F.col("id").alias("row_no"), F.floor(F.col("id") / 1e6).alias("transaction_id"))
+    copies = spark.range(200_000, numPartitions=4).select(
+        F.col("id").alias("row_no"), F.floor(F.col("id") / 1e6).alias("transaction_id")
+    )
     kept = deduplicate(combine_feeds({"till": copies}))
     assert [row.row_no for row in kept.collect()] == [0]
     node = kept._jdf.queryExecution().executedPlan()

@@ -38,4 +38,5 @@ def test_drilled_sales_add_up_to_their_kpi_rows(fact, name):
     reported = sum(revenue for (revenue,) in rows_of(chosen, table.revenue_column))
     drilled = drill_through(sliced, chosen, table.keys)
     assert drilled.columns == fact.columns
-    assert reported > 0 and sum(revenue for (revenue,) in rows_of(drilled, "revenue")) == pytest.approx(reported, abs=0.01)
+    assert reported > 0
+    assert sum(revenue for (revenue,) in rows_of(drilled, "revenue")) == pytest.approx(reported, abs=0.01)

@@ -61,9 +61,13 @@ def test_csv_values_survive_spark_and_a_standard_reader(spark, tmp_path):
     amounts = [0.1 + 0.2, 1e-9, 12345678.9, float("inf"), None]
     rows = [(text, n, draw.choice(moments), draw.choice(amounts), text) for n, text in enumerate(texts)]
     exports = ExportFolder(spark, str(tmp_path / "new" / "folder"))
-    exports.publish({"out": spark.createDataFrame(rows, "first string, n int, at timestamp_ntz, amount double, last string")})
+    exports.publish(
+        {"out": spark.createDataFrame(rows, "first string, n int, at timestamp_ntz, amount double, last string")}
+    )
 
-    assert rows_of(exports.read()["out"].orderBy("n")) == [(text or None, *rest, text or None) for text, *rest, _ in rows]
+    assert rows_of(exports.read()["out"].orderBy("n")) == [
+        (text or None, *rest, text or None) for text, *rest, _ in rows
+    ]
     records = []
     for file in Path(exports.paths()["out"]).glob("*.csv"):
         with file.open(newline="", encoding="utf-8") as lines:
@@ -71,7 +75,12 @@ def test_csv_values_survive_spark_and_a_standard_reader(spark, tmp_path):
     assert {int(record["n"]): (record["first"], record["last"]) for record in records} == {
         n: (text or "", text or "") for n, text in enumerate(texts)
     }
-    assert {record["at"] for record in records} == {"1677-09-22 00:00:00", "2024-03-10 02:30:00", "2024-01-15 01:02:03.00045", ""}
+    assert {record["at"] for record in records} == {
+        "1677-09-22 00:00:00",
+        "2024-03-10 02:30:00",
+        "2024-01-15 01:02:03.00045",
+        "",
+    }
 
 
 def test_publishing_replaces_namesakes_and_keeps_other_outputs(spark, tmp_path):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import product, sale, write_data_dir
 from tillbook.cleaning.master import product_lookup
 from tillbook.functions.dates import midnight
@@ -16,7 +16,9 @@ from tillbook.sources.tables import read_inputs, read_master
 from tillbook.storage.table_store import TableStore
 
 
-def test_the_fact_survives_stops_replays_and_compaction(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_fact_survives_stops_replays_and_compaction(spark, configure, tmp_path, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     first = [sale(1), sale(2, payment_status="failed"), sale(3), sale(4, transaction_date="2023-05-05")]
     second = [sale(1, payment_status="failed"), sale(2), sale(3, payment_status="successful", price=7.0)]
     inputs = read_inputs(spark, write_data_dir(tmp_path / "in", retail_data1=first, retail_data2=second))
@@ -35,21 +37,40 @@ def test_the_fact_survives_stops_replays_and_compaction(spark, tmp_path):
     store = TableStore(spark, folder)
     for load_no, rows in ((2, late), (2, late), (3, inputs.sales)):
         fact_ledger.merge_load(store, load_no, rows, products)
+    before_compaction, changes = fact(), fact_ledger.change_log(store).collect()
     fact_ledger.compact_ledger(store, max_folders=1)
-    assert fact() == [(3, 7), (4, 100)]
+    assert fact() == before_compaction == [(3, 7), (4, 100)]
+    assert_same_rows(fact_ledger.change_log(store).collect(), changes)
+    assert store.read(fact_ledger.LEDGER_TABLE).count() == 4 and store.read(fact_ledger.DELETED_TABLE).isEmpty()
     later_changes = fact_ledger.change_log(store).where("load_no > 1")
-    assert sorted(rows_of(later_changes, "load_no", "change", "transaction_id")) == [(2, "delete", 1), (2, "delete", 3), (2, "insert", 3)]
+    assert sorted(rows_of(later_changes, "load_no", "change", "transaction_id")) == [
+        (2, "delete", 1),
+        (2, "delete", 3),
+        (2, "insert", 3),
+    ]
     months = store.snapshot().segments(fact_ledger.LEDGER_TABLE)
     assert {month: len(folders) for month, folders in months.items()} == {202305: 1, 202401: 1}
     assert store.has_load(3)
 
 
 def test_master_rows_may_arrive_out_of_order_and_twice(spark, tmp_path):
-    rows = [product(1, price=1.0), product(1, price=2.0), product(2), product(3), product(2, price=None), product(3), product(4)]
+    rows = [
+        product(1, price=1.0),
+        product(1, price=2.0),
+        product(2),
+        product(3),
+        product(2, price=None),
+        product(3),
+        product(4),
+    ]
     master = read_master(spark, write_data_dir(tmp_path / "in", product_details=rows))
     store, comes_first = TableStore(spark, str(tmp_path / "dimension")), F.col("row_no").between(2, 4)
     upsert_products(store, master.where(comes_first))
-    assert dict(upsert_products(store, master.where(~comes_first)).collect()) == {2: "updated", 3: "unchanged", 4: "inserted"}
+    assert dict(upsert_products(store, master.where(~comes_first)).collect()) == {
+        2: "updated",
+        3: "unchanged",
+        4: "inserted",
+    }
     files = store.snapshot().segments(DIMENSION_TABLE)
     assert upsert_products(store, master).isEmpty()
     assert store.snapshot().segments(DIMENSION_TABLE) == files

@@ -88,7 +88,9 @@ def test_fault_counts_include_late_rows(spark, odd_dir, landing, output):
 def test_matches_are_found_once_across_batches(spark, odd_dir, landing, output):
     for wave, sales in landing.waves():
         run_through_a_stop(wave, monitors.match_across_feeds, sales, *FEED_NAMES, output)
-    assert_matches_definition(TableStore(spark, output).read(monitors.MATCHES_TABLE), odd_dir, "stream_cross_feed_matches")
+    assert_matches_definition(
+        TableStore(spark, output).read(monitors.MATCHES_TABLE), odd_dir, "stream_cross_feed_matches"
+    )
 
 
 def test_workbooks_landing_in_a_folder_are_loaded_once(spark, tmp_path, output):

@@ -15,8 +15,9 @@ from tillbook.streaming.queries import stream_workbook_ingest
 EXPECTED_COLUMNS = {**dict.fromkeys(FEED_NAMES, SALE_COLUMNS), MASTER_NAME: PRODUCT_COLUMNS}
 
 
-def decoded(spark, *contents):
-    return workbooks.decode_workbooks(spark.createDataFrame(list(enumerate(contents, 1)), "file_id bigint, content binary"))
+def decoded(spark, *contents, with_rows=workbooks.SHEETS):
+    files = spark.createDataFrame(list(enumerate(contents, 1)), "file_id bigint, content binary")
+    return workbooks.decode_workbooks(files, with_rows)
 
 
 def test_every_kind_of_cell_becomes_text(spark):
@@ -53,20 +54,31 @@ def test_every_kind_of_cell_becomes_text(spark):
 
 def test_rows_keep_their_numbers_and_columns_are_matched_by_name(spark):
     gaps = [None] * 30
-    rows = [[" City", "Note", *gaps, "TRANSACTION DATE"], None, ["NA", "only a note"], [None, None, *gaps, styled(0, DATE)]]
+    rows = [
+        [" City", "Note", *gaps, "TRANSACTION DATE"],
+        None,
+        ["NA", "only a note"],
+        [None, None, *gaps, styled(0, DATE)],
+    ]
     unnumbered = '<row><c t="str"><v>city</v></c></row><row/><row><c t="str"><v>Goa</v></c></row>'
     chunks = decoded(spark, workbook(from_1904=True, notes=rows, retail_data2=rows, retail_data1=unnumbered))
     found = rows_of(workbooks.raw_sales(chunks), "sheet", "sheet_row", "city", "transaction_date", "price")
-    assert sorted(found) == [("retail_data1", 3, "Goa", None, None), ("retail_data2", 4, None, "1904-01-01 00:00:00", None)]
+    assert sorted(found) == [
+        ("retail_data1", 3, "Goa", None, None),
+        ("retail_data2", 4, None, "1904-01-01 00:00:00", None),
+    ]
 
 
 def test_a_long_sheet_loses_no_row_between_chunks(spark):
     chunks = decoded(spark, workbook(retail_data1=[["transaction_id"], *([n] for n in range(2, 2503))]))
-    assert_same_rows(rows_of(workbooks.raw_sales(chunks), "sheet_row", "transaction_id"), [(n, str(n)) for n in range(2, 2503)])
+    assert_same_rows(
+        rows_of(workbooks.raw_sales(chunks), "sheet_row", "transaction_id"), [(n, str(n)) for n in range(2, 2503)]
+    )
     assert workbooks.schema_report(chunks).count() == 3
 
 
-def test_faulty_files_and_sheets_are_reported_and_give_no_rows(spark):
+@pytest.mark.parametrize("with_rows", [workbooks.SHEETS, ["retail_data1"]])
+def test_faulty_files_and_sheets_are_reported_and_give_no_rows(spark, with_rows):
     good = sales_sheet([sale()])
     chunks = decoded(
         spark,
@@ -75,6 +87,7 @@ def test_faulty_files_and_sheets_are_reported_and_give_no_rows(spark):
         workbook(retail_data1=good)[:-40],
         workbook(retail_data1=good, retail_data2="<row><c>"),
         b"",
+        with_rows=with_rows,
     )
     report = {(file_id, sheet): rest for file_id, sheet, *rest in rows_of(workbooks.schema_report(chunks))}
     assert report == {
@@ -146,8 +159,12 @@ def test_sample_headings_and_schemas_equal_a_plain_reading(spark, sample_dir, bo
     assert_same_rows(queries.check_schema(spark, sample_dir).collect(), schemas)
 
 
-@pytest.mark.parametrize(("query", "definition"), [(workbook_batch_run, "retail_batch_run"), (workbook_quality_audit, "quality_audit")])
-def test_jobs_over_workbooks_equal_those_over_the_same_rows_as_feeds(spark, sample_dir, books, tmp_path, query, definition):
+@pytest.mark.parametrize(
+    ("query", "definition"), [(workbook_batch_run, "retail_batch_run"), (workbook_quality_audit, "quality_audit")]
+)
+def test_jobs_over_workbooks_equal_those_over_the_same_rows_as_feeds(
+    spark, sample_dir, books, tmp_path, query, definition
+):
     tables = {
         sheet: [typed(values) for _, _, values in sheet_rows(books, sheet, columns)]
         for sheet, columns in EXPECTED_COLUMNS.items()

@@ -1,4 +1,8 @@
-"""Counting the rows that each cleaning stage loads, drops or repairs."""
+"""Counting the rows that each cleaning stage loads, drops or repairs.
+
+The duplicate counts are differences between the sizes of consecutive stages. Each stage contributes its size with
+a sign, so the stages are counted side by side and nothing is joined.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -21,13 +25,25 @@ _METRIC_OF_REASON = {
 def quality_audit(inputs: RawInputs, assessed: DataFrame) -> DataFrame:
     """One ``metric`` and ``value`` per cleaning stage. A dropped row is charged to the first rule it fails.
 
-    The duplicate counts are differences between the sizes of consecutive stages. Each stage contributes its
-    size with a sign, so the stages are counted side by side and nothing is joined.
-
     :param assessed: the result of :func:`tillbook.cleaning.fact.assess_sales` for these inputs.
     """
+    return add_up(input_terms(inputs), outcome_terms(assessed))
+
+
+def input_terms(inputs: RawInputs) -> DataFrame:
+    """What the raw rows contribute to each metric."""
     rows = F.count("*")
     loaded = {f"rows_loaded_{source}": F.count_if(F.col("source") == source) for source in inputs.sources}
+    distinct = inputs.sales.select(*data_columns(inputs.sales)).distinct()
+    return (
+        _metrics(inputs.master, {f"rows_loaded_{MASTER_NAME}": rows})
+        .union(_metrics(inputs.sales, {**loaded, "rows_combined": rows, "exact_duplicates": rows}))
+        .union(_metrics(distinct, {"exact_duplicates": -rows, "key_duplicates": rows}))
+    )
+
+
+def outcome_terms(assessed: DataFrame) -> DataFrame:
+    """What the deduplicated sales contribute to each metric."""
     rules = validity_rules()
     paid_and_dated = rules["failed_payment"] & rules["invalid_date"]
     verdicts = assessed.select(
@@ -36,18 +52,17 @@ def quality_audit(inputs: RawInputs, assessed: DataFrame) -> DataFrame:
         (paid_and_dated & F.col("price_imputed")).alias("price_imputed"),
     )
     outcomes = {
+        "key_duplicates": -F.count("*"),
         **{metric: F.count_if(F.col("reason") == reason) for reason, metric in _METRIC_OF_REASON.items()},
         "unknown_categories": F.count_if("category_unknown"),
         "prices_imputed": F.count_if("price_imputed"),
         "rows_clean": F.count_if(F.col("reason").isNull()),
     }
-    distinct = inputs.sales.select(*data_columns(inputs.sales)).distinct()
-    terms = [
-        _metrics(inputs.master, {f"rows_loaded_{MASTER_NAME}": rows}),
-        _metrics(inputs.sales, {**loaded, "rows_combined": rows, "exact_duplicates": rows}),
-        _metrics(distinct, {"exact_duplicates": -rows, "key_duplicates": rows}),
-        _metrics(verdicts, {"key_duplicates": -rows, **outcomes}),
-    ]
+    return _metrics(verdicts, outcomes)
+
+
+def add_up(*terms: DataFrame) -> DataFrame:
+    """The audit that these contributions make up."""
     return reduce(DataFrame.union, terms).groupBy("metric").agg(F.sum("value").alias("value"))
 
 

@@ -91,7 +91,7 @@ def flagged_fact(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS)
 
 
 def clean_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The cleaned fact: provenance, the sale columns, any extra columns, revenue and the calendar fields."""
+    """The cleaned fact: the sale columns, any extra columns, revenue and the calendar fields, with provenance."""
     return flagged_fact(inputs, options).drop(*REPAIR_FLAGS)
 
 

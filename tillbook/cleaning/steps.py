@@ -8,29 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import labels
-from tillbook.functions.dates import DATE_LAYOUTS, month_name, parse_stripped_timestamp
+from tillbook.functions.dates import DATE_LAYOUTS, month_name, read_timestamp, within_day_range
 from tillbook.functions.free_form_dates import parse_free_form
 from tillbook.functions.money import line_revenue
 from tillbook.functions.numbers import normalize_discount
 from tillbook.functions.privacy import mask_email, mask_phone
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import strip
-from tillbook.operators.projection import with_costly_column
+from tillbook.operators.projection import filter_barrier
 
 
 def normalize_dates(
     sales: DataFrame, layouts: Sequence[str] = DATE_LAYOUTS, free_form: bool = False, into: str = "transaction_date"
 ) -> DataFrame:
     """Read ``transaction_date`` as a timestamp, or null. ``free_form`` also recovers dates in no listed layout."""
-    stripped, parsed = _date_reading(into, tuple(layouts), free_form)
-    return with_costly_column(sales.withColumn(into, stripped), into, parsed)
+    stripped, read, in_range = _date_steps(into, tuple(layouts), free_form)
+    return sales.withColumn(into, stripped).withColumn(into, read).withColumn(into, in_range)
 
 
 @built_once
-def _date_reading(column: str, layouts: tuple[str, ...], free_form: bool) -> tuple[Column, Column]:
-    listed = parse_stripped_timestamp(F.col(column), layouts)
-    parsed = F.coalesce(listed, parse_free_form(F.col(column))) if free_form else listed
-    return strip(F.col("transaction_date")), parsed
+def _date_steps(column: str, layouts: tuple[str, ...], free_form: bool) -> tuple[Column, Column, Column]:
+    value = F.col(column)
+    listed = read_timestamp(value, layouts)
+    read = F.coalesce(listed, parse_free_form(value)) if free_form else listed
+    return strip(F.col("transaction_date")), read, filter_barrier(within_day_range(value))
 
 
 def standardize_labels(sales: DataFrame, category_aliases: Mapping[str, str] = labels.CATEGORY_ALIASES) -> DataFrame:

@@ -12,11 +12,11 @@ from tillbook.cleaning.fact import CleaningOptions
 from tillbook.cleaning.master import product_lookup
 from tillbook.cleaning.rejects import quarantine
 from tillbook.plans import batch_run, fact_ledger, product_dimension
-from tillbook.schema import FEED_NAMES
+from tillbook.schema import FEED_NAMES, MASTER_NAME
 from tillbook.session import build_session
 from tillbook.sources.csv_feeds import ingest_csv
 from tillbook.sources.deliveries import read_deliveries
-from tillbook.sources.tables import read_inputs, read_master, table_path
+from tillbook.sources.tables import read_inputs, read_master, read_table, table_path
 from tillbook.storage.csv_exports import ExportFolder
 from tillbook.storage.table_store import TableStore
 from tillbook.streaming import ingest, live_fact, monitors
@@ -24,7 +24,7 @@ from tillbook.streaming.sources import stream_deliveries, stream_sales
 
 _ARGUMENTS = {
     "--data": {"required": True, "metavar": "DIR", "help": "folder with the raw tables, each named <table>.parquet"},
-    "--input": {"required": True, "metavar": "PATH", "help": "folder of delivered files, or a .parquet archive of them"},
+    "--input": {"required": True, "metavar": "PATH", "help": "folder or .parquet archive of delivered files"},
     "--output": {"required": True, "metavar": "DIR", "help": "folder for the results; created if missing"},
     "--feeds": {"nargs": "+", "default": FEED_NAMES, "metavar": "TABLE", "help": "feed tables; earlier ones win ties"},
     "--run-id": {"help": "name of this run; give it again to resume after a stop"},
@@ -49,8 +49,17 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean delivered workbooks and publish the fact and the KPI tables as CSV."""
+    deliveries = read_deliveries(spark, args.input, "xlsx")
     batch_run.run_workbook_batch(
-        spark, args.input, args.output, _options(args), args.run_id, args.extra_columns, args.text_ids
+        deliveries, args.output, _options(args), args.run_id, args.extra_columns, args.text_ids
+    )
+
+
+def run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean delivered CSV files against the stored master and publish the fact and the KPI tables as CSV."""
+    deliveries, master = read_deliveries(spark, args.input, "csv"), read_table(spark, args.data, MASTER_NAME)
+    batch_run.run_csv_batch(
+        deliveries, master, args.output, args.quarantine, _options(args), args.run_id, args.text_ids
     )
 
 
@@ -60,6 +69,13 @@ def outputs(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}\t{path}")
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that no current output or table uses, for a retention job to expire between runs."""
+    for results in (ExportFolder(spark, args.output), TableStore(spark, args.output)):
+        for path in results.superseded_folders():
+            print(path)
+
+
 def rejects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the feed rows that cleaning drops, with their reasons and masked contacts."""
     quarantine(read_inputs(spark, args.data, args.feeds, args.text_ids), args.quarantine, _options(args))
@@ -126,7 +142,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]] = {
     run: ("--data", "--output", "--feeds", "--run-id", "--text-ids", *_CLEANING),
     run_workbooks: ("--input", "--output", "--extra-columns", "--run-id", "--text-ids", *_CLEANING),
+    run_csv: ("--input", "--data", "--output", "--quarantine", "--run-id", "--text-ids", *_CLEANING),
     outputs: ("--output",),
+    superseded: ("--output",),
     rejects: ("--data", "--quarantine", "--feeds", "--text-ids", *_CLEANING),
     load_csv: ("--input", "--output", "--quarantine", "--text-ids"),
     merge_load: ("--data", "--output", "--load-no", "--feeds", *_CLEANING),

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,3 +19,8 @@ def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """:func:`run_concurrently` for jobs that have nothing in common."""
+    return run_concurrently(spark, lambda job: job(), jobs)

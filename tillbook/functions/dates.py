@@ -85,11 +85,11 @@ def parse_timestamp(raw: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Colum
     A serial counts whole days, so its fraction is dropped. Every layout may be followed by ``H:mm`` or
     ``H:mm:ss``. The zone of an ISO timestamp is ignored: sales are dated by the clock of their shop.
     """
-    return parse_stripped_timestamp(strip(raw), layouts)
+    return within_day_range(read_timestamp(strip(raw), layouts))
 
 
-def parse_stripped_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
-    """:func:`parse_timestamp` for a column that is already stripped, which makes for a much smaller plan."""
+def read_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """The middle step of :func:`parse_timestamp`: it takes stripped text, and accepts days of any year."""
     numeric = _rewrite_for([layout for layout in layouts if "MMM" not in layout])
     named = _rewrite_for([layout for layout in layouts if "MMM" in layout])
     numeric_as_iso = f"{numeric.year}-{numeric.month}-{numeric.day_and_time}"
@@ -100,7 +100,7 @@ def parse_stripped_timestamp(text: Column, layouts: Sequence[str] = DATE_LAYOUTS
         .when(text.rlike(named.pattern), F.regexp_replace(text, named.pattern, named_as_iso))
         .when(text.rlike(_ISO_WITH_ZONE), F.regexp_extract(text, _ISO_WITH_ZONE, 1))
     )
-    return within_day_range(F.when(text.rlike(_SERIAL), _from_serial(text)).otherwise(iso.try_cast("timestamp_ntz")))
+    return F.when(text.rlike(_SERIAL), _from_serial(text)).otherwise(iso.try_cast("timestamp_ntz"))
 
 
 def _from_serial(text: Column) -> Column:

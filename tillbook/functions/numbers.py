@@ -36,16 +36,16 @@ def parse_whole_number(text: Column) -> Column:
     """
     number = strip(text)
     return F.when(number.rlike(_whole_text(_INTEGER)), number.try_cast("bigint")).when(
-        number.rlike(_whole_text(_DECIMAL)) & _is_whole(number), number.try_cast("decimal(38, 0)").try_cast("bigint")
+        number.rlike(_whole_text(_DECIMAL)) & _is_whole(text), number.try_cast("decimal(38, 0)").try_cast("bigint")
     )
 
 
-def _is_whole(number: Column) -> Column:
-    """Whether the last non-zero digit stands before the point once the exponent has moved it."""
-    significant_digits = F.length(F.rtrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0")))
-    integer_digits = F.length(F.regexp_extract(number, r"\A[+-]?(\d*)", 1))
-    exponent = F.regexp_extract(F.concat(number, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("double")
-    return (significant_digits == 0) | (significant_digits - integer_digits <= exponent)
+def _is_whole(text: Column) -> Column:
+    """Whether a number has no non-zero digit after its point once the exponent has moved that. Padding is ignored."""
+    significant_digits = F.length(F.rtrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
+    integer_digits = F.length(F.regexp_extract(text, r"\A[^\d.]*(\d*)", 1))
+    exponent = F.regexp_extract(F.concat(text, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("double")
+    return ~text.rlike(r"\A[^eE]*[1-9]") | (significant_digits - integer_digits <= exponent)
 
 
 def number_text(number: Column) -> Column:

@@ -8,7 +8,7 @@ only its revenue per unit of traffic.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import CATEGORIES
@@ -24,27 +24,13 @@ def forecast_category_revenue(
     fact: DataFrame, first_month: date, months_ahead: int = 6, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Forecast and actual revenue per category for the months from ``first_month`` on, from earlier sales alone."""
-    offset, traffic, growth = F.col("offset"), F.col("traffic"), F.col("growth")
-    series = Window.partitionBy("category")
-    same_season = Window.partitionBy("category", F.pmod(offset, F.lit(12)))
-    year_before = F.col("year_before")
-    yearly_growth = F.try_divide(
-        F.sum(F.when(year_before.isNotNull(), traffic)).over(series),
-        F.sum(F.when(traffic.isNotNull(), year_before)).over(series),
-    )
-    slowest, fastest = map(F.lit, YEARLY_GROWTH_RANGE)
-    level = traffic / growth
-    expected_traffic = F.coalesce(F.avg(level).over(same_season), F.avg(level).over(series)) * growth
-    revenue_per_sale = F.try_divide(F.sum(F.when(traffic.isNotNull(), F.col("revenue"))).over(series), F.sum(traffic).over(series))
-    month, forecast = F.add_months(F.lit(first_month), offset), F.col("forecast")
+    series = _monthly_series(fact, first_month, months_ahead, categories)
+    month, forecast = F.add_months(F.lit(first_month), F.col("offset")), F.col("forecast")
     return (
-        _monthly_series(fact, first_month, months_ahead, categories)
-        .withColumn("traffic", F.when(offset < 0, F.sum("rows").over(Window.partitionBy("offset"))))
-        .withColumn("traffic", F.when(traffic > MIN_SHARE_OF_PEAK * F.max(traffic).over(series), traffic))
-        .withColumn("year_before", F.lag(traffic, 12).over(series.orderBy(offset)))
-        .withColumn("growth", F.pow(F.least(F.greatest(F.coalesce(yearly_growth, F.lit(1.0)), slowest), fastest), offset / 12))
-        .withColumn("forecast", expected_traffic * revenue_per_sale)
-        .where(offset >= 0)
+        series.transform(_with_traffic)
+        .transform(_with_growth)
+        .transform(_with_forecast)
+        .where(F.col("offset") >= 0)
         .select(
             "category",
             F.year(month).alias("year"),
@@ -55,6 +41,42 @@ def forecast_category_revenue(
     )
 
 
+def _with_traffic(series: DataFrame) -> DataFrame:
+    """The number of sales over all categories in each past month that is complete enough to learn from."""
+    traffic = F.col("traffic")
+    all_sales = F.sum("rows").over(Window.partitionBy("offset"))
+    is_complete = traffic > MIN_SHARE_OF_PEAK * _per_category(F.max(traffic))
+    past = series.withColumn("traffic", F.when(F.col("offset") < 0, all_sales))
+    return past.withColumn("traffic", F.when(is_complete, traffic))
+
+
+def _with_growth(series: DataFrame) -> DataFrame:
+    """The factor by which steady growth sets each month's traffic apart from that at offset 0."""
+    year_before = F.lag("traffic", 12).over(Window.partitionBy("category").orderBy("offset"))
+    measured = F.coalesce(_ratio(F.col("traffic"), F.col("year_before")), F.lit(1.0))
+    slowest, fastest = map(F.lit, YEARLY_GROWTH_RANGE)
+    yearly = F.least(F.greatest(measured, slowest), fastest)
+    return series.withColumn("year_before", year_before).withColumn("growth", F.pow(yearly, F.col("offset") / 12))
+
+
+def _with_forecast(series: DataFrame) -> DataFrame:
+    """The usual traffic of the calendar month, or else of any month, grown and turned into revenue."""
+    level = F.avg(F.col("traffic") / F.col("growth"))
+    same_season = Window.partitionBy("category", F.pmod("offset", F.lit(12)))
+    expected_traffic = F.coalesce(level.over(same_season), _per_category(level)) * F.col("growth")
+    return series.withColumn("forecast", expected_traffic * _ratio(F.col("revenue"), F.col("traffic")))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    """The ratio of two sums over those months of a category that have both values."""
+    parts, wholes = F.sum(F.when(whole.isNotNull(), part)), F.sum(F.when(part.isNotNull(), whole))
+    return F.try_divide(_per_category(parts), _per_category(wholes))
+
+
+def _per_category(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("category"))
+
+
 def _monthly_series(fact: DataFrame, first_month: date, months_ahead: int, categories: Sequence[str]) -> DataFrame:
     """Rows and revenue for every category and ``offset`` in months from ``first_month``, with no gaps."""
     offset = (F.col("year") - first_month.year) * 12 + F.col("month") - first_month.month

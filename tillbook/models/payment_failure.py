@@ -45,7 +45,11 @@ def predict_payment_failure(attempts: DataFrame, cutoff: date) -> DataFrame:
             (F.col("loaded_at") < midnight(cutoff)).alias("is_example"),
         )
     )
-    examples = described.where("is_example").groupBy(*features, F.col("failed").alias("label")).agg(F.count("*").alias("weight"))
+    examples = (
+        described.where("is_example")
+        .groupBy(*features, F.col("failed").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     unseen = hasher.transform(described.where("not is_example"))
     scored = fit_and_score(hasher.transform(examples), unseen, "failure_probability", PENALTY)

@@ -40,7 +40,10 @@ def _standardised_position(customers: DataFrame) -> Column:
     """The logarithms of the measures at mean 0 and variance 1. A constant measure stays at 0."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    return F.array(*((value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)))
+    coordinates = (
+        (value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)
+    )
+    return F.array(*coordinates)
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:

@@ -50,15 +50,39 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
     hot = hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, rows_per_salt)
+    rows, table = _salted(rows, table, keys, hot, spread_by, "_salt")
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: Sequence[str], right_id: Sequence[str]
+) -> DataFrame:
+    """An inner join in which a key may be arbitrarily frequent on either side, or on both.
+
+    Each side cuts its hot keys into pieces by the hash of its id columns, and every piece meets every piece of the
+    other side in a task of its own.
+    """
+    keys = list(keys)
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, keys)
+    hot_left, hot_right = (hot_keys(side.groupBy(*keys).count()) for side in (left, right))
+    left, right = _salted(left, right, keys, hot_left, left_id, "_left_salt")
+    right, left = _salted(right, left, keys, hot_right, right_id, "_right_salt")
+    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+
+
+def _salted(
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str], into: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of that key's salts on the ``spread`` side, and all of them on the other."""
     salts = F.coalesce(F.col("_pieces"), F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_pieces")
+        return marked.withColumn(into, salt).drop("_hot_key", "_pieces")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    one_salt, all_salts = F.pmod(F.xxhash64(*spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(spread, one_salt), with_salt(repeated, all_salts)
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import null_safe_join
-from tillbook.operators.skew import hot_keys
+from tillbook.operators.skew import by_group_size
 from tillbook.operators.staging import stage
 
 
@@ -102,14 +102,11 @@ def scan_in_order(rows: DataFrame, /, groups: Sequence[str], order: Sequence[str
     """
     if not groups:
         return _scan_in_slices(rows.withColumn("_all", F.lit(0)), ["_all"], order, measures).drop("_all")
-    rows = stage(rows)
-    hot = hot_keys(rows.groupBy(F.xxhash64(*groups).alias("group")).count())
-    hot_groups = [group for (group,) in hot.select("_hot_key.group").collect()]
-    if not hot_groups:
-        return _scan_whole_groups(rows, groups, order, measures)
-    is_hot = F.xxhash64(*groups).isin(hot_groups)
-    return _scan_whole_groups(rows.where(~is_hot), groups, order, measures).unionByName(
-        _scan_in_slices(rows.where(is_hot), groups, order, measures)
+    return by_group_size(
+        rows,
+        groups,
+        small=lambda part: _scan_whole_groups(part, groups, order, measures),
+        hot=lambda part: _scan_in_slices(part, groups, order, measures),
     )
 
 

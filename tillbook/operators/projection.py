@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a value that later steps filter on.
+def filter_barrier(value: Column) -> Column:
+    """The same value, as a column that later filters read instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once per mention. It
     moves no filter past a generator, so the value is passed through one that yields exactly one row.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
+    return F.explode_outer(F.array(value))
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that later steps filter on."""
+    return rows.withColumn(name, value).withColumn(name, filter_barrier(F.col(name)))

@@ -1,8 +1,12 @@
 """Finding the keys that hold too many rows for one task."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.staging import stage
+
 # The session setting for the number of rows above which a key is hot. It changes costs, never results.
 HOT_KEY_SETTING = "spark.tillbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -12,6 +16,8 @@ MAX_HOT_KEYS = 10_000
 # No cluster has a use for more pieces of one key than this.
 MAX_PIECES = 65_536
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def hot_keys(key_counts: DataFrame, rows_per_piece: int | None = None) -> DataFrame:
     """The most frequent keys as the struct ``_hot_key``, each with the number of ``_pieces`` to cut it into.
@@ -27,3 +33,16 @@ def hot_keys(key_counts: DataFrame, rows_per_piece: int | None = None) -> DataFr
         .limit(MAX_HOT_KEYS)
         .select(key.alias("_hot_key"), pieces.alias("_pieces"))
     )
+
+
+def by_group_size(rows: DataFrame, groups: Sequence[str], *, small: Transform, hot: Transform) -> DataFrame:
+    """Stage the rows, count their groups, and handle those that fit a task one way and the hot ones another.
+
+    Both ways must give the same result. Only ``small`` may gather a whole group in one task.
+    """
+    rows, group = stage(rows), F.xxhash64(*groups)
+    hot_groups = hot_keys(rows.groupBy(group.alias("group")).count()).select("_hot_key.group").collect()
+    if not hot_groups:
+        return small(rows)
+    is_hot = group.isin([row.group for row in hot_groups])
+    return small(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

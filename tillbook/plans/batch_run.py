@@ -4,17 +4,17 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.audit import quality_audit
+from tillbook.cleaning import audit
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, assess_sales, valid_sales
-from tillbook.concurrency import run_concurrently
+from tillbook.concurrency import side_by_side
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.reporting.kpis import KPI_INPUT_COLUMNS, KPI_TABLES, kpi_tables
-from tillbook.sources.deliveries import read_deliveries
+from tillbook.sources.csv_feeds import ingest_csv
 from tillbook.sources.feeds import RawInputs, data_columns
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
 from tillbook.storage.csv_exports import ExportFolder, ExportRun
@@ -22,6 +22,7 @@ from tillbook.storage.csv_exports import ExportFolder, ExportRun
 log = logging.getLogger(__name__)
 
 FACT_OUTPUT = "retail_cleaned"
+CSV_SOURCE = "csv_files"
 
 
 def run_batch(
@@ -34,30 +35,52 @@ def run_batch(
     """
     spark = inputs.sales.sparkSession
     run = ExportFolder(spark, output_folder).run(run_id)
-    assessed = assess_once(run, inputs, options)
-    jobs = [lambda: run.keep("audit", quality_audit(inputs, assessed)), lambda: run.write(batch_outputs(assessed))]
-    audit, _ = run_concurrently(spark, lambda job: job(), jobs)
+    assessed, loaded = side_by_side(
+        spark, lambda: assess_once(run, inputs, options), lambda: run.keep("input_counts", audit.input_terms(inputs))
+    )
+    metrics, _ = side_by_side(
+        spark,
+        lambda: run.keep("audit", audit.add_up(loaded, audit.outcome_terms(assessed))),
+        lambda: run.write(batch_outputs(assessed)),
+    )
     run.publish()
-    counts = dict(sorted(audit.collect()))
+    counts = dict(sorted(metrics.collect()))
     log.info("Published run %s: %s", run.run_id, ", ".join(f"{metric}={value}" for metric, value in counts.items()))
     return counts
 
 
 def run_workbook_batch(
-    spark: SparkSession,
-    deliveries_path: str,
+    deliveries: DataFrame,
     output_folder: str,
     options: CleaningOptions = DEFAULT_OPTIONS,
     run_id: str | None = None,
     extra_columns: Sequence[str] = (),
     text_ids: bool = False,
 ) -> dict[str, int]:
-    """:func:`run_batch` over a folder or archive of workbooks. Unusable files and sheets are logged and skipped."""
+    """:func:`run_batch` over delivered workbooks. Unusable files and sheets are logged and skipped."""
     with scratch_scope():
-        chunks = load_workbooks(read_deliveries(spark, deliveries_path, "xlsx"))
+        chunks = load_workbooks(deliveries)
         return run_batch(workbook_inputs(chunks, extra_columns, text_ids), output_folder, options, run_id)
 
 
+def run_csv_batch(
+    deliveries: DataFrame,
+    master: DataFrame,
+    output_folder: str,
+    quarantine_folder: str,
+    options: CleaningOptions = DEFAULT_OPTIONS,
+    run_id: str | None = None,
+    text_ids: bool = False,
+) -> dict[str, int]:
+    """:func:`run_batch` over CSV deliveries, which bring no product master of their own.
+
+    Malformed records are quarantined as they came, contacts included, so keep that folder apart from the outputs.
+    """
+    with scratch_scope():
+        feeds = {CSV_SOURCE: stage(ingest_csv(deliveries, quarantine_folder, text_ids))}
+        return run_batch(RawInputs.of(feeds, master, text_ids), output_folder, options, run_id)
+
+
 def assess_once(run: ExportRun, inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Clean the feeds into a masked Parquet table of the run, from which each output reads only its columns."""
     return run.keep("assessed_sales", assess_sales(inputs, options))

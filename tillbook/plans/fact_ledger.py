@@ -20,7 +20,7 @@ from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, is_valid, r
 from tillbook.cleaning.master import REPAIR_FLAGS
 from tillbook.cleaning.steps import normalize_dates
 from tillbook.functions.dates import month_key
-from tillbook.operators.joins import null_safe_join, possible_matches
+from tillbook.operators.joins import fits_broadcast, null_safe_join, possible_matches
 from tillbook.operators.ranking import first_per_group
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.schema import ID_COLUMNS
@@ -89,7 +89,7 @@ def enter_load(
     if LEDGER_TABLE not in update:
         return _as_inserts(insert_leaders(arrived))
     # A lead only ever passes to a better report, so the best stored report of a sale is the one that holds it.
-    holders = stage(first_per_group(_stored_rivals(update, reports, options), _SALE_KEY, order))
+    holders = first_per_group(_stored_rivals(update, reports, options), _SALE_KEY, order)
     defending = holders.select(*_SALE_KEY, "payment_status", *source_order(sales), "load_no")
     inserted = insert_leaders(arrived.unionByName(defending, allowMissingColumns=True))
     displaced = null_safe_join(holders, inserted.select(*_SALE_KEY), _SALE_KEY, "left_semi").where("valid")
@@ -137,11 +137,14 @@ def compact_months(update: Update, max_folders: int = MAX_FOLDERS_PER_MONTH) ->
 
 
 def _stored_rivals(tables: Snapshot, reports: DataFrame, options: CleaningOptions) -> DataFrame:
-    """All stored reports of the sales that ``reports`` are about, and of a few other sales."""
+    """All stored reports of the sales that ``reports`` are about, and of some other sales."""
+    everything = _essentials(tables.read(LEDGER_TABLE))
+    if fits_broadcast(everything):
+        return everything
     dated = normalize_dates(reports, options.date_layouts, options.free_form_dates)
     stored = _essentials(tables.read(LEDGER_TABLE, partitions_of(dated, _sale_month())))
     sale_day = F.zeroifnull(F.unix_date(F.col("transaction_date").cast("date")))
-    return possible_matches(stored, dated, _SALE_KEY, section=sale_day)
+    return stage(possible_matches(stored, dated, _SALE_KEY, section=sale_day))
 
 
 def _without_deleted(tables: Snapshot, months: set[int] | None) -> DataFrame:

@@ -42,8 +42,7 @@ def refresh_monthly_kpi(
         untouched = before.where(~month_key(F.make_date("year", "month", F.lit(1))).isin(months))
         after = stage(untouched.unionByName(recomputed))
         report = _compare(before, after)
-        moved = (F.col("old_rows") != F.col("new_rows")) | (comparable(F.col("new_revenue") - F.col("old_revenue")) != 0)
-        if not report.where(moved).isEmpty():
+        if not report.where(_rows_changed() | (comparable(_revenue_change()) != 0)).isEmpty():
             update.replace(MONTHLY_TABLE, after)
     return report
 
@@ -51,22 +50,31 @@ def refresh_monthly_kpi(
 def _affected_months(inputs: RawInputs, is_new: Column, options: CleaningOptions) -> list[int]:
     """The months of new sales, and of old ones that take their price from a product with a new master row."""
     unpriced = inputs.sales.where(~is_new & F.col("price").isNull())
-    repriced = lookup_join(unpriced, inputs.master.where(is_new).select("product_id").distinct(), ["product_id"], "left_semi", spread_by=["row_no"])
+    changed_products = inputs.master.where(is_new).select("product_id").distinct()
+    repriced = lookup_join(unpriced, changed_products, ["product_id"], "left_semi", spread_by=["row_no"])
     raw_dates = inputs.sales.where(is_new).select("transaction_date").union(repriced.select("transaction_date"))
     dates = normalize_dates(raw_dates, options.date_layouts, options.free_form_dates)
     return sorted(partitions_of(dates.dropna(), month_key(F.col("transaction_date"))))
 
 
 def _monthly_totals(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("year", "month", "month_name").agg(F.sum("revenue").alias("total_revenue"), F.count("*").alias("sale_rows"))
+    return fact.groupBy("year", "month", "month_name").agg(
+        F.sum("revenue").alias("total_revenue"), F.count("*").alias("sale_rows")
+    )
+
+
+def _rows_changed() -> Column:
+    return F.col("old_rows") != F.col("new_rows")
+
+
+def _revenue_change() -> Column:
+    return F.abs(F.col("new_revenue") - F.col("old_revenue"))
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
-    old, new = (
-        table.select("year", "month", F.col("total_revenue").alias(f"{side}_revenue"), F.col("sale_rows").alias(f"{side}_rows"))
-        for side, table in (("old", before), ("new", after))
-    )
-    restated = (F.col("old_rows") != F.col("new_rows")) | (F.abs(F.col("new_revenue") - F.col("old_revenue")) > MATERIAL_CHANGE)
+    old = before.selectExpr("year", "month", "total_revenue AS old_revenue", "sale_rows AS old_rows")
+    new = after.selectExpr("year", "month", "total_revenue AS new_revenue", "sale_rows AS new_rows")
+    restated = _rows_changed() | (_revenue_change() > MATERIAL_CHANGE)
     status = (
         F.when(F.col("old_rows") == 0, "new")
         .when(F.col("new_rows") == 0, "removed")

@@ -14,8 +14,7 @@ from tillbook.functions.dates import midnight
 from tillbook.operators.staging import scratch_folder, stage
 from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension
 from tillbook.schema import PRODUCT_COLUMNS, ROW_ID
-from tillbook.sources.deliveries import read_deliveries
-from tillbook.sources.tables import WORKBOOK_ARCHIVE, read_inputs, read_master, table_path
+from tillbook.sources.tables import read_csv_files, read_inputs, read_master, read_workbooks
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
 from tillbook.storage.csv_exports import ExportFolder
 from tillbook.storage.table_store import TableStore
@@ -35,13 +34,20 @@ def retail_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job over all workbooks, and return the control totals of its eleven CSV outputs."""
     folder = scratch_folder(spark, "exports")
-    batch_run.run_workbook_batch(spark, table_path(data_dir, WORKBOOK_ARCHIVE), folder)
+    batch_run.run_workbook_batch(read_workbooks(spark, data_dir), folder)
+    return batch_run.control_totals(ExportFolder(spark, folder))
+
+
+def csv_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job over all CSV deliveries and the stored master, and return the control totals."""
+    folder, quarantine = scratch_folder(spark, "exports"), scratch_folder(spark, "quarantine")
+    batch_run.run_csv_batch(read_csv_files(spark, data_dir), read_master(spark, data_dir), folder, quarantine)
     return batch_run.control_totals(ExportFolder(spark, folder))
 
 
 def workbook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over all workbooks: the rows that each cleaning stage would load, drop or repair."""
-    inputs = workbook_inputs(load_workbooks(read_deliveries(spark, table_path(data_dir, WORKBOOK_ARCHIVE), "xlsx")))
+    inputs = workbook_inputs(load_workbooks(read_workbooks(spark, data_dir)))
     return quality_audit(inputs, assess_sales(inputs))
 
 
@@ -67,7 +73,8 @@ def batch_run_restart(
     exports = ExportFolder(spark, folder)
 
     def seen(moment: str) -> DataFrame:
-        return batch_run.control_totals(exports).select(F.lit(moment).alias("moment"), "output_name", "row_count", "revenue")
+        totals = batch_run.control_totals(exports)
+        return totals.select(F.lit(moment).alias("moment"), "output_name", "row_count", "revenue")
 
     batch_run.run_batch(inputs.where(_loaded_before(published_on)), folder)
     stopped = exports.run()
@@ -77,7 +84,9 @@ def batch_run_restart(
     return after_stop.union(seen("after_restart"))
 
 
-def incremental_fact_merge(spark: SparkSession, data_dir: str, boundaries: Sequence[date] = LOAD_BOUNDARIES) -> DataFrame:
+def incremental_fact_merge(
+    spark: SparkSession, data_dir: str, boundaries: Sequence[date] = LOAD_BOUNDARIES
+) -> DataFrame:
     """Merge the feeds into a stored fact in loads split by delivery day, and return the log of its changes."""
     inputs, store = read_inputs(spark, data_dir), TableStore(spark, scratch_folder(spark, "fact"))
     products = stage(product_lookup(inputs.master))

@@ -33,7 +33,8 @@ def master_coverage(sales: DataFrame, master: DataFrame) -> DataFrame:
         .when(F.col("feed_rows").isNull(), "unsold")
         .otherwise("ok")
     )
-    counts = (F.zeroifnull(name).alias(name) for name in ("feed_rows", "unpriced_rows", "master_rows", "master_versions"))
+    counted = ("feed_rows", "unpriced_rows", "master_rows", "master_versions")
+    counts = (F.zeroifnull(name).alias(name) for name in counted)
     return sold.join(listed, "product_id", "full").select("product_id", *counts, status.alias("status"))
 
 

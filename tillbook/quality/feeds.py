@@ -24,9 +24,9 @@ def feed_profile(sales: DataFrame, sources: Sequence[str]) -> DataFrame:
     types = dict(sales.dtypes)
     text_columns = [name for name in SALE_COLUMNS if types[name] == "string"]
     # Adding 0 turns -0.0 into 0.0: they are one value, but would be two texts.
-    as_text = (F.col(name) if name in text_columns else (F.col(name) + 0).cast("string").alias(name) for name in SALE_COLUMNS)
+    numbers_as_text = {name: (F.col(name) + 0).cast("string") for name in SALE_COLUMNS if name not in text_columns}
     values = (
-        sales.select("source", *as_text)
+        sales.withColumns(numbers_as_text)
         .unpivot("source", list(SALE_COLUMNS), "column_name", "value")
         .groupBy("source", "column_name", "value")
         .count()

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning.fact import read_fact
+from tillbook.cleaning.fact import assess_sales, read_fact
 from tillbook.cleaning.master import product_lookup
-from tillbook.quality import catalogue, feeds, reconciliation, spellings
+from tillbook.quality import catalogue, distortions, feeds, reconciliation, spellings
 from tillbook.schema import FEED_NAMES
-from tillbook.sources.tables import read_master, read_sales
+from tillbook.sources.tables import read_inputs, read_master, read_sales
 
 
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,21 @@ def kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.kpi_reconciliation(read_fact(spark, data_dir))
 
 
+def dropped_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each cleaning rule drops from each source, and what they would have earned."""
+    return distortions.dropped_revenue(assess_sales(read_inputs(spark, data_dir)))
+
+
+def swapped_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose delivery shows that their date was written day first, which puts them in the wrong month."""
+    return distortions.swapped_dates(read_inputs(spark, data_dir))
+
+
+def misread_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discount texts that cleaning clips or ignores, with the revenue as cleaned and as probably meant."""
+    return distortions.misread_discounts(read_inputs(spark, data_dir))
+
+
 def master_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the master lacks, leaves incomplete or contradicts, and those that never sell."""
     return catalogue.master_coverage(read_sales(spark, data_dir), read_master(spark, data_dir))

@@ -38,7 +38,8 @@ def feed_reconciliation(sales: DataFrame, first: str, second: str) -> DataFrame:
         .groupBy(*SALE_KEY)
         .agg(prevailing(first).alias("one"), prevailing(second).alias("two"))
         .withColumn("differing_columns", F.when(one.isNotNull() & two.isNotNull(), differences))
-        .select(one["row_no"].alias("row_no_1"), two["row_no"].alias("row_no_2"), "transaction_id", outcome.alias("outcome"), differing)
+        .withColumns({"row_no_1": one["row_no"], "row_no_2": two["row_no"], "outcome": outcome})
+        .select("row_no_1", "row_no_2", "transaction_id", "outcome", "differing_columns")
     )
 
 
@@ -55,8 +56,15 @@ def double_counted_sales(fact: DataFrame) -> DataFrame:
             (F.min("source") != F.max("source")).alias("cross_system"),
         )
         .where(F.col("copies") > 1)
-        .withColumn("excess_revenue", F.col("revenue") - F.col("first.revenue"))
-        .select("first.source", "first.row_no", "transaction_id", "sale_day", "copies", "excess_revenue", "cross_system")
+        .select(
+            "first.source",
+            "first.row_no",
+            "transaction_id",
+            "sale_day",
+            "copies",
+            (F.col("revenue") - F.col("first.revenue")).alias("excess_revenue"),
+            "cross_system",
+        )
     )
 
 
@@ -67,7 +75,9 @@ def kpi_reconciliation(fact: DataFrame) -> DataFrame:
     """
     tables = {name: table.keys for name, table in KPI_TABLES.items() if table.keys}
     has_keys = (reduce(and_, map(F.isnotnull, keys)).alias(name) for name, keys in tables.items())
-    cells = stage(fact.groupBy(*CUSTOMER_KEYS, *has_keys).agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue")))
+    cells = stage(
+        fact.groupBy(*CUSTOMER_KEYS, *has_keys).agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
+    )
 
     def account(table: str) -> Column:
         shown = F.col(table)

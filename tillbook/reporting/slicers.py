@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import midnight, month_start
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.skew import by_group_size
 from tillbook.reporting.kpis import headline_measures
 from tillbook.schema import quoted
 
-# Each list of a slicer and the fact column that it filters.
-SLICER_LISTS = {"cities": "city", "categories": "category", "payment_methods": "payment_method"}
 CUBE_DIMENSIONS = ("month_start", "city", "category", "payment_method")
 
 
@@ -34,7 +33,7 @@ def apply_slicer(
         fact = fact.where(F.col("transaction_date") >= midnight(date_from))
     if date_to is not None:
         fact = fact.where(F.col("transaction_date") < midnight(date_to))
-    for column, chosen in zip(SLICER_LISTS.values(), (cities, categories, payment_methods)):
+    for column, chosen in {"city": cities, "category": categories, "payment_method": payment_methods}.items():
         if chosen:
             fact = fact.where(F.col(column).isin(*chosen))
     return fact
@@ -62,7 +61,8 @@ def sales_by_slicer(fact: DataFrame, slicers: DataFrame) -> DataFrame:
     other_filters = [
         F.col("date_from").isNull() | (day >= F.col("date_from")),
         F.col("date_to").isNull() | (day < F.col("date_to")),
-        *(_is_open(name) | F.array_contains(name, F.col(SLICER_LISTS[name])) for name in ("categories", "payment_methods")),
+        _is_open("categories") | F.array_contains("categories", F.col("category")),
+        _is_open("payment_methods") | F.array_contains("payment_methods", F.col("payment_method")),
     ]
     matched = lookup_join(keyed, by_city, ["_city_key"], "inner", spread_by=["row_no"])
     return matched.where(reduce(and_, other_filters)).drop(*(name for name in by_city.columns if name != "slicer_id"))
@@ -86,28 +86,39 @@ def slicer_cube(fact: DataFrame) -> DataFrame:
     ``rolled_up`` has a bit for each dimension that is totalled over, the first dimension being the highest.
 
     ``cube`` with a distinct count would shuffle every sale sixteen times. Instead each customer's sales are
-    reduced to one row per finest cell and brought together. The sixteen-fold expansion and the removal of repeated
-    customers then happen inside that task, and only counts per cell are shuffled.
+    brought together, so that the expansion and the removal of repeated customers happen inside one task and only
+    counts per cell are shuffled. Hot customers, such as a walk-in account, are spread by cell instead.
     """
-    measures = [F.sum("total_revenue").alias("total_revenue"), F.sum("total_transactions").alias("total_transactions")]
+    dated = fact.withColumn("month_start", month_start(F.col("transaction_date")))
+    customer_cubes = by_group_size(
+        dated.select("customer_id", *CUBE_DIMENSIONS, "revenue"),
+        ["customer_id"],
+        small=lambda sales: _cube_per_customer(sales.repartition("customer_id")),
+        hot=_cube_per_customer,
+    )
+    customers = F.count("customer_id").alias("unique_customers")
+    return customer_cubes.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(*_subtotals(), customers)
+
+
+def _cube_per_customer(sales: DataFrame) -> DataFrame:
     kept = {
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
     return (
-        fact.withColumn("month_start", month_start(F.col("transaction_date")))
-        .groupBy("customer_id", *CUBE_DIMENSIONS)
+        sales.groupBy("customer_id", *CUBE_DIMENSIONS)
         .agg(F.sum("revenue").alias("total_revenue"), F.count("*").alias("total_transactions"))
-        .repartition("customer_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
         .withColumns(kept)
         .groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
-        .agg(*measures)
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*measures, F.count("customer_id").alias("unique_customers"))
+        .agg(*_subtotals())
     )
 
 
+def _subtotals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("total_revenue", "total_transactions")]
+
+
 def drill_through(fact: DataFrame, kpi_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fact rows behind the chosen rows of any KPI table, each at most once. The summary has no keys."""
     if not keys:

@@ -50,7 +50,9 @@ def csv_rejects(deliveries: DataFrame) -> DataFrame:
     told apart: protect it like the deliveries themselves.
     """
     files = _files(deliveries)
-    whole_files = files.select("file_id", F.lit(0).alias("record_no"), _file_fault().alias("reason"), F.col("header").alias("record"))
+    whole_files = files.select(
+        "file_id", F.lit(0).alias("record_no"), _file_fault().alias("reason"), F.col("header").alias("record")
+    )
     records = _records(files).select("file_id", "record_no", _record_fault().alias("reason"), "record")
     return whole_files.union(records).where(F.col("reason").isNotNull())
 

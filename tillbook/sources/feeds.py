@@ -45,7 +45,7 @@ def combine_feeds(feeds: Mapping[str, DataFrame], text_ids: bool = False) -> Dat
     if not feeds:
         raise ValueError("At least one feed is needed")
     tagged = (
-        conform_sales(feed, source, text_ids).select(F.lit(source).alias("source"), F.lit(feed_no).alias("feed_no"), "*")
+        conform_sales(feed, source, text_ids).withColumns({"source": F.lit(source), "feed_no": F.lit(feed_no)})
         for feed_no, (source, feed) in enumerate(feeds.items(), 1)
     )
     return reduce(lambda stacked, feed: stacked.unionByName(feed, allowMissingColumns=True), tagged)
@@ -82,7 +82,7 @@ def conform(table: DataFrame, types: Mapping[str, str], name: str) -> DataFrame:
 
 @built_once
 def _conversion(name: str, found: DataType | None, wanted: str) -> Column | None:
-    """A column of any type, or an absent one, as ``string``, ``double`` or ``bigint``; ``None`` if it is that already."""
+    """A column of any type, or an absent one, as ``string``, ``double`` or ``bigint``; ``None`` if it fits as is."""
     value = F.col(name)
     if found is None:
         return F.lit(None).cast(wanted)

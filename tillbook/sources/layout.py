@@ -36,9 +36,9 @@ def has_collision(names: Column) -> Column:
 def layout_status(fault: Column, names: Column, expected: Column) -> list[Column]:
     """A file's ``status`` and its ``missing_columns``. A ``fault`` means that it has no headings to look at."""
     absent = F.array_sort(F.array_except(expected, names))
-    status = F.when(has_collision(names), "colliding_columns").when(F.size(absent) > 0, "missing_columns").otherwise("ok")
+    mismatch = F.when(has_collision(names), "colliding_columns").when(F.size(absent) > 0, "missing_columns")
     return [
-        F.coalesce(fault, status).alias("status"),
+        F.coalesce(fault, mismatch, F.lit("ok")).alias("status"),
         F.when(fault.isNull(), F.array_join(absent, ",")).alias("missing_columns"),
     ]
 

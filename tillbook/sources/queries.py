@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.staging import scratch_folder, stage
 from tillbook.schema import FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, SALE_COLUMNS
 from tillbook.sources import csv_feeds, layout, workbooks
-from tillbook.sources.deliveries import read_deliveries
-from tillbook.sources.tables import CSV_ARCHIVE, WORKBOOK_ARCHIVE, table_path
+from tillbook.sources.tables import read_csv_files, read_workbooks
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction sheets of all workbooks as one table of text. Files and sheets that fail are logged."""
-    return workbooks.raw_sales(workbooks.load_workbooks(_workbooks(spark, data_dir), FEED_NAMES))
+    return workbooks.raw_sales(workbooks.load_workbooks(read_workbooks(spark, data_dir), FEED_NAMES))
 
 
 def ingest_workbook_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sheets of all workbooks as a typed master. Workbooks without a usable one are logged."""
-    master = workbooks.product_master(workbooks.load_workbooks(_workbooks(spark, data_dir), [MASTER_NAME]))
+    master = workbooks.product_master(workbooks.load_workbooks(read_workbooks(spark, data_dir), [MASTER_NAME]))
     return master.select("file_id", master["row_no"].cast("int").alias("sheet_row"), *PRODUCT_COLUMNS)
 
 
@@ -34,22 +33,14 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV deliveries as one typed feed. Malformed records and rejected files go to a quarantine."""
-    sales = csv_feeds.ingest_csv(_csv_files(spark, data_dir), scratch_folder(spark, "quarantine"))
+    sales = csv_feeds.ingest_csv(read_csv_files(spark, data_dir), scratch_folder(spark, "quarantine"))
     return sales.select("file_id", *SALE_COLUMNS)
 
 
 def csv_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records and files CSV ingestion turns away, and why, for the senders to correct."""
-    return csv_feeds.csv_rejects(_csv_files(spark, data_dir)).drop("record")
-
-
-def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_deliveries(spark, table_path(data_dir, WORKBOOK_ARCHIVE), "xlsx")
+    return csv_feeds.csv_rejects(read_csv_files(spark, data_dir)).drop("record")
 
 
 def _headings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workbooks.decode_workbooks(_workbooks(spark, data_dir), with_rows=())
-
-
-def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_deliveries(spark, table_path(data_dir, CSV_ARCHIVE), "csv")
+    return workbooks.decode_workbooks(read_workbooks(spark, data_dir), with_rows=())

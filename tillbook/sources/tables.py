@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.concurrency import run_concurrently
 from tillbook.schema import FEED_NAMES, MASTER_NAME
+from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.feeds import RawInputs, combine_feeds, conform_master
 from tillbook.storage.files import Location
 
@@ -39,6 +40,16 @@ def read_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_master(read_table(spark, data_dir, MASTER_NAME))
 
 
+def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived .xlsx deliveries."""
+    return read_deliveries(spark, table_path(data_dir, WORKBOOK_ARCHIVE), "xlsx")
+
+
+def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV deliveries."""
+    return read_deliveries(spark, table_path(data_dir, CSV_ARCHIVE), "csv")
+
+
 def read_inputs(
     spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEED_NAMES, text_ids: bool = False
 ) -> RawInputs:

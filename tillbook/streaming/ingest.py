@@ -20,7 +20,7 @@ _DISTINCT_SALES_FOLDER = "distinct_sales"
 
 
 def ingest_workbooks(deliveries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each arriving workbook's sales to ``RAW_SALES_TABLE`` and the state of its sheets to ``SHEET_REPORT_TABLE``.
+    """Append each workbook's sales to ``RAW_SALES_TABLE`` and the state of its sheets to ``SHEET_REPORT_TABLE``.
 
     The report also records which files are in, so a ``file_id`` that is delivered again is not loaded again.
     """

@@ -10,7 +10,7 @@ from tillbook.cleaning.fact import validity_rules
 from tillbook.cleaning.steps import normalize_dates
 from tillbook.functions.dates import midnight
 from tillbook.functions.labels import is_successful
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import many_to_many_join
 from tillbook.storage.table_store import Update, partitions_of
 from tillbook.streaming.sinks import start_into_store
 
@@ -20,6 +20,9 @@ _LINES_TABLE = "seen_lines"
 
 MATCH_WINDOW = timedelta(hours=168)
 
+_LINE = ("transaction_id", "product_id")
+_REPORT = ("row_no", "loaded_at", "successful")
+
 _FAULT_OF_RULE = {
     "failed_payment": "not_successful",
     "invalid_date": "bad_dates",
@@ -44,7 +47,8 @@ def monitor_quality(sales: DataFrame, folder: str, window_days: int = 7, every:
     def publish(update: Update, _batch_no: int, all_days: DataFrame) -> None:
         starts = F.explode(F.sequence(F.date_sub("load_day", window_days - 1), "load_day"))
         sums = (F.sum(name).alias(name) for name in ("row_count", *_FAULT_OF_RULE.values()))
-        update.replace(MONITOR_TABLE, all_days.withColumn("window_start", starts).groupBy("source", "window_start").agg(*sums))
+        windows = all_days.withColumn("window_start", starts).groupBy("source", "window_start").agg(*sums)
+        update.replace(MONITOR_TABLE, windows)
 
     return start_into_store(days, folder, publish, every, output_mode="complete")
 
@@ -58,26 +62,30 @@ def match_across_feeds(
     good. Instead the lines seen so far lie in a table partitioned by delivery period, and a batch reads only the
     periods next to its own, however old those are.
     """
-    line = ["transaction_id", "product_id"]
     lines = (
         sales.where(F.col("source").isin(first, second))
-        .dropna(subset=line)
-        .select(*line, (F.col("source") == first).alias("in_first"), "row_no", "loaded_at", is_successful(F.col("payment_status")).alias("successful"))
+        .dropna(subset=_LINE)
+        .withColumns({"in_first": F.col("source") == first, "successful": is_successful(F.col("payment_status"))})
+        .select(*_LINE, "in_first", *_REPORT)
     )
     loaded_at, reach = F.col("loaded_at"), F.lit(within)
+    own_period = _period(loaded_at, within)
+    periods_in_reach = F.sequence(_period(loaded_at - reach, within), _period(loaded_at + reach, within))
 
     def match(update: Update, batch_no: int, batch: DataFrame) -> None:
-        arrived = update.append(_LINES_TABLE, batch.withColumn("batch_no", F.lit(batch_no)), _period(loaded_at, within))
+        arrived = update.append(_LINES_TABLE, batch.withColumn("batch_no", F.lit(batch_no)), own_period)
         seeking = arrived.select(
-            *line,
+            *_LINE,
             (~F.col("in_first")).alias("in_first"),
-            F.explode(F.sequence(_period(loaded_at - reach, within), _period(loaded_at + reach, within))).alias("period"),
-            F.struct("row_no", "loaded_at", "successful").alias("arrival"),
+            F.explode(periods_in_reach).alias("period"),
+            F.struct(*_REPORT).alias("arrival"),
         )
-        seen = update.read(_LINES_TABLE, partitions_of(seeking, F.col("period"))).withColumn("period", _period(loaded_at, within))
-        pairs = lookup_join(seeking, seen, [*line, "in_first", "period"], "inner", spread_by=["arrival"])
+        seen = update.read(_LINES_TABLE, partitions_of(seeking, F.col("period"))).withColumn("period", own_period)
+        keys = [*_LINE, "in_first", "period"]
+        pairs = many_to_many_join(seeking, seen, keys, left_id=["arrival"], right_id=["row_no"])
         # Two rows of one batch find each other; only the second feed's find is kept.
-        update.append(MATCHES_TABLE, _describe(pairs.where(F.col("in_first") | (F.col("batch_no") < batch_no)), reach))
+        new_pairs = pairs.where(F.col("in_first") | (F.col("batch_no") < batch_no))
+        update.append(MATCHES_TABLE, _describe(new_pairs, reach))
 
     return start_into_store(lines, folder, match, every)
 
@@ -89,7 +97,7 @@ def _period(moment: Column, within: timedelta) -> Column:
 
 
 def _describe(pairs: DataFrame, reach: Column) -> DataFrame:
-    found, arrival = F.struct("row_no", "loaded_at", "successful"), F.col("arrival")
+    found, arrival = F.struct(*_REPORT), F.col("arrival")
     one, two = F.when(F.col("in_first"), found).otherwise(arrival), F.when(F.col("in_first"), arrival).otherwise(found)
     delay = two["loaded_at"] - one["loaded_at"]
     return pairs.where(F.abs(delay) <= reach).select(

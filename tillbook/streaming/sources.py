@@ -19,7 +19,9 @@ _ARCHIVE_SCHEMA = "file_id bigint, file_name string, content binary"
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def stream_sales(spark: SparkSession, feed_paths: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_sales(
+    spark: SparkSession, feed_paths: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that land at each source's path, as one stream of raw rows."""
     feeds = {
         source: _reader(spark, FEED_SCHEMA, bytes_per_batch).parquet(_watchable(spark, path))
@@ -28,7 +30,9 @@ def stream_sales(spark: SparkSession, feed_paths: Mapping[str, str], bytes_per_b
     return combine_feeds(feeds)
 
 
-def stream_deliveries(spark: SparkSession, path: str, extension: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_deliveries(
+    spark: SparkSession, path: str, extension: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The files that land in a folder or are added to an archive.
 
     A file in a folder is identified by a hash of its path, which does not depend on when it arrives.
