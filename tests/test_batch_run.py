@@ -6,14 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import rows_of
-from tests.support.tables import product, sale, write_data_dir
+from tests.support.compare import assert_same_rows, defined_result, rows_of
+from tests.support.tables import product, read_rows, sale, write_data_dir
 from tests.support.workbooks import product_sheet, sales_sheet, workbook
 from tillbook.cli import main
 from tillbook.plans.batch_run import FACT_OUTPUT, control_totals, run_batch
 from tillbook.plans.fact_ledger import current_fact
+from tillbook.plans.queries import LAST_PUBLISHED_ON, batch_run_restart
 from tillbook.reporting.kpis import KPI_TABLES
-from tillbook.schema import DERIVED_COLUMNS, SALE_COLUMNS
+from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, SALE_COLUMNS
 from tillbook.sources.tables import read_inputs
 from tillbook.storage import csv_exports
 from tillbook.storage.csv_exports import ExportFolder
@@ -59,6 +60,20 @@ def test_a_stopped_run_is_invisible_and_a_restart_completes_it(spark, tmp_path,
     assert published() == dict.fromkeys(OUTPUTS, 200)
 
 
+def test_the_rehearsed_restart_shows_the_earlier_run_and_then_the_whole(spark, odd_dir, tmp_path):
+    earlier_rows = {
+        table: [row for row in read_rows(odd_dir, table) if row["loaded_at"].date() < LAST_PUBLISHED_ON]
+        for table in (*FEED_NAMES, MASTER_NAME)
+    }
+    inputs_at = {"after_stop": write_data_dir(tmp_path, **earlier_rows), "after_restart": odd_dir}
+    expected = [
+        (moment, name, row_count, revenue)
+        for moment, data_dir in inputs_at.items()
+        for name, _, row_count, revenue in defined_result(data_dir, "retail_batch_run").fetchall()
+    ]
+    assert_same_rows(batch_run_restart(spark, odd_dir).collect(), expected)
+
+
 def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, caplog, capsys):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
@@ -84,9 +99,8 @@ def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, ca
     )
     assert list(record) == [*SALE_COLUMNS, "till_no", *DERIVED_COLUMNS]
     assert (record["till_no"], record["revenue"], record["transaction_date"]) == ("4", "7.0", "2024-01-15 00:00:00")
-    assert all(
-        note in caplog.text for note in ("unreadable", "missing_sheet", "exact_duplicates=1", "invalid_quantities=1")
-    )
+    notes = ("unreadable", "missing_sheet", "exact_duplicates=1", "invalid_quantities=1", "total_revenue: ₹7.00")
+    assert all(note in caplog.text for note in notes)
     stored = [file.read_text() for file in output.rglob("*.csv")]
     stored += [str(pq.read_table(file).to_pylist()) for file in output.rglob("*.parquet")]
     assert not any(unpriced[contact] in text for text in stored for contact in ("email", "phone"))
@@ -112,12 +126,15 @@ def test_csv_deliveries_become_outputs_and_a_rerun_supersedes_them(spark, tmp_pa
     assert capsys.readouterr().out == f"{output}/runs/first\n"
 
 
-def test_loads_are_merged_from_the_command_line(spark, tmp_path):
+def test_loads_are_merged_from_the_command_line_with_own_aliases_and_layouts(spark, tmp_path):
     output = str(tmp_path / "fact")
-    for load_no, rows in enumerate([[sale(1), sale(2)], [sale(3), sale(1, payment_status="failed")]], 1):
+    options = ["--category-alias", "Toy", "Toys", "--date-layouts", "d/M/yyyy"]
+    toy = sale(3, category="TOY", transaction_date="03/04/2024")
+    for load_no, rows in enumerate([[sale(1), sale(2)], [toy, sale(1, payment_status="failed")]], 1):
         data_dir = write_data_dir(tmp_path / f"load-{load_no}", retail_data1=rows)
-        main(["merge-load", "--data", data_dir, "--output", output, "--load-no", str(load_no)])
-    assert sorted(rows_of(current_fact(TableStore(spark, output)), "transaction_id")) == [(2,), (3,)]
+        main(["merge-load", "--data", data_dir, "--output", output, "--load-no", str(load_no), *options])
+    fact = current_fact(TableStore(spark, output))
+    assert sorted(rows_of(fact, "transaction_id", "category", "month")) == [(2, "Electronics", 1), (3, "Toys", 4)]
 
 
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):

@@ -1,6 +1,7 @@
 """Cleaning on sixteen made-up rows that between them meet every rule, and on feeds of drifting shape."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -143,6 +144,23 @@ def test_options_rescue_paid_sales_and_typed_dates(spark, data_dir):
     assert categories[5] == "Sundries"
 
 
+def test_typed_dates_survive_a_round_trip(spark, tmp_path):
+    draw = random.Random(11)
+    layouts = {
+        "%Y-%m-%d %H:%M": "listed",
+        "%m/%d/%y %I:%M %p": "recovered",
+        "%m.%d.%Y %H:%M": "recovered",
+        "%A %B %d %Y %H:%M": "recovered",
+        " %a, %d %b '%y at %I:%M%p\t": "recovered",
+    }
+    moments = [datetime(1970, 1, 1) + timedelta(minutes=draw.randrange(50_000_000)) for _ in range(300)]
+    expected = [(at.strftime(layout), at, reading) for at in moments for layout, reading in layouts.items()]
+    expected += [("TBD", None, "unreadable"), ("31.02.2024", None, "unreadable"), (None, None, "missing")]
+    folder = write_data_dir(tmp_path, retail_data1=[sale(transaction_date=text) for text, _, _ in expected])
+    found = rows_of(queries.parse_free_form_dates(spark, folder), "raw_date", "transaction_date", "reading")
+    assert_same_rows(found, expected)
+
+
 def test_deduplication_does_not_depend_on_copies_order_or_repetition(spark, odd_dir):
     sales = read_sales(spark, odd_dir)
     roundabout = dedup_by_status(dedup_by_status(dedup_exact(sales.repartition(5)).select(*sales.columns)))

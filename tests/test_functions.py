@@ -1,5 +1,6 @@
 """Column functions on hand-written cases, and against Python's own string methods. All contacts are made up."""
 
+import itertools
 import random
 from datetime import datetime
 from functools import partial, reduce
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import labels, money, numbers, privacy, text
 from tillbook.functions.dates import month_name, parse_timestamp
+from tillbook.functions.digest import row_digest
 from tillbook.functions.free_form_dates import parse_free_form
 from tillbook.functions.headings import heading_name, normalize_heading
 
@@ -113,6 +115,13 @@ def test_phone_mask(check):
     )
 
 
+def test_digests_tell_rows_apart_exactly_as_grouping_does(spark):
+    texts, amounts = [None, "", "null", "a", '"', 'a","'], [None, 0.0, -0.0, float("nan"), 0.3, 0.1 + 0.2]
+    rows = list(itertools.product(texts, texts, amounts, [JAN_15, JAN_15.replace(microsecond=1)]))
+    frame = spark.createDataFrame(rows, "one string, `an.other` string, amount double, at timestamp_ntz")
+    assert frame.select(row_digest(frame.schema)).distinct().count() == frame.distinct().count() == 6 * 6 * 5 * 2
+
+
 def test_rounding_and_display(check):
     check(money.round_kpi, {0.125: 0.12, 0.375: 0.38, -0.125: -0.12, None: None}, "double")
     check(money.format_money, {1234567.891: "₹1,234,567.89", -5.0: "₹-5.00", 0.0: "₹0.00", None: None}, "double")

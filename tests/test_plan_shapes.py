@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.catalog import all_queries
 from tillbook.cleaning.dedup import dedup_by_status, dedup_exact
 from tillbook.cleaning.fact import read_fact
+from tillbook.operators.skew import MAX_HOT_KEYS
 from tillbook.operators.staging import stage
 from tillbook.reporting.slicers import apply_slicer
 from tillbook.sources.feeds import combine_feeds
@@ -35,11 +36,20 @@ def test_cleaning_shuffles_the_feeds_once_and_stays_in_the_jvm(spark, sample_dir
     assert plan.count("FileScan") == 3 and "Python" not in plan
 
 
-def test_a_master_beyond_the_threshold_is_joined_with_salts(spark, sample_dir, plan_of, configure):
+def test_a_master_beyond_the_threshold_shares_the_shuffle_of_deduplication(spark, sample_dir, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
-    plan = plan_of(read_fact(spark, sample_dir))
-    assert re.search(r"(SortMerge|ShuffledHash)Join \[product_id#\d+L, _salt", plan)
-    assert plan.count("Exchange hashpartitioning(transaction_id") == 1
+    fact = read_fact(spark, sample_dir)
+
+    def shuffles_of_a_row(node):
+        if "BroadcastExchange" in node.nodeName():
+            return 0
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (node.nodeName() == "Exchange") + max(map(shuffles_of_a_row, children), default=0)
+
+    plan = plan_of(fact)
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[product_id#\d+L]", plan)
+    assert f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}" in plan
+    assert shuffles_of_a_row(fact._jdf.queryExecution().executedPlan()) == 1
 
 
 def test_a_kpi_reads_only_its_columns_and_parses_dates_in_no_filter(spark, sample_dir, plan_of):

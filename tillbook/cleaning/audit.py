@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.fact import first_broken_rule, validity_rules
+from tillbook.functions.digest import row_digest
 from tillbook.schema import MASTER_NAME
 from tillbook.sources.feeds import RawInputs, data_columns
 
@@ -34,7 +35,8 @@ def input_terms(inputs: RawInputs) -> DataFrame:
     """What the raw rows contribute to each metric."""
     rows = F.count("*")
     loaded = {f"rows_loaded_{source}": F.count_if(F.col("source") == source) for source in inputs.sources}
-    distinct = inputs.sales.select(*data_columns(inputs.sales)).distinct()
+    values = inputs.sales.select(*data_columns(inputs.sales))
+    distinct = values.select(row_digest(values.schema)).distinct()
     return (
         _metrics(inputs.master, {f"rows_loaded_{MASTER_NAME}": rows})
         .union(_metrics(inputs.sales, {**loaded, "rows_combined": rows, "exact_duplicates": rows}))

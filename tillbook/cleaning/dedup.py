@@ -1,5 +1,7 @@
 """Removing the repeats that source systems send. Raw values are compared, and null equals null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ def _merits(success_first: bool) -> list[Column]:
     return [is_successful(status), status] if success_first else [status]
 
 
-def dedup_by_status(sales: DataFrame, success_first: bool = False) -> DataFrame:
+def dedup_by_status(sales: DataFrame, success_first: bool = False, key: Sequence[str] = SALE_KEY) -> DataFrame:
     """One whole row per sale: the report that :func:`prevailing_first` puts first.
 
     Exact copies are reports of the same sale, so this subsumes :func:`dedup_exact` in a single shuffle.
     """
-    return first_per_group(sales, SALE_KEY, prevailing_first(sales, success_first))
+    return first_per_group(sales, key, prevailing_first(sales, success_first))
 
 
 def decisive_reports(sales: DataFrame) -> DataFrame:

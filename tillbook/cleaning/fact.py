@@ -1,11 +1,11 @@
 """The cleaned sales fact: deduplicated, repaired, validated and masked.
 
-The whole job is one shuffle of the feeds, for deduplication, and one join with the product master.
+The whole job shuffles each feed row once, whether or not the product master is small enough to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning import steps
 from tillbook.cleaning.dedup import decisive_reports, dedup_by_status
-from tillbook.cleaning.master import REPAIR_FLAGS, product_lookup, repair_from_master
+from tillbook.cleaning.master import REPAIR_FLAGS, attach_listing, product_lookup, repair_from_master
 from tillbook.functions.dates import DATE_LAYOUTS
 from tillbook.functions.labels import CATEGORY_ALIASES, is_successful
 from tillbook.functions.reuse import built_once
+from tillbook.operators.projection import compile_apart
 from tillbook.sources.feeds import RawInputs
 from tillbook.sources.tables import read_inputs
 
@@ -56,18 +57,18 @@ def first_broken_rule() -> Column:
     return F.coalesce(*(F.when(~holds, reason) for reason, holds in validity_rules().items()))
 
 
-def repair_sales(
-    sales: DataFrame, products: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS, raw: DataFrame | None = None
-) -> DataFrame:
+def repair_sales(listed: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Give every row its cleaned values, derived columns and ``REPAIR_FLAGS``. No row is added or dropped.
 
-    :param raw: the rows from which ``sales`` were deduplicated, where best-sellers are cheaper to count.
+    :param listed: the result of :func:`tillbook.cleaning.master.attach_listing`.
     """
     return (
-        sales.transform(steps.normalize_dates, options.date_layouts, options.free_form_dates)
+        listed.transform(steps.normalize_dates, options.date_layouts, options.free_form_dates)
         .transform(steps.standardize_labels, options.category_aliases)
-        .transform(repair_from_master, products, sales if raw is None else raw)
+        .transform(compile_apart)
+        .transform(repair_from_master)
         .transform(steps.normalize_discounts)
+        .transform(compile_apart)
         .transform(steps.mask_contacts)
         .transform(steps.add_revenue)
         .transform(steps.add_date_features)
@@ -76,8 +77,8 @@ def repair_sales(
 
 def assess_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """One repaired row per sale, valid or not. The fact and the audit both start from it."""
-    sales = dedup_by_status(inputs.sales, options.success_first)
-    return repair_sales(sales, product_lookup(inputs.master), options, raw=inputs.sales)
+    deduplicate = partial(dedup_by_status, success_first=options.success_first)
+    return repair_sales(attach_listing(inputs.sales, product_lookup(inputs.master), deduplicate), options)
 
 
 def valid_sales(assessed: DataFrame) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import UNKNOWN_CATEGORY
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import title_case
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import reduce_then_look_up
 from tillbook.operators.ranking import first_per_group
+from tillbook.operators.skew import Transform
 from tillbook.schema import PRODUCT_COLUMNS, PRODUCT_VALUES, quoted
 from tillbook.sources.feeds import source_order
 
 # What the repair notes about a row beyond its cleaned values.
 REPAIR_FLAGS = ("category_unknown", "price_imputed")
 
+_LISTING = {"_listed": "true", **{f"_listed_{column}": column for column in PRODUCT_VALUES}}
+
 
 def product_lookup(master: DataFrame) -> DataFrame:
     """The last master row of each product, nulls and all. Rows without an id are ignored."""
@@ -22,20 +25,27 @@ def product_lookup(master: DataFrame) -> DataFrame:
     return first_per_group(listed, ["product_id"], [F.desc(column) for column in order])
 
 
-def repair_from_master(sales: DataFrame, products: DataFrame, raw: DataFrame | None = None) -> DataFrame:
-    """Correct names, impute prices and backfill categories with one join, and add the ``REPAIR_FLAGS``.
+def attach_listing(sales: DataFrame, products: DataFrame, deduplicate: Transform | None = None) -> DataFrame:
+    """Join each row to its product's entry, for :func:`repair_from_master` to use.
+
+    :param products: one row per product, as :func:`product_lookup` gives it.
+    :param deduplicate: picks the rows to keep. All reports of a sale name one product, so this shares its shuffle
+        with the join.
+    """
+    listing = products.selectExpr("product_id", *(f"{value} AS {name}" for name, value in _LISTING.items()))
+    joined = reduce_then_look_up(sales, deduplicate or (lambda rows: rows), listing, "product_id")
+    return joined.selectExpr(*map(quoted, sales.columns), *_LISTING)
+
+
+def repair_from_master(listed: DataFrame) -> DataFrame:
+    """Correct names, impute prices and backfill categories, and add the ``REPAIR_FLAGS``.
 
     The master's name wins over the feed's, but the feed's price and category win over the master's. Only an
     ``Unknown`` category is replaced, by whatever the master lists, even null.
 
-    :param sales: rows whose category is already standardised.
-    :param products: one row per product, as :func:`product_lookup` gives it.
-    :param raw: the rows from which ``sales`` were derived, where best-sellers are cheaper to count.
+    :param listed: the result of :func:`attach_listing`, with its categories already standardised.
     """
-    listing = products.selectExpr("product_id", "true AS _listed", *(f"{c} AS _listed_{c}" for c in PRODUCT_VALUES))
-    sold = (sales if raw is None else raw).groupBy("product_id").count()
-    joined = lookup_join(sales, listing, ["product_id"], spread_by=source_order(sales), key_counts=sold)
-    return joined.withColumns(_repairs()).selectExpr(*map(quoted, sales.columns), *REPAIR_FLAGS)
+    return listed.withColumns(_repairs()).drop(*_LISTING)
 
 
 @built_once

@@ -75,7 +75,7 @@ def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product name, category and price of every feed row after repair from the master."""
     labelled = steps.standardize_labels(read_sales(spark, data_dir))
-    repaired = master.repair_from_master(labelled, product_lookup(spark, data_dir))
+    repaired = master.repair_from_master(master.attach_listing(labelled, product_lookup(spark, data_dir)))
     return repaired.select(*ROW_ID, *PRODUCT_COLUMNS, "price_imputed")
 
 

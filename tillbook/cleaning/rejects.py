@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.dedup import precedence
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, first_broken_rule, is_valid, repair_sales
-from tillbook.cleaning.master import product_lookup
+from tillbook.cleaning.master import attach_listing, product_lookup
 from tillbook.cleaning.steps import mask_contacts, normalize_dates
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import first_per_group
@@ -30,8 +30,8 @@ def rejected_rows(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS)
     """
     suspects = stage(_suspects(inputs.sales, options))
     kept = suspects.where("NOT _is_duplicate").select("_raw.*", "_raw")
-    judged = repair_sales(kept, product_lookup(inputs.master), options).withColumn("reason", first_broken_rule())
-    invalid = judged.where(F.col("reason").isNotNull()).select("_raw.*", "reason")
+    repaired = repair_sales(attach_listing(kept, product_lookup(inputs.master)), options)
+    invalid = repaired.where(~is_valid()).select("_raw.*", first_broken_rule().alias("reason"))
     return _duplicates(suspects).unionByName(invalid, allowMissingColumns=True)
 
 

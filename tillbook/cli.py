@@ -11,7 +11,10 @@ from tillbook import catalog
 from tillbook.cleaning.fact import CleaningOptions
 from tillbook.cleaning.master import product_lookup
 from tillbook.cleaning.rejects import quarantine
+from tillbook.functions.dates import DATE_LAYOUTS
+from tillbook.functions.labels import CATEGORY_ALIASES
 from tillbook.plans import batch_run, fact_ledger, product_dimension
+from tillbook.reporting.kpis import as_cards
 from tillbook.schema import FEED_NAMES, MASTER_NAME
 from tillbook.session import build_session
 from tillbook.sources.csv_feeds import ingest_csv
@@ -22,6 +25,8 @@ from tillbook.storage.table_store import TableStore
 from tillbook.streaming import ingest, live_fact, monitors
 from tillbook.streaming.sources import stream_deliveries, stream_sales
 
+log = logging.getLogger(__name__)
+
 _ARGUMENTS = {
     "--data": {"required": True, "metavar": "DIR", "help": "folder with the raw tables, each named <table>.parquet"},
     "--input": {"required": True, "metavar": "PATH", "help": "folder or .parquet archive of delivered files"},
@@ -33,18 +38,27 @@ _ARGUMENTS = {
     "--text-ids": {"action": "store_true", "help": "keep ids as text instead of reading them as numbers"},
     "--success-first": {"action": "store_true", "help": "let a successful report of a sale beat all others"},
     "--free-form-dates": {"action": "store_true", "help": "also recover dates that are in no listed layout"},
+    "--date-layouts": {"nargs": "+", "default": DATE_LAYOUTS, "metavar": "LAYOUT", "help": "e.g. d/M/yyyy; first wins"},
+    "--category-alias": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("SPELLING", "CATEGORY"),
+        "help": "a further spelling of a category; may be repeated",
+    },
     "--load-no": {"required": True, "type": int, "help": "ascending number of this load; a repeated one is skipped"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'; without it, catch up and stop"},
     "--save": {"metavar": "DIR", "help": "write the result to this new Parquet folder instead of showing it"},
     "name": {"help": "a name from 'tillbook list'"},
 }
-_CLEANING = ("--success-first", "--free-form-dates")
+_CLEANING = ("--success-first", "--free-form-dates", "--date-layouts", "--category-alias")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean stored feeds and publish the fact and the KPI tables as CSV."""
     inputs = read_inputs(spark, args.data, args.feeds, args.text_ids)
     batch_run.run_batch(inputs, args.output, _options(args), args.run_id)
+    _log_headline_figures(spark, args.output)
 
 
 def run_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,6 +67,7 @@ def run_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     batch_run.run_workbook_batch(
         deliveries, args.output, _options(args), args.run_id, args.extra_columns, args.text_ids
     )
+    _log_headline_figures(spark, args.output)
 
 
 def run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,6 +76,7 @@ def run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     batch_run.run_csv_batch(
         deliveries, master, args.output, args.quarantine, _options(args), args.run_id, args.text_ids
     )
+    _log_headline_figures(spark, args.output)
 
 
 def outputs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,7 +175,19 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, .
 
 
 def _options(args: argparse.Namespace) -> CleaningOptions:
-    return CleaningOptions(success_first=args.success_first, free_form_dates=args.free_form_dates)
+    aliases = {spelling.strip().lower(): category for spelling, category in args.category_alias}
+    return CleaningOptions(
+        category_aliases=CATEGORY_ALIASES | aliases,
+        date_layouts=args.date_layouts,
+        free_form_dates=args.free_form_dates,
+        success_first=args.success_first,
+    )
+
+
+def _log_headline_figures(spark: SparkSession, output_folder: str) -> None:
+    cards = as_cards(ExportFolder(spark, output_folder).read()["kpi_summary"]).first()
+    for name, figure in cards.asDict().items():
+        log.info("%s: %s", name, figure)
 
 
 def _feed_paths(args: argparse.Namespace) -> dict[str, str]:

@@ -1,5 +1,7 @@
 """Customer segments by k-means over recency, frequency and revenue."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,7 +40,8 @@ def customer_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
 
 def _standardised_position(customers: DataFrame) -> Column:
     """The logarithms of the measures at mean 0 and variance 1. A constant measure stays at 0."""
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
+    # The upper bound keeps one infinite amount from making every position undefined.
+    logs = [F.log1p(F.least(F.greatest(name, F.lit(0.0)), F.lit(sys.float_info.max))) for name in MEASURES]
     moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     coordinates = (
         (value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import hot_keys
+from tillbook.operators.skew import Transform, hot_keys
 
 # A Bloom filter has this many sections of this many 64-bit words: 16 MB of bits, however many keys it holds.
 FILTER_SECTIONS = 1024
@@ -54,6 +54,28 @@ def lookup_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
+def reduce_then_look_up(rows: DataFrame, reduce_rows: Transform, table: DataFrame, key: str) -> DataFrame:
+    """``reduce_rows(rows)`` left-joined to a ``table`` with one row per key. No row is shuffled more than once.
+
+    A small table is left to Spark to broadcast. Otherwise only the entries of the hot keys are, of which there is a
+    bounded number. The rows of all other keys are partitioned by key, which serves both the reduction and the join.
+
+    :param rows: stored rows, since each of the two kinds is picked out by a scan of its own.
+    :param reduce_rows: a step, such as deduplication, whose groups each lie within one key.
+    """
+    if fits_broadcast(table):
+        return reduce_rows(rows).join(table, key, "left")
+    hot = F.broadcast(hot_keys(rows.groupBy(key).count()))
+    is_hot = F.struct(key) == F.col("_hot_key")
+    hot_rows, hot_entries = (side.join(hot, is_hot, "left_semi") for side in (rows, table))
+    other_rows = rows.join(hot, is_hot, "left_anti").repartition(key)
+    return (
+        reduce_rows(hot_rows)
+        .join(F.broadcast(hot_entries), key, "left")
+        .unionByName(reduce_rows(other_rows).join(table, key, "left"))
+    )
+
+
 def many_to_many_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], *, left_id: Sequence[str], right_id: Sequence[str]
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping an expensive column from being computed several times per row."""
+"""Keeping long chains of row-by-row steps cheap. Nothing here changes a value or a row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,3 +16,12 @@ def filter_barrier(value: Column) -> Column:
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a value that later steps filter on."""
     return rows.withColumn(name, value).withColumn(name, filter_barrier(F.col(name)))
+
+
+def compile_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled apart from those before.
+
+    Spark fuses consecutive steps into one Java method. The JVM is very slow to optimise a method that holds all of
+    the cleaning, and beyond 8000 bytes it does not try. A generator of one row starts a new method.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _unused").drop("_unused")

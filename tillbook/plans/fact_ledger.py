@@ -10,14 +10,14 @@ All reports of a sale share their raw date, so the ledger is partitioned by sale
 that it touches through a Bloom filter of its sales, so it shuffles its own rows and their rivals, not the history.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.dedup import decisive_reports, prevailing_first
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, is_valid, repair_sales
-from tillbook.cleaning.master import REPAIR_FLAGS
+from tillbook.cleaning.master import REPAIR_FLAGS, attach_listing
 from tillbook.cleaning.steps import normalize_dates
 from tillbook.functions.dates import month_key
 from tillbook.operators.joins import fits_broadcast, null_safe_join, possible_matches
@@ -78,10 +78,11 @@ def enter_load(
     reports = decisive_reports(sales).withColumns({"load_no": F.lit(load_no), "raw_date": F.col("transaction_date")})
     # The load number comes last, so that a stored report beats a replay of itself.
     order = [*prevailing_first(sales, options.success_first), F.col("load_no")]
+    best_reports = partial(first_per_group, groups=_SALE_KEY, order=order)
 
     def insert_leaders(contest: DataFrame) -> DataFrame:
-        leaders = first_per_group(contest, _SALE_KEY, order).where("_arrived").drop("_arrived")
-        entries = repair_sales(leaders, products, options, raw=sales).withColumn("valid", is_valid())
+        leaders = attach_listing(contest, products, best_reports).where("_arrived").drop("_arrived")
+        entries = repair_sales(leaders, options).withColumn("valid", is_valid())
         kept = _essentials(entries) if totals_only else entries.drop(*REPAIR_FLAGS)
         return _essentials(update.append(LEDGER_TABLE, kept, _sale_month()))
 
@@ -89,7 +90,7 @@ def enter_load(
     if LEDGER_TABLE not in update:
         return _as_inserts(insert_leaders(arrived))
     # A lead only ever passes to a better report, so the best stored report of a sale is the one that holds it.
-    holders = first_per_group(_stored_rivals(update, reports, options), _SALE_KEY, order)
+    holders = best_reports(_stored_rivals(update, reports, options))
     defending = holders.select(*_SALE_KEY, "payment_status", *source_order(sales), "load_no")
     inserted = insert_leaders(arrived.unionByName(defending, allowMissingColumns=True))
     displaced = null_safe_join(holders, inserted.select(*_SALE_KEY), _SALE_KEY, "left_semi").where("valid")

@@ -30,7 +30,8 @@ def upsert_products(store: TableStore, master_rows: DataFrame) -> DataFrame:
         def stored(buckets: set[int] | None = None) -> DataFrame:
             return update.read(DIMENSION_TABLE, buckets) if DIMENSION_TABLE in update else incoming.limit(0)
 
-        rivals = stored().select("product_id", position.alias("stored_position"), values.alias("stored_values"))
+        known = stored().join(incoming, "product_id", "left_semi")
+        rivals = known.select("product_id", position.alias("stored_position"), values.alias("stored_values"))
         winners = stage(
             incoming.join(rivals, "product_id", "left")
             .where(is_new | (position > F.col("stored_position")))

@@ -53,6 +53,11 @@ def summary(fact: DataFrame) -> DataFrame:
 
 def formatted_summary(fact: DataFrame) -> DataFrame:
     """One row of headline figures as display text."""
+    return as_cards(fact.agg(*headline_measures()))
+
+
+def as_cards(figures: DataFrame) -> DataFrame:
+    """Turn the :func:`headline_measures` in a table into display text."""
     formats = {
         "total_revenue": format_money,
         "total_transactions": format_count,
@@ -60,7 +65,7 @@ def formatted_summary(fact: DataFrame) -> DataFrame:
         "avg_order_value": format_money,
         "avg_discount_pct": format_percent,
     }
-    return fact.agg(*headline_measures()).withColumns({name: show(F.col(name)) for name, show in formats.items()})
+    return figures.withColumns({name: show(F.col(name)) for name, show in formats.items()})
 
 
 def revenue_by_category(fact: DataFrame) -> DataFrame:

@@ -59,7 +59,10 @@ def named_cells(picked: str, columns: Sequence[str]) -> list[Column]:
 
 
 def warn_of_mismatches(report: DataFrame) -> None:
-    """Log each distinct mismatch of a schema report once, with the number of files that have it."""
+    """Log each distinct mismatch of a schema report once, with the number of files that have it.
+
+    The expected columns bound the number of distinct mismatches, however many files there are.
+    """
     mismatch = [column for column in report.columns if column != "file_id"]
     kinds = report.where(F.col("status") != "ok").groupBy(*mismatch).agg(F.count("*"), F.min("file_id"))
     for *details, files, first_file in kinds.collect():

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.digest import row_digest
 from tillbook.operators.staging import stage
 from tillbook.schema import FEED_NAMES, SALE_COLUMNS, SALE_TYPES, ddl
 from tillbook.sources import workbooks
@@ -43,10 +43,7 @@ def pass_distinct_sales(sales: DataFrame, folder: str, every: str | None = None)
     details. Use the RocksDB state store, as :func:`tillbook.session.build_session` does, to keep that on disk.
     """
     rows = _without_nearby_repeats(sales.select(*SALE_COLUMNS))
-    # Adding 0 turns -0.0 into 0.0: they are one value, but would be two texts.
-    values = ((F.col(name) + 0).alias(name) if kind == "double" else name for name, kind in SALE_TYPES.items())
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-    distinct = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    distinct = rows.withColumn("digest", row_digest(rows.schema)).dropDuplicates(["digest"]).drop("digest")
     return checkpointed(distinct, folder, every).start(f"{folder}/{_DISTINCT_SALES_FOLDER}", "parquet")
 
 
