@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.support.odd_tables import write_odd_tables
+from tests.support.sessions import AS_IF_LARGE
 from tests.support.tables import write_data_dir
-from tillbook.operators.skew import HOT_KEY_SETTING
 from tillbook.session import build_session
 
 
@@ -45,14 +45,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan small tables the way large ones are planned: no broadcasts, no merged partitions, and hot keys."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            HOT_KEY_SETTING: "5",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

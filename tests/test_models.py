@@ -149,6 +149,12 @@ def test_few_distinct_customers_each_get_a_segment(spark, positions):
     assert sorted(set(rows_of(customer_segments(measures), "segment", "monetary"))) == list(enumerate(spends, 1))
 
 
+def test_an_infinite_amount_does_not_stop_segmentation(spark):
+    rows = [(n, 10, 1, spend) for n, spend in enumerate([0.0, 1e3, 1e30, 1e90, float("inf")])]
+    measures = spark.createDataFrame(rows, "customer_id bigint, recency_days int, frequency bigint, monetary double")
+    assert sorted(rows_of(customer_segments(measures), "customer_id", "segment")) == [(n, n + 1) for n in range(5)]
+
+
 def test_recommendations_beat_the_best_sellers(spark, sample_dir, sold):
     owned, later = defaultdict(set), defaultdict(set)
     for row in sold.dropna(subset=["customer_id", "product_id"]).itertuples():

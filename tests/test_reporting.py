@@ -7,8 +7,8 @@ from tests.support.tables import read_rows
 from tillbook.cleaning.fact import read_fact
 from tillbook.operators.staging import stage
 from tillbook.reporting import kpis
-from tillbook.reporting.slicers import apply_slicer, drill_through, sales_by_slicer
-from tillbook.sources.tables import SLICER_TABLE, read_table
+from tillbook.reporting.slicers import apply_slicer, drill_through, drill_through_feeds, sales_by_slicer
+from tillbook.sources.tables import SLICER_TABLE, read_inputs, read_table
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,14 @@ def test_the_customer_cut_breaks_ties_by_id_and_name(spark):
     assert rows_of(kpis.top_customers(fact), *kpis.CUSTOMER_KEYS) == expected
 
 
+@pytest.mark.parametrize("name", ["kpi_revenue_by_product", "kpi_revenue_by_city"])
+def test_drilling_into_the_feeds_equals_drilling_into_the_fact(spark, odd_dir, fact, name):
+    table = kpis.KPI_TABLES[name]
+    chosen = table.build(fact).limit(3)
+    from_feeds = drill_through_feeds(read_inputs(spark, odd_dir), chosen, table.keys)
+    assert_same_rows(from_feeds.collect(), drill_through(fact, chosen, table.keys).collect())
+
+
 def test_one_slicer_selects_the_same_rows_as_when_saved(spark, odd_dir, fact):
     saved = rows_of(sales_by_slicer(fact, read_table(spark, odd_dir, SLICER_TABLE)), "slicer_id", "source", "row_no")
     for slicer in read_rows(odd_dir, SLICER_TABLE):

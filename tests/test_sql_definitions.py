@@ -1,30 +1,36 @@
 """Every query that has a SQL definition returns the columns, types and rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_definition
+from tests.support.sessions import AS_IF_LARGE
 from tillbook.catalog import all_queries
 from tillbook.definitions import defined_names
 from tillbook.reporting.kpis import KPI_TABLES
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in defined_names()]
+SETTINGS_FOR = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-def check(spark, data_dir, name):
-    assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, name, ordered=name in KPI_TABLES)
-
+@pytest.fixture(scope="module", params=SETTINGS_FOR)
+def comparisons(request, spark):
+    """The selected queries under way on one data folder. They mostly wait for planning, so several run at once."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS_FOR[request.param].items():
+        session.conf.set(setting, value)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+    def compare(name):
+        assert_matches_definition(QUERIES[name](session, data_dir), data_dir, name, ordered=name in KPI_TABLES)
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables_planned_as_if_large(spark, odd_dir, as_if_large, name):
-    check(spark, odd_dir, name)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.path == request.path}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in DEFINED if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_query_equals_its_definition(comparisons, name):
+    comparisons[name].result()

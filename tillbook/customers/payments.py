@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.cleaning.fact import is_valid
 from tillbook.cleaning.steps import standardize_labels
 from tillbook.functions.labels import is_successful
-from tillbook.operators.ordered import as_of_join
-from tillbook.operators.staging import stage
+from tillbook.operators.ordered import first_after, scan_in_order
 from tillbook.schema import ROW_ID
 from tillbook.sources.feeds import source_order
 
@@ -35,26 +34,18 @@ def failed_payment_recovery(assessed: DataFrame, within: timedelta = RECOVERY_WI
     :param assessed: the result of :func:`tillbook.cleaning.fact.assess_sales`.
     """
     keys, order = ["customer_id", "product_id"], source_order(assessed)
-    failed = ~is_successful(F.col("payment_status"))
-    attempts = stage(
+    paid = is_successful(F.col("payment_status"))
+    sale = F.when(paid, F.struct(*ROW_ID, "transaction_date", "revenue"))
+    attempts = (
         assessed.dropna(subset=[*keys, "transaction_date"])
-        .where(failed | is_valid())
-        .select("source", *order, *keys, "transaction_date", "revenue", failed.alias("failed"))
-    )
-    followed = as_of_join(
-        attempts.where("failed").drop("failed", "revenue"),
-        attempts.where("not failed").drop("failed"),
-        keys,
-        row_time="transaction_date",
-        event_time="transaction_date",
-        row_order=order,
-        event_order=order,
-        direction="forward",
-        into="next_sale",
+        .where(~paid | is_valid())
+        .select("source", *order, *keys, "transaction_date", paid.alias("paid"), sale.alias("sale"))
     )
+    # A failure comes before a sale of the same moment, so that this sale still recovers it.
+    timeline = scan_in_order(attempts, keys, ["transaction_date", "paid", *order], next_sale=first_after("sale"))
     failed_at, next_sale = F.col("transaction_date"), F.col("next_sale")
     recovery = F.when(next_sale["transaction_date"] <= failed_at + F.lit(within), next_sale)
-    return followed.select(
+    return timeline.where("NOT paid").select(
         *ROW_ID,
         *keys,
         failed_at.alias("failed_at"),

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import side_by_side
 from tillbook.functions.dates import midnight
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import lookup_join
@@ -32,20 +33,27 @@ def recommend_products(fact: DataFrame, cutoff: date, picks: int = 5) -> DataFra
     """
     is_history = (F.col("transaction_date") < midnight(cutoff)).alias("is_history")
     sales = stage(fact.dropna(subset=_PURCHASE).select(*_PURCHASE, "transaction_id", is_history))
-    history = sales.where("is_history")
-    owned = stage(history.select(*_PURCHASE).distinct())
-
-    by_rules = lookup_join(owned, stage(association_rules(history)), ["product_id"], "inner", spread_by=["customer_id"])
+    purchases = stage(
+        sales.groupBy(*_PURCHASE).agg(
+            F.bool_or("is_history").alias("owned"), F.bool_or(~F.col("is_history")).alias("bought_later")
+        )
+    )
+    owned = purchases.where("owned").select(*_PURCHASE)
+    rules, popular = side_by_side(
+        fact.sparkSession,
+        lambda: stage(association_rules(sales.where("is_history"))),
+        lambda: _popular_candidates(owned, picks),
+    )
     candidates = (
-        by_rules.select("customer_id", F.col("partner").alias("product_id"), "confidence")
-        .unionByName(_popular_candidates(owned, picks), allowMissingColumns=True)
-        .unionByName(sales.drop("transaction_id"), allowMissingColumns=True)
+        lookup_join(owned, rules, ["product_id"], "inner", spread_by=["customer_id"])
+        .select("customer_id", F.col("partner").alias("product_id"), "confidence")
+        .unionByName(popular, allowMissingColumns=True)
+        .unionByName(purchases, allowMissingColumns=True)
         .groupBy(*_PURCHASE)
         .agg(
             F.round(F.sum("confidence"), 9).alias("score"),
             F.min("popularity_rank").alias("popularity_rank"),
-            (F.count_if("is_history") > 0).alias("owned"),
-            (F.count_if(~F.col("is_history")) > 0).alias("bought_later"),
+            *((F.count_if(flag) > 0).alias(flag) for flag in ("owned", "bought_later")),
         )
         .where(~F.col("owned"))
         .dropna(how="all", subset=["score", "popularity_rank"])

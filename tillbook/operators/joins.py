@@ -107,7 +107,9 @@ def _salted(
     return with_salt(spread, one_salt), with_salt(repeated, all_salts)
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: Column) -> DataFrame:
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: Column | None = None
+) -> DataFrame:
     """All ``rows`` whose keys occur in ``wanted``, and a few others, found without shuffling ``rows``.
 
     The wanted keys are reduced to a Bloom filter of fixed size, in which each sets three bits of one word. Null
@@ -116,6 +118,7 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], se
     :param section: a whole number that the keys determine, such as their day. Where the wanted keys crowd into a
         few sections, only those fill up and the filter stays selective in all the others.
     """
+    section = F.shiftright("_hash", 16) if section is None else section
     word = F.pmod(section, F.lit(FILTER_SECTIONS)) * WORDS_PER_SECTION + F.pmod("_hash", F.lit(WORDS_PER_SECTION))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48)))
 

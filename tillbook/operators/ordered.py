@@ -44,10 +44,10 @@ def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def sum_before(column: str) -> Measure:
+def sum_before(expression: str) -> Measure:
     """The sum over the group's earlier rows; 0 for its first row."""
     return Measure(
-        column,
+        expression,
         _rows_before,
         F.sum,
         summarize_piece=lambda value, position: F.sum(value),
@@ -61,10 +61,10 @@ def count_before() -> Measure:
     return sum_before("1")
 
 
-def group_total(column: str) -> Measure:
+def group_total(expression: str) -> Measure:
     """The sum over all the group's rows."""
     return Measure(
-        column,
+        expression,
         lambda group, order: group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
         F.sum,
         summarize_piece=lambda value, position: F.sum(value),
@@ -72,10 +72,10 @@ def group_total(column: str) -> Measure:
     )
 
 
-def last_before(column: str) -> Measure:
+def last_before(expression: str) -> Measure:
     """The nearest non-null value among the group's earlier rows."""
     return Measure(
-        column,
+        expression,
         _rows_before,
         _nearest,
         summarize_piece=lambda value, position: F.max_by(value, F.when(value.isNotNull(), position)),
@@ -83,10 +83,10 @@ def last_before(column: str) -> Measure:
     )
 
 
-def first_after(column: str) -> Measure:
+def first_after(expression: str) -> Measure:
     """The nearest non-null value among the group's later rows."""
     return Measure(
-        column,
+        expression,
         _rows_after,
         _nearest,
         summarize_piece=lambda value, position: F.min_by(value, F.when(value.isNotNull(), position)),

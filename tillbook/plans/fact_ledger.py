@@ -7,7 +7,8 @@ inserted too, marked as not ``valid``: they are no part of the fact, but they mu
 that arrive later.
 
 All reports of a sale share their raw date, so the ledger is partitioned by sale month. A load scans the months
-that it touches through a Bloom filter of its sales, so it shuffles its own rows and their rivals, not the history.
+that it touches, and a large master, through Bloom filters. It shuffles its own rows with their rivals and products,
+not the history.
 """
 
 from functools import partial, reduce
@@ -79,9 +80,10 @@ def enter_load(
     # The load number comes last, so that a stored report beats a replay of itself.
     order = [*prevailing_first(sales, options.success_first), F.col("load_no")]
     best_reports = partial(first_per_group, groups=_SALE_KEY, order=order)
+    sold_products = products if fits_broadcast(products) else stage(possible_matches(products, reports, ["product_id"]))
 
     def insert_leaders(contest: DataFrame) -> DataFrame:
-        leaders = attach_listing(contest, products, best_reports).where("_arrived").drop("_arrived")
+        leaders = attach_listing(contest, sold_products, best_reports).where("_arrived").drop("_arrived")
         entries = repair_sales(leaders, options).withColumn("valid", is_valid())
         kept = _essentials(entries) if totals_only else entries.drop(*REPAIR_FLAGS)
         return _essentials(update.append(LEDGER_TABLE, kept, _sale_month()))

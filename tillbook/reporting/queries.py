@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning.fact import read_fact
-from tillbook.operators.staging import scratch_folder, stage
+from tillbook.cleaning.fact import clean_sales, read_fact
+from tillbook.operators.staging import scratch_folder
 from tillbook.reporting import kpis, rankings, regions, sketches, slicers, trends
 from tillbook.schema import ROW_ID
-from tillbook.sources.tables import SLICER_TABLE, read_table
+from tillbook.sources.tables import SLICER_TABLE, read_inputs, read_table
 
 _DRILL_THROUGH_COLUMNS = (
     *ROW_ID,
@@ -124,8 +124,9 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales behind the top twenty customers."""
-    fact = stage(read_fact(spark, data_dir).select(*_DRILL_THROUGH_COLUMNS))
-    return slicers.drill_through(fact, kpis.top_customers(fact), kpis.CUSTOMER_KEYS)
+    inputs = read_inputs(spark, data_dir)
+    leaders = kpis.top_customers(clean_sales(inputs))
+    return slicers.drill_through_feeds(inputs, leaders, kpis.CUSTOMER_KEYS).select(*_DRILL_THROUGH_COLUMNS)
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:

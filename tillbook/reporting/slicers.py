@@ -1,6 +1,7 @@
 """Dashboard interaction: filters ahead of any KPI, precomputed subtotals, and the sales behind a KPI row."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -8,11 +9,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, clean_sales
 from tillbook.functions.dates import midnight, month_start
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.skew import by_group_size
+from tillbook.operators.staging import stage
 from tillbook.reporting.kpis import headline_measures
-from tillbook.schema import quoted
+from tillbook.schema import ID_COLUMNS, quoted
+from tillbook.sources.feeds import RawInputs
 
 CUBE_DIMENSIONS = ("month_start", "city", "category", "payment_method")
 
@@ -125,3 +129,18 @@ def drill_through(fact: DataFrame, kpi_rows: DataFrame, keys: Sequence[str]) ->
         return fact
     behind = lookup_join(fact, kpi_rows.select(*keys), keys, "left_semi", spread_by=["row_no"])
     return behind.select(*map(quoted, fact.columns))
+
+
+def drill_through_feeds(
+    inputs: RawInputs, kpi_rows: DataFrame, keys: Sequence[str], options: CleaningOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """:func:`drill_through` where no fact is stored.
+
+    All reports of a sale have the same ids. So if a few KPI rows are chosen by customer or product, only the raw
+    rows with their ids are shuffled and cleaned.
+    """
+    chosen, ids = stage(kpi_rows), [key for key in keys if key in ID_COLUMNS]
+    if ids and fits_broadcast(chosen):
+        sales = inputs.sales.join(F.broadcast(chosen.select(*ids)), ids, "left_semi")
+        inputs = replace(inputs, sales=sales.select(*map(quoted, inputs.sales.columns)))
+    return drill_through(clean_sales(inputs, options), chosen, keys)

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile methods beyond 8000 bytes, so Spark should not fuse operators into larger ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep generated classes, with the JVM's optimisations of them, from one report or streaming batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column operator makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state outgrows the heap, because no row may be dropped for being late.
