@@ -58,7 +58,7 @@ def test_csv_values_survive_spark_and_a_standard_reader(spark, tmp_path):
     pieces = ["a", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "₹", "😀", "NULL", "NaN", "\xa0", "\x1c"]
     texts = [*("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(2000)), None, "x" * 100_000]
     moments = [datetime(1677, 9, 22), datetime(2024, 3, 10, 2, 30), datetime(2024, 1, 15, 1, 2, 3, 450), None]
-    amounts = [0.1 + 0.2, 1e-9, 12345678.9, float("inf"), None]
+    amounts = [0.1 + 0.2, 1e-9, 12345678.9, -2e7, 21415419.922000024, float("inf"), None]
     rows = [(text, n, draw.choice(moments), draw.choice(amounts), text) for n, text in enumerate(texts)]
     exports = ExportFolder(spark, str(tmp_path / "new" / "folder"))
     exports.publish(
@@ -75,6 +75,7 @@ def test_csv_values_survive_spark_and_a_standard_reader(spark, tmp_path):
     assert {int(record["n"]): (record["first"], record["last"]) for record in records} == {
         n: (text or "", text or "") for n, text in enumerate(texts)
     }
+    assert {"12345678.9", "-20000000.0", "21415419.922000024"} <= {record["amount"] for record in records}
     assert {record["at"] for record in records} == {
         "1677-09-22 00:00:00",
         "2024-03-10 02:30:00",

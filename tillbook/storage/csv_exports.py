@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tillbook.concurrency import run_concurrently
 from tillbook.schema import quoted
@@ -41,9 +41,17 @@ def _as_field(field: StructField) -> Column:
         return value.cast("string").alias(field.name)
     if isinstance(field.dataType, StringType):
         return F.when(value != "", value).alias(field.name)
+    if isinstance(field.dataType, DoubleType):
+        return _without_exponent(value).alias(field.name)
     return value
 
 
+def _without_exponent(amount: Column) -> Column:
+    """Spark writes 21415419.9 as ``2.14154199E7``. Here the same digits are written as people read amounts."""
+    digits = F.regexp_replace(amount.cast("decimal(38, 12)").cast("string"), r"(?<=\d)0+\z", "")
+    return F.when(F.abs(amount).between(1e7, 1e21), digits).otherwise(amount.cast("string"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. Empty fields are null, and no other text is."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
