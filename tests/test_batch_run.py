@@ -101,6 +101,9 @@ def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, ca
     assert (record["till_no"], record["revenue"], record["transaction_date"]) == ("4", "7.0", "2024-01-15 00:00:00")
     notes = ("unreadable", "missing_sheet", "exact_duplicates=1", "invalid_quantities=1", "total_revenue: ₹7.00")
     assert all(note in caplog.text for note in notes)
+    (sheet_report,) = output.glob("runs/*/sheet_report/*")
+    unreadable = spark.read.parquet(str(sheet_report)).where("status = 'unreadable'")
+    assert {Path(name).name for (name,) in rows_of(unreadable, "file_name")} == {"c.xlsx"}
     stored = [file.read_text() for file in output.rglob("*.csv")]
     stored += [str(pq.read_table(file).to_pylist()) for file in output.rglob("*.parquet")]
     assert not any(unpriced[contact] in text for text in stored for contact in ("email", "phone"))

@@ -16,7 +16,8 @@ from tillbook.storage.table_store import TableStore
 
 
 def delivered(spark, *contents):
-    return spark.createDataFrame(list(enumerate(contents, 1)), "file_id bigint, content string")
+    files = [(n, f"{n}.csv", content) for n, content in enumerate(contents, 1)]
+    return spark.createDataFrame(files, "file_id bigint, file_name string, content string")
 
 
 def test_sample_files_equal_a_plain_reading(spark, sample_dir):
@@ -64,7 +65,7 @@ def test_every_record_is_either_loaded_or_rejected(spark):
     )
     loaded = rows_of(csv_feeds.csv_sales(files), "file_id", "row_no", "city", "price")
     assert sorted(loaded) == [(1, 1, '5" disk', 1.0), (1, 4, None, None), (6, 1, "last", 2.0)]
-    assert sorted(rows_of(csv_feeds.csv_rejects(files))) == [
+    assert sorted(rows_of(csv_feeds.csv_rejects(files).drop("file_name"))) == [
         (1, 2, "too_few_fields", "short"),
         (1, 3, "too_many_fields", "a,2,long"),
         (1, 5, "unclosed_quote", '"open,3\r\nswallowed,4\r\n'),
@@ -87,5 +88,5 @@ def test_a_folder_is_ingested_with_warnings_and_a_quarantine(spark, tmp_path, ca
     sales = csv_feeds.ingest_csv(read_deliveries(spark, str(landing), "csv"), str(tmp_path / "quarantine"))
     assert rows_of(sales, "city", "quantity", "price") == [("São Paulo", 2.0, None)]
     quarantined = TableStore(spark, str(tmp_path / "quarantine")).read(csv_feeds.QUARANTINE_TABLE)
-    assert rows_of(quarantined) == [(1, 2, "too_few_fields", "broken")]
-    assert "missing_columns category," in caplog.text
+    assert rows_of(quarantined) == [(1, f"file:{landing}/a.csv", 2, "too_few_fields", "broken")]
+    assert "missing_columns category," in caplog.text and "a.csv" in caplog.text

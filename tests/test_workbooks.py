@@ -16,8 +16,9 @@ EXPECTED_COLUMNS = {**dict.fromkeys(FEED_NAMES, SALE_COLUMNS), MASTER_NAME: PROD
 
 
 def decoded(spark, *contents, with_rows=workbooks.SHEETS):
-    files = spark.createDataFrame(list(enumerate(contents, 1)), "file_id bigint, content binary")
-    return workbooks.decode_workbooks(files, with_rows)
+    files = [(n, f"{n}.xlsx", content) for n, content in enumerate(contents, 1)]
+    deliveries = spark.createDataFrame(files, "file_id bigint, file_name string, content binary")
+    return workbooks.decode_workbooks(deliveries, with_rows)
 
 
 def test_every_kind_of_cell_becomes_text(spark):
@@ -89,7 +90,7 @@ def test_faulty_files_and_sheets_are_reported_and_give_no_rows(spark, with_rows)
         b"",
         with_rows=with_rows,
     )
-    report = {(file_id, sheet): rest for file_id, sheet, *rest in rows_of(workbooks.schema_report(chunks))}
+    report = {(file_id, sheet): rest for file_id, _, sheet, *rest in rows_of(workbooks.schema_report(chunks))}
     assert report == {
         (1, "retail_data1"): ["ok", ""],
         (1, "retail_data2"): ["colliding_columns", ",".join(sorted(set(SALE_COLUMNS) - {"city"}))],

@@ -57,10 +57,14 @@ def run_workbook_batch(
     extra_columns: Sequence[str] = (),
     text_ids: bool = False,
 ) -> dict[str, int]:
-    """:func:`run_batch` over delivered workbooks. Unusable files and sheets are logged and skipped."""
+    """:func:`run_batch` over delivered workbooks.
+
+    Unusable files and sheets are skipped with a warning. The run's ``sheet_report`` table lists every one of them.
+    """
+    run = ExportFolder(deliveries.sparkSession, output_folder).run(run_id)
     with scratch_scope():
-        chunks = load_workbooks(deliveries)
-        return run_batch(workbook_inputs(chunks, extra_columns, text_ids), output_folder, options, run_id)
+        inputs = workbook_inputs(load_workbooks(deliveries, run.keep), extra_columns, text_ids)
+        return run_batch(inputs, output_folder, options, run.run_id)
 
 
 def run_csv_batch(

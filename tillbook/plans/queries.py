@@ -47,7 +47,8 @@ def csv_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run over all workbooks: the rows that each cleaning stage would load, drop or repair."""
-    inputs = workbook_inputs(load_workbooks(read_workbooks(spark, data_dir)))
+    reports = TableStore(spark, scratch_folder(spark, "reports"))
+    inputs = workbook_inputs(load_workbooks(read_workbooks(spark, data_dir), reports.replace))
     return quality_audit(inputs, assess_sales(inputs))
 
 

@@ -30,8 +30,7 @@ def customer_sketches(fact: DataFrame) -> DataFrame:
 
 def store_customer_sketches(fact: DataFrame, folder: str) -> DataFrame:
     """Store :func:`customer_sketches` under ``folder``, in place of earlier ones, and return them as stored."""
-    with TableStore(fact.sparkSession, folder).update() as update:
-        return update.replace(SKETCH_TABLE, customer_sketches(fact))
+    return TableStore(fact.sparkSession, folder).replace(SKETCH_TABLE, customer_sketches(fact))
 
 
 def estimate_unique_customers(sketches: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from tillbook.storage.table_store import TableStore
 QUARANTINE_TABLE = "csv_quarantine"
 SCHEMA_REPORT_TABLE = "csv_schema_report"
 
+_FILE = ("file_id", "file_name")
+
 # Every quantifier is possessive: matching is linear and needs no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _OUTSIDE_QUOTES = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -44,29 +46,28 @@ def csv_sales(deliveries: DataFrame, text_ids: bool = False) -> DataFrame:
 
 
 def csv_rejects(deliveries: DataFrame) -> DataFrame:
-    """Malformed records and rejected files, as ``file_id``, ``record_no``, ``reason`` and ``record``.
+    """Malformed records and rejected files, with their file, ``record_no``, ``reason`` and the ``record`` itself.
 
     A rejected file is listed once, with its header as record 0. The text is verbatim, since its fields cannot be
     told apart: protect it like the deliveries themselves.
     """
     files = _files(deliveries)
-    whole_files = files.select(
-        "file_id", F.lit(0).alias("record_no"), _file_fault().alias("reason"), F.col("header").alias("record")
-    )
-    records = _records(files).select("file_id", "record_no", _record_fault().alias("reason"), "record")
-    return whole_files.union(records).where(F.col("reason").isNotNull())
+    headers = files.withColumns({"record_no": F.lit(0), "reason": _file_fault(), "record": F.col("header")})
+    records = _records(files).withColumn("reason", _record_fault())
+    columns = [*_FILE, "record_no", "reason", "record"]
+    return headers.select(*columns).union(records.select(*columns)).where(F.col("reason").isNotNull())
 
 
 def schema_report(deliveries: DataFrame) -> DataFrame:
     """The ``status`` and ``missing_columns`` of each file, from its header alone."""
     status = layout.layout_status(F.col("fault"), F.col("names"), F.lit(list(SALE_COLUMNS)))
-    return _files(deliveries).select("file_id", *status)
+    return _files(deliveries).select(*_FILE, *status)
 
 
 def _files(deliveries: DataFrame) -> DataFrame:
     """Each file's ``text``, ``header``, column ``names``, and the ``fault`` of one without a usable header."""
     text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-    files = with_costly_column(deliveries, "text", text).select("file_id", "text")
+    files = with_costly_column(deliveries, "text", text).select(*_FILE, "text")
     files = with_costly_column(files, "header", F.regexp_extract("text", _RECORD, 0))
     files = with_costly_column(files, "names", layout.column_names(_fields(F.col("header"))))
     fault = F.when(F.col("header") == "", "empty_file").when(F.col("names").isNull(), "unclosed_quote")
@@ -84,7 +85,7 @@ def _records(files: DataFrame) -> DataFrame:
         files.where(_file_fault().isNull())
         .withColumns({"width": F.size(names), "places": layout.places_of(SALE_COLUMNS, names)})
         .select(
-            "file_id",
+            *_FILE,
             "width",
             "places",
             F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record"),

@@ -26,8 +26,8 @@ def is_archive(path: str) -> bool:
 def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame:
     """The deliveries in an archive, or the files with that extension anywhere under a folder.
 
-    The files of a folder are numbered from 1 in path order, which is then their source order. Raises
-    ``FileNotFoundError`` at once if the path is missing.
+    The files of a folder are numbered from 1 in path order, which is then their source order. Spark does not read
+    files of zero bytes, so those appear in no report. Raises ``FileNotFoundError`` at once if the path is missing.
     """
     path = Location(spark, path).require("Deliveries").path
     if is_archive(path):

@@ -63,7 +63,9 @@ def warn_of_mismatches(report: DataFrame) -> None:
 
     The expected columns bound the number of distinct mismatches, however many files there are.
     """
-    mismatch = [column for column in report.columns if column != "file_id"]
-    kinds = report.where(F.col("status") != "ok").groupBy(*mismatch).agg(F.count("*"), F.min("file_id"))
-    for *details, files, first_file in kinds.collect():
-        log.warning("%s in %d file(s), the first being file %d", " ".join(filter(None, details)), files, first_file)
+    mismatch = [column for column in report.columns if column not in ("file_id", "file_name")]
+    first_file = F.min(F.struct("file_id", "file_name"))
+    kinds = report.where(F.col("status") != "ok").groupBy(*mismatch).agg(F.count("*"), first_file)
+    for *details, files, (file_id, file_name) in kinds.collect():
+        what = " ".join(filter(None, details))
+        log.warning("%s in %d file(s), the first being file %d (%s)", what, files, file_id, file_name)

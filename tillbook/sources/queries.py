@@ -1,21 +1,24 @@
 """Ingestion and schema checks of the delivery archives in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.staging import scratch_folder, stage
 from tillbook.schema import FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, SALE_COLUMNS
 from tillbook.sources import csv_feeds, layout, workbooks
 from tillbook.sources.tables import read_csv_files, read_workbooks
+from tillbook.storage.table_store import TableStore
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transaction sheets of all workbooks as one table of text. Files and sheets that fail are logged."""
-    return workbooks.raw_sales(workbooks.load_workbooks(read_workbooks(spark, data_dir), FEED_NAMES))
+    """The transaction sheets of all workbooks as one table of text. Files and sheets that fail are reported."""
+    return workbooks.raw_sales(_loaded(spark, data_dir, FEED_NAMES))
 
 
 def ingest_workbook_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product sheets of all workbooks as a typed master. Workbooks without a usable one are logged."""
-    master = workbooks.product_master(workbooks.load_workbooks(read_workbooks(spark, data_dir), [MASTER_NAME]))
+    """The product sheets of all workbooks as a typed master. Workbooks without a usable one are reported."""
+    master = workbooks.product_master(_loaded(spark, data_dir, [MASTER_NAME]))
     return master.select("file_id", master["row_no"].cast("int").alias("sheet_row"), *PRODUCT_COLUMNS)
 
 
@@ -28,7 +31,7 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each expected sheet of each workbook. Mismatches are logged too."""
     report = stage(workbooks.schema_report(_headings(spark, data_dir)))
     layout.warn_of_mismatches(report)
-    return report
+    return report.drop("file_name")
 
 
 def ingest_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +45,10 @@ def csv_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feeds.csv_rejects(read_csv_files(spark, data_dir)).drop("record")
 
 
+def _loaded(spark: SparkSession, data_dir: str, sheets: Sequence[str]) -> DataFrame:
+    reports = TableStore(spark, scratch_folder(spark, "reports"))
+    return workbooks.load_workbooks(read_workbooks(spark, data_dir), reports.replace, sheets)
+
+
 def _headings(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.decode_workbooks(read_workbooks(spark, data_dir), with_rows=())

@@ -18,12 +18,15 @@ from tillbook.operators.projection import with_costly_column
 from tillbook.operators.staging import stage
 from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, PROVENANCE, SALE_COLUMNS
 from tillbook.sources import layout, xlsx
+from tillbook.sources.deliveries import DELIVERY_COLUMNS
 from tillbook.sources.feeds import RawInputs, conform_master, conform_sales
+from tillbook.storage.table_store import TableWriter
 
 SHEETS = (*FEED_NAMES, MASTER_NAME)
+SHEET_REPORT_TABLE = "sheet_report"
 
 _CHUNK_SCHEMA = (
-    "file_id bigint, sheet string, chunk_no int, fault string, headings array<string>,"
+    "file_id bigint, file_name string, sheet string, chunk_no int, fault string, headings array<string>,"
     " rows array<struct<sheet_row: int, cells: array<string>>>"
 )
 
@@ -38,13 +41,16 @@ def decode_workbooks(deliveries: DataFrame, with_rows: Sequence[str] = SHEETS) -
     """
     schema = StructType.fromDDL(_CHUNK_SCHEMA)
     decode = partial(xlsx.decode_batches, sheets=SHEETS, with_rows=tuple(with_rows), schema=to_arrow_schema(schema))
-    return deliveries.select("file_id", "content").mapInArrow(decode, schema)
+    return deliveries.select(*DELIVERY_COLUMNS).mapInArrow(decode, schema)
 
 
-def load_workbooks(deliveries: DataFrame, sheets: Sequence[str] = SHEETS) -> DataFrame:
-    """Decode once, warn of whatever is wrong with these sheets, and return their staged chunks."""
+def load_workbooks(deliveries: DataFrame, store_table: TableWriter, sheets: Sequence[str] = SHEETS) -> DataFrame:
+    """Decode once, store the :func:`schema_report` on these sheets, warn of its faults, and return staged chunks.
+
+    :param store_table: writes the report where the calling job keeps its tables.
+    """
     chunks = stage(decode_workbooks(deliveries, sheets).where(F.col("sheet").isin(*sheets)))
-    layout.warn_of_mismatches(schema_report(chunks))
+    layout.warn_of_mismatches(store_table(SHEET_REPORT_TABLE, schema_report(chunks)))
     return chunks
 
 
@@ -55,7 +61,7 @@ def schema_report(chunks: DataFrame) -> DataFrame:
     ``missing_columns`` and ``ok``. Only sheets with one of the last two give rows.
     """
     status = layout.layout_status(F.col("fault"), F.col("names"), _expected_columns())
-    return _sheet_layouts(chunks).select("file_id", "sheet", *status)
+    return _sheet_layouts(chunks).select("file_id", "file_name", "sheet", *status)
 
 
 def heading_report(chunks: DataFrame) -> DataFrame:

@@ -34,23 +34,23 @@ SheetRow = tuple[int, list[str | None]]
 def decode_batches(
     batches: Iterator[pa.RecordBatch], sheets: Sequence[str], with_rows: Collection[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``file_id`` and ``content`` into at least one chunk per file and sheet.
+    """Turn the ``content`` of each file into at least one chunk per sheet, each with the file's other columns.
 
     Sheets that are not ``with_rows`` give only their headings. The chunks of a file are held back, in Arrow's
     compact form, until all of it is read, so a damaged file contributes no rows at all.
     """
 
-    def packed(file_id: int, chunks: Iterator[dict]) -> list[pa.RecordBatch]:
-        return [pa.RecordBatch.from_pylist([{"file_id": file_id, "chunk_no": 0, **chunk}], schema) for chunk in chunks]
+    def packed(file: dict, chunks: Iterator[dict]) -> list[pa.RecordBatch]:
+        return [pa.RecordBatch.from_pylist([{**file, "chunk_no": 0, **chunk}], schema) for chunk in chunks]
 
     for batch in batches:
-        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             try:
                 workbook = Workbook(content.as_py())
                 found = chain.from_iterable(_chunks(workbook, sheet, sheet in with_rows) for sheet in sheets)
-                decoded = packed(file_id, found)
+                decoded = packed(file, found)
             except (*_DAMAGED_ARCHIVE, *_DAMAGED_CONTENT):
-                decoded = packed(file_id, ({"sheet": sheet, "fault": "unreadable"} for sheet in sheets))
+                decoded = packed(file, ({"sheet": sheet, "fault": "unreadable"} for sheet in sheets))
             yield from decoded
 
 

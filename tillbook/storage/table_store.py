@@ -6,7 +6,7 @@ appends folders or swaps those of some partitions, so its cost follows its own s
 
 import copy
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ from tillbook.storage.files import Location
 _PARTITION = "part"
 _UNPARTITIONED = "0"
 
+# Stores rows under a table name and returns them as stored.
+TableWriter = Callable[[str, DataFrame], DataFrame]
+
 
 class Snapshot:
     """The tables as one commit left them. Later commits do not change what it reads."""
@@ -93,6 +96,11 @@ class TableStore:
         """The current rows of a table."""
         return self.snapshot().read(name)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table in a commit of its own, and return them as stored."""
+        with self.update() as update:
+            return update.replace(name, rows)
+
     def has_load(self, load_no: int) -> bool:
         """Whether this load or a later one is committed, so that a replay of it must be skipped."""
         last = self._log.latest().manifest.get("load_no")

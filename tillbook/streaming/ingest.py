@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions.digest import row_digest
 from tillbook.operators.staging import stage
 from tillbook.schema import FEED_NAMES, SALE_COLUMNS, SALE_TYPES, ddl
-from tillbook.sources import workbooks
 from tillbook.sources.deliveries import spread
+from tillbook.sources.workbooks import SHEET_REPORT_TABLE, load_workbooks, raw_sales
 from tillbook.storage.table_store import Update
 from tillbook.streaming.sinks import checkpointed, start_into_store
 
 RAW_SALES_TABLE = "raw_sales"
-SHEET_REPORT_TABLE = "sheet_report"
 _DISTINCT_SALES_FOLDER = "distinct_sales"
 
 
@@ -29,9 +28,8 @@ def ingest_workbooks(deliveries: DataFrame, folder: str, every: str | None = Non
         if SHEET_REPORT_TABLE in update:
             repeated = update.read(SHEET_REPORT_TABLE).join(files.select("file_id"), "file_id", "left_semi")
             files = files.join(stage(repeated.select("file_id")), "file_id", "left_anti")
-        chunks = workbooks.load_workbooks(spread(files).dropDuplicates(["file_id"]), FEED_NAMES)
-        update.append(RAW_SALES_TABLE, workbooks.raw_sales(chunks))
-        update.append(SHEET_REPORT_TABLE, workbooks.schema_report(chunks))
+        chunks = load_workbooks(spread(files).dropDuplicates(["file_id"]), update.append, FEED_NAMES)
+        update.append(RAW_SALES_TABLE, raw_sales(chunks))
 
     return start_into_store(deliveries, folder, load, every)
 
