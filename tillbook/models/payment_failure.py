@@ -6,10 +6,9 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.steps import standardize_labels
+from tillbook.cleaning.steps import normalize_discounts, standardize_labels
 from tillbook.functions.dates import midnight
 from tillbook.functions.labels import is_successful
-from tillbook.functions.numbers import normalize_discount
 from tillbook.models.logistic import fit_and_score
 from tillbook.operators.staging import stage
 from tillbook.schema import ROW_ID
@@ -19,8 +18,6 @@ HASHED_FEATURES = 4096
 PENALTY = 20.0
 
 _LABELS = ("category", "purchase_location", "city", "payment_method")
-_AMOUNTS = ("price", "quantity", "discount")
-_FEATURES = (*_LABELS, *_AMOUNTS, "unpriced")
 
 
 def predict_payment_failure(attempts: DataFrame, cutoff: date) -> DataFrame:
@@ -31,36 +28,34 @@ def predict_payment_failure(attempts: DataFrame, cutoff: date) -> DataFrame:
 
     :param attempts: raw rows, one per sale.
     """
-    outcomes = stage(
-        attempts.select(
+    amounts = {
+        "price": _magnitude(F.col("price")),
+        "quantity": _magnitude(F.col("quantity")),
+        "discount": F.rint(F.col("discount") * 5) / 5,
+        "unpriced": F.col("price").isNull(),
+    }
+    features = [*_LABELS, *amounts]
+    described = stage(
+        normalize_discounts(standardize_labels(attempts))
+        .withColumns(amounts)
+        .select(
             *ROW_ID,
-            *_LABELS,
-            *_AMOUNTS,
+            *features,
             (~is_successful(F.col("payment_status"))).alias("failed"),
             (F.col("loaded_at") < midnight(cutoff)).alias("is_example"),
-        ).withColumns(_coarse_amounts())
+        )
     )
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    # Counting first leaves far fewer labels to standardise.
     examples = (
-        standardize_labels(outcomes.where("is_example").groupBy(*_FEATURES, "failed").count())
-        .groupBy(*_FEATURES, F.col("failed").alias("label"))
-        .agg(F.sum("count").alias("weight"))
+        described.where("is_example")
+        .groupBy(*features, F.col("failed").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    unseen = standardize_labels(outcomes.where("NOT is_example"))
-    scored = fit_and_score(hasher.transform(examples), hasher.transform(unseen), "failure_probability", PENALTY)
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
+    unseen = hasher.transform(described.where("not is_example"))
+    scored = fit_and_score(hasher.transform(examples), unseen, "failure_probability", PENALTY)
     return scored.select(*ROW_ID, "failed", "failure_probability")
 
 
-def _coarse_amounts() -> dict[str, Column]:
-    return {
-        "price": _magnitude(F.col("price")),
-        "quantity": _magnitude(F.col("quantity")),
-        "discount": F.rint(normalize_discount(F.col("discount")) * 5) / 5,
-        "unpriced": F.col("price").isNull(),
-    }
-
-
 def _magnitude(amount: Column) -> Column:
     """The rounded logarithm of an amount: finite for any input, and 0 for a missing or negative one."""
     return F.rint(F.log1p(F.least(F.greatest(amount, F.lit(0.0)), F.lit(1e12))))
