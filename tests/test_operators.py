@@ -168,6 +168,18 @@ def test_edit_distance_join_reads_long_texts_to_the_end(spark):
     assert_same_rows(rows_of(found, "probe", "distance"), [(long + "xy", 2), ("x" + long[:-1], 2)])
 
 
+@pytest.mark.parametrize("layout", ["{code} {blurb}", "{blurb} {code} 😀 {blurb}"])
+def test_edit_distance_join_parts_targets_that_share_a_long_blurb(spark, layout):
+    draw = random.Random(12)
+    blurb = "".join(draw.choices("abcdef ", k=500))
+    targets = {"".join(draw.choices("0123😀", k=7)) for _ in range(400)}
+    probes = {"".join(draw.choices("0123😀", k=draw.randrange(5, 10))) for _ in range(100)}
+    name_of = {code: layout.format(code=code, blurb=blurb) for code in probes | targets}
+    found = edit_distance_join(*(texts_frame(spark, map(name_of.get, codes)) for codes in (probes, targets)), 2)
+    distances = ((name_of[one], name_of[other], edit_distance(one, other)) for one in probes for other in targets)
+    assert_same_rows(found.collect(), [pair for pair in distances if pair[2] <= 2])
+
+
 @pytest.mark.parametrize("narrow_basket", [4, 100])
 def test_frequent_itemsets_equal_counting_every_subset(spark, narrow_basket):
     draw = random.Random(8)

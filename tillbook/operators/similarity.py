@@ -3,7 +3,8 @@
 A target cut into ``k + 1`` segments keeps one of them intact under ``k`` edits, and that segment can only have
 moved a little (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Probes and targets thus meet in blocks that
 share a segment. Names share long stretches of text, so some blocks are crowded. These are not compared, and not
-capped either: the shared segment is cut out and the same argument splits the block by the text that remains.
+capped either: the shared segment is cut out and the same argument splits the block again, by the stretch in which
+its targets differ.
 """
 
 from functools import reduce
@@ -35,15 +36,16 @@ def edit_distance_join(
         candidates.append(lookup_join(probes.drop("rest"), roomy.drop("rest"), ["block"], "inner", spread_by=["probe"]))
         if crowded.isEmpty():
             break
-        probes = stage(lookup_join(probes, crowded, ["block"], "left_semi", spread_by=["probe"]).distinct())
-        targets = lookup_join(targets, probes.select("block").distinct(), ["block"], "left_semi", spread_by=["target"])
+        probes = stage(lookup_join(probes, crowded, ["block"], "inner", spread_by=["probe"]).distinct())
+        probed = probes.select(*crowded.columns).distinct()
+        targets = lookup_join(targets, probed, ["block"], "inner", spread_by=["target"])
     distance = F.levenshtein("probe", "target", max_distance).alias("distance")
     compared = reduce(DataFrame.union, candidates).select("probe", "target", distance)
     return compared.where(F.col("distance") >= 0).distinct()
 
 
 def _one_block(texts: DataFrame, name: str) -> DataFrame:
-    return texts.toDF(name).select(F.lit(0).cast("bigint").alias("block"), name, F.col(name).alias("rest"))
+    return texts.toDF(name).selectExpr("0L AS block", name, f"{name} AS rest", "0 AS head", "0 AS tail")
 
 
 def _target_cuts(k: int) -> list[tuple[int, int, int]]:
@@ -65,18 +67,22 @@ def _probe_cuts(k: int) -> list[tuple[int, int, int]]:
 
 
 def _split(texts: DataFrame, name: str, cuts: list[tuple[int, int, int]], k: int) -> DataFrame:
-    """Send each text to one narrower block per cut, keyed by the segment that the cut takes out of ``rest``."""
+    """Send each text to one narrower block per cut, keyed by the segment that the cut takes out of ``rest``.
+
+    The segments leave out the ``head`` and ``tail`` characters that all targets of the block have in common.
+    """
     segment, longer_by, shift = (F.col("cut")[index] for index in range(3))
     rest = F.col("rest")
     target_length = F.length(rest) - longer_by
+    stretch = target_length - F.col("head") - F.col("tail")
 
     def boundary(number: Column) -> Column:
-        return F.floor(number * target_length / (k + 1)).cast("int") + shift
+        return F.col("head") + F.floor(number * stretch / (k + 1)).cast("int") + shift
 
     start, end = boundary(segment), boundary(segment + 1)
     return (
         texts.withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
-        .where((target_length >= 0) & (start >= 0) & (end <= F.length(rest)))
+        .where((stretch >= 0) & (start >= 0) & (end <= F.length(rest)))
         .select(
             F.xxhash64("block", target_length, segment, F.substr(rest, start + 1, end - start)).alias("block"),
             name,
@@ -86,6 +92,25 @@ def _split(texts: DataFrame, name: str, cuts: list[tuple[int, int, int]], k: int
 
 
 def _crowded_blocks(targets: DataFrame, block_size: int, k: int) -> DataFrame:
-    """Blocks worth splitting. Targets with no more than ``k`` characters left differ by ``k`` edits at most."""
-    sizes = targets.groupBy("block").agg(F.count("*").alias("size"), F.min(F.length("rest")).alias("rest_length"))
-    return sizes.where((F.col("size") > block_size) & (F.col("rest_length") > k)).select("block")
+    """Blocks worth splitting, with the lengths of the ``head`` and ``tail`` that their targets share.
+
+    Targets that differ within no more than ``k`` characters are all near each other, so nothing can part them.
+    """
+    rest, backwards = F.col("rest"), F.reverse("rest")
+    blocks = targets.groupBy("block").agg(
+        F.count("*").alias("size"),
+        F.array(F.min(rest), F.max(rest)).alias("forwards"),
+        F.array(F.min(backwards), F.max(backwards)).alias("backwards"),
+    )
+    return (
+        blocks.where(F.col("size") > block_size)
+        .withColumns({"head": _shared_start(F.col("forwards")), "tail": _shared_start(F.col("backwards"))})
+        .where(F.length(F.col("forwards")[0]) - F.col("head") - F.col("tail") > k)
+        .select("block", "head", "tail")
+    )
+
+
+def _shared_start(extremes: Column) -> Column:
+    """The number of characters with which the least and the greatest text, and so all between them, start alike."""
+    alike = F.zip_with(F.split(extremes[0], ""), F.split(extremes[1], ""), lambda least, greatest: least == greatest)
+    return F.array_position(alike, False).cast("int") - 1

@@ -15,7 +15,9 @@ from tillbook.storage.files import Location
 DELIVERY_COLUMNS = ("file_id", "file_name", "content")
 
 # Decoding costs far more per byte than scanning, so its tasks are smaller than a scan's.
-BYTES_PER_TASK = 16 * 1024 * 1024
+BYTES_PER_TASK = 16 * 1024**2
+# Parquet writers close a row group long before it is this large.
+MAX_ROW_GROUP_BYTES = 1024**3
 
 
 def is_archive(path: str) -> bool:
@@ -39,6 +41,8 @@ def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame
 
 
 def spread(deliveries: DataFrame) -> DataFrame:
-    """Deal the files out over all cores, however few row groups they were packed into."""
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    return deliveries.repartition(max(cores, size_in_bytes(deliveries) // BYTES_PER_TASK), "file_id")
+    """Deal the files out over all cores, unless there are so many that their row groups keep those busy anyway."""
+    cores, size = deliveries.sparkSession.sparkContext.defaultParallelism, size_in_bytes(deliveries)
+    if size > cores * MAX_ROW_GROUP_BYTES:
+        return deliveries
+    return deliveries.repartition(max(cores, size // BYTES_PER_TASK), "file_id")
