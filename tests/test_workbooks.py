@@ -109,12 +109,14 @@ def test_product_ids_mean_the_same_in_text_and_number_cells(spark):
     assert sorted(rows_of(master, "row_no", "product_id", "price")) == [(2, 7, 5.5), (3, 7, None), (4, None, None)]
 
 
-def test_files_of_a_folder_are_numbered_in_path_order(spark, tmp_path):
+def test_files_of_a_folder_are_numbered_in_path_order(spark, tmp_path, caplog):
+    (tmp_path / "empty.xlsx").touch()
     (tmp_path / "north").mkdir()
     for name in ("north/z.xlsx", "b.xlsx", "a b.xlsx", "readme.txt"):
         (tmp_path / name).write_bytes(name.encode())
     found = rows_of(read_deliveries(spark, str(tmp_path), "xlsx"), "file_id", "content")
     assert sorted(found) == [(1, b"a b.xlsx"), (2, b"b.xlsx"), (3, b"north/z.xlsx")]
+    assert "Skipped 1 file(s) of zero bytes" in caplog.text
     with pytest.raises(FileNotFoundError):
         read_deliveries(spark, str(tmp_path / "absent"), "xlsx")
 

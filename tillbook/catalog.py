@@ -22,4 +22,5 @@ def queries_of(area: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The queries of all areas by name."""
     return {name: query for area in AREAS for name, query in queries_of(area).items()}

@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import catalog
 from tillbook.cleaning.fact import CleaningOptions
 from tillbook.cleaning.master import product_lookup
 from tillbook.cleaning.rejects import quarantine
-from tillbook.functions.dates import DATE_LAYOUTS
+from tillbook.functions.dates import DATE_LAYOUTS, midnight
 from tillbook.functions.labels import CATEGORY_ALIASES
-from tillbook.plans import batch_run, fact_ledger, product_dimension
+from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension
 from tillbook.reporting.kpis import as_cards
 from tillbook.schema import FEED_NAMES, MASTER_NAME
 from tillbook.session import build_session
@@ -47,6 +49,7 @@ _ARGUMENTS = {
         "help": "a further spelling of a category; may be repeated",
     },
     "--load-no": {"required": True, "type": int, "help": "ascending number of this load; a repeated one is skipped"},
+    "--since": {"type": date.fromisoformat, "metavar": "DAY", "help": "day of the last refresh; without it, rebuild"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'; without it, catch up and stop"},
     "--save": {"metavar": "DIR", "help": "write the result to this new Parquet folder instead of showing it"},
     "name": {"help": "a name from 'tillbook list'"},
@@ -114,6 +117,18 @@ def merge_products(spark: SparkSession, args: argparse.Namespace) -> None:
     product_dimension.upsert_products(TableStore(spark, args.output), read_master(spark, args.data))
 
 
+def refresh_monthly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the stored monthly KPI, or refresh it with later deliveries and show the months that they restate."""
+    inputs, store = read_inputs(spark, args.data, args.feeds), TableStore(spark, args.output)
+    if args.since is None:
+        monthly_kpi.publish_monthly_kpi(store, inputs, _options(args))
+        return
+    is_new = F.col("loaded_at") >= midnight(args.since)
+    months = monthly_kpi.refresh_monthly_kpi(store, inputs, is_new, _options(args))
+    changed = months.where("status != 'unchanged'").orderBy("year", "month")
+    changed.show(changed.count(), truncate=False)
+
+
 def stream_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load workbooks into a raw table as they land."""
     ingest.ingest_workbooks(stream_deliveries(spark, args.input, "xlsx"), args.output, args.every).awaitTermination()
@@ -138,6 +153,8 @@ def stream_faults(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_matches(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the sale lines that both of two feeds report."""
+    if len(args.feeds) != 2:
+        raise SystemExit("Matching needs exactly two feeds")
     first, second = args.feeds
     sales = stream_sales(spark, _feed_paths(args))
     monitors.match_across_feeds(sales, first, second, args.output, every=args.every).awaitTermination()
@@ -165,6 +182,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, .
     load_csv: ("--input", "--output", "--quarantine", "--text-ids"),
     merge_load: ("--data", "--output", "--load-no", "--feeds", *_CLEANING),
     merge_products: ("--data", "--output"),
+    refresh_monthly: ("--data", "--output", "--since", "--feeds", *_CLEANING),
     stream_workbooks: ("--input", "--output", "--every"),
     stream_distinct: ("--data", "--output", "--feeds", "--every"),
     stream_fact: ("--data", "--output", "--feeds", "--every", *_CLEANING),
@@ -215,6 +233,7 @@ def _list_queries() -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing input ends it with a message before anything is written."""
     args = _parser().parse_args(argv)
     if args.command is None:
         _list_queries()

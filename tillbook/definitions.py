@@ -17,6 +17,7 @@ def _texts() -> dict[str, str]:
 
 
 def defined_names() -> list[str]:
+    """The queries and intermediate tables that have a definition."""
     return list(_texts())
 
 

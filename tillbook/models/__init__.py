@@ -1 +1 @@
-"""Models learned from the sales. Each is judged on data that it never saw."""
+"""Models learned from the sales. Each is evaluated on data that it never saw."""

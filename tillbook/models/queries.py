@@ -1,4 +1,4 @@
-"""Models over a data folder. Each cutoff splits the sales into those to learn from and those to be judged on."""
+"""Models over a data folder. Each cutoff splits the sales into those to learn from and those to test on."""
 
 from datetime import date
 

@@ -5,10 +5,12 @@ node into the neighbour with the smallest hash, which shrinks any graph by a con
 passes therefore grows with the logarithm of the largest component, not with the length of its chains.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.staging import stage
 
 
@@ -26,13 +28,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(merges)
     if not passes:
         return edges.toDF("node", "component")
-    labels = passes.pop()
-    # Going from the last and smallest pass to the first touches each table once.
+    # Going from the last pass to the first shuffles each large table once. Small ones are just chained.
+    chain: list[DataFrame] = []
     for merges in reversed(passes):
-        later = labels.toDF("component", "final")
-        followed = lookup_join(merges, later, ["component"], spread_by=["node"])
-        labels = stage(followed.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+        chain = [merges, *chain] if fits_broadcast(merges) else [stage(reduce(_follow, chain, merges))]
+    return stage(reduce(_follow, chain)) if len(chain) > 1 else chain[0]
+
+
+def _follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """The labels after a later pass has merged their components."""
+    followed = lookup_join(labels, merges.toDF("component", "merged"), ["component"], spread_by=["node"])
+    return followed.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Deliveries come as a folder of real files or, where there are too many small one
 a Parquet archive with those columns. A file cannot be split, so the parallelism comes from their number.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import stage
 from tillbook.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 DELIVERY_COLUMNS = ("file_id", "file_name", "content")
 
 # Decoding costs far more per byte than scanning, so its tasks are smaller than a scan's.
@@ -29,7 +33,7 @@ def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame
     """The deliveries in an archive, or the files with that extension anywhere under a folder.
 
     The files of a folder are numbered from 1 in path order, which is then their source order. Spark does not read
-    files of zero bytes, so those appear in no report. Raises ``FileNotFoundError`` at once if the path is missing.
+    files of zero bytes, so those are only counted in a warning. A missing path raises ``FileNotFoundError`` at once.
     """
     path = Location(spark, path).require("Deliveries").path
     if is_archive(path):
@@ -37,6 +41,8 @@ def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame
     files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
     listing = scan_in_order(files.select("path"), [], ["path"], earlier=count_before())
     numbers = stage(listing.select("path", (F.col("earlier") + 1).alias("file_id")))
+    if empty_files := len(files._jdf.inputFiles()) - numbers.count():
+        log.warning("Skipped %d file(s) of zero bytes under %s", empty_files, path)
     return files.join(numbers, "path", "left").select("file_id", F.col("path").alias("file_name"), "content")
 
 

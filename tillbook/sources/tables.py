@@ -17,6 +17,7 @@ SLICER_TABLE = "report_slicers"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table of that name."""
     return f"{data_dir}/{name}.parquet"
 
 

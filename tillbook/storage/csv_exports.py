@@ -122,6 +122,7 @@ class ExportRun:
         return self.kept(name)
 
     def kept(self, name: str) -> DataFrame:
+        """A table that this run has kept, such as its ``audit``."""
         receipt = json.loads(self._receipt(name).read_text())
         path = (self.folder / name / receipt["attempt"]).path
         return self.folder.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(path)
