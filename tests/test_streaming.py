@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_matches_definition, rows_of
+from tests.support.compare import assert_matches_definition, defined_result, rows_of
 from tests.support.tables import read_rows, sale, write_rows
 from tests.support.workbooks import sales_sheet, workbook
-from tillbook.plans.fact_ledger import change_log, current_fact
+from tillbook.plans.fact_ledger import change_log, compact_ledger, current_fact
 from tillbook.schema import FACT_COLUMNS, FEED_NAMES, MASTER_NAME
 from tillbook.sources.tables import read_master, table_path
 from tillbook.storage.commit_log import CommitLog
@@ -73,6 +73,17 @@ def test_the_fact_and_its_views_are_right_after_every_batch(spark, landing, outp
     assert not change_log(store).where("change = 'delete'").isEmpty()
 
 
+def test_a_view_needs_only_a_slim_ledger_and_survives_its_compaction(spark, odd_dir, landing, output):
+    store, master, view = TableStore(spark, output), read_master(spark, landing.data_dir), live_fact.DAILY_REVENUE
+    for _, sales in landing.waves():
+        live_fact.maintain_fact(sales, master, output, [view], views_only=True).awaitTermination()
+        compact_ledger(store, max_folders=1)
+    assert_matches_definition(store.read(view.table), odd_dir, "stream_daily_revenue")
+    changes, fact = dict(change_log(store).groupBy("change").count().collect()), current_fact(store)
+    assert changes["insert"] - changes["delete"] == fact.count() == len(defined_result(odd_dir, "retail_cleaned"))
+    assert "email" not in fact.columns
+
+
 def test_distinct_rows_are_remembered_across_restarts(spark, odd_dir, landing, output):
     for _, sales in landing.waves():
         ingest.pass_distinct_sales(sales, output).awaitTermination()

@@ -36,7 +36,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to a ``table`` of any size.
 
-    A small table is left to Spark to broadcast. Otherwise the rows of each hot key are dealt out over as many
+    A table that passes the size check is broadcast. Otherwise the rows of each hot key are dealt out over as many
     salts as their number calls for, and only the table rows of those keys are repeated, once per salt. Null
     keys match nothing, but they are spread like any other key.
 
@@ -48,7 +48,7 @@ def lookup_join(
     """
     keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(table, keys, how)
+        return rows.join(F.broadcast(table), keys, how)
     hot = hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, rows_per_salt)
     rows, table = _salted(rows, table, keys, hot, spread_by, "_salt")
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
@@ -57,14 +57,14 @@ def lookup_join(
 def reduce_then_look_up(rows: DataFrame, reduce_rows: Transform, table: DataFrame, key: str) -> DataFrame:
     """``reduce_rows(rows)`` left-joined to a ``table`` with one row per key. No row is shuffled more than once.
 
-    A small table is left to Spark to broadcast. Otherwise only the entries of the hot keys are, of which there is a
-    bounded number. The rows of all other keys are partitioned by key, which serves both the reduction and the join.
+    A table that passes the size check is broadcast. Otherwise only the entries of the hot keys are, of which there
+    is a bounded number. The rows of all other keys are partitioned by key, which serves both reduction and join.
 
     :param rows: stored rows, since each of the two kinds is picked out by a scan of its own.
     :param reduce_rows: a step, such as deduplication, whose groups each lie within one key.
     """
     if fits_broadcast(table):
-        return reduce_rows(rows).join(table, key, "left")
+        return reduce_rows(rows).join(F.broadcast(table), key, "left")
     hot = F.broadcast(hot_keys(rows.groupBy(key).count()))
     is_hot = F.struct(key) == F.col("_hot_key")
     hot_rows, hot_entries = (side.join(hot, is_hot, "left_semi") for side in (rows, table))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.concurrency import run_concurrently
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.staging import stage
 
@@ -29,8 +30,12 @@ def edit_distance_join(
     probes, targets = _one_block(probes, "probe"), _one_block(targets, "target")
     candidates = []
     while True:
-        probes = _split(probes, "probe", _probe_cuts(max_distance), max_distance)
-        targets = stage(_split(targets, "target", _target_cuts(max_distance), max_distance))
+        # Splitting multiplies rows, which Spark's size estimates miss. Staged, both sides have a measured size.
+        pieces = (
+            _split(probes, "probe", _probe_cuts(max_distance), max_distance),
+            _split(targets, "target", _target_cuts(max_distance), max_distance),
+        )
+        probes, targets = run_concurrently(probes.sparkSession, stage, pieces)
         crowded = stage(_crowded_blocks(targets, block_size, max_distance))
         roomy = lookup_join(targets, crowded, ["block"], "left_anti", spread_by=["target"])
         candidates.append(lookup_join(probes.drop("rest"), roomy.drop("rest"), ["block"], "inner", spread_by=["probe"]))

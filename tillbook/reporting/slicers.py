@@ -60,8 +60,9 @@ def sales_by_slicer(fact: DataFrame, slicers: DataFrame) -> DataFrame:
         .withColumn("_city_key", city_key(_is_open("cities"), city))
         .drop("city", "cities")
     )
-    keyed = fact.withColumn("_city_key", F.explode(F.array(city_key(F.lit(True), city), city_key(F.lit(False), city))))
-    day = F.col("transaction_date").cast("date")
+    both_keys = F.explode(F.array(city_key(F.lit(True), city), city_key(F.lit(False), city)))
+    keyed = fact.withColumn("_day", F.col("transaction_date").cast("date")).withColumn("_city_key", both_keys)
+    day = F.col("_day")
     other_filters = [
         F.col("date_from").isNull() | (day >= F.col("date_from")),
         F.col("date_to").isNull() | (day < F.col("date_to")),
@@ -69,7 +70,7 @@ def sales_by_slicer(fact: DataFrame, slicers: DataFrame) -> DataFrame:
         _is_open("payment_methods") | F.array_contains("payment_methods", F.col("payment_method")),
     ]
     matched = lookup_join(keyed, by_city, ["_city_key"], "inner", spread_by=["row_no"])
-    return matched.where(reduce(and_, other_filters)).drop(*(name for name in by_city.columns if name != "slicer_id"))
+    return matched.where(reduce(and_, other_filters)).select(*map(quoted, fact.columns), "slicer_id")
 
 
 def _is_open(chosen: str) -> Column:
