@@ -11,7 +11,7 @@ from tillbook.cleaning.master import product_lookup
 from tillbook.functions.dates import midnight
 from tillbook.plans import fact_ledger
 from tillbook.plans.monthly_kpi import MONTHLY_TABLE, publish_monthly_kpi, refresh_monthly_kpi
-from tillbook.plans.product_dimension import DIMENSION_TABLE, upsert_products
+from tillbook.plans.product_dimension import DIMENSION_TABLE, current_products, upsert_products
 from tillbook.sources.tables import read_inputs, read_master
 from tillbook.storage.table_store import TableStore
 
@@ -53,7 +53,8 @@ def test_the_fact_survives_stops_replays_and_compaction(spark, configure, tmp_pa
     assert store.has_load(3)
 
 
-def test_master_rows_may_arrive_out_of_order_and_twice(spark, tmp_path):
+@pytest.mark.parametrize("max_share", [0, 100], ids=["folded", "kept_apart"])
+def test_master_rows_may_arrive_out_of_order_and_twice(spark, tmp_path, max_share):
     rows = [
         product(1, price=1.0),
         product(1, price=2.0),
@@ -65,16 +66,23 @@ def test_master_rows_may_arrive_out_of_order_and_twice(spark, tmp_path):
     ]
     master = read_master(spark, write_data_dir(tmp_path / "in", product_details=rows))
     store, comes_first = TableStore(spark, str(tmp_path / "dimension")), F.col("row_no").between(2, 4)
-    upsert_products(store, master.where(comes_first))
-    assert dict(upsert_products(store, master.where(~comes_first)).collect()) == {
-        2: "updated",
-        3: "unchanged",
-        4: "inserted",
-    }
-    files = store.snapshot().segments(DIMENSION_TABLE)
-    assert upsert_products(store, master).isEmpty()
-    assert store.snapshot().segments(DIMENSION_TABLE) == files
-    assert dict(rows_of(store.read(DIMENSION_TABLE), "product_id", "price")) == {1: 2.0, 2: None, 3: 110.0, 4: 110.0}
+    upsert_products(store, master.where(comes_first), max_share)
+    first_files = store.read(DIMENSION_TABLE).inputFiles()
+    actions = upsert_products(store, master.where(~comes_first), max_share)
+    assert dict(actions.collect()) == {2: "updated", 3: "unchanged", 4: "inserted"}
+    assert (store.read(DIMENSION_TABLE).inputFiles() == first_files) == bool(max_share)
+
+    files = sorted(current_products(store).inputFiles())
+    assert upsert_products(store, master, max_share).isEmpty()
+    assert sorted(current_products(store).inputFiles()) == files
+    assert sorted(rows_of(current_products(store), "product_id", "price")) == [(1, 2), (2, None), (3, 110), (4, 110)]
+
+    later = [product(4, price=9.0, row_no=8), product(1, price=8.0, row_no=9)]
+    master = read_master(spark, write_data_dir(tmp_path / "later", product_details=later))
+    upsert_products(store, master.where("row_no = 8"), max_share)
+    upsert_products(store, master, max_share=0)
+    assert sorted(rows_of(store.read(DIMENSION_TABLE), "product_id", "price")) == [(1, 8), (2, None), (3, 110), (4, 9)]
+    assert len(store.superseded_folders()) == 3
 
 
 def test_a_refresh_restates_adds_and_removes_months(spark, tmp_path):

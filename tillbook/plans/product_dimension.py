@@ -1,48 +1,78 @@
-"""The product dimension as a stored table, into which new master rows are merged."""
+"""The product dimension as a stored table, into which new master rows are merged.
 
-from pyspark.sql import Column, DataFrame
+Changes fall on products all over the catalogue, so no partitioning could confine a rewrite to a few files. Instead
+the changed entries lie in a small table of their own, which overrides the large one until it is worth folding in.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.master import product_lookup
+from tillbook.operators.joins import size_in_bytes
 from tillbook.operators.staging import stage
 from tillbook.schema import PRODUCT_VALUES
 from tillbook.sources.feeds import source_order
-from tillbook.storage.table_store import TableStore, partitions_of
+from tillbook.storage.table_store import Snapshot, TableStore, Update
 
 DIMENSION_TABLE = "products"
+CHANGES_TABLE = "product_changes"
 
-# Only the buckets of changed products are rewritten. The number is part of the stored layout: keep it fixed.
-BUCKETS = 16
+# The changes are folded in once they are larger than this share of the dimension.
+MAX_CHANGES_SHARE = 0.1
 
 
-def upsert_products(store: TableStore, master_rows: DataFrame) -> DataFrame:
+def upsert_products(store: TableStore, master_rows: DataFrame, max_share: float = MAX_CHANGES_SHARE) -> DataFrame:
     """Merge master rows into the dimension, and return the ``action`` taken for each product whose row won.
 
     The last row in source order wins, stored or new, so rows may arrive in any order and more than once. Null
     values overwrite like any others, and nothing is deleted.
     """
     incoming = product_lookup(master_rows)
+    with store.update() as update:
+        if DIMENSION_TABLE in update:
+            winners = stage(_winners(incoming, _current(update)))
+            if not winners.isEmpty():
+                _record(update, winners.drop("action"), max_share)
+        else:
+            winners = update.replace(DIMENSION_TABLE, incoming).withColumn("action", F.lit("inserted"))
+    return winners.select("product_id", "action")
+
+
+def current_products(store: TableStore) -> DataFrame:
+    """One entry per product as of the last merge."""
+    return _current(store.snapshot())
+
+
+def _winners(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming entries that are new or later than the stored ones, each with its ``action``."""
     position, values = F.struct(*source_order(incoming)), F.struct(*PRODUCT_VALUES)
     is_new = F.col("stored_position").isNull()
     action = F.when(is_new, "inserted").when(values != F.col("stored_values"), "updated").otherwise("unchanged")
-    with store.update() as update:
+    rivals = stored.join(incoming, "product_id", "left_semi").select(
+        "product_id", position.alias("stored_position"), values.alias("stored_values")
+    )
+    return (
+        incoming.join(rivals, "product_id", "left")
+        .where(is_new | (position > F.col("stored_position")))
+        .select(*incoming.columns, action.alias("action"))
+    )
 
-        def stored(buckets: set[int] | None = None) -> DataFrame:
-            return update.read(DIMENSION_TABLE, buckets) if DIMENSION_TABLE in update else incoming.limit(0)
-
-        known = stored().join(incoming, "product_id", "left_semi")
-        rivals = known.select("product_id", position.alias("stored_position"), values.alias("stored_values"))
-        winners = stage(
-            incoming.join(rivals, "product_id", "left")
-            .where(is_new | (position > F.col("stored_position")))
-            .select(*incoming.columns, action.alias("action"))
-        )
-        buckets = partitions_of(winners, _bucket())
-        if buckets or DIMENSION_TABLE not in update:
-            merged = stored(buckets).join(winners, "product_id", "left_anti").unionByName(winners.drop("action"))
-            update.replace_partitions(DIMENSION_TABLE, merged, _bucket(), buckets)
-    return winners.select("product_id", "action")
+
+def _record(update: Update, entries: DataFrame, max_share: float) -> None:
+    if CHANGES_TABLE in update:
+        entries = _overridden(update.read(CHANGES_TABLE), entries)
+    dimension = update.read(DIMENSION_TABLE)
+    if size_in_bytes(entries) > max_share * size_in_bytes(dimension):
+        update.replace(DIMENSION_TABLE, _overridden(dimension, entries))
+        update.forget(CHANGES_TABLE)
+    else:
+        update.replace(CHANGES_TABLE, entries)
+
+
+def _current(tables: Snapshot) -> DataFrame:
+    dimension = tables.read(DIMENSION_TABLE)
+    return _overridden(dimension, tables.read(CHANGES_TABLE)) if CHANGES_TABLE in tables else dimension
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS))
+def _overridden(entries: DataFrame, newer: DataFrame) -> DataFrame:
+    return entries.join(newer, "product_id", "left_anti").unionByName(newer)

@@ -102,7 +102,7 @@ def product_master_upsert(spark: SparkSession, data_dir: str, built_on: date = D
     master, store = read_master(spark, data_dir), TableStore(spark, scratch_folder(spark, "dimension"))
     product_dimension.upsert_products(store, master.where(_loaded_before(built_on)))
     actions = product_dimension.upsert_products(store, master.where(~_loaded_before(built_on)))
-    dimension = store.read(product_dimension.DIMENSION_TABLE).join(actions, "product_id", "left")
+    dimension = product_dimension.current_products(store).join(actions, "product_id", "left")
     return dimension.select(*PRODUCT_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action"))
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that change together, once per numbered load.
 
-A table is a list of immutable folders, grouped by an integer partition such as a month or a hash bucket. A load
-appends folders or swaps those of some partitions, so its cost follows its own size rather than the table's.
+A table is a list of immutable folders, grouped by an integer partition such as a month. A load appends folders or
+swaps those of some partitions, so its cost follows its own size rather than the table's.
 """
 
 import copy
@@ -71,9 +71,13 @@ class Update(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._tables.pop(name, None)
+        self.forget(name)
         return self.append(name, rows)
 
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of the commit. Its files stay for readers of earlier commits."""
+        self._tables.pop(name, None)
+
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
         """Make ``rows`` the content of the ``replaced`` partitions. One that gets no rows disappears."""
         if name in self:
@@ -113,21 +117,24 @@ class TableStore:
         tables = copy.deepcopy(base.manifest.get("tables", {}))
         yield Update(self.folder, tables)
         last_load = base.manifest.get("load_no") if load_no is None else load_no
-        manifest = {"load_no": last_load, "tables": tables}
+        known_tables = sorted({*base.manifest.get("known_tables", []), *tables})
+        manifest = {"load_no": last_load, "tables": tables, "known_tables": known_tables}
         if manifest != base.manifest:
             self._log.append(base, manifest)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current commit does not use, for a retention job to expire between loads."""
-        current = self.snapshot()
+        manifest = self._log.latest().manifest
+        current = Snapshot(self.folder, manifest.get("tables", {}))
         superseded = []
-        for name in filter(current.__contains__, self.folder.names()):
-            used = {path.split("/")[1] for paths in current.segments(name).values() for path in paths}
+        for name in manifest.get("known_tables", []):
+            segments = current.segments(name).values() if name in current else ()
+            used = {path.split("/")[1] for paths in segments for path in paths}
             table = self.folder / name
             superseded += [(table / segment).path for segment in table.names() if segment not in used]
         return superseded
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
-    """The partitions that rows fall in. Partitions are months or hash buckets, so there are few."""
+    """The partitions that rows fall in. They are periods of time, so the calendar bounds their number."""
     return {row[0] for row in rows.select(partition).distinct().collect()}
