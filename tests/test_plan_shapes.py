@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from tillbook.catalog import all_queries
 from tillbook.cleaning.dedup import dedup_by_status, dedup_exact
-from tillbook.cleaning.fact import read_fact
+from tillbook.cleaning.fact import clean_sales, read_fact
 from tillbook.operators.skew import MAX_HOT_KEYS
 from tillbook.operators.staging import stage
 from tillbook.reporting.slicers import apply_slicer
 from tillbook.sources.feeds import combine_feeds
+from tillbook.sources.tables import read_workbooks
+from tillbook.sources.workbooks import decode_workbooks, workbook_inputs
 
 QUERIES = all_queries()
 JIT_LIMIT_IN_BYTES = 8000
+LONGEST_CHAINS = ("retail_cleaned", "slicer_cube", "ingest_csv_feeds", "workbook_quality_audit")
 
 
 @pytest.fixture
@@ -69,10 +72,14 @@ def test_no_table_is_joined_without_a_key(spark, odd_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(QUERIES[name](spark, odd_dir)))
 
 
-@pytest.mark.parametrize("name", ["retail_cleaned", "slicer_cube", "ingest_csv_feeds", "workbook_quality_audit"])
-def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, plan_of, configure, name):
+def fact_from_workbooks(spark, data_dir):
+    return clean_sales(workbook_inputs(stage(decode_workbooks(read_workbooks(spark, data_dir)))))
+
+
+@pytest.mark.parametrize("query", [*map(QUERIES.get, LONGEST_CHAINS), fact_from_workbooks])
+def test_generated_methods_are_small_enough_to_be_compiled(spark, sample_dir, plan_of, configure, query):
     configure({"spark.sql.codegen.hugeMethodLimit": "65535"})
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(QUERIES[name](spark, sample_dir), "codegen"))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, sample_dir), "codegen"))
     assert 0 < max(map(int, sizes)) <= JIT_LIMIT_IN_BYTES
 
 

@@ -42,11 +42,12 @@ def parse_whole_number(text: Column) -> Column:
 
 def _is_whole(text: Column) -> Column:
     """Whether a number has no non-zero digit after its point once the exponent has moved that. Padding is ignored."""
-    to_last_non_zero = r"\A[^eE]*[1-9]"
-    significant_digits = F.length(F.regexp_replace(F.regexp_extract(text, to_last_non_zero, 0), r"\D", ""))
+    after_last_non_zero = r"(?s)(?<=[1-9])[^1-9eE]*+(?:[eE].*)?\z"
+    significant_digits = F.length(F.regexp_replace(text, rf"{after_last_non_zero}|\D", ""))
     integer_digits = F.length(F.regexp_extract(text, r"\A[^\d.]*(\d*)", 1))
     exponent = F.regexp_extract(F.concat(text, F.lit("e0")), r"[eE]([+-]?\d+)", 1).try_cast("double")
-    return ~text.rlike(to_last_non_zero) | (significant_digits - integer_digits <= exponent)
+    is_zero = ~text.rlike(r"\A[^eE]*[1-9]")
+    return is_zero | (significant_digits - integer_digits <= exponent)
 
 
 def number_text(number: Column) -> Column:

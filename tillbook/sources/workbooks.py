@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.functions.headings import normalize_heading
-from tillbook.operators.projection import with_costly_column
+from tillbook.operators.projection import compile_apart, with_costly_column
 from tillbook.operators.staging import stage
 from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, PROVENANCE, SALE_COLUMNS
 from tillbook.sources import layout, xlsx
@@ -101,7 +101,7 @@ def workbook_inputs(chunks: DataFrame, extra_columns: Sequence[str] = (), text_i
     """All workbooks as one set of inputs, so that duplicates and master rows count across files."""
     rows = raw_sales(chunks, extra_columns).withColumnsRenamed({"sheet": "source", "sheet_row": "row_no"})
     feed_no = F.array_position(F.lit(list(FEED_NAMES)), F.col("source"))
-    sales = conform_sales(rows.withColumn("feed_no", feed_no), "workbooks", text_ids)
+    sales = conform_sales(compile_apart(rows.withColumn("feed_no", feed_no)), "workbooks", text_ids)
     return RawInputs(sales, product_master(chunks, text_ids), FEED_NAMES)
 
 
