@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import Transform, hot_keys
@@ -19,9 +19,14 @@ def size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the table's size is within the session's threshold for broadcasts."""
+    return size_in_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
 def lookup_join(
@@ -50,7 +55,7 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = hot_keys(rows.groupBy(*keys).count() if key_counts is None else key_counts, rows_per_salt)
-    rows, table = _salted(rows, table, keys, hot, spread_by, "_salt")
+    rows, table = salt_hot_keys(rows, table, keys, hot, spread_by, "_salt")
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -88,12 +93,12 @@ def many_to_many_join(
     if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, keys)
     hot_left, hot_right = (hot_keys(side.groupBy(*keys).count()) for side in (left, right))
-    left, right = _salted(left, right, keys, hot_left, left_id, "_left_salt")
-    right, left = _salted(right, left, keys, hot_right, right_id, "_right_salt")
+    left, right = salt_hot_keys(left, right, keys, hot_left, left_id, "_left_salt")
+    right, left = salt_hot_keys(right, left, keys, hot_right, right_id, "_right_salt")
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
-def _salted(
+def salt_hot_keys(
     spread: DataFrame, repeated: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str], into: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of that key's salts on the ``spread`` side, and all of them on the other."""
