@@ -18,10 +18,10 @@ MARK_BUCKETS, MARK_WIDTH = 1 << 16, 16
 WORD_BUCKETS, WORD_WIDTH = 1 << 16, 8
 N_MEASURES = 4
 STATE_WIDTH = 24
+# Without a limit, a cell could grow with the page until it no longer reacts to the end of a long article.
+CELL_LIMIT = 2.0
 PAGES_PER_STEP = 32
-LEARNING_RATE = 0.1
-# The share of blocks whose words are hidden in a training step, so that unfamiliar languages do no harm.
-WORD_DROPOUT = 0.3
+LEARNING_RATE = 0.2
 DIRECTIONS = ("forwards", "backwards")
 
 Weights = dict[str, np.ndarray]
@@ -43,8 +43,8 @@ class Pages(NamedTuple):
         marks = [" ".join([*block.path, f"in:{block.tag}"]).encode().split() for block in blocks]
         words = [block.text.encode().lower().split() for block in blocks]
         (marks, n_marks), (words, n_words) = _hashed(marks, MARK_BUCKETS), _hashed(words, WORD_BUCKETS)
-        link_shares, sentences = [block.link_share for block in blocks], [block.text[-1] in ".!?" for block in blocks]
-        measures = np.column_stack([np.log(n_words).clip(max=5) / 2 - 1, link_shares, sentences, np.ones(len(blocks))])
+        linked, sentences = [4 * block.link_share for block in blocks], [block.text[-1] in ".!?" for block in blocks]
+        measures = np.column_stack([np.log(n_words).clip(max=5) - 2, linked, sentences, np.ones(len(blocks))])
         return cls(marks, n_marks, words, n_words, measures.astype(np.float32), np.array([len(page) for page in pages]))
 
     @classmethod
@@ -74,9 +74,7 @@ def train_labeller(examples: Sequence[tuple[Sequence[Block], Sequence[bool]]], e
     for _ in range(epochs):
         for chosen in np.array_split(random.permutation(len(encoded)), -(-len(encoded) // PAGES_PER_STEP)):
             pages, labels = zip(*(encoded[number] for number in chosen))
-            labels = np.concatenate(labels)
-            words_shown = random.random(len(labels)) >= WORD_DROPOUT
-            for name, (rows, gradient) in gradients(weights, Pages.joined(pages), labels, words_shown).items():
+            for name, (rows, gradient) in gradients(weights, Pages.joined(pages), np.concatenate(labels)).items():
                 squares[name][rows] += gradient**2
                 weights[name][rows] -= LEARNING_RATE * gradient / np.sqrt(squares[name][rows])
     return weights
@@ -94,13 +92,9 @@ def initial_weights(random: np.random.Generator) -> Weights:
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def gradients(
-    weights: Weights, pages: Pages, labels: np.ndarray, words_shown: np.ndarray
-) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+def gradients(weights: Weights, pages: Pages, labels: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
     """For each array of weights, the rows that the summed cross-entropy depends on, and its gradient there."""
-    word_columns = slice(MARK_WIDTH, MARK_WIDTH + WORD_WIDTH)
     inputs = _inputs(weights, pages)
-    inputs[:, word_columns] *= words_shown[:, None]
     probabilities, states, traces = _read(weights, pages, inputs, keep_traces=True)
     errors = probabilities - labels
     found, by_input = {"output": (slice(None), errors @ states)}, np.zeros_like(inputs)
@@ -108,7 +102,7 @@ def gradients(
         by_gate, previous = _unroll_backwards(weights[direction], traces[direction], np.outer(errors, output))
         found[direction] = slice(None), np.hstack([inputs, previous]).T @ by_gate
         by_input += by_gate @ weights[direction][:-STATE_WIDTH].T
-    by_word = by_input[:, word_columns] * (words_shown / pages.n_words)[:, None]
+    by_word = by_input[:, MARK_WIDTH : MARK_WIDTH + WORD_WIDTH] / pages.n_words[:, None]
     found["marks"] = _by_bucket(pages.marks, pages.n_marks, by_input[:, :MARK_WIDTH])
     found["words"] = _by_bucket(pages.words, pages.n_words, by_word)
     return found
@@ -142,10 +136,10 @@ def _read(
             old_state, old_cell = state[: len(blocks)], cell[: len(blocks)]
             gates = (drive[blocks] + old_state @ feedback).reshape(len(blocks), 4, STATE_WIDTH).swapaxes(0, 1)
             (admit, retain, emit), proposal = sigmoid(gates[:3]), np.tanh(gates[3])
-            cell = retain * old_cell + admit * proposal
+            cell = (retain * old_cell + admit * proposal).clip(-CELL_LIMIT, CELL_LIMIT)
             states[blocks, half] = state = emit * np.tanh(cell)
             if keep_traces:
-                traces[direction].append((blocks, old_state, old_cell, admit, retain, emit, proposal, np.tanh(cell)))
+                traces[direction].append((blocks, old_state, old_cell, admit, retain, emit, proposal, cell))
     states = states.reshape(len(inputs), -1)
     return sigmoid(states @ weights["output"]), states, traces
 
@@ -154,10 +148,10 @@ def _unroll_backwards(matrix: np.ndarray, trace: list[tuple], by_state: np.ndarr
     """Per block, the gradient at the gates and the state that fed them."""
     by_gate, previous = np.empty((len(by_state), 4 * STATE_WIDTH), matrix.dtype), np.empty_like(by_state)
     from_later_state, from_later_cell = np.zeros((2, len(trace[0][0]), STATE_WIDTH), matrix.dtype)
-    for blocks, old_state, old_cell, admit, retain, emit, proposal, squashed in reversed(trace):
-        active = slice(len(blocks))
+    for blocks, old_state, old_cell, admit, retain, emit, proposal, new_cell in reversed(trace):
+        active, squashed = slice(len(blocks)), np.tanh(new_cell)
         state = by_state[blocks] + from_later_state[active]
-        cell = state * emit * (1 - squashed**2) + from_later_cell[active]
+        cell = (state * emit * (1 - squashed**2) + from_later_cell[active]) * (np.abs(new_cell) < CELL_LIMIT)
         gates = np.hstack(
             [
                 cell * proposal * admit * (1 - admit),

@@ -77,12 +77,12 @@ def text_blocks(page: str) -> list[Block]:
             in_link = not markup["end"] and "href" in markup["attributes"].lower()
         elif tag in LINE_BREAKS:
             end_block()
-        elif tag in BLOCK_TAGS and markup["end"]:
+        elif markup["end"] and (open_tags[tag] or tag == "p"):
             end_block()
             in_link = False
             while open_tags[tag] and close_innermost() != tag:
                 pass
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS and not markup["end"]:
             end_block()
             while stack[-1][0] == "p" or stack[-1][0] in IMPLIED_ENDS.get(tag, ()):
                 close_innermost()

@@ -67,6 +67,7 @@ SURROUNDINGS = {
         ("Comments", "Reader comments", "Leave a reply", "Responses"),
     ),
 }
+STOCK_PHRASES = [phrase for _, phrases in SURROUNDINGS.values() for phrase in phrases]
 BEFORE_ARTICLE = ("notice", "header", "menu", "advert", "sidebar", "form")
 WITHIN_ARTICLE = ("advert", "sidebar", "form", "notice", "menu")
 AFTER_ARTICLE = ("sidebar", "advert", "comments", "form", "menu", "footer", "notice")
@@ -91,26 +92,34 @@ def labels_from_markup(blocks: Sequence[Block]) -> list[bool]:
 
 
 class PageComposer:
-    """Sets passages into random layouts. Without passages it makes up words."""
+    """Sets passages into random layouts. Half the pages are in made-up words, as if in an unfamiliar language."""
 
     def __init__(self, passages: Sequence[str], seed: int = 0):
         self._random = Random(seed)
-        made_up = ("".join(self._random.choices("aeioustnrlmd", k=self._random.randint(2, 8))) for _ in range(2000))
+        # The everyday words of the stock phrases occur in prose too.
+        everyday = [word for word in " ".join(STOCK_PHRASES).split() if word.islower()]
+        made_up = [
+            self._random.choice(everyday) if self._chance(0.1) else f"{self._random.getrandbits(20):x}"
+            for _ in range(100_000)
+        ]
         words = [word for passage in passages for word in passage.replace(_ARTICLE_SIGN, "").split()]
-        self._words = words if len(words) > MAX_EXAMPLE_WORDS else [*words, *made_up]
+        self._texts = [text for text in (made_up, words) if len(text) > MAX_EXAMPLE_WORDS]
+        self._words, self._unnamed_share = made_up, 0.0
 
     def example(self) -> Example:
         """The blocks of a new page, and which of them are its article."""
         # Some sites name none of their parts, so that only links, wording and order tell them apart.
-        self._unnamed_share = self._random.choice((0, 0, 0, 0.3, 1))
-        before, after = self._some(BEFORE_ARTICLE, 0.5), self._some(AFTER_ARTICLE, 0.5)
-        if self._chance(0.1):
-            before = after = []
+        self._unnamed_share = self._random.choice((0, 0, 0.3, 0.7, 1))
+        self._words = self._random.choice(self._texts)
+        clutter = self._random.choice((0, 0.2, 0.4, 0.5, 0.6, 0.7))
+        before, after = self._some(BEFORE_ARTICLE, clutter), self._some(AFTER_ARTICLE, clutter)
         inner_before, inner_after = self._random.randint(0, len(before)), self._random.randint(0, len(after))
         middle = "".join([*before[inner_before:], self._article() if self._chance(0.95) else "", *after[:inner_after]])
         if self._chance(0.5):
             middle = self._wrapped((*WRAPPERS, "main", 'div id="content"'), middle)
         page = "".join([*before[:inner_before], middle, *after[inner_after:]])
+        if self._chance(0.15):
+            page = f"<table>{'<tbody>' * self._chance(0.5)}<tr><td>{page}</table>"
         blocks = text_blocks(self._wrapped(WRAPPERS, page) if self._chance(0.3) else page)
         unsigned = [block._replace(text=block.text.removeprefix(_ARTICLE_SIGN)) for block in blocks]
         return unsigned, [block.text.startswith(_ARTICLE_SIGN) for block in blocks]
@@ -130,13 +139,17 @@ class PageComposer:
         return [self._surrounding(kind, named) for kind in kinds if self._chance(probability)]
 
     def _article(self) -> str:
-        parts = []
+        parts, named, unstructured = [], not self._chance(self._unnamed_share), self._chance(0.08)
         for _ in range(self._random.choice((1, 2, 4, 8, 14))):
-            parts += [self._article_part(), *self._some(WITHIN_ARTICLE, 0.03, named=True)]
+            parts.append(f"<br>{_ARTICLE_SIGN}{self._prose(60)}<br>" if unstructured else self._article_part())
+            # Where the markup is clear, it outweighs the wording: an article may well quote a copyright line.
+            if named and self._chance(0.2):
+                parts.append(f"<p>{_ARTICLE_SIGN}{self._random.choice(STOCK_PHRASES)}</p>")
+            parts += self._some(WITHIN_ARTICLE, 0.03, named=True)
         body = self._wrapped(ARTICLE_PARTS, "".join(parts)) if self._chance(0.3) else "".join(parts)
         title = self._wrapped(("h1", "h1", "h2", 'h1 class="title"'), _ARTICLE_SIGN + self._prose(10))
         title *= self._chance(0.8)
-        if self._chance(self._unnamed_share):
+        if not named:
             return self._wrapped(("div", "div", "td", "body"), title + body)
         if self._chance(0.15):
             return self._wrapped(("article",), self._wrapped(("header", 'header class="entry-header"'), title) + body)
