@@ -37,7 +37,10 @@ _WORD = re.compile(r"[^\W_]+")
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Training takes ``steps`` examples. A feature's learning rate is ``alpha / (beta + norm of its gradients)``."""
+    """A feature's learning rate is ``alpha / (beta + the norm of its gradients)``.
+
+    Training goes through the examples at least once, and then round again until it has taken ``steps`` of them.
+    """
 
     alpha: float = 1.0
     beta: float = 1.0
@@ -64,9 +67,15 @@ def hashed_features(text: bytes) -> np.ndarray:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, documents_per_class: int = 12_000, learner: Ftrl = Ftrl()
+    docs: DataFrame,
+    labels: DataFrame,
+    documents_per_class: int = 12_000,
+    max_sample_bytes: int = 400 << 20,
+    learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
-    """Learn from the texts of at most ``documents_per_class`` toxic and as many other documents.
+    """Learn from the whole texts of at most ``documents_per_class`` toxic and as many other documents.
+
+    One task trains on them in random order. It takes no more of them once their features fill ``max_sample_bytes``.
 
     ``labels`` has a ``doc_id`` and ``toxic``, which is 0 or 1; rows with a null or any other value teach nothing.
     Each sampled document is weighted to stand for its share of its class. Where several texts bear a labelled id, one
@@ -75,25 +84,30 @@ def fit_toxicity_model(
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sizes = dict(labels.groupBy("toxic").count().collect())
     stands_for = {toxic: max(1.0, size / documents_per_class) for toxic, size in sizes.items()}
+    untrained = ToxicityModel(np.array([INTERCEPT]), np.array([-np.inf], np.float32))
+    if not sizes:
+        return untrained
 
     @F.arrow_udf("array<int>")
     def distinct_features(texts: pa.Array) -> pa.Array:
         return pa.array((np.unique(hashed_features(text.as_py())) for text in texts), pa.list_(pa.int32()))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if examples := sorted(_examples_in(batches), key=lambda example: example[:2]):
-            yield pa.record_batch(vars(_train([example[1:] for example in examples], stands_for, learner)))
-
-    trained = []
-    if sizes:
-        sample = stage(sample_per_class(labels, "toxic", sizes, documents_per_class, by=["doc_id"]))
-        texts = join_keys(docs.select("doc_id", utf8("text").alias("text")), sample, "doc_id", "inner")
-        one_each = first_per_group(texts, ["doc_id", "toxic"], [F.xxhash64("text")])
-        examples = one_each.select("draw", "toxic", distinct_features("text").alias("features"))
-        trained = examples.repartition(1).mapInArrow(train, "features long, weights float").toArrow()
-    if not len(trained):
-        return ToxicityModel(np.array([INTERCEPT]), np.array([-np.inf], np.float32))
-    return ToxicityModel(trained["features"].to_numpy(), trained["weights"].to_numpy())
+        if examples := list(_examples_within(batches, max_sample_bytes)):
+            yield pa.record_batch(vars(_train(examples, stands_for, learner)))
+
+    sample = stage(sample_per_class(labels, "toxic", sizes, documents_per_class, by=["doc_id"]))
+    texts = join_keys(docs.select("doc_id", utf8("text").alias("text")), sample, "doc_id", "inner")
+    trained = (
+        first_per_group(texts, ["doc_id", "toxic"], [F.xxhash64("text")])
+        .select("draw", "toxic", distinct_features("text").alias("features"))
+        .repartition(1)
+        # The larger class has the lower draws, so they are hashed again to interleave the classes.
+        .sortWithinPartitions(F.xxhash64("draw", "toxic"))
+        .mapInArrow(train, "features long, weights float")
+        .toArrow()
+    )
+    return ToxicityModel(trained["features"].to_numpy(), trained["weights"].to_numpy()) if len(trained) else untrained
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -119,10 +133,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _examples_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+def _examples_within(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        features = (row.values.to_numpy() for row in batch["features"])
-        yield from zip(batch["draw"].to_pylist(), batch["toxic"].to_pylist(), features)
+        for toxic, features in zip(batch["toxic"].to_pylist(), batch["features"]):
+            if room > 0:
+                room -= features.values.nbytes
+                yield toxic, features.values.to_numpy()
 
 
 def _values(features: np.ndarray) -> np.ndarray:
@@ -137,7 +153,7 @@ def _train(examples: Sequence[tuple[int, np.ndarray]], stands_for: Mapping[int,
         return (pull.clip(-ftrl.l1, ftrl.l1) - pull) / ((ftrl.beta + norm) / ftrl.alpha + ftrl.l2)
 
     mean_importance = sum(stands_for[toxic] for toxic, _ in examples) / len(examples)
-    for step in range(ftrl.steps):
+    for step in range(max(ftrl.steps, len(examples))):
         toxic, features = examples[step % len(examples)]
         values, pull, norm = _values(features), pulls[features], norms[features]
         weights = weights_from(pull, norm)

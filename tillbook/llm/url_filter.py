@@ -61,7 +61,8 @@ class UrlModel:
 def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``; null without one.
 
-    The host follows the first ``://`` and has A to Z in lower case. Of equally long rules, a blocking one wins.
+    The host follows the first ``://`` and has A to Z in lower case. Of equally long rules, a blocking one wins. The
+    rules become part of the plan, which suits up to some hundreds of them.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
         raise ValueError(f"A rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
