@@ -5,16 +5,19 @@ stages but the last return rows of the ``documents`` table. The operators' docst
 very long and repeated rows; extra columns pass through up to packing, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.exact_dedup import drop_exact_duplicates
 from tillbook.llm.language_id import fit_language_model, keep_identified
 from tillbook.llm.mixing import plan_mix
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.packing import assemble_sequences, pack_documents
 from tillbook.llm.queries import SOURCE_WEIGHTS
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.operators.staging import stage
+from tillbook.session import build_session
 from tillbook.sources.tables import read_table
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, metavar="DIR", help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, metavar="DIR", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), args.data)).write.parquet(args.output)
