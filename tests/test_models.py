@@ -114,6 +114,14 @@ def test_the_forecast_continues_season_and_growth_past_stray_dates(spark):
     assert_same_rows(rows_of(forecast, "category", "month", "forecast_revenue"), expected)
 
 
+@pytest.mark.parametrize(("first_year", "spike"), [(2023, 2), (2023, 14), (2023, 23), (2020, None)])
+def test_steady_sales_are_forecast_despite_a_spike_and_however_old_they_are(spark, first_year, spike):
+    months = [n for n in range(24) for _ in range(220 if n == spike else 20)]
+    rows = [("Clothing", first_year + n // 12, n % 12 + 1, 10.0) for n in months]
+    history = spark.createDataFrame(rows, "category string, year int, month int, revenue double")
+    assert rows_of(forecast_category_revenue(history, CUTOFF, 6, ["Clothing"]), "forecast_revenue") == [(200,)] * 6
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [

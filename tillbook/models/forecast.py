@@ -3,6 +3,9 @@
 A category's monthly revenue is noisy, because a few expensive sales dominate it, while the number of sales over
 all categories is not. So season and growth are learned from that shared traffic, and each category contributes
 only its revenue per unit of traffic.
+
+Every past month has a say, weighted by its age and its rows. All estimates are weighted medians, so neither a month
+of stray dates nor a spike can carry the forecast away.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import CATEGORIES
 
-# Older sales say little about the coming months, and leaving them out disposes of stray dates.
-HISTORY_MONTHS = 36
-# A month with less than this share of the busiest one holds misdated rows or a partial delivery.
-MIN_SHARE_OF_PEAK = 0.1
-YEARLY_GROWTH_RANGE = (0.5, 2.0)
+# A month of this age has half the say of the latest one, and one twice as old a third.
+HALF_WEIGHT_MONTHS = 24
+# "No growth" and "no season" each get a vote too, with this share of the weight of a typical month.
+DEFAULT_VOTE = 0.6
 
 
 def forecast_category_revenue(
@@ -27,7 +29,7 @@ def forecast_category_revenue(
     series = _monthly_series(fact, first_month, months_ahead, categories)
     month, forecast = F.add_months(F.lit(first_month), F.col("offset")), F.col("forecast")
     return (
-        series.transform(_with_traffic)
+        series.transform(_with_weight)
         .transform(_with_growth)
         .transform(_with_forecast)
         .where(F.col("offset") >= 0)
@@ -41,52 +43,52 @@ def forecast_category_revenue(
     )
 
 
-def _with_traffic(series: DataFrame) -> DataFrame:
-    """The number of sales over all categories in each past month that is complete enough to learn from."""
+def _with_weight(series: DataFrame) -> DataFrame:
+    """A past month counts by its rows, up to those of a typical month. The months ahead carry the default votes."""
     traffic = F.col("traffic")
-    all_sales = F.sum("rows").over(Window.partitionBy("offset"))
-    is_complete = traffic > MIN_SHARE_OF_PEAK * _per_category(F.max(traffic))
-    past = series.withColumn("traffic", F.when(F.col("offset") < 0, all_sales))
-    return past.withColumn("traffic", F.when(is_complete, traffic))
+    age = -F.col("offset") / HALF_WEIGHT_MONTHS
+    weight = F.when(traffic.isNotNull(), F.least(traffic / _median(traffic, F.sqrt(traffic)), F.lit(1.0)) / (1 + age))
+    default = DEFAULT_VOTE * _median(F.col("weight"), F.col("weight"))
+    return series.withColumn("weight", weight).withColumn("weight", F.coalesce("weight", default))
 
 
 def _with_growth(series: DataFrame) -> DataFrame:
     """The factor by which steady growth sets each month's traffic apart from that at offset 0."""
-    year_before = F.lag("traffic", 12).over(Window.partitionBy("category").orderBy("offset"))
-    measured = F.coalesce(_ratio(F.col("traffic"), F.col("year_before")), F.lit(1.0))
-    slowest, fastest = map(F.lit, YEARLY_GROWTH_RANGE)
-    yearly = F.least(F.greatest(measured, slowest), fastest)
-    return series.withColumn("year_before", year_before).withColumn("growth", F.pow(yearly, F.col("offset") / 12))
+    year_before = Window.partitionBy("category").orderBy("offset").rangeBetween(-12, -12)
+    is_default = F.col("offset") == 0
+    ratio = F.when(is_default, 1.0).otherwise(F.col("traffic") / F.max("traffic").over(year_before))
+    vote = F.when(is_default, F.col("weight")).otherwise(F.least("weight", F.max("weight").over(year_before)))
+    yearly = _median(F.col("ratio"), F.col("vote"))
+    return series.withColumns({"ratio": ratio, "vote": vote}).withColumn("growth", F.pow(yearly, F.col("offset") / 12))
 
 
 def _with_forecast(series: DataFrame) -> DataFrame:
-    """The usual traffic of the calendar month, or else of any month, grown and turned into revenue."""
-    level = F.avg(F.col("traffic") / F.col("growth"))
-    same_season = Window.partitionBy("category", F.pmod("offset", F.lit(12)))
-    expected_traffic = F.coalesce(level.over(same_season), _per_category(level)) * F.col("growth")
-    return series.withColumn("forecast", expected_traffic * _ratio(F.col("revenue"), F.col("traffic")))
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    """The ratio of two sums over those months of a category that have both values."""
-    parts, wholes = F.sum(F.when(whole.isNotNull(), part)), F.sum(F.when(part.isNotNull(), whole))
-    return F.try_divide(_per_category(parts), _per_category(wholes))
+    """The usual traffic of the calendar month, grown and turned into revenue."""
+    level, weight = F.try_divide("traffic", "growth"), F.col("weight")
+    with_default = series.withColumn("level", F.coalesce(level, F.when(F.col("offset") < 12, _median(level, weight))))
+    expected_traffic = _median(F.col("level"), weight, F.pmod("offset", F.lit(12))) * F.col("growth")
+    return with_default.withColumn("forecast", expected_traffic * _median(F.col("revenue") / F.col("traffic"), weight))
 
 
-def _per_category(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("category"))
+def _median(value: Column, weight: Column, *within: Column) -> Column:
+    """The weighted median over a category's months. Spark takes whole weights; even the least is rounded up to 1."""
+    return F.percentile(value, 0.5, F.ceil(weight * 1e9)).over(Window.partitionBy("category", *within))
 
 
 def _monthly_series(fact: DataFrame, first_month: date, months_ahead: int, categories: Sequence[str]) -> DataFrame:
-    """Rows and revenue for every category and ``offset`` in months from ``first_month``, with no gaps."""
+    """Each category's ``revenue`` in the months with a sale and those ahead, and the past months' ``traffic``."""
     offset = (F.col("year") - first_month.year) * 12 + F.col("month") - first_month.month
-    sold = fact.where(F.col("category").isin(*categories) & offset.between(-HISTORY_MONTHS, months_ahead - 1))
-    calendar = fact.sparkSession.range(-HISTORY_MONTHS, months_ahead, numPartitions=1).select(
-        F.explode(F.lit(list(categories))), F.col("id").cast("int"), F.lit(0), F.lit(0.0)
-    )
+    sold = fact.where(F.col("category").isin(*categories) & (offset < months_ahead))
+    ahead = fact.sparkSession.range(months_ahead, numPartitions=1).select(F.col("id").cast("int").alias("offset"))
+    revenues = (F.zeroifnull(F.sum(F.when(F.col("category") == name, F.col("revenue")))) for name in categories)
     return (
-        sold.select("category", offset.alias("offset"), F.lit(1).alias("rows"), "revenue")
-        .union(calendar)
-        .groupBy("category", "offset")
-        .agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+        sold.select("category", offset.alias("offset"), "revenue")
+        .unionByName(ahead, allowMissingColumns=True)
+        .groupBy("offset")
+        .agg(F.count("category").alias("rows"), F.array(*revenues).alias("revenues"))
+        .select(
+            "offset",
+            F.when(F.col("offset") < 0, F.col("rows")).alias("traffic"),
+            F.explode(F.map_from_arrays(F.lit(list(categories)), "revenues")).alias("category", "revenue"),
+        )
     )

@@ -16,8 +16,6 @@ from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.staging import stage
 
 HALF_LIVES_IN_DAYS = (30, 90, 365)
-# Ages are clamped so that a stray date such as 1899-12-30 does not make an outlier of its customer.
-MAX_AGE_IN_DAYS = 3 * 365
 PENALTY = 1.0
 
 
@@ -43,7 +41,7 @@ def predict_repeat_purchase(fact: DataFrame, cutoff: date, months_ahead: int = 3
 def _as_seen_on(day: Column, period_end: Column) -> Column:
     """Aggregates of a customer's sale days: the history before ``day``, and whether a sale followed in the period."""
     sale_day = F.col("sale_day")
-    age = F.when(sale_day < day, F.least(F.datediff(day, sale_day), F.lit(MAX_AGE_IN_DAYS)))
+    age = F.when(sale_day < day, F.datediff(day, sale_day))
     recent_activity = (F.sum(F.pow(F.lit(0.5), age / half_life)) for half_life in HALF_LIVES_IN_DAYS)
     return F.struct(
         sum_or_zero(F.when(sale_day < day, F.col("count"))).alias("past_rows"),

@@ -17,14 +17,13 @@ SEEDS = (1, 2, 3, 4)
 MAX_ITERATIONS = 100
 # Fitting ends once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
-# The width, in standard deviations, of the cells whose customers are fitted as one point.
-GRID_STEP = 0.05
-MIN_CELLS = 200
 
 
 def customer_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
     """Add a ``segment`` to each customer, numbered from 1 for the lowest spenders upwards.
 
+    The centres are fitted on all distinct positions, each weighted by its number of customers.
+
     :param measures: the result of :func:`tillbook.customers.value.rfm_measures`.
     """
     customers = stage(measures)
@@ -32,7 +31,7 @@ def customer_segments(measures: DataFrame, segments: int = 5) -> DataFrame:
         return customers.withColumn("segment", F.lit(1))
     placed = customers.withColumn("position", _standardised_position(customers))
     with_vector = {"features": array_to_vector(F.col("position"))}
-    points = _weighted_points(placed).withColumns(with_vector)
+    points = stage(placed.groupBy("position").count()).withColumns(with_vector)
     model = _best_clustering(points, segments)
 
     mean_spend = F.sum(F.col("position")[MEASURES.index("monetary")] * F.col("count")) / F.sum("count")
@@ -52,21 +51,6 @@ def _standardised_position(customers: DataFrame) -> Column:
     return F.array(*coordinates)
 
 
-def _weighted_points(placed: DataFrame) -> DataFrame:
-    """The mean ``position`` and the ``count`` of the customers in each cell of a fine grid.
-
-    The number of cells levels off, so an iteration costs the same however many customers there are. Customers who
-    fill only a few cells are not merged, or some segments might stay empty.
-    """
-    coordinates = [F.col("position")[index] for index in range(len(MEASURES))]
-    cells = stage(
-        placed.groupBy(*(F.rint(value / GRID_STEP) for value in coordinates))
-        .agg(F.array(*map(F.avg, coordinates)).alias("position"), F.count("*").alias("count"))
-        .select("position", "count")
-    )
-    return cells if cells.count() >= MIN_CELLS else stage(placed.groupBy("position").count())
-
-
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(
