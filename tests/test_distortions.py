@@ -46,3 +46,9 @@ def test_dropped_revenue_counts_each_sale_once_and_values_only_what_it_can(spark
         queries.dropped_revenue(spark, write_data_dir(tmp_path, retail_data2=rows)).collect(),
         [("retail_data2", "failed_payment", 2, 1, 50.0), ("retail_data2", "invalid_quantity", 1, 0, 0.0)],
     )
+
+
+def test_a_huge_first_report_does_not_swallow_the_excess_of_its_copies(spark, tmp_path):
+    rows = [sale(1, price=float("inf")), sale(2, price=1e30), *(sale(n, transaction_date="01/15/2024") for n in (1, 2))]
+    doubled = queries.double_counted_sales(spark, write_data_dir(tmp_path, retail_data1=rows))
+    assert rows_of(doubled, "excess_revenue") == [(100,), (100,)]

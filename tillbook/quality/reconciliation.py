@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.dedup import precedence
@@ -44,27 +44,25 @@ def feed_reconciliation(sales: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def double_counted_sales(fact: DataFrame) -> DataFrame:
-    """Sales that are in the fact more than once because their reports wrote the same day differently."""
-    first = F.min_by(F.struct("source", "row_no", "revenue"), F.struct(*source_order(fact)))
+    """Sales that are in the fact more than once because their reports wrote the same day differently.
+
+    The fact has one row per spelling, so the ways to write a day bound the rows of a sale.
+    """
+    sale = [*ID_COLUMNS, "quantity", "sale_day"]
+    is_first = F.row_number().over(Window.partitionBy(*sale).orderBy(*source_order(fact))) == 1
     return (
         fact.where(F.col("transaction_id").isNotNull())
-        .groupBy(*ID_COLUMNS, "quantity", F.col("transaction_date").cast("date").alias("sale_day"))
+        .withColumn("sale_day", F.col("transaction_date").cast("date"))
+        .withColumn("is_first", is_first)
+        .groupBy(*sale)
         .agg(
-            first.alias("first"),
+            *(F.max(F.when(F.col("is_first"), F.col(name))).alias(name) for name in ("source", "row_no")),
             F.count("*").alias("copies"),
-            F.sum("revenue").alias("revenue"),
+            F.sum(F.when(~F.col("is_first"), F.col("revenue"))).alias("excess_revenue"),
             (F.min("source") != F.max("source")).alias("cross_system"),
         )
         .where(F.col("copies") > 1)
-        .select(
-            "first.source",
-            "first.row_no",
-            "transaction_id",
-            "sale_day",
-            "copies",
-            (F.col("revenue") - F.col("first.revenue")).alias("excess_revenue"),
-            "cross_system",
-        )
+        .select("source", "row_no", "transaction_id", "sale_day", "copies", "excess_revenue", "cross_system")
     )
 
 
