@@ -6,14 +6,17 @@ from itertools import combinations
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tillbook.operators.components import connected_components
-from tillbook.operators.itemsets import frequent_itemsets
-from tillbook.operators.joins import lookup_join, many_to_many_join, possible_matches
+from tillbook.operators.itemsets import _pairs_shared_by_wide, frequent_itemsets
+from tillbook.operators.joins import lookup_join, many_to_many_join, winners_with_lookup
 from tillbook.operators.ordered import as_of_join, first_after, group_total, last_before, scan_in_order, sum_before
+from tillbook.operators.ranking import Contest
 from tillbook.operators.similarity import edit_distance_join
 from tillbook.operators.skew import HOT_KEY_SETTING
 from tillbook.operators.staging import scratch_scope, shared_folder, stage
@@ -48,13 +51,23 @@ def test_a_join_salted_on_both_sides_equals_plain_join(spark, as_if_large):
     assert min(tasks[1], tasks[2], tasks[3]) > 1
 
 
-def test_the_bloom_filter_passes_every_match_and_little_else(spark):
-    rows = spark.range(500_000).select(F.nullif("id", F.lit(1)).alias("key"), (F.col("id") % 2).alias("day"))
-    is_wanted = (F.col("day") == 0) | F.col("key").isNull() | (F.col("key") % 100 == 3)
-    passed = possible_matches(rows, rows.where(is_wanted), ["key"], section=F.col("day"))
-    assert passed.columns == rows.columns
-    assert passed.where(is_wanted).count() == rows.where(is_wanted).count()
-    assert passed.where(~is_wanted).count() < 2_500
+def test_a_flooded_key_is_spread_although_its_rows_would_fit_a_broadcast(spark):
+    left, right = (stage(spark.range(1000, numPartitions=1).selectExpr(f"id AS {name}", "7 AS key")) for name in "ab")
+    pairs = many_to_many_join(left, right, ["key"], left_id=["a"], right_id=["b"])
+    per_task = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 1_000_000 and max(per_task.values()) < 300_000
+
+
+@pytest.mark.parametrize("flood", [0, 300])
+def test_winners_meet_a_large_table_with_the_hot_key_spread(spark, as_if_large, flood):
+    entries = [(1 if n < 400 else n // 2 % 7 or None, n // 2, n) for n in range(440)] + [(1, 0, 999)] * flood
+    rows = spark.createDataFrame(entries, "key int, sale int, n int")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (99, "c")], "key int, value string")
+    joined = winners_with_lookup(rows, Contest(["key", "sale"], [F.col("n")]), table, "key")
+    found = rows_of(joined, F.spark_partition_id(), "key", "n", "value")
+    expected = [(key, n, {1: "a", 2: "b"}.get(key)) for key, _, n in entries if n % 2 == 0]
+    assert_same_rows((row[1:] for row in found), expected)
+    assert len({task for task, key, *_ in found if key == 1}) > 4
 
 
 @pytest.mark.parametrize(("groups", "hot_rows"), [(["group"], 5), (["group"], 100), (["group"], 1000), ([], 5)])
@@ -202,6 +215,19 @@ def test_giant_baskets_count_without_being_expanded(spark):
     assert rows_of(frequent_itemsets(stage(lines), 3, 3)) == [([5, 99_999], 3)]
 
 
+def test_many_wide_baskets_make_hardly_more_candidates_than_results(spark):
+    """Pairing the items of each basket would make 32 million candidates."""
+    draw = np.random.default_rng(0)
+    baskets = [set(draw.choice(20_000, 800, replace=False).tolist()) for _ in range(100)]
+    lines = [{"prefix": 0, "basket": n, "item": item, "width": 800} for n in range(100) for item in baskets[n]]
+    shared = {(a, b): baskets[a] & baskets[b] for a, b in combinations(range(100), 2)}
+    in_three = (shared[a, b] & baskets[c] for a, b, c in combinations(range(100), 3))
+    frequent = {pair for items in in_three for pair in combinations(sorted(items), 2)}
+    candidates = _pairs_shared_by_wide(stage(spark.createDataFrame(pa.Table.from_pylist(lines))), 3).toArrow()
+    assert frequent <= set(zip(candidates["a"].to_pylist(), candidates["b"].to_pylist()))
+    assert len(candidates) <= len(lines) + len(frequent)
+
+
 def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def first_file(frame):
         return Path(urlparse(frame.inputFiles()[0]).path)
@@ -212,3 +238,4 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert inside.exists()
     assert inside.is_relative_to(urlparse(shared_folder(spark).path).path)
     assert outside.exists() and not inside.exists()
+    assert spark.sparkContext.getCheckpointDir() is None

@@ -50,7 +50,8 @@ def test_a_master_beyond_the_threshold_shares_the_shuffle_of_deduplication(spark
         return (node.nodeName() == "Exchange") + max(map(shuffles_of_a_row, children), default=0)
 
     plan = plan_of(fact)
-    assert re.search(r"(SortMerge|ShuffledHash)Join \[product_id#\d+L]", plan)
+    assert re.search(r"(SortMerge|ShuffledHash)Join \[_place#\d+L]", plan)
+    assert len(re.findall(r"FileScan .*retail_data\d", plan)) == 2
     assert f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}" in plan
     assert shuffles_of_a_row(fact._jdf.queryExecution().executedPlan()) == 1
 

@@ -5,19 +5,21 @@ The whole job shuffles each feed row once, whether or not the product master is
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.cleaning import steps
-from tillbook.cleaning.dedup import decisive_reports, dedup_by_status
+from tillbook.cleaning.dedup import decisive_reports, prevailing_first
 from tillbook.cleaning.master import REPAIR_FLAGS, attach_listing, product_lookup, repair_from_master
 from tillbook.functions.dates import DATE_LAYOUTS
 from tillbook.functions.labels import CATEGORY_ALIASES, is_successful
 from tillbook.functions.reuse import built_once
 from tillbook.operators.projection import compile_apart
+from tillbook.operators.ranking import Contest
+from tillbook.schema import SALE_KEY
 from tillbook.sources.feeds import RawInputs
 from tillbook.sources.tables import read_inputs
 
@@ -77,8 +79,8 @@ def repair_sales(listed: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS)
 
 def assess_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
     """One repaired row per sale, valid or not. The fact and the audit both start from it."""
-    deduplicate = partial(dedup_by_status, success_first=options.success_first)
-    return repair_sales(attach_listing(inputs.sales, product_lookup(inputs.master), deduplicate), options)
+    contest = Contest(SALE_KEY, prevailing_first(inputs.sales, options.success_first))
+    return repair_sales(attach_listing(inputs.sales, product_lookup(inputs.master), contest), options)
 
 
 def valid_sales(assessed: DataFrame) -> DataFrame:

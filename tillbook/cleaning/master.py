@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import UNKNOWN_CATEGORY
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import title_case
-from tillbook.operators.joins import reduce_then_look_up
-from tillbook.operators.ranking import first_per_group
-from tillbook.operators.skew import Transform
+from tillbook.operators.joins import lookup_join, winners_with_lookup
+from tillbook.operators.ranking import Contest, first_per_group
 from tillbook.schema import PRODUCT_COLUMNS, PRODUCT_VALUES, quoted
 from tillbook.sources.feeds import source_order
 
@@ -25,15 +24,18 @@ def product_lookup(master: DataFrame) -> DataFrame:
     return first_per_group(listed, ["product_id"], [F.desc(column) for column in order])
 
 
-def attach_listing(sales: DataFrame, products: DataFrame, deduplicate: Transform | None = None) -> DataFrame:
+def attach_listing(sales: DataFrame, products: DataFrame, contest: Contest | None = None) -> DataFrame:
     """Join each row to its product's entry, for :func:`repair_from_master` to use.
 
     :param products: one row per product, as :func:`product_lookup` gives it.
-    :param deduplicate: picks the rows to keep. All reports of a sale name one product, so this shares its shuffle
+    :param contest: decides which rows to keep. All reports of a sale name one product, so this shares its shuffle
         with the join.
     """
     listing = products.selectExpr("product_id", *(f"{value} AS {name}" for name, value in _LISTING.items()))
-    joined = reduce_then_look_up(sales, deduplicate or (lambda rows: rows), listing, "product_id")
+    if contest:
+        joined = winners_with_lookup(sales, contest, listing, "product_id")
+    else:
+        joined = lookup_join(sales, listing, ["product_id"], spread_by=source_order(sales))
     return joined.selectExpr(*map(quoted, sales.columns), *_LISTING)
 
 

@@ -13,11 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, many_to_many_join
 from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import stage
 
 NARROW_BASKET = 128
+LONGEST_SIGNATURE = 4
 
 _BASKET = ["prefix", "basket"]
 _PAIR = ["prefix", "a", "b"]
@@ -80,17 +81,45 @@ def _pairs_in_any_baskets(members: DataFrame, wide_baskets: DataFrame, min_baske
 def _pairs_shared_by_wide(wide: DataFrame, min_baskets: int) -> DataFrame:
     """Candidates for pairs that are frequent through wide baskets alone.
 
-    The narrowest of ``min_baskets`` shared baskets is not among the ``min_baskets - 1`` widest of either item,
-    so each item leaves those out. However wide the widest baskets are, they yield no candidates.
+    Each item lists its baskets from the narrowest to the widest. If two items share ``min_baskets``, the first k of
+    those are a *signature* of both, and each item has at least ``min_baskets - k`` wider ones left. So it is enough to
+    pair the items of each such signature. A signature is lengthened by another basket wherever that is counted to be
+    cheaper than pairing its items: two wide baskets have few items in common, and three have fewer still.
     """
     widest_first = wide.withColumn("width", -F.col("width"))
     ranked = scan_in_order(widest_first, ["prefix", "item"], ["width", "basket"], wider=count_before())
-    rest = stage(ranked.where(F.col("wider") >= min_baskets - 1).select(*_BASKET, "item"))
-    firsts, seconds = rest.withColumnRenamed("item", "a"), rest.withColumnRenamed("item", "b")
-    met = lookup_join(firsts, seconds, _BASKET, "inner", spread_by=["a"], rows_per_salt=NARROW_BASKET)
+    ranked = stage(ranked.drop("width"))
+    signed = ranked.where(F.col("wider") >= min_baskets - 1).withColumn("signature", F.xxhash64(*_BASKET))
+    members, settled = stage(signed.drop("basket")), []
+    for length in range(2, min(min_baskets, LONGEST_SIGNATURE) + 1):
+        if members.isEmpty():
+            break
+        kept, members = _lengthen_signatures(members, ranked, min_baskets - length)
+        settled.append(kept)
+    signed = stage(reduce(DataFrame.unionByName, settled, members).drop("wider"))
+    firsts, seconds = signed.withColumnRenamed("item", "a"), signed.withColumnRenamed("item", "b")
+    met = many_to_many_join(firsts, seconds, ["prefix", "signature"], left_id=["a"], right_id=["b"])
     return met.where(F.col("a") < F.col("b")).select(*_PAIR)
 
 
+def _lengthen_signatures(members: DataFrame, ranked: DataFrame, to_spare: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the signatures that are best paired as they are, and those of the others' longer signatures."""
+    pairs = (F.count("*") / 2 * (F.count("*") - 1)).alias("pairs")
+    costs = members.groupBy("signature").agg(pairs, F.sum(F.col("wider") - to_spare).alias("extensions"))
+    promising = stage(costs.where("extensions < pairs"))
+
+    def of_signatures(rows: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup_join(rows, chosen, ["signature"], how, spread_by=["item"])
+
+    next_places = F.explode(F.sequence(F.lit(to_spare), F.col("wider") - 1))
+    extended = of_signatures(members, promising).withColumn("wider", next_places)
+    extended = stage(extended.join(ranked, ["prefix", "item", "wider"]))
+    longer = extended.groupBy("signature", "basket").agg(pairs).groupBy("signature").agg(F.sum("pairs").alias("rest"))
+    lengthened = stage(promising.join(longer, "signature").where("extensions + rest < pairs"))
+    next_members = of_signatures(extended, lengthened).withColumn("signature", F.xxhash64("signature", "basket"))
+    return of_signatures(members, lengthened, "left_anti"), stage(next_members.drop("basket"))
+
+
 def _probe_wide(candidates: DataFrame, wide: DataFrame, min_baskets: int) -> DataFrame:
     """The wide baskets that hold each candidate, found by walking the baskets of its rarer item."""
     reach = stage(wide.groupBy("prefix", "item").count())

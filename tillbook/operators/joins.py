@@ -7,11 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import Transform, hot_keys
-
-# A Bloom filter has this many sections of this many 64-bit words: 16 MB of bits, however many keys it holds.
-FILTER_SECTIONS = 1024
-WORDS_PER_SECTION = 2048
+from tillbook.operators.ranking import Contest, first_per_group
+from tillbook.operators.skew import estimated_counts, hot_keys
+from tillbook.operators.staging import stage
+from tillbook.schema import quoted
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -59,25 +58,35 @@ def lookup_join(
     return rows.join(table, [*keys, "_salt"], how).drop("_salt")
 
 
-def reduce_then_look_up(rows: DataFrame, reduce_rows: Transform, table: DataFrame, key: str) -> DataFrame:
-    """``reduce_rows(rows)`` left-joined to a ``table`` with one row per key. No row is shuffled more than once.
-
-    A table that passes the size check is broadcast. Otherwise only the entries of the hot keys are, of which there
-    is a bounded number. The rows of all other keys are partitioned by key, which serves both reduction and join.
+def winners_with_lookup(rows: DataFrame, contest: Contest, table: DataFrame, key: str) -> DataFrame:
+    """The winners of a contest among ``rows``, left-joined to a ``table`` with one row per key.
 
-    :param rows: stored rows, since each of the two kinds is picked out by a scan of its own.
-    :param reduce_rows: a step, such as deduplication, whose groups each lie within one key.
+    A table that passes the size check is broadcast. Otherwise one shuffle serves both contest and join: the rows are
+    partitioned by the key, which must be among the contest's groups. Those of a hot key go by a hash of their group
+    instead, and the bounded number of hot entries is broadcast to them. A hot group would still go to one task. So if
+    a sample shows one, the contest comes first, with its reduction before the shuffle, and the winners move again.
     """
     if fits_broadcast(table):
-        return reduce_rows(rows).join(F.broadcast(table), key, "left")
-    hot = F.broadcast(hot_keys(rows.groupBy(key).count()))
-    is_hot = F.struct(key) == F.col("_hot_key")
-    hot_rows, hot_entries = (side.join(hot, is_hot, "left_semi") for side in (rows, table))
-    other_rows = rows.join(hot, is_hot, "left_anti").repartition(key)
+        return first_per_group(rows, *contest).join(F.broadcast(table), key, "left")
+    group_counts = stage(estimated_counts(rows.select(key, F.xxhash64(*contest.groups).alias("group"))))
+    key_counts = group_counts.groupBy(key).agg(F.sum("count").alias("count"))
+    if not hot_keys(group_counts).isEmpty():
+        winners = first_per_group(rows, *contest)
+        return lookup_join(winners, table, [key], spread_by=contest.groups, key_counts=key_counts)
+    hot, is_listed = F.broadcast(hot_keys(key_counts)), F.struct(key) == F.col("_hot_key")
+    values = [column for column in table.columns if column != key]
+
+    def if_hot(then: Column, otherwise: str) -> Column:
+        return F.when(F.col("_hot_key").isNotNull(), then).otherwise(F.col(otherwise))
+
+    salt = F.hash(*contest.groups).cast(rows.schema[key].dataType)
+    placed = rows.join(hot, is_listed, "left").withColumn("_place", if_hot(salt, key)).repartition("_place")
+    hot_entries = table.join(hot, is_listed, "left_semi").withColumnsRenamed({name: f"_hot{name}" for name in values})
     return (
-        reduce_rows(hot_rows)
+        first_per_group(placed, [*contest.groups, "_place"], contest.order)
+        .join(table.withColumnRenamed(key, "_place"), "_place", "left")
         .join(F.broadcast(hot_entries), key, "left")
-        .unionByName(reduce_rows(other_rows).join(table, key, "left"))
+        .select(*map(quoted, rows.columns), *(if_hot(F.col(f"_hot{name}"), name).alias(name) for name in values))
     )
 
 
@@ -86,16 +95,26 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join in which a key may be arbitrarily frequent on either side, or on both.
 
-    Each side cuts its hot keys into pieces by the hash of its id columns, and every piece meets every piece of the
-    other side in a task of its own.
+    A key is hot by the number of pairs that it yields, however few bytes its rows take. Its pairs are cut into a grid
+    by the hashes of each side's id columns, and the cells of the grid are dealt out over all tasks.
     """
     keys = list(keys)
-    if fits_broadcast(left) or fits_broadcast(right):
+    left_counts = left.groupBy(*keys).agg(F.count("*").alias("_left"))
+    partners = filter_by_keys(right, left, keys) if fits_broadcast(left) else right
+    counts = left_counts.join(partners.groupBy(*keys).agg(F.count("*").alias("_right")), keys)
+    hot = stage(hot_keys(counts.withColumn("count", F.col("_left").cast("double") * F.col("_right"))))
+    if hot.isEmpty():
         return left.join(right, keys)
-    hot_left, hot_right = (hot_keys(side.groupBy(*keys).count()) for side in (left, right))
+    key = F.struct(*(F.col("_hot_key")[name].alias(name) for name in keys)).alias("_hot_key")
+    grid_rows = F.least("_pieces", F.expr("ceil(sqrt(_pieces * _hot_key._left / _hot_key._right))"))
+    grid_columns = F.ceil(F.col("_pieces") / grid_rows)
+    hot_left, hot_right = (hot.select(key, pieces.alias("_pieces")) for pieces in (grid_rows, grid_columns))
     left, right = salt_hot_keys(left, right, keys, hot_left, left_id, "_left_salt")
     right, left = salt_hot_keys(right, left, keys, hot_right, right_id, "_right_salt")
-    return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
+    # With a stated number of partitions, adaptive execution does not merge them for holding few bytes.
+    cell, tasks = [*keys, "_left_salt", "_right_salt"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell).hint("merge"), cell)
+    return pairs.drop("_left_salt", "_right_salt")
 
 
 def salt_hot_keys(
@@ -112,27 +131,13 @@ def salt_hot_keys(
     return with_salt(spread, one_salt), with_salt(repeated, all_salts)
 
 
-def possible_matches(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], section: Column | None = None
-) -> DataFrame:
-    """All ``rows`` whose keys occur in ``wanted``, and a few others, found without shuffling ``rows``.
-
-    The wanted keys are reduced to a Bloom filter of fixed size, in which each sets three bits of one word. Null
-    equals null, and the keys must have the same types in both tables.
+def filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Exactly the rows whose keys are ``listed`` or, with ``left_anti``, are not. Null equals null.
 
-    :param section: a whole number that the keys determine, such as their day. Where the wanted keys crowd into a
-        few sections, only those fill up and the filter stays selective in all the others.
+    The listed keys are broadcast if they pass the size check, and ``rows`` are then not shuffled.
     """
-    section = F.shiftright("_hash", 16) if section is None else section
-    word = F.pmod(section, F.lit(FILTER_SECTIONS)) * WORDS_PER_SECTION + F.pmod("_hash", F.lit(WORDS_PER_SECTION))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (32, 40, 48)))
-
-    def placed(table: DataFrame) -> DataFrame:
-        return table.withColumn("_hash", F.xxhash64(*keys)).withColumns({"_word": word, "_bits": bits})
-
-    bloom_filter = placed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
-    looked_up = placed(rows).join(F.broadcast(bloom_filter), "_word")
-    return looked_up.where("_set_bits & _bits = _bits").drop("_hash", "_word", "_bits", "_set_bits")
+    listed = listed.select(*keys)
+    return null_safe_join(rows, F.broadcast(listed) if fits_broadcast(listed) else listed, keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,11 +1,19 @@
 """The first rows of a table or of each of its groups, without gathering the group anywhere."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class Contest(NamedTuple):
+    """Rows with equal ``groups`` compete, and the first in ``order`` wins."""
+
+    groups: Sequence[str]
+    order: Sequence[Column]
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -15,6 +15,7 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 # No cluster has a use for more pieces of one key than this.
 MAX_PIECES = 65_536
+SAMPLED_ROWS_PER_HOT_KEY = 50
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +25,7 @@ def hot_keys(key_counts: DataFrame, rows_per_piece: int | None = None) -> DataFr
 
     :param key_counts: the key columns and the ``count`` of each key.
     """
-    limit = rows_per_piece or int(key_counts.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = rows_per_piece or _hot_key_rows(key_counts)
     key = F.struct(*(name for name in key_counts.columns if name != "count"))
     pieces = F.least(F.ceil(F.col("count") / limit), F.lit(MAX_PIECES))
     return (
@@ -35,6 +36,12 @@ def hot_keys(key_counts: DataFrame, rows_per_piece: int | None = None) -> DataFr
     )
 
 
+def estimated_counts(keys: DataFrame) -> DataFrame:
+    """The ``count`` of each key as a sample suggests it: good enough to find the hot ones, for a small shuffle."""
+    share = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(keys))
+    return keys.sample(share, seed=0).groupBy(*keys.columns).agg((F.count("*") / share).alias("count"))
+
+
 def by_group_size(rows: DataFrame, groups: Sequence[str], *, small: Transform, hot: Transform) -> DataFrame:
     """Stage the rows, count their groups, and handle those that fit a task one way and the hot ones another.
 
@@ -46,3 +53,7 @@ def by_group_size(rows: DataFrame, groups: Sequence[str], *, small: Transform, h
         return small(rows)
     is_hot = group.isin([row.group for row in hot_groups])
     return small(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _hot_key_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -4,10 +4,12 @@ A staged result is a Parquet table. It survives the loss of any executor, cuts t
 lets each consumer read only its own columns, and has a measured size on which joins can be planned.
 """
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,12 +24,15 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if not path and not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Location(spark, path or f"file:{_single_machine_folder().name}")
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="tillbook-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
