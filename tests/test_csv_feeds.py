@@ -4,9 +4,12 @@ import csv
 import io
 import random
 
+import pytest
+
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.deliveries import csv_rows
 from tests.support.tables import read_rows, write_data_dir
+from tillbook.operators.staging import stage
 from tillbook.plans.queries import csv_batch_run
 from tillbook.schema import SALE_COLUMNS
 from tillbook.sources import csv_feeds
@@ -90,3 +93,26 @@ def test_a_folder_is_ingested_with_warnings_and_a_quarantine(spark, tmp_path, ca
     quarantined = TableStore(spark, str(tmp_path / "quarantine")).read(csv_feeds.QUARANTINE_TABLE)
     assert rows_of(quarantined) == [(1, f"file:{landing}/a.csv", 2, "too_few_fields", "broken")]
     assert "missing_columns category," in caplog.text and "a.csv" in caplog.text
+
+
+@pytest.mark.parametrize("part_bytes", [1, 60])
+def test_a_large_file_read_in_parts_equals_it_read_whole(spark, configure, tmp_path, part_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
+    draw, text = random.Random(3), io.StringIO()
+    pieces = ["a", ",", '"', "\n", "\r\n", "\n\n", "é"]
+    records = [["".join(draw.choices(pieces, k=3)) for _ in range(draw.choice([0, 1, 2, 2, 2]))] for _ in range(500)]
+    csv.writer(text).writerows([["City", "email\n"], *records])
+    (tmp_path / "large +%.csv").write_text(f'\ufeff\r\n\n{text.getvalue()}5" disk,x\n"open\na,b\n', "utf-8", newline="")
+    (tmp_path / "small.csv").write_text("city\nGoa")
+    whole, parts = (stage(read_deliveries(spark, str(tmp_path), "csv", size)) for size in (1 << 20, part_bytes))
+    assert whole.count() == 2 and max(len(row.content) for row in parts.collect()) < 1500
+    for read in (csv_feeds.csv_sales, csv_feeds.csv_rejects):
+        assert_same_rows(read(parts).collect(), read(whole).collect())
+
+
+def test_named_extra_columns_pass_through(spark, tmp_path):
+    files = delivered(spark, "city,Till Code,other\nGoa,T1,x", "city\nPune")
+    sales = csv_feeds.ingest_csv(files, str(tmp_path), extra_columns=["TILL CODE"])
+    assert sorted(rows_of(sales, "city", "till_code")) == [("Goa", "T1"), ("Pune", None)]
+    with pytest.raises(ValueError):
+        csv_feeds.ingest_csv(files, str(tmp_path), extra_columns=["Revenue"])

@@ -109,14 +109,30 @@ def test_product_ids_mean_the_same_in_text_and_number_cells(spark):
     assert sorted(rows_of(master, "row_no", "product_id", "price")) == [(2, 7, 5.5), (3, 7, None), (4, None, None)]
 
 
-def test_files_of_a_folder_are_numbered_in_path_order(spark, tmp_path, caplog):
-    (tmp_path / "empty.xlsx").touch()
+@pytest.mark.parametrize("with_rows", [workbooks.SHEETS, FEED_NAMES, ()])
+def test_a_senseless_cell_is_null_and_condemns_nothing(spark, with_rows):
+    junk = ['t="d"><v>9999-12-31T23:59:59.999</v>', "><v>n.a.</v>", 't="s"><v>7</v>', 't="s"><v>-1</v>']
+    sales = sales_sheet([sale(price=Xml(cell)) for cell in junk])
+    misaddressed = '<row r="x"><c r="?" t="str"><v>city</v></c></row><row r="99999999999"><c><v>5</v></c></row>'
+    products = product_sheet([product(price=Xml(cell)) for cell in junk])
+    content = workbook("<si><t>1</t></si>", retail_data1=sales, retail_data2=misaddressed, product_details=products)
+    chunks = decoded(spark, content, with_rows=with_rows)
+    assert sorted(rows_of(workbooks.schema_report(chunks), "status")) == [("missing_columns",), ("ok",), ("ok",)]
+    expected = [("mumbai", None)] * len(junk) + [("5", None)] if with_rows else []
+    assert_same_rows(rows_of(workbooks.raw_sales(chunks), "city", "price"), expected)
+
+
+def test_every_file_of_a_folder_is_numbered_in_path_order(spark, tmp_path, caplog):
+    (tmp_path / "empty %20.xlsx").touch()
     (tmp_path / "north").mkdir()
-    for name in ("north/z.xlsx", "b.xlsx", "a b.xlsx", "readme.txt"):
+    for name in ("north/z.xlsx", "north/_y.XLSX", "b.Xlsx", "a +é.xlsx", "readme.txt", "_SUCCESS"):
         (tmp_path / name).write_bytes(name.encode())
-    found = rows_of(read_deliveries(spark, str(tmp_path), "xlsx"), "file_id", "content")
-    assert sorted(found) == [(1, b"a b.xlsx"), (2, b"b.xlsx"), (3, b"north/z.xlsx")]
-    assert "Skipped 1 file(s) of zero bytes" in caplog.text
+    files = read_deliveries(spark, str(tmp_path), "xlsx")
+    contents = ["a +é.xlsx".encode(), b"b.Xlsx", b"", None, b"north/z.xlsx"]
+    assert sorted(rows_of(files, "file_id", "content")) == list(enumerate(contents, 1))
+    assert "empty %20.xlsx" in caplog.text and "_y.XLSX" in caplog.text
+    statuses = dict(rows_of(workbooks.schema_report(workbooks.decode_workbooks(files)), "file_id", "status"))
+    assert (statuses[3], statuses[4]) == ("unreadable", "hidden_file")
     with pytest.raises(FileNotFoundError):
         read_deliveries(spark, str(tmp_path / "absent"), "xlsx")
 

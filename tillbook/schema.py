@@ -43,6 +43,8 @@ SOURCE_ORDER = ("feed_no", "file_id", "row_no")
 
 DERIVED_COLUMNS = ("revenue", "year", "month", "month_name", "quarter")
 FACT_COLUMNS = (*ROW_ID, *SALE_COLUMNS, *DERIVED_COLUMNS)
+# What a stored fact notes about each row for its own use.
+LEDGER_COLUMNS = ("load_no", "commit_no", "raw_date", "day_key", "valid")
 
 
 def ddl(types: Mapping[str, str]) -> str:

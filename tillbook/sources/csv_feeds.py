@@ -4,45 +4,52 @@ Spark's CSV reader applies one column order to all files, and it cannot tell a s
 empty fields. So each file is cut into records and fields by regular expressions, still inside the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.projection import with_costly_column
+from tillbook.operators.staging import stage
 from tillbook.schema import SALE_COLUMNS
 from tillbook.sources import layout
-from tillbook.sources.feeds import conform_sales
-from tillbook.storage.table_store import TableStore
+from tillbook.sources.csv_syntax import RECORD, fields
+from tillbook.sources.feeds import conform_sales, extra_names
+from tillbook.storage.table_store import TableStore, TableWriter
 
+CSV_SOURCE = "csv_files"
 QUARANTINE_TABLE = "csv_quarantine"
 SCHEMA_REPORT_TABLE = "csv_schema_report"
 
 _FILE = ("file_id", "file_name")
 
-# Every quantifier is possessive: matching is linear and needs no stack, however long a field is.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_OUTSIDE_QUOTES = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_OUTSIDE_QUOTES}'
-# A quote that is never closed takes the rest of the file into its record.
-_OPEN_ENDED_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_OUTSIDE_QUOTES}'
-_RECORD = rf"(?!\r?\n|\z){_OPEN_ENDED_FIELD}(?:,{_OPEN_ENDED_FIELD})*+"
-_CLOSED_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-
 
-def ingest_csv(deliveries: DataFrame, quarantine_folder: str, text_ids: bool = False) -> DataFrame:
-    """Store the quarantine and the schema report, warn of mismatches, and return :func:`csv_sales`."""
+def ingest_csv(
+    deliveries: DataFrame, quarantine_folder: str, text_ids: bool = False, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`load_csv`, with the quarantine and the report stored in a folder in place of earlier ones."""
     with TableStore(deliveries.sparkSession, quarantine_folder).update() as update:
-        update.replace(QUARANTINE_TABLE, csv_rejects(deliveries))
-        layout.warn_of_mismatches(update.replace(SCHEMA_REPORT_TABLE, schema_report(deliveries)))
-    return csv_sales(deliveries, text_ids)
+        return load_csv(deliveries, update.replace, extra_columns, text_ids)
+
+
+def load_csv(
+    deliveries: DataFrame, store_table: TableWriter, extra_columns: Sequence[str] = (), text_ids: bool = False
+) -> DataFrame:
+    """Parse once, store :func:`csv_rejects` and each file's status, warn of mismatches, and return :func:`csv_sales`.
+
+    :param store_table: writes a table where the calling job keeps its own.
+    """
+    columns = [*SALE_COLUMNS, *extra_names(extra_columns)]
+    records = stage(_parse(deliveries, columns))
+    store_table(QUARANTINE_TABLE, _rejects(records))
+    report = records.where("record_no = 0").select(*_FILE, "status", "missing_columns")
+    layout.warn_of_mismatches(store_table(SCHEMA_REPORT_TABLE, report))
+    return _sales(records, columns, text_ids)
 
 
 def csv_sales(deliveries: DataFrame, text_ids: bool = False) -> DataFrame:
     """The well-formed records as a typed feed with ``file_id`` and ``row_no``, their place after the header."""
-    records = _records(_files(deliveries)).where(_record_fault().isNull())
-    picked = records.withColumn("values", layout.pick_cells(F.col("cells"), F.col("places")))
-    as_text = picked.select("file_id", F.col("record_no").alias("row_no"), *layout.named_cells("values", SALE_COLUMNS))
-    return conform_sales(as_text, "CSV feeds", text_ids)
+    return _sales(_parse(deliveries, SALE_COLUMNS), SALE_COLUMNS, text_ids)
 
 
 def csv_rejects(deliveries: DataFrame) -> DataFrame:
@@ -51,67 +58,63 @@ def csv_rejects(deliveries: DataFrame) -> DataFrame:
     A rejected file is listed once, with its header as record 0. The text is verbatim, since its fields cannot be
     told apart: protect it like the deliveries themselves.
     """
-    files = _files(deliveries)
-    headers = files.withColumns({"record_no": F.lit(0), "reason": _file_fault(), "record": F.col("header")})
-    records = _records(files).withColumn("reason", _record_fault())
-    columns = [*_FILE, "record_no", "reason", "record"]
-    return headers.select(*columns).union(records.select(*columns)).where(F.col("reason").isNotNull())
-
-
-def schema_report(deliveries: DataFrame) -> DataFrame:
-    """The ``status`` and ``missing_columns`` of each file, from its header alone."""
-    status = layout.layout_status(F.col("fault"), F.col("names"), F.lit(list(SALE_COLUMNS)))
-    return _files(deliveries).select(*_FILE, *status)
+    return _rejects(_parse(deliveries, SALE_COLUMNS))
 
 
-def _files(deliveries: DataFrame) -> DataFrame:
-    """Each file's ``text``, ``header``, column ``names``, and the ``fault`` of one without a usable header."""
-    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
-    files = with_costly_column(deliveries, "text", text).select(*_FILE, "text")
-    files = with_costly_column(files, "header", F.regexp_extract("text", _RECORD, 0))
-    files = with_costly_column(files, "names", layout.column_names(_fields(F.col("header"))))
-    fault = F.when(F.col("header") == "", "empty_file").when(F.col("names").isNull(), "unclosed_quote")
-    return files.withColumn("fault", fault)
+def _sales(records: DataFrame, columns: Sequence[str], text_ids: bool) -> DataFrame:
+    accepted = records.where("record_no > 0 AND reason IS NULL")
+    as_text = accepted.select("file_id", F.col("record_no").alias("row_no"), *layout.named_cells("values", columns))
+    return conform_sales(as_text, "CSV feeds", text_ids)
 
 
-def _file_fault() -> Column:
-    return F.coalesce("fault", F.when(layout.has_collision(F.col("names")), "colliding_columns"))
+def _rejects(records: DataFrame) -> DataFrame:
+    return records.where("reason IS NOT NULL").select(*_FILE, "record_no", "reason", "record")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """The records after the header of every accepted file, cut into ``cells``."""
-    names = F.col("names")
+def _parse(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Record 0 of every file with its status, and the other records of accepted files with their ``values``."""
+    is_header, width = F.col("index") == 0, F.size("cells")
+    record_fault = (
+        F.when(F.col("cells").isNull(), "unclosed_quote")
+        .when(width < F.col("width"), "too_few_fields")
+        .when(width > F.col("width"), "too_many_fields")
+    )
+    reason = F.when(is_header, F.col("rejection")).otherwise(record_fault)
     records = (
-        files.where(_file_fault().isNull())
-        .withColumns({"width": F.size(names), "places": layout.places_of(SALE_COLUMNS, names)})
-        .select(
-            *_FILE,
-            "width",
-            "places",
-            F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("record_no", "record"),
-        )
-        .where(F.col("record_no") > 0)
+        _files(deliveries, columns)
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .where(~is_header | F.col("records_before").isNull())
+        .drop("records")
     )
-    return with_costly_column(records, "cells", _fields(F.col("record")))
-
-
-def _record_fault() -> Column:
-    fields, width = F.col("cells"), F.col("width")
-    return (
-        F.when(fields.isNull(), "unclosed_quote")
-        .when(F.size(fields) < width, "too_few_fields")
-        .when(F.size(fields) > width, "too_many_fields")
+    return with_costly_column(records, "cells", fields(F.col("record"))).select(
+        *_FILE,
+        (F.col("index") + F.zeroifnull("records_before")).alias("record_no"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("record")).alias("record"),
+        layout.pick_cells(F.col("cells"), F.col("places")).alias("values"),
+        *(F.when(is_header, F.col(name)).alias(name) for name in ("status", "missing_columns")),
     )
 
 
-def _fields(record: Column) -> Column:
-    """The values of a record, or null if it has an unclosed quote. Most records have no quote and are just split."""
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_CLOSED_RECORD), F.transform(raw_fields, _unquote)
+def _files(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What each file's header says, and its ``records``: all of them or, after a ``rejection``, the header."""
+    names = F.col("names")
+    files = with_costly_column(deliveries, "text", F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", ""))
+    files = with_costly_column(files, "header", F.regexp_extract("text", RECORD, 0))
+    files = with_costly_column(files, "names", layout.column_names(fields(F.col("header"))))
+    fault = (
+        F.when(F.col("text").isNull(), "hidden_file")
+        .when(F.col("header") == "", "empty_file")
+        .when(names.isNull(), "unclosed_quote")
+    )
+    rejection = F.coalesce(fault, F.when(layout.has_collision(names), "colliding_columns"))
+    records = F.when(rejection.isNull(), F.regexp_extract_all("text", F.lit(RECORD), 0)).otherwise(F.array("header"))
+    return files.select(
+        *_FILE,
+        "records_before" if "records_before" in files.columns else F.lit(None).cast("int").alias("records_before"),
+        *layout.layout_status(fault, names, F.lit(list(SALE_COLUMNS))),
+        rejection.alias("rejection"),
+        F.size(names).alias("width"),
+        layout.places_of(columns, names).alias("places"),
+        records.alias("records"),
     )
-
-
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -1,17 +1,23 @@
 """Delivered files as a table of ``file_id``, ``file_name`` and ``content``.
 
 Deliveries come as a folder of real files or, where there are too many small ones for a file system, packed into
-a Parquet archive with those columns. A file cannot be split, so the parallelism comes from their number.
+a Parquet archive with those columns. The parallelism comes from their number; only large CSV files are split.
 """
 
+import json
 import logging
+import re
+from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import size_in_bytes
 from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import stage
+from tillbook.sources.csv_parts import PART_BYTES, read_in_parts
 from tillbook.storage.files import Location
 
 log = logging.getLogger(__name__)
@@ -22,6 +28,45 @@ DELIVERY_COLUMNS = ("file_id", "file_name", "content")
 BYTES_PER_TASK = 16 * 1024**2
 # Parquet writers close a row group long before it is this large.
 MAX_ROW_GROUP_BYTES = 1024**3
+# A CSV file is read in parts if it would fill more than this many.
+MAX_WHOLE_FILE_PARTS = 8
+NAMES_IN_A_WARNING = 20
+
+
+class DeliveryFolder(NamedTuple):
+    """The files anywhere under a ``path`` that have an ``extension`` in any case."""
+
+    path: str
+    extension: str
+
+    @property
+    def options(self) -> dict[str, str]:
+        """What makes Spark's file readers pick them."""
+        any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self.extension)
+        return {"pathGlobFilter": f"*.{any_case}", "recursiveFileLookup": "true"}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The ``path``, ``length`` and ``content`` of the files that Spark reads."""
+        return spark.read.load(self.path, "binaryFile", **self.options)
+
+    def passed_over(self, spark: SparkSession, warn: bool = False) -> DataFrame:
+        """The ``path`` and ``content`` of all others.
+
+        The content is empty for a file of zero bytes. It is null for a file or folder that is hidden, as unfinished
+        uploads are, by a leading dot or underscore.
+        """
+        files = self.read(spark)
+        # One call fetches the whole listing that the session already holds.
+        to_json = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
+        listed = json.loads(to_json(files._jdf.inputFiles()))
+        hidden = Location(spark, self.path).hidden_entries(f".{self.extension}")
+        paths = [*(re.sub(r"^([\w+.-]+:)///", r"\1/", unquote(url)) for url in listed), *hidden]
+        contents = pa.array([b""] * len(listed) + [None] * len(hidden), pa.binary())
+        candidates = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "content": contents}))
+        unread = stage(candidates.join(files.select("path"), "path", "left_anti"))
+        if warn and (names := unread.orderBy("path").take(NAMES_IN_A_WARNING)):
+            log.warning("%d empty or hidden file(s): %s", unread.count(), ", ".join(row.path for row in names))
+        return unread
 
 
 def is_archive(path: str) -> bool:
@@ -29,21 +74,31 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def read_deliveries(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The deliveries in an archive, or the files with that extension anywhere under a folder.
+def read_deliveries(spark: SparkSession, path: str, extension: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """The deliveries in an archive, or the files with that extension, in any case, anywhere under a folder.
 
-    The files of a folder are numbered from 1 in path order, which is then their source order. Spark does not read
-    files of zero bytes, so those are only counted in a warning. A missing path raises ``FileNotFoundError`` at once.
+    The files of a folder are numbered from 1 in path order, which is then their source order. Empty and hidden ones
+    get a row too, so that reports name them. A large CSV file comes as many rows, in
+    :mod:`parts <tillbook.sources.csv_parts>`. A missing path raises ``FileNotFoundError`` at once.
     """
     path = Location(spark, path).require("Deliveries").path
     if is_archive(path):
         return spread(spark.read.parquet(path).select(*DELIVERY_COLUMNS))
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    listing = scan_in_order(files.select("path"), [], ["path"], earlier=count_before())
-    numbers = stage(listing.select("path", (F.col("earlier") + 1).alias("file_id")))
-    if empty_files := len(files._jdf.inputFiles()) - numbers.count():
-        log.warning("Skipped %d file(s) of zero bytes under %s", empty_files, path)
-    return files.join(numbers, "path", "left").select("file_id", F.col("path").alias("file_name"), "content")
+    folder = DeliveryFolder(path, extension)
+    files = folder.read(spark).unionByName(folder.passed_over(spark, warn=True), allowMissingColumns=True)
+    listing = scan_in_order(files.select("path", "length"), [], ["path"], earlier=count_before())
+    numbers = stage(listing.selectExpr("earlier + 1 AS file_id", "path AS file_name", "length"))
+
+    def numbered(whole: DataFrame) -> DataFrame:
+        return whole.withColumnRenamed("path", "file_name").join(numbers, "file_name", "left").select(*DELIVERY_COLUMNS)
+
+    is_large = F.col("length") > MAX_WHOLE_FILE_PARTS * part_bytes
+    if extension != "csv" or numbers.where(is_large).isEmpty():
+        return numbered(files)
+    lines = spark.read.text(path, lineSep="\n", **folder.options)
+    parts = read_in_parts(lines.where(F.col("_metadata.file_size") > MAX_WHOLE_FILE_PARTS * part_bytes), part_bytes)
+    small = numbered(files.where(F.col("length").isNull() | ~is_large))
+    return small.unionByName(parts.join(numbers.where(is_large).drop("length"), "file_name"), allowMissingColumns=True)
 
 
 def spread(deliveries: DataFrame) -> DataFrame:

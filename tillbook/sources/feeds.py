@@ -13,7 +13,17 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 from tillbook.functions.headings import normalize_heading
 from tillbook.functions.numbers import nan_to_null, number_text, parse_decimal, parse_whole_number
 from tillbook.functions.reuse import built_once
-from tillbook.schema import MASTER_NAME, PRODUCT_TYPES, PROVENANCE, SALE_TYPES, SOURCE_ORDER, quoted, with_text_ids
+from tillbook.schema import (
+    DERIVED_COLUMNS,
+    LEDGER_COLUMNS,
+    MASTER_NAME,
+    PRODUCT_TYPES,
+    PROVENANCE,
+    SALE_TYPES,
+    SOURCE_ORDER,
+    quoted,
+    with_text_ids,
+)
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +119,14 @@ def missing_columns(table: DataFrame, expected: Collection[str]) -> list[str]:
     return sorted(set(expected) - set(map(normalize_heading, table.columns)))
 
 
+def extra_names(headings: Collection[str]) -> list[str]:
+    """The standard names of further columns to pass through. Raises ``ValueError`` for one that has a meaning."""
+    names = list(dict.fromkeys(map(normalize_heading, headings)))
+    if taken := set(names) & {*SALE_TYPES, *PROVENANCE, *DERIVED_COLUMNS, *LEDGER_COLUMNS, "sheet", "sheet_row"}:
+        raise ValueError(f"Extra columns cannot be named {', '.join(sorted(taken))}")
+    return names
+
+
 def source_order(rows: DataFrame) -> list[str]:
     """The columns by which these raw rows are in source order."""
     return [column for column in SOURCE_ORDER if column in rows.columns]

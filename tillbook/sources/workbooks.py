@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.functions.headings import normalize_heading
 from tillbook.operators.projection import compile_apart, with_costly_column
 from tillbook.operators.staging import stage
-from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, PROVENANCE, SALE_COLUMNS
+from tillbook.schema import FEED_NAMES, MASTER_NAME, PRODUCT_COLUMNS, SALE_COLUMNS
 from tillbook.sources import layout, xlsx
 from tillbook.sources.deliveries import DELIVERY_COLUMNS
-from tillbook.sources.feeds import RawInputs, conform_master, conform_sales
+from tillbook.sources.feeds import RawInputs, conform_master, conform_sales, extra_names
 from tillbook.storage.table_store import TableWriter
 
 SHEETS = (*FEED_NAMES, MASTER_NAME)
@@ -57,7 +56,7 @@ def load_workbooks(deliveries: DataFrame, store_table: TableWriter, sheets: Sequ
 def schema_report(chunks: DataFrame) -> DataFrame:
     """For each file and sheet, its ``status`` and its ``missing_columns``.
 
-    The status is the first that applies of ``unreadable``, ``missing_sheet``, ``colliding_columns``,
+    The status is the first that applies of ``hidden_file``, ``unreadable``, ``missing_sheet``, ``colliding_columns``,
     ``missing_columns`` and ``ok``. Only sheets with one of the last two give rows.
     """
     status = layout.layout_status(F.col("fault"), F.col("names"), _expected_columns())
@@ -85,10 +84,7 @@ def heading_report(chunks: DataFrame) -> DataFrame:
 
 def raw_sales(chunks: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """The rows of the transaction sheets as text. Columns beyond the sale columns are kept only if named."""
-    extras = list(dict.fromkeys(map(normalize_heading, extra_columns)))
-    if taken := set(extras) & {*SALE_COLUMNS, *PROVENANCE, *DERIVED_COLUMNS, "sheet", "sheet_row"}:
-        raise ValueError(f"Extra columns cannot be named {', '.join(sorted(taken))}")
-    return _sheet_rows(chunks, FEED_NAMES, [*SALE_COLUMNS, *extras])
+    return _sheet_rows(chunks, FEED_NAMES, [*SALE_COLUMNS, *extra_names(extra_columns)])
 
 
 def product_master(chunks: DataFrame, text_ids: bool = False) -> DataFrame:

@@ -1,7 +1,10 @@
-"""The cells of an .xlsx file as text. This is the only per-value Python in the library.
+"""The cells of an .xlsx file as text.
 
 It runs on the executors and imports nothing from the library, so Spark can ship it with the task. What the cells
 mean, from headings and missing values to types, is decided afterwards in Spark.
+
+Only a damaged archive or malformed XML makes a file unreadable. A cell that makes no sense is null, so whether a file
+can be read never depends on which of its sheets are decoded.
 """
 
 import io
@@ -27,6 +30,7 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _DAMAGED_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _DAMAGED_CONTENT = (ElementTree.ParseError, expat.ExpatError, LookupError, ValueError)
+_SENSELESS_VALUE = (ValueError, OverflowError, LookupError, RecursionError)
 
 SheetRow = tuple[int, list[str | None]]
 
@@ -50,7 +54,8 @@ def decode_batches(
                 found = chain.from_iterable(_chunks(workbook, sheet, sheet in with_rows) for sheet in sheets)
                 decoded = packed(file, found)
             except (*_DAMAGED_ARCHIVE, *_DAMAGED_CONTENT):
-                decoded = packed(file, ({"sheet": sheet, "fault": "unreadable"} for sheet in sheets))
+                fault = "unreadable" if content.is_valid else "hidden_file"
+                decoded = packed(file, ({"sheet": sheet, "fault": fault} for sheet in sheets))
             yield from decoded
 
 
@@ -91,27 +96,34 @@ class Workbook:
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         shared_strings = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = list(map(_text, shared_strings))
+        self._strings = dict(enumerate(map(_text, shared_strings)))
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def rows(self, sheet: str) -> Iterator[SheetRow]:
-        """Each row's number and its cells from column A on; omitted, blank and error cells are ``None``."""
+        """Each row's number and its cells from column A on; omitted, blank, error and senseless cells are ``None``.
+
+        A row or cell without a usable address follows the one before it.
+        """
         number = 0
         columns: dict[str, int] = {}
         for row in self._stream(self.sheet_paths[sheet], "row"):
-            number = int(row.get("r", number + 1))
+            stated = row.get("r", "")
+            number = int(stated) if stated.isdecimal() and len(stated) < 10 else number + 1
             cells: list[str | None] = []
             for cell in row:
                 if letters := cell.get("r", "").rstrip("0123456789"):
                     column = columns.get(letters) or columns.setdefault(letters, _column_number(letters))
                     cells += [None] * (column - 1 - len(cells))
-                cells.append(self._value(cell))
+                try:
+                    cells.append(self._value(cell))
+                except _SENSELESS_VALUE:
+                    cells.append(None)
             yield number, cells
 
     def verify(self, sheet: str) -> None:
         """Raise an error if the sheet is damaged, at a fraction of the cost of reading its cells."""
         with self._zip.open(self.sheet_paths[sheet]) as part:
-            expat.ParserCreate().ParseFile(part)
+            expat.ParserCreate(namespace_separator="}").ParseFile(part)
 
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
@@ -124,14 +136,11 @@ class Workbook:
                 return _text(child)
         return None
 
-    def _number(self, number: float, style: str) -> str | None:
+    def _number(self, number: float, style: str) -> str:
         if style not in self._date_styles:
             shortest = repr(number + 0.0)
             return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")
-        try:
-            return (self._epoch + timedelta(seconds=(number * 86400 + 0.5) // 1)).isoformat(" ")
-        except OverflowError:
-            return None
+        return (self._epoch + timedelta(seconds=(number * 86400 + 0.5) // 1)).isoformat(" ")
 
     def _xml(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._zip.read(path))
@@ -157,7 +166,7 @@ class Workbook:
 
 def _column_number(letters: str) -> int:
     if not re.fullmatch("[A-Z]{1,3}", letters):
-        raise ValueError(f"{letters!r} is no column")
+        return 0
     return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 

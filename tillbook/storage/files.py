@@ -42,6 +42,27 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def hidden_entries(self, suffix: str) -> list[str]:
+        """The folders, and the files with that suffix in any case, that Spark's readers pass over at any depth.
+
+        Their names start with a dot or an underscore. The file system does the matching, a level at a time.
+        """
+        found, level = [], self
+        while level._matches():
+            for status in (level / "[._]*")._matches():
+                if (path := status.getPath().toString()).lower().endswith(suffix) or status.isDirectory():
+                    found.append(path)
+            level /= "[!._]*"
+        return found
+
+    def _matches(self):
+        return self._file_system.globStatus(self._hadoop_path) or ()
+
+    def move_to(self, target: "Location") -> None:
+        """Give a file or folder a new name on the same file system. Nothing is ever replaced."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} was created by another writer")
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -57,8 +78,7 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-            raise FileExistsError(f"{self.path} was created by another writer")
+        draft.move_to(self)
 
 
 class ScratchFolder(Location):
