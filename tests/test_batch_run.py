@@ -9,10 +9,11 @@ import pytest
 from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.tables import product, read_rows, sale, write_data_dir
 from tests.support.workbooks import product_sheet, sales_sheet, workbook
+from tillbook.cleaning import audit
 from tillbook.cli import main
 from tillbook.plans.batch_run import FACT_OUTPUT, control_totals, run_batch
 from tillbook.plans.fact_ledger import current_fact
-from tillbook.plans.queries import LAST_PUBLISHED_ON, batch_run_restart
+from tillbook.plans.queries import LAST_PUBLISHED_ON, batch_run_restart, publish_dashboard_source
 from tillbook.reporting.kpis import KPI_TABLES
 from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, MASTER_NAME, SALE_COLUMNS
 from tillbook.sources.tables import read_inputs
@@ -60,12 +61,37 @@ def test_a_stopped_run_is_invisible_and_a_restart_completes_it(spark, tmp_path,
     assert published() == dict.fromkeys(OUTPUTS, 200)
 
 
-def test_the_rehearsed_restart_shows_the_earlier_run_and_then_the_whole(spark, odd_dir, tmp_path):
+def test_a_restart_never_audits_two_inputs_together(spark, tmp_path, monkeypatch):
+    output = str(tmp_path / "output")
+    data_dirs = (write_data_dir(tmp_path / str(size), retail_data1=map(sale, range(size))) for size in (1, 3))
+    few, grown = (read_inputs(spark, data_dir) for data_dir in data_dirs)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(audit, "input_terms", lambda _: spark.range(1).selectExpr("string(raise_error('stopped')) AS x"))
+        run_batch(few, output, run_id="monday")
+    counts = run_batch(grown, output, run_id="monday")
+    assert (counts["rows_combined"], counts["key_duplicates"], counts["rows_clean"]) == (3, 0, 3)
+
+
+@pytest.fixture
+def year_end_dir(odd_dir, tmp_path):
     earlier_rows = {
         table: [row for row in read_rows(odd_dir, table) if row["loaded_at"].date() < LAST_PUBLISHED_ON]
         for table in (*FEED_NAMES, MASTER_NAME)
     }
-    inputs_at = {"after_stop": write_data_dir(tmp_path, **earlier_rows), "after_restart": odd_dir}
+    return write_data_dir(tmp_path, **earlier_rows)
+
+
+def test_the_dashboard_shows_each_run_at_the_same_paths(spark, odd_dir, year_end_dir):
+    expected = [
+        (run_no, name, f"{name}.csv", *totals)
+        for run_no, data_dir in enumerate((odd_dir, year_end_dir), 1)
+        for name, *totals in defined_result(data_dir, "retail_batch_run").fetchall()
+    ]
+    assert_same_rows(publish_dashboard_source(spark, odd_dir).collect(), expected)
+
+
+def test_the_rehearsed_restart_shows_the_earlier_run_and_then_the_whole(spark, odd_dir, year_end_dir):
+    inputs_at = {"after_stop": year_end_dir, "after_restart": odd_dir}
     expected = [
         (moment, name, row_count, revenue)
         for moment, data_dir in inputs_at.items()
@@ -127,6 +153,8 @@ def test_csv_deliveries_become_outputs_and_a_rerun_supersedes_them(spark, tmp_pa
     main(["superseded", "--output", output])
     assert rows_of(ExportFolder(spark, output).read()["kpi_summary"], "total_revenue") == [(12,)]
     assert capsys.readouterr().out == f"{output}/runs/first\n"
+    shown = {file.parent.name: file.read_text() for file in Path(output, "dashboard").rglob("part-*.csv")}
+    assert sorted(shown) == sorted(f"{name}.csv" for name in OUTPUTS) and "\n12.0," in shown["kpi_summary.csv"]
 
 
 def test_loads_are_merged_from_the_command_line_with_own_aliases_and_layouts(spark, tmp_path):

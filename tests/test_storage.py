@@ -38,13 +38,23 @@ def test_replacing_partitions_touches_no_others_and_no_earlier_snapshot(spark, t
         update.append("numbers", spark.range(0, 30, 5), tens)
     before = store.snapshot()
     with store.update() as update:
-        update.replace_partitions("numbers", spark.range(11, 12), tens, {1, 2})
+        update.forget("numbers", {1, 2})
+        update.append("numbers", spark.range(11, 12), tens)
     assert ids(store.read("numbers")) == [0, 5, 11]
     assert store.snapshot().segments("numbers")[0] == before.segments("numbers")[0]
     assert ids(before.read("numbers", {1, 2})) == [10, 15, 20, 25]
     assert ids(before.read("numbers", {7})) == []
 
 
+def test_each_writer_numbers_its_own_loads_in_any_order(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for load in ((5,), (1,), (2,), (3, "stream")):
+        with store.update(*load):
+            pass
+    assert [n for n in range(7) if store.has_load(n)] == [1, 2, 5]
+    assert [n for n in range(7) if store.has_load(n, "stream")] == [3]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), TableStore(spark, str(tmp_path)).update() as slow:
         slow.append("a", spark.range(5))
@@ -94,6 +104,22 @@ def test_publishing_replaces_namesakes_and_keeps_other_outputs(spark, tmp_path):
     assert len(exports.superseded_folders()) == 1
 
 
+def test_the_dashboard_keeps_the_last_complete_run_until_the_next_is_whole(spark, tmp_path):
+    exports = ExportFolder(spark, str(tmp_path))
+
+    def shown():
+        return sorted(file.read_text() for file in (tmp_path / "dashboard").glob("*.csv/*.csv"))
+
+    exports.show_on_dashboard(exports.run("first"), {"a": spark.range(2, numPartitions=2)})
+    failing = spark.range(1).selectExpr("string(raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        exports.show_on_dashboard(exports.run("second"), {"a": spark.range(0), "b": failing})
+    assert shown() == ["id\n0\n", "id\n1\n"]
+    exports.show_on_dashboard(exports.run("second"), {"a": spark.range(0)})
+    exports.show_on_dashboard(exports.run("second"), {"a": failing})
+    assert shown() == ["id\n"]
+
+
 def test_a_run_id_cannot_leave_the_export_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         ExportFolder(spark, str(tmp_path)).run("../elsewhere")

@@ -1,18 +1,26 @@
 """Stored tables through loads, replays and stops. All rows are made up for the tests."""
 
+from calendar import isleap
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, defined_result, rows_of
 from tests.support.tables import product, sale, write_data_dir
+from tillbook.cleaning.fact import DEFAULT_OPTIONS
 from tillbook.cleaning.master import product_lookup
+from tillbook.cli import main
 from tillbook.functions.dates import midnight
-from tillbook.plans import fact_ledger
-from tillbook.plans.monthly_kpi import MONTHLY_TABLE, publish_monthly_kpi, refresh_monthly_kpi
+from tillbook.plans import fact_ledger, monthly_kpi, star_schema
+from tillbook.plans.monthly_kpi import MONTHLY_TABLE, SALES, publish_monthly_kpi, refresh_monthly_kpi
 from tillbook.plans.product_dimension import DIMENSION_TABLE, current_products, upsert_products
+from tillbook.plans.running_totals import merge_changes, read_totals
+from tillbook.schema import FACT_COLUMNS
+from tillbook.sources.feeds import combine_feeds
 from tillbook.sources.tables import read_inputs, read_master
+from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.table_store import TableStore
 
 
@@ -53,6 +61,81 @@ def test_the_fact_survives_stops_replays_and_compaction(spark, configure, tmp_pa
     assert store.has_load(3)
 
 
+def test_loads_may_come_out_of_order_with_clashing_row_numbers(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "fact"))
+    loads = {1: [sale(1), sale(4)], 3: [sale(3), sale(1, payment_status="failed")], 2: [sale(2), sale(3)]}
+    for load_no, rows in loads.items():
+        unnumbered = [{**row, "row_no": None} for row in rows]
+        inputs = read_inputs(spark, write_data_dir(tmp_path / str(load_no), retail_data1=unnumbered))
+        assert fact_ledger.merge_load(store, load_no, inputs.sales, product_lookup(inputs.master))
+    assert sorted(rows_of(fact_ledger.current_fact(store), "transaction_id")) == [(2,), (3,), (4,)]
+
+
+def test_a_load_reads_only_its_days_and_picks_only_its_own_sales(spark, tmp_path, configure):
+    day = "CASE WHEN id < 250000 THEN '2024-01-15' WHEN id < 250010 THEN '2024-01-16' ELSE '2024-02-01' END"
+    feed = spark.range(250_020).selectExpr("id transaction_id", f"{day} transaction_date", "'failed' payment_status")
+    sales, store = combine_feeds({"till": feed}), TableStore(spark, str(tmp_path))
+    with store.update() as update:
+        SALES.enter(update, 1, sales, partial(monthly_kpi._assess, options=DEFAULT_OPTIONS), DEFAULT_OPTIONS)
+
+    def rivals(condition):
+        return SALES.rivals(store.snapshot(), sales.where(condition), DEFAULT_OPTIONS)
+
+    assert rivals("transaction_id % 2 = 0 AND transaction_id < 250000").count() == 125_000
+    configure({"spark.sql.adaptive.enabled": "false"})
+    late = rivals("transaction_id = 250001")
+    assert len(late.collect()) == 1 and not any("202402" in file for file in late.inputFiles())
+    scan = late._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 25_000
+
+
+def test_withdrawals_restore_displaced_sales_and_hold_against_later_loads(spark, tmp_path):
+    def on(day, *arguments, **changes):
+        return sale(*arguments, loaded_at=datetime(2024, 2, day), **changes)
+
+    rows = [on(1, 1), on(2, 1, payment_status="failed"), on(3, 1, payment_status="pending"), on(2, 2), on(4, 3)]
+    data_dir, folder = write_data_dir(tmp_path / "in", retail_data1=rows), str(tmp_path / "fact")
+    store, paths = TableStore(spark, folder), ["--data", data_dir, "--output", folder]
+
+    def fact_without(day):
+        main(["withdraw", *paths, "--source", "retail_data1", "--period", f"2024-02-0{day}", f"2024-02-0{day + 1}"])
+        return sorted(rows_of(fact_ledger.current_fact(store), "transaction_id"))
+
+    main(["merge-load", *paths, "--load-no", "1"])
+    assert fact_without(2) == [(3,)]
+    assert fact_without(3) == [(1,), (3,)]
+    main(["merge-load", *paths, "--load-no", "2"])
+    last_written = store.snapshot().written_in(fact_ledger.LEDGER_TABLE)
+    assert fact_without(2) == [(1,), (3,)] and store.snapshot().written_in(fact_ledger.LEDGER_TABLE) == last_written
+
+
+def test_changed_totals_are_merged_without_rewriting_the_others(spark, tmp_path):
+    store, totals = TableStore(spark, str(tmp_path)), KeyedTable("totals", "changes", ["id"])
+    with store.update() as update:
+        merge_changes(update, totals, spark.range(50_000).selectExpr("id", "id / 7 revenue", "'insert' change"))
+    changes = spark.createDataFrame([(7, 0.5, "insert"), (14, 2.0, "delete")], "id long, revenue double, change string")
+    with store.update() as update:
+        merge_changes(update, totals, changes)
+    assert store.snapshot().written_in("totals") == 1 and store.read("changes").count() == 2
+    merged = read_totals(store.snapshot(), totals).where("id IN (7, 14, 21)")
+    assert sorted(rows_of(merged)) == [(7, 2, 1.5), (21, 1, 3)]
+
+
+def test_the_star_schema_gives_back_every_sale_with_its_customers_latest_details(spark, odd_dir, tmp_path):
+    latest = "last_value({0}) OVER (PARTITION BY customer_id ORDER BY transaction_date, source, row_no ROWS BETWEEN"
+    latest = f"if(customer_id IS NULL, NULL, {latest} CURRENT ROW AND UNBOUNDED FOLLOWING))"
+    columns = (latest.format(name) if name in ("customer_name", "email", "phone") else name for name in FACT_COLUMNS)
+    expected = defined_result(odd_dir, "retail_cleaned").project(", ".join(columns)).fetchall()
+    main(["build-model", "--data", odd_dir, "--output", str(tmp_path)])
+    with TableStore(spark, str(tmp_path)).update() as tables:
+        assert_same_rows(rows_of(star_schema.joined_sales(tables), *FACT_COLUMNS), expected)
+        years = {row[FACT_COLUMNS.index("year")] for row in expected}
+        assert tables.read("dim_calendar").count() == sum(365 + isleap(year) for year in years)
+        tables.append("dim_product", tables.read("dim_product").limit(1))
+        tables.replace("dim_customer", tables.read("dim_customer").dropna())
+        assert star_schema.faulty_dimensions(tables) == ["dim_customer", "dim_product"]
+
+
 @pytest.mark.parametrize("max_share", [0, 100], ids=["folded", "kept_apart"])
 def test_master_rows_may_arrive_out_of_order_and_twice(spark, tmp_path, max_share):
     rows = [
@@ -105,3 +188,24 @@ def test_a_refresh_restates_adds_and_removes_months(spark, tmp_path):
     files = store.snapshot().segments(MONTHLY_TABLE)
     assert set(rows_of(refresh_monthly_kpi(store, inputs, is_new), "status")) == {("unchanged",)}
     assert store.snapshot().segments(MONTHLY_TABLE) == files
+
+
+def test_a_refresh_reads_no_untouched_month_and_ignores_an_unchanged_price(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "kpi"))
+
+    def arrivals(name, **tables):
+        return read_inputs(spark, write_data_dir(tmp_path / name, **tables))
+
+    history = [sale(1, price=None), sale(2, transaction_date="2024-02-10")]
+    publish_monthly_kpi(store, arrivals("history", retail_data1=history, product_details=[product(price=5.0)]))
+    # Deliberately corrupted, so that any read of January's sales fails.
+    (january,) = (tmp_path / "kpi" / SALES.entries).glob("*/part=202401/*.parquet")
+    january.write_bytes(b"unreadable")
+
+    renamed = arrivals("renamed", product_details=[product(10, "New name", price=5.0, row_no=2)])
+    refresh_monthly_kpi(store, renamed, F.lit(True))
+    assert store.snapshot().written_in(MONTHLY_TABLE) == 1
+    late_sale, dearer = sale(3, transaction_date="2024-02-11"), product(price=8.0, row_no=3)
+    later = arrivals("later", retail_data1=[late_sale], product_details=[dearer])
+    report = refresh_monthly_kpi(store, later, F.lit(True))
+    assert dict(rows_of(report, "month", "new_revenue")) == {1: 8, 2: 200}

@@ -2,18 +2,23 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_matches_definition, defined_result, rows_of
-from tests.support.tables import read_rows, sale, write_rows
+from tests.support.compare import assert_matches_definition, assert_same_rows, defined_result, rows_of
+from tests.support.deliveries import csv_rows
+from tests.support.tables import read_rows, sale, write_data_dir, write_rows
 from tests.support.workbooks import sales_sheet, workbook
+from tillbook.cli import main
 from tillbook.plans.fact_ledger import change_log, compact_ledger, current_fact
 from tillbook.schema import FACT_COLUMNS, FEED_NAMES, MASTER_NAME
+from tillbook.session import STATE_STORE_SETTING
 from tillbook.sources.tables import read_master, table_path
 from tillbook.storage.commit_log import CommitLog
 from tillbook.storage.table_store import TableStore
-from tillbook.streaming import ingest, live_fact, monitors
+from tillbook.streaming import ingest, live_fact, monitors, queries
 from tillbook.streaming.sources import stream_deliveries, stream_sales
 
 WAVES = 3
@@ -61,8 +66,7 @@ def run_through_a_stop(wave, start, *arguments):
     start(*arguments).awaitTermination()
 
 
-def test_the_fact_and_its_views_are_right_after_every_batch(spark, landing, output, monkeypatch):
-    monkeypatch.setattr(live_fact, "MAX_INCREMENTS", 2)
+def test_the_fact_and_its_views_are_right_after_every_batch(spark, landing, output):
     views = {"stream_daily_revenue": live_fact.DAILY_REVENUE, "stream_top_customers": live_fact.LEADING_CUSTOMERS}
     store, master = TableStore(spark, output), read_master(spark, landing.data_dir)
     for wave, sales in landing.waves():
@@ -126,3 +130,77 @@ def test_an_archived_file_id_is_loaded_once(spark, tmp_path, output):
     stream.awaitTermination()
     assert stream.lastProgress["batchId"] == 1
     assert sorted(rows_of(TableStore(spark, output).read(ingest.RAW_SALES_TABLE), "file_id")) == [(1,), (2,), (3,)]
+
+
+def land(folder, name, *rows):
+    """Deliver a feed file that has just the columns of its rows."""
+    path = Path(table_path(str(folder), "till"), f"{name}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows)), path)
+
+
+def respelled(row, **headings):
+    return {headings.get(name, name): value for name, value in row.items()}
+
+
+def test_a_stream_follows_manual_loads_and_maps_drifting_files_without_row_numbers(spark, tmp_path, output):
+    data_dir, store = write_data_dir(tmp_path / "in", retail_data1=[sale(9)]), TableStore(spark, output)
+    command = ["stream-fact", "--data", data_dir, "--output", output, "--feeds", "till", "--extra-columns", "Till No"]
+    main(["merge-load", "--data", data_dir, "--output", output, "--load-no", "1"])
+    land(data_dir, "a", sale(1))
+    land(data_dir, "b", respelled(sale(2, till_no=4), payment_status="Payment Status"))
+    main(command)
+
+    opened = stream_sales(spark, {"till": table_path(data_dir, "till")}, extra_columns=["Till No"])
+    land(data_dir, "c", respelled(sale(1, payment_status="failed"), payment_status=" payment status"))
+    with pytest.raises(StreamingQueryException, match="c.parquet has no known heading for payment_status"):
+        live_fact.maintain_fact(opened, read_master(spark, data_dir), output).awaitTermination()
+    main(command)
+    assert sorted(rows_of(current_fact(store), "transaction_id", "till_no")) == [(2, "4"), (9, None)]
+    assert rows_of(store.read("top_customers"), "total_revenue") == [(200,)]
+
+
+def test_a_file_may_lack_an_optional_column_and_state_is_kept_on_disk(spark, configure, tmp_path, output):
+    configure({STATE_STORE_SETTING: "to be unset"})
+    spark.conf.unset(STATE_STORE_SETTING)
+    absent = ("price", "city", "customer_id")
+    land(tmp_path, "a", sale(1))
+    land(tmp_path, "b", {name: value for name, value in sale(2).items() if name not in absent})
+    sales = stream_sales(spark, {"till": table_path(str(tmp_path), "till")}, optional_columns=absent)
+    stream = ingest.pass_distinct_sales(sales, output)
+    stream.awaitTermination()
+    assert_same_rows(rows_of(ingest.read_distinct_sales(spark, output), *absent), [(100.0, "mumbai", 1), (None,) * 3])
+    assert "rocksdb" in str(stream.lastProgress) and spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_csv_files_reach_the_fact_and_every_skipped_one_is_named(spark, empty_dir, tmp_path, output):
+    header = "Transaction ID,Price,Quantity,Transaction Date,Payment Status"
+    # Made-up deliveries, two of them with a malformed record.
+    waves = [
+        {"a.csv": f"{header},Till Code\n1,5,1,45306,Successful,T1\n", "_b.csv": header, "c.csv": ""},
+        {"D.CSV": f"Till Code,{header}\nT2,2,6,1,45306,Successful\ncut off\n"},
+        {"e.csv": f"{header}\n1,5,1,45306,failed\n\"open"},
+    ]
+    folder, master = tmp_path / "landing", read_master(spark, empty_dir)
+    folder.mkdir()
+    for wave, files in enumerate(waves):
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        deliveries = stream_deliveries(spark, str(folder), "csv")
+        run_through_a_stop(wave, live_fact.maintain_fact_from_csv, deliveries, master, output, ["Till Code"])
+    store = TableStore(spark, output)
+    assert rows_of(current_fact(store), "transaction_id", "revenue", "till_code") == [(2, 6, "T2")]
+    assert sorted((Path(row.file_name).name, row.reason) for row in store.read("csv_quarantine").collect()) == [
+        ("D.CSV", "too_few_fields"),
+        ("_b.csv", "hidden_file"),
+        ("c.csv", "empty_file"),
+        ("e.csv", "unclosed_quote"),
+    ]
+
+
+def test_the_fact_from_archived_csv_files_equals_that_from_the_same_rows_as_a_feed(spark, sample_dir, tmp_path):
+    files = sorted(read_rows(sample_dir, "feed_files"), key=lambda file: file["file_id"])
+    rows = [row for file in files for row in csv_rows(file["content"])]
+    as_feed = write_data_dir(tmp_path, retail_data1=rows, product_details=read_rows(sample_dir, "product_details"))
+    expected = defined_result(as_feed, "retail_cleaned").project(", ".join(FACT_COLUMNS[2:])).fetchall()
+    assert_same_rows(rows_of(queries.stream_deliveries_to_fact(spark, sample_dir), *FACT_COLUMNS[2:]), expected)

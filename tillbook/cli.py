@@ -6,16 +6,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import catalog
-from tillbook.cleaning.fact import CleaningOptions
+from tillbook.cleaning.fact import CleaningOptions, clean_sales
 from tillbook.cleaning.master import product_lookup
 from tillbook.cleaning.rejects import quarantine
 from tillbook.functions.dates import DATE_LAYOUTS, midnight
 from tillbook.functions.labels import CATEGORY_ALIASES
-from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension
+from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension, star_schema
 from tillbook.reporting.kpis import as_cards
 from tillbook.schema import FEED_NAMES, MASTER_NAME
 from tillbook.session import build_session
@@ -37,6 +37,10 @@ _ARGUMENTS = {
     "--run-id": {"help": "name of this run; give it again to resume after a stop"},
     "--quarantine": {"required": True, "metavar": "DIR", "help": "folder for what is turned away"},
     "--extra-columns": {"nargs": "+", "default": (), "metavar": "NAME", "help": "further columns to pass through"},
+    "--optional-columns": {"nargs": "+", "default": (), "metavar": "NAME", "help": "columns that a file may lack"},
+    "--no-dashboard": {"action": "store_true", "help": "do not also copy the outputs to <output>/dashboard/"},
+    "--source": {"required": True, "metavar": "TABLE", "help": "the feed whose deliveries are faulty"},
+    "--period": {"required": True, "nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "DAY_AFTER")},
     "--text-ids": {"action": "store_true", "help": "keep ids as text instead of reading them as numbers"},
     "--success-first": {"action": "store_true", "help": "let a successful report of a sale beat all others"},
     "--free-form-dates": {"action": "store_true", "help": "also recover dates that are in no listed layout"},
@@ -48,20 +52,23 @@ _ARGUMENTS = {
         "metavar": ("SPELLING", "CATEGORY"),
         "help": "a further spelling of a category; may be repeated",
     },
-    "--load-no": {"required": True, "type": int, "help": "ascending number of this load; a repeated one is skipped"},
+    "--load-no": {"required": True, "type": int, "help": "number of this load; a repeated one is skipped"},
     "--since": {"type": date.fromisoformat, "metavar": "DAY", "help": "day of the last refresh; without it, rebuild"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'; without it, catch up and stop"},
     "--save": {"metavar": "DIR", "help": "write the result to this new Parquet folder instead of showing it"},
     "name": {"help": "a name from 'tillbook list'"},
 }
 _CLEANING = ("--success-first", "--free-form-dates", "--date-layouts", "--category-alias")
+_RUN = ("--output", "--run-id", "--no-dashboard", "--text-ids", *_CLEANING)
+_FEED_STREAM = ("--data", "--output", "--feeds", "--optional-columns", "--every")
+_LIVE_VIEWS = (live_fact.DAILY_REVENUE, live_fact.LEADING_CUSTOMERS)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean stored feeds and publish the fact and the KPI tables as CSV."""
     inputs = read_inputs(spark, args.data, args.feeds, args.text_ids)
     batch_run.run_batch(inputs, args.output, _options(args), args.run_id)
-    _log_headline_figures(spark, args.output)
+    _finish_run(spark, args)
 
 
 def run_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,16 +77,16 @@ def run_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     batch_run.run_workbook_batch(
         deliveries, args.output, _options(args), args.run_id, args.extra_columns, args.text_ids
     )
-    _log_headline_figures(spark, args.output)
+    _finish_run(spark, args)
 
 
 def run_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean delivered CSV files against the stored master and publish the fact and the KPI tables as CSV."""
     deliveries, master = read_deliveries(spark, args.input, "csv"), read_table(spark, args.data, MASTER_NAME)
     batch_run.run_csv_batch(
-        deliveries, master, args.output, args.quarantine, _options(args), args.run_id, args.text_ids
+        deliveries, master, args.output, args.quarantine, _options(args), args.run_id, args.text_ids, args.extra_columns
     )
-    _log_headline_figures(spark, args.output)
+    _finish_run(spark, args)
 
 
 def outputs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,16 +109,31 @@ def rejects(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn delivered CSV files into a new Parquet feed, and quarantine what is malformed."""
-    ingest_csv(read_deliveries(spark, args.input, "csv"), args.quarantine, args.text_ids).write.parquet(args.output)
+    deliveries = read_deliveries(spark, args.input, "csv")
+    ingest_csv(deliveries, args.quarantine, args.text_ids, args.extra_columns).write.parquet(args.output)
 
 
 def merge_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of feed rows into a stored fact."""
     inputs, store = read_inputs(spark, args.data, args.feeds), TableStore(spark, args.output)
-    fact_ledger.merge_load(store, args.load_no, inputs.sales, product_lookup(inputs.master), _options(args))
+    if not fact_ledger.merge_load(store, args.load_no, inputs.sales, product_lookup(inputs.master), _options(args)):
+        log.warning("Load %d is already in the fact; nothing was merged", args.load_no)
     fact_ledger.compact_ledger(store)
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one feed's deliveries of a period out of a stored fact, and restore the sales that they displaced."""
+    inputs, store = read_inputs(spark, args.data, args.feeds), TableStore(spark, args.output)
+    deliveries, products = (args.source, *args.period), product_lookup(inputs.master)
+    fact_ledger.withdraw_deliveries(store, deliveries, inputs.sales, products, _options(args))
+
+
+def build_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the fact as a sales table with customer, product and calendar dimensions."""
+    fact = clean_sales(read_inputs(spark, args.data, args.feeds, args.text_ids), _options(args))
+    star_schema.publish_star_schema(TableStore(spark, args.output), fact)
+
+
 def merge_products(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge master rows into a stored product dimension."""
     product_dimension.upsert_products(TableStore(spark, args.output), read_master(spark, args.data))
@@ -131,24 +153,32 @@ def refresh_monthly(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load workbooks into a raw table as they land."""
-    ingest.ingest_workbooks(stream_deliveries(spark, args.input, "xlsx"), args.output, args.every).awaitTermination()
+    deliveries = stream_deliveries(spark, args.input, "xlsx")
+    ingest.ingest_workbooks(deliveries, args.output, args.every, args.extra_columns).awaitTermination()
+
+
+def stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the fact, daily revenue and the top customers current as CSV files land."""
+    deliveries, master = stream_deliveries(spark, args.input, "csv"), read_master(spark, args.data)
+    live_fact.maintain_fact_from_csv(
+        deliveries, master, args.output, args.extra_columns, _LIVE_VIEWS, _options(args), args.every
+    ).awaitTermination()
 
 
 def stream_distinct(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pass on each distinct feed row once."""
-    ingest.pass_distinct_sales(stream_sales(spark, _feed_paths(args)), args.output, args.every).awaitTermination()
+    ingest.pass_distinct_sales(_feed_stream(spark, args), args.output, args.every).awaitTermination()
 
 
 def stream_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the fact, daily revenue and the top customers current as feed files land."""
-    sales, master = stream_sales(spark, _feed_paths(args)), read_master(spark, args.data)
-    views = (live_fact.DAILY_REVENUE, live_fact.LEADING_CUSTOMERS)
-    live_fact.maintain_fact(sales, master, args.output, views, _options(args), args.every).awaitTermination()
+    sales, master = _feed_stream(spark, args), read_master(spark, args.data)
+    live_fact.maintain_fact(sales, master, args.output, _LIVE_VIEWS, _options(args), args.every).awaitTermination()
 
 
 def stream_faults(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep each feed's weekly fault counts current."""
-    monitors.monitor_quality(stream_sales(spark, _feed_paths(args)), args.output, every=args.every).awaitTermination()
+    monitors.monitor_quality(_feed_stream(spark, args), args.output, every=args.every).awaitTermination()
 
 
 def stream_matches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,7 +186,7 @@ def stream_matches(spark: SparkSession, args: argparse.Namespace) -> None:
     if len(args.feeds) != 2:
         raise SystemExit("Matching needs exactly two feeds")
     first, second = args.feeds
-    sales = stream_sales(spark, _feed_paths(args))
+    sales = _feed_stream(spark, args)
     monitors.match_across_feeds(sales, first, second, args.output, every=args.every).awaitTermination()
 
 
@@ -173,21 +203,24 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, ...]] = {
-    run: ("--data", "--output", "--feeds", "--run-id", "--text-ids", *_CLEANING),
-    run_workbooks: ("--input", "--output", "--extra-columns", "--run-id", "--text-ids", *_CLEANING),
-    run_csv: ("--input", "--data", "--output", "--quarantine", "--run-id", "--text-ids", *_CLEANING),
+    run: ("--data", "--feeds", *_RUN),
+    run_workbooks: ("--input", "--extra-columns", *_RUN),
+    run_csv: ("--input", "--data", "--quarantine", "--extra-columns", *_RUN),
     outputs: ("--output",),
     superseded: ("--output",),
     rejects: ("--data", "--quarantine", "--feeds", "--text-ids", *_CLEANING),
-    load_csv: ("--input", "--output", "--quarantine", "--text-ids"),
+    load_csv: ("--input", "--output", "--quarantine", "--extra-columns", "--text-ids"),
     merge_load: ("--data", "--output", "--load-no", "--feeds", *_CLEANING),
+    withdraw: ("--data", "--output", "--source", "--period", "--feeds", *_CLEANING),
+    build_model: ("--data", "--output", "--feeds", "--text-ids", *_CLEANING),
     merge_products: ("--data", "--output"),
     refresh_monthly: ("--data", "--output", "--since", "--feeds", *_CLEANING),
-    stream_workbooks: ("--input", "--output", "--every"),
-    stream_distinct: ("--data", "--output", "--feeds", "--every"),
-    stream_fact: ("--data", "--output", "--feeds", "--every", *_CLEANING),
-    stream_faults: ("--data", "--output", "--feeds", "--every"),
-    stream_matches: ("--data", "--output", "--feeds", "--every"),
+    stream_workbooks: ("--input", "--output", "--extra-columns", "--every"),
+    stream_csv: ("--input", "--data", "--output", "--extra-columns", "--every", *_CLEANING),
+    stream_distinct: (*_FEED_STREAM, "--extra-columns"),
+    stream_fact: (*_FEED_STREAM, "--extra-columns", *_CLEANING),
+    stream_faults: _FEED_STREAM,
+    stream_matches: _FEED_STREAM,
     query: ("name", "--data", "--save"),
 }
 
@@ -202,14 +235,19 @@ def _options(args: argparse.Namespace) -> CleaningOptions:
     )
 
 
-def _log_headline_figures(spark: SparkSession, output_folder: str) -> None:
-    cards = as_cards(ExportFolder(spark, output_folder).read()["kpi_summary"]).first()
+def _finish_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    exports = ExportFolder(spark, args.output)
+    if not args.no_dashboard:
+        batch_run.refresh_dashboard(exports)
+    cards = as_cards(exports.read()["kpi_summary"]).first()
     for name, figure in cards.asDict().items():
         log.info("%s: %s", name, figure)
 
 
-def _feed_paths(args: argparse.Namespace) -> dict[str, str]:
-    return {name: table_path(args.data, name) for name in args.feeds}
+def _feed_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    paths = {name: table_path(args.data, name) for name in args.feeds}
+    extras = getattr(args, "extra_columns", ())
+    return stream_sales(spark, paths, extra_columns=extras, optional_columns=args.optional_columns)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,7 +1,7 @@
 """The batch job: clean the feeds, then publish the fact and the ten KPI tables as CSV."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,15 +14,15 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.reporting.kpis import KPI_INPUT_COLUMNS, KPI_TABLES, kpi_tables
-from tillbook.sources.csv_feeds import ingest_csv
+from tillbook.sources.csv_feeds import CSV_SOURCE, ingest_csv
 from tillbook.sources.feeds import RawInputs, data_columns
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
-from tillbook.storage.csv_exports import ExportFolder, ExportRun
+from tillbook.storage.csv_exports import CSV_DIALECT, DASHBOARD_FOLDER, ExportFolder, ExportRun
 
 log = logging.getLogger(__name__)
 
 FACT_OUTPUT = "retail_cleaned"
-CSV_SOURCE = "csv_files"
+_CLEANING = "cleaning"
 
 
 def run_batch(
@@ -35,9 +35,7 @@ def run_batch(
     """
     spark = inputs.sales.sparkSession
     run = ExportFolder(spark, output_folder).run(run_id)
-    assessed, loaded = side_by_side(
-        spark, lambda: assess_once(run, inputs, options), lambda: run.keep("input_counts", audit.input_terms(inputs))
-    )
+    assessed, loaded = assess_once(run, inputs, options)
     metrics, _ = side_by_side(
         spark,
         lambda: run.keep("audit", audit.add_up(loaded, audit.outcome_terms(assessed))),
@@ -75,19 +73,34 @@ def run_csv_batch(
     options: CleaningOptions = DEFAULT_OPTIONS,
     run_id: str | None = None,
     text_ids: bool = False,
+    extra_columns: Sequence[str] = (),
 ) -> dict[str, int]:
     """:func:`run_batch` over CSV deliveries, which bring no product master of their own.
 
     Malformed records are quarantined as they came, contacts included, so keep that folder apart from the outputs.
     """
     with scratch_scope():
-        feeds = {CSV_SOURCE: stage(ingest_csv(deliveries, quarantine_folder, text_ids))}
+        feeds = {CSV_SOURCE: stage(ingest_csv(deliveries, quarantine_folder, text_ids, extra_columns))}
         return run_batch(RawInputs.of(feeds, master, text_ids), output_folder, options, run_id)
 
 
-def assess_once(run: ExportRun, inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Clean the feeds into a masked Parquet table of the run, from which each output reads only its columns."""
-    return run.keep("assessed_sales", assess_sales(inputs, options))
+def assess_once(
+    run: ExportRun, inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Clean the feeds into a masked Parquet table of the run, and count them for the audit.
+
+    Each output reads only its columns of that table. The two are kept as one, so an audit never mixes two inputs.
+    """
+    kept = run.keep_together(
+        _CLEANING, lambda: {"assessed_sales": assess_sales(inputs, options), "input_counts": audit.input_terms(inputs)}
+    )
+    return kept["assessed_sales"], kept["input_counts"]
+
+
+def refresh_dashboard(exports: ExportFolder) -> None:
+    """Put the outputs of the latest complete run at ``dashboard/<output>.csv``, where a BI tool always finds them."""
+    run = exports.run_of(FACT_OUTPUT)
+    exports.show_on_dashboard(run, batch_outputs(run.kept_together(_CLEANING)["assessed_sales"]))
 
 
 def batch_outputs(assessed: DataFrame) -> dict[str, DataFrame]:
@@ -109,6 +122,18 @@ def export_kpis(fact: DataFrame, exports: ExportFolder) -> None:
 
 def control_totals(exports: ExportFolder) -> DataFrame:
     """The header, the number of records and the summed revenue of each published output, read from its files."""
+    return _totals(exports.read())
+
+
+def dashboard_totals(exports: ExportFolder) -> DataFrame:
+    """:func:`control_totals` as a plain CSV reader finds them at each output's fixed ``location``."""
+    reader = exports.folder.spark.read.options(**CSV_DIALECT, multiLine="true")
+    folder = exports.folder / DASHBOARD_FOLDER
+    totals = _totals({name: reader.csv((folder / f"{name}.csv").path) for name in (FACT_OUTPUT, *KPI_TABLES)})
+    return totals.selectExpr("output_name", "output_name || '.csv' AS location", "header", "row_count", "revenue")
+
+
+def _totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
     totals = (
         records.agg(
             F.lit(name).alias("output_name"),
@@ -116,7 +141,7 @@ def control_totals(exports: ExportFolder) -> DataFrame:
             F.count("*").alias("row_count"),
             sum_or_zero(KPI_TABLES[name].revenue_column if name in KPI_TABLES else "revenue").alias("revenue"),
         )
-        for name, records in exports.read().items()
+        for name, records in outputs.items()
     )
     return reduce(DataFrame.union, totals)
 

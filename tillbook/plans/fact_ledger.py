@@ -1,72 +1,49 @@
-"""The cleaned fact as a stored table that is kept current load by load.
+"""The cleaned fact as a :mod:`ledger <tillbook.plans.ledger>`: loads are merged in, and faulty deliveries withdrawn."""
 
-A report that takes the lead for its sale is inserted into the ledger, and the report that it displaces is listed
-as deleted. So a load writes only what it changes, even when its late rows reach into every past month; readers
-leave the deleted rows out, and compaction removes them for good. Leading reports that fail a cleaning rule are
-inserted too, marked as not ``valid``: they are no part of the fact, but they must still keep out weaker reports
-that arrive later.
-
-All reports of a sale share their raw date, so the ledger is partitioned by sale month. A load scans the months
-that it touches, and a large master, through Bloom filters. It shuffles its own rows with their rivals and products,
-not the history.
-"""
-
-from functools import partial, reduce
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.dedup import decisive_reports, prevailing_first
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, is_valid, repair_sales
 from tillbook.cleaning.master import REPAIR_FLAGS, attach_listing
-from tillbook.cleaning.steps import normalize_dates
-from tillbook.functions.dates import month_key
-from tillbook.operators.joins import fits_broadcast, null_safe_join, possible_matches
-from tillbook.operators.ranking import first_per_group
+from tillbook.functions.dates import midnight
+from tillbook.operators.joins import filter_by_keys, fits_broadcast
+from tillbook.operators.ranking import Contest
 from tillbook.operators.staging import scratch_scope, stage
-from tillbook.schema import ID_COLUMNS
-from tillbook.sources.feeds import source_order
-from tillbook.storage.table_store import Snapshot, TableStore, Update, partitions_of
+from tillbook.plans.ledger import MAX_FOLDERS_PER_MONTH, RAW_SALE_KEY, Ledger
+from tillbook.schema import LEDGER_COLUMNS, SALE_KEY
+from tillbook.storage.table_store import Snapshot, TableStore, Update
 
 LEDGER_TABLE = "fact_ledger"
-# The deleted rows that are still in the ledger's files, and those that compaction has taken out.
 DELETED_TABLE = "fact_deleted"
-PURGED_TABLE = "fact_purged"
-
-MAX_FOLDERS_PER_MONTH = 128
-
-_SALE_KEY = (*ID_COLUMNS, "quantity", "raw_date")
-_BOOKKEEPING = ("load_no", "raw_date", "valid")
+WITHDRAWALS_TABLE = "withdrawn_deliveries"
+FACT = Ledger(LEDGER_TABLE, DELETED_TABLE, "fact_purged", ("customer_name", "category", "transaction_date", "revenue"))
 
-# Enough of a report to rank it against others, to name it in the change log, and to add it to running totals.
-_ESSENTIALS = (
-    "load_no",
-    "valid",
-    "source",
-    *_SALE_KEY,
-    "payment_status",
-    "customer_name",
-    "category",
-    "transaction_date",
-    "revenue",
-)
+# A source, and the first day of some of its deliveries and the day after the last.
+Deliveries = tuple[str, date, date]
 
 
 def merge_load(
     store: TableStore, load_no: int, sales: DataFrame, products: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS
-) -> None:
-    """Merge raw ``sales`` into the fact as one atomic step. Load numbers must ascend.
+) -> bool:
+    """Merge raw ``sales`` into the fact as one atomic step, and say whether the load was new.
 
-    A load that is already in is skipped. Its rows may also come again under a new number: they outrank nothing.
+    Loads may come in any order. One whose number is already in is skipped. Its rows may also come again under a new
+    number: they outrank nothing.
     """
-    if not store.has_load(load_no):
-        with scratch_scope(), store.update(load_no) as update:
-            enter_load(update, load_no, sales, products, options)
+    if store.has_load(load_no):
+        return False
+    with scratch_scope(), store.update(load_no) as update:
+        enter_load(update, load_no, sales, products, options)
+    return True
 
 
 def enter_load(
     update: Update,
-    load_no: int,
+    load_no: int | None,
     sales: DataFrame,
     products: DataFrame,
     options: CleaningOptions = DEFAULT_OPTIONS,
@@ -76,103 +53,67 @@ def enter_load(
 
     :param totals_only: keep just the columns that running totals need, for a ledger that nobody reads as a fact.
     """
-    reports = decisive_reports(sales).withColumns({"load_no": F.lit(load_no), "raw_date": F.col("transaction_date")})
-    # The load number comes last, so that a stored report beats a replay of itself.
-    order = [*prevailing_first(sales, options.success_first), F.col("load_no")]
-    best_reports = partial(first_per_group, groups=_SALE_KEY, order=order)
-    sold_products = products if fits_broadcast(products) else stage(possible_matches(products, reports, ["product_id"]))
-
-    def insert_leaders(contest: DataFrame) -> DataFrame:
-        leaders = attach_listing(contest, sold_products, best_reports).where("_arrived").drop("_arrived")
-        entries = repair_sales(leaders, options).withColumn("valid", is_valid())
-        kept = _essentials(entries) if totals_only else entries.drop(*REPAIR_FLAGS)
-        return _essentials(update.append(LEDGER_TABLE, kept, _sale_month()))
-
-    arrived = reports.withColumn("_arrived", F.lit(True))
-    if LEDGER_TABLE not in update:
-        return _as_inserts(insert_leaders(arrived))
-    # A lead only ever passes to a better report, so the best stored report of a sale is the one that holds it.
-    holders = best_reports(_stored_rivals(update, reports, options))
-    defending = holders.select(*_SALE_KEY, "payment_status", *source_order(sales), "load_no")
-    inserted = insert_leaders(arrived.unionByName(defending, allowMissingColumns=True))
-    displaced = null_safe_join(holders, inserted.select(*_SALE_KEY), _SALE_KEY, "left_semi").where("valid")
-    deleted = update.append(DELETED_TABLE, displaced.withColumn("deleted_in", F.lit(load_no)))
-    return _as_inserts(inserted).unionByName(_as_deletes(deleted))
-
+    if withdrawals := _withdrawals(update):
+        sales = sales.where(~_delivered_in(withdrawals))
+    if not fits_broadcast(products):
+        sold = stage(sales.select("product_id").distinct())
+        products = stage(filter_by_keys(products, sold, ["product_id"]))
 
-def current_fact(store: TableStore, months: set[int] | None = None) -> DataFrame:
-    """The fact as of the last load, or only some ``months`` of it, given as numbers such as 202403."""
-    return _without_deleted(store.snapshot(), months).where("valid").drop(*_BOOKKEEPING)
+    def assess(reports: DataFrame, contest: Contest) -> DataFrame:
+        entries = repair_sales(attach_listing(reports, products, contest), options).withColumn("valid", is_valid())
+        return FACT.essentials(entries) if totals_only else entries.drop(*REPAIR_FLAGS)
 
-
-def change_log(store: TableStore) -> DataFrame:
-    """Every row that entered or left the fact, with the ``load_no`` in which it did and the kind of ``change``."""
-    tables = store.snapshot()
-    readings = [
-        (LEDGER_TABLE, _as_inserts),
-        (DELETED_TABLE, _as_deletes),
-        (PURGED_TABLE, _as_inserts),
-        (PURGED_TABLE, _as_deletes),
-    ]
-    changes = (read(tables.read(name)) for name, read in readings if name in tables or name == LEDGER_TABLE)
-    return reduce(DataFrame.unionByName, changes)
-
-
-def compact_ledger(store: TableStore, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
-    """:func:`compact_months` as a commit of its own, to be run between loads."""
-    with store.update() as update:
-        compact_months(update, max_folders)
+    return FACT.enter(update, load_no, sales, assess, options)
 
 
-def compact_months(update: Update, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
-    """Rewrite each month that more than ``max_folders`` loads have added to, in few files and without deleted rows.
+def withdraw_deliveries(
+    store: TableStore,
+    deliveries: Deliveries,
+    sales: DataFrame,
+    products: DataFrame,
+    options: CleaningOptions = DEFAULT_OPTIONS,
+) -> None:
+    """Take one source's deliveries of a period back out of the fact, in one atomic step and for good.
 
-    This changes neither the fact nor the change log.
+    Wherever a withdrawn row led its sale, the best remaining report among the raw ``sales`` takes over. The change log
+    shows all this without a ``load_no``. Repeating a withdrawal changes nothing, and later loads ignore its rows.
     """
-    months = {month for month, folders in update.segments(LEDGER_TABLE).items() if len(folders) > max_folders}
-    if not months:
-        return
-    update.replace_partitions(LEDGER_TABLE, _without_deleted(update, months), _sale_month(), months)
-    if DELETED_TABLE in update:
-        deleted, rewritten = update.read(DELETED_TABLE), _sale_month().isin(months)
-        update.append(PURGED_TABLE, deleted.where(rewritten))
-        update.replace(DELETED_TABLE, deleted.where(~rewritten))
-
-
-def _stored_rivals(tables: Snapshot, reports: DataFrame, options: CleaningOptions) -> DataFrame:
-    """All stored reports of the sales that ``reports`` are about, and of some other sales."""
-    everything = _essentials(tables.read(LEDGER_TABLE))
-    if fits_broadcast(everything):
-        return everything
-    dated = normalize_dates(reports, options.date_layouts, options.free_form_dates)
-    stored = _essentials(tables.read(LEDGER_TABLE, partitions_of(dated, _sale_month())))
-    sale_day = F.zeroifnull(F.unix_date(F.col("transaction_date").cast("date")))
-    return stage(possible_matches(stored, dated, _SALE_KEY, section=sale_day))
-
+    with scratch_scope(), store.update() as update:
+        earlier = _withdrawals(update)
+        if deliveries in earlier:
+            return
+        periods = sales.sparkSession.createDataFrame([*earlier, deliveries], "source string, start date, end date")
+        update.replace(WITHDRAWALS_TABLE, periods.coalesce(1))
+        withdrawn = stage(FACT.essentials(FACT.current(update).where(_delivered_in([deliveries]))))
+        FACT.delete(update, None, withdrawn)
+        vacant = withdrawn.select(*RAW_SALE_KEY).toDF(*SALE_KEY)
+        enter_load(update, None, stage(filter_by_keys(sales, vacant, SALE_KEY)), products, options)
 
-def _without_deleted(tables: Snapshot, months: set[int] | None) -> DataFrame:
-    entries = tables.read(LEDGER_TABLE, months)
-    if DELETED_TABLE not in tables:
-        return entries
-    entry_id = ["load_no", *source_order(entries)]
-    return null_safe_join(entries, tables.read(DELETED_TABLE).select(*entry_id), entry_id, "left_anti")
 
-
-def _essentials(entries: DataFrame) -> DataFrame:
-    return entries.select(*_ESSENTIALS, *source_order(entries))
+def current_fact(store: TableStore, months: set[int] | None = None) -> DataFrame:
+    """The fact as of the last load, or only some ``months`` of it, given as numbers such as 202403."""
+    return FACT.current(store.snapshot(), months).where("valid").drop(*LEDGER_COLUMNS)
 
 
-def _as_inserts(entries: DataFrame) -> DataFrame:
-    return _changes(entries, "insert")
+def change_log(store: TableStore) -> DataFrame:
+    """Every row that entered or left the fact, with the ``load_no`` in which it did and the kind of ``change``."""
+    return FACT.changes(store.snapshot())
 
 
-def _as_deletes(deleted: DataFrame) -> DataFrame:
-    return _changes(deleted.withColumn("load_no", F.col("deleted_in")), "delete")
+def compact_ledger(store: TableStore, max_folders: int = MAX_FOLDERS_PER_MONTH) -> None:
+    """Compact the months with more than ``max_folders`` folders in a commit of its own, to be run between loads."""
+    with store.update() as update:
+        FACT.compact(update, max_folders)
 
 
-def _changes(entries: DataFrame, change: str) -> DataFrame:
-    return _essentials(entries).where("valid").withColumn("change", F.lit(change)).drop("valid", "raw_date")
+def _withdrawals(tables: Snapshot) -> list[Deliveries]:
+    """There is one for each time that somebody withdrew deliveries."""
+    return list(map(tuple, tables.read(WITHDRAWALS_TABLE).collect())) if WITHDRAWALS_TABLE in tables else []
 
 
-def _sale_month() -> Column:
-    return month_key(F.col("transaction_date"))
+def _delivered_in(periods: list[Deliveries]) -> Column:
+    within = (
+        (F.col("source") == source) & (F.col("loaded_at") >= midnight(start)) & (F.col("loaded_at") < midnight(end))
+        for source, start, end in periods
+    )
+    return reduce(or_, within).eqNullSafe(True)

@@ -1,27 +1,44 @@
-"""The monthly revenue KPI as a stored table, refreshed only in the months that new deliveries can affect."""
+"""The monthly revenue KPI as a stored table, refreshed from the new deliveries alone.
+
+New rows are merged into a slim :mod:`ledger <tillbook.plans.ledger>` of sales, whose inserts and deletes adjust stored
+monthly totals. Sales that rely on the master's price are totalled per product at a price of 1. A new list price then
+restates months from those totals, without reading a single sale.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, clean_sales
-from tillbook.cleaning.steps import normalize_dates
-from tillbook.functions.dates import month_key
-from tillbook.functions.money import comparable
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.staging import stage
+from tillbook.cleaning import steps
+from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions, is_valid
+from tillbook.functions.dates import month_key, month_name
+from tillbook.operators.joins import filter_by_keys, lookup_join
+from tillbook.operators.ranking import Contest, first_per_group
+from tillbook.operators.staging import scratch_scope
+from tillbook.plans.ledger import Ledger
+from tillbook.plans.product_dimension import enter_products
+from tillbook.plans.running_totals import merge_changes, read_totals
 from tillbook.sources.feeds import RawInputs
-from tillbook.storage.table_store import TableStore, partitions_of
+from tillbook.storage.keyed_table import KeyedTable
+from tillbook.storage.table_store import Snapshot, TableStore, Update, partitions_of
 
 MONTHLY_TABLE = "monthly_revenue"
+SALES = Ledger("monthly_sales", "monthly_deleted", "monthly_purged", ("transaction_date", "at_list_price", "revenue"))
+# A line is a month and, for sales at the list price, a product.
+TOTALS = KeyedTable("monthly_totals", "monthly_total_changes", ["line"])
+PRICES = KeyedTable("monthly_prices", "monthly_price_changes", ["product_id"])
 
 # A month whose revenue moves by no more than this, with the same number of rows, does not count as restated.
 MATERIAL_CHANGE = 0.001
 
 
 def publish_monthly_kpi(store: TableStore, inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> None:
-    """Build the stored table from scratch."""
-    with store.update() as update:
-        update.replace(MONTHLY_TABLE, _monthly_totals(clean_sales(inputs, options)))
+    """Build the stored table, and those that later refreshes work from, from scratch."""
+    with scratch_scope(), store.update() as update:
+        for table in (MONTHLY_TABLE, *SALES.tables, *TOTALS.tables, *PRICES.tables):
+            update.forget(table)
+        _merge(update, inputs, options)
 
 
 def refresh_monthly_kpi(
@@ -29,56 +46,70 @@ def refresh_monthly_kpi(
 ) -> DataFrame:
     """Bring the stored table up to date, and return each month's figures before and after with its ``status``.
 
-    :param inputs: all rows, old and new.
-    :param is_new: picks the sales and master rows that arrived since the table was last written.
+    :param is_new: picks the sales and master rows that arrived since the table was last written. No others are read,
+        and it does no harm if it picks some that are already in.
     """
-    months = _affected_months(inputs, is_new, options)
-    dated = normalize_dates(inputs.sales, options.date_layouts, options.free_form_dates, into="_sold_at")
-    # All reports of a sale share their raw date, so choosing months before deduplication changes no outcome.
-    sales = dated.where(month_key(F.col("_sold_at")).isin(months)).drop("_sold_at")
-    recomputed = _monthly_totals(clean_sales(RawInputs(sales, inputs.master, inputs.sources), options))
-    with store.update() as update:
+    with scratch_scope(), store.update() as update:
         before = update.read(MONTHLY_TABLE)
-        untouched = before.where(~month_key(F.make_date("year", "month", F.lit(1))).isin(months))
-        after = stage(untouched.unionByName(recomputed))
-        report = _compare(before, after)
-        if not report.where(_rows_changed() | (comparable(_revenue_change()) != 0)).isEmpty():
-            update.replace(MONTHLY_TABLE, after)
-    return report
-
-
-def _affected_months(inputs: RawInputs, is_new: Column, options: CleaningOptions) -> list[int]:
-    """The months of new sales, and of old ones that take their price from a product with a new master row."""
-    unpriced = inputs.sales.where(~is_new & F.col("price").isNull())
-    changed_products = inputs.master.where(is_new).select("product_id").distinct()
-    repriced = lookup_join(unpriced, changed_products, ["product_id"], "left_semi", spread_by=["row_no"])
-    raw_dates = inputs.sales.where(is_new).select("transaction_date").union(repriced.select("transaction_date"))
-    dates = normalize_dates(raw_dates, options.date_layouts, options.free_form_dates)
-    return sorted(partitions_of(dates.dropna(), month_key(F.col("transaction_date"))))
-
-
-def _monthly_totals(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("year", "month", "month_name").agg(
-        F.sum("revenue").alias("total_revenue"), F.count("*").alias("sale_rows")
+        _merge(update, inputs.where(is_new), options)
+        return _compare(before, update.read(MONTHLY_TABLE))
+
+
+def _merge(update: Update, arrivals: RawInputs, options: CleaningOptions) -> None:
+    changes = SALES.enter(update, None, arrivals.sales, partial(_assess, options=options), options)
+    product = F.when(F.col("at_list_price"), F.col("product_id"))
+    line = F.struct(month_key(F.col("transaction_date")).alias("month_key"), product.alias("product_id"))
+    changed_lines = merge_changes(update, TOTALS, changes.withColumn("line", line)).select("line.*")
+    repriced = enter_products(update, PRICES, arrivals.master).where("repriced")
+    SALES.compact(update)
+
+    totals = read_totals(update, TOTALS).select("*", "line.*")
+    if MONTHLY_TABLE not in update:
+        update.replace(MONTHLY_TABLE, _priced_months(update, totals))
+        return
+    repriced_lines = filter_by_keys(totals, repriced, ["product_id"]).select("line.*")
+    if months := partitions_of(changed_lines.union(repriced_lines), F.col("month_key")):
+        untouched = update.read(MONTHLY_TABLE).where(~(F.col("year") * 100 + F.col("month")).isin(months))
+        recomputed = _priced_months(update, totals.where(F.col("month_key").isin(months)))
+        update.replace(MONTHLY_TABLE, untouched.unionByName(recomputed))
+
+
+def _assess(reports: DataFrame, contest: Contest, options: CleaningOptions) -> DataFrame:
+    at_list_price = F.col("price").isNull() & F.col("product_id").isNotNull()
+    return (
+        first_per_group(reports, *contest)
+        .withColumns({"at_list_price": at_list_price, "price": F.when(at_list_price, 1.0).otherwise(F.col("price"))})
+        .transform(steps.normalize_dates, options.date_layouts, options.free_form_dates)
+        .transform(steps.normalize_discounts)
+        .transform(steps.add_revenue)
+        .withColumn("valid", is_valid())
+        .transform(SALES.essentials)
     )
 
 
-def _rows_changed() -> Column:
-    return F.col("old_rows") != F.col("new_rows")
-
-
-def _revenue_change() -> Column:
-    return F.abs(F.col("new_revenue") - F.col("old_revenue"))
+def _priced_months(tables: Snapshot, totals: DataFrame) -> DataFrame:
+    """Sales of a product that has no list price either are left out."""
+    prices = PRICES.read(tables).select("product_id", "price")
+    factor = F.when(F.col("product_id").isNull(), 1.0).otherwise(F.col("price"))
+    year, month = F.expr("int(month_key div 100)"), F.expr("month_key % 100")
+    return (
+        lookup_join(totals, prices, ["product_id"], spread_by=["month_key"])
+        .where(factor.isNotNull())
+        .groupBy(year.alias("year"), month.alias("month"))
+        .agg(F.sum(factor * F.col("total_revenue")).alias("total_revenue"), F.sum("sale_rows").alias("sale_rows"))
+        .withColumn("month_name", month_name(F.make_date("year", "month", F.lit(1))))
+        .select("year", "month", "month_name", "total_revenue", "sale_rows")
+    )
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr("year", "month", "total_revenue AS old_revenue", "sale_rows AS old_rows")
     new = after.selectExpr("year", "month", "total_revenue AS new_revenue", "sale_rows AS new_rows")
-    restated = _rows_changed() | (_revenue_change() > MATERIAL_CHANGE)
+    moved = F.abs(F.col("new_revenue") - F.col("old_revenue")) > MATERIAL_CHANGE
     status = (
         F.when(F.col("old_rows") == 0, "new")
         .when(F.col("new_rows") == 0, "removed")
-        .when(restated, "restated")
+        .when((F.col("old_rows") != F.col("new_rows")) | moved, "restated")
         .otherwise("unchanged")
     )
     return (

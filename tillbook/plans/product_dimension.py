@@ -1,24 +1,17 @@
-"""The product dimension as a stored table, into which new master rows are merged.
-
-Changes fall on products all over the catalogue, so no partitioning could confine a rewrite to a few files. Instead
-the changed entries lie in a small table of their own, which overrides the large one until it is worth folding in.
-"""
+"""The product dimension as a stored table, into which new master rows are merged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.master import product_lookup
-from tillbook.operators.joins import size_in_bytes
 from tillbook.operators.staging import stage
 from tillbook.schema import PRODUCT_VALUES
 from tillbook.sources.feeds import source_order
-from tillbook.storage.table_store import Snapshot, TableStore, Update
+from tillbook.storage.keyed_table import MAX_CHANGES_SHARE, KeyedTable
+from tillbook.storage.table_store import TableStore, Update
 
 DIMENSION_TABLE = "products"
-CHANGES_TABLE = "product_changes"
-
-# The changes are folded in once they are larger than this share of the dimension.
-MAX_CHANGES_SHARE = 0.1
+DIMENSION = KeyedTable(DIMENSION_TABLE, "product_changes", ["product_id"])
 
 
 def upsert_products(store: TableStore, master_rows: DataFrame, max_share: float = MAX_CHANGES_SHARE) -> DataFrame:
@@ -27,52 +20,38 @@ def upsert_products(store: TableStore, master_rows: DataFrame, max_share: float
     The last row in source order wins, stored or new, so rows may arrive in any order and more than once. Null
     values overwrite like any others, and nothing is deleted.
     """
-    incoming = product_lookup(master_rows)
     with store.update() as update:
-        if DIMENSION_TABLE in update:
-            winners = stage(_winners(incoming, _current(update)))
-            if not winners.isEmpty():
-                _record(update, winners.drop("action"), max_share)
-        else:
-            winners = update.replace(DIMENSION_TABLE, incoming).withColumn("action", F.lit("inserted"))
-    return winners.select("product_id", "action")
+        return enter_products(update, DIMENSION, master_rows, max_share).select("product_id", "action")
+
+
+def enter_products(
+    update: Update, dimension: KeyedTable, master_rows: DataFrame, max_share: float = MAX_CHANGES_SHARE
+) -> DataFrame:
+    """:func:`upsert_products` within a larger update. The winning entries also say whether they were ``repriced``."""
+    incoming = product_lookup(master_rows)
+    if dimension.name not in update:
+        entries = update.replace(dimension.name, incoming)
+        return entries.withColumns({"action": F.lit("inserted"), "repriced": F.isnotnull("price")})
+    winners = stage(_winners(incoming, dimension.look_up(update, incoming)))
+    if not winners.isEmpty():
+        dimension.upsert(update, winners.select(*incoming.columns), max_share)
+    return winners
 
 
 def current_products(store: TableStore) -> DataFrame:
     """One entry per product as of the last merge."""
-    return _current(store.snapshot())
+    return DIMENSION.read(store.snapshot())
 
 
 def _winners(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming entries that are new or later than the stored ones, each with its ``action``."""
+    """The incoming entries that are new or later than the stored ones."""
     position, values = F.struct(*source_order(incoming)), F.struct(*PRODUCT_VALUES)
     is_new = F.col("stored_position").isNull()
     action = F.when(is_new, "inserted").when(values != F.col("stored_values"), "updated").otherwise("unchanged")
-    rivals = stored.join(incoming, "product_id", "left_semi").select(
-        "product_id", position.alias("stored_position"), values.alias("stored_values")
-    )
+    repriced = ~F.col("price").eqNullSafe(F.col("stored_values.price"))
+    rivals = stored.select("product_id", position.alias("stored_position"), values.alias("stored_values"))
     return (
         incoming.join(rivals, "product_id", "left")
         .where(is_new | (position > F.col("stored_position")))
-        .select(*incoming.columns, action.alias("action"))
+        .select(*incoming.columns, action.alias("action"), repriced.alias("repriced"))
     )
-
-
-def _record(update: Update, entries: DataFrame, max_share: float) -> None:
-    if CHANGES_TABLE in update:
-        entries = _overridden(update.read(CHANGES_TABLE), entries)
-    dimension = update.read(DIMENSION_TABLE)
-    if size_in_bytes(entries) > max_share * size_in_bytes(dimension):
-        update.replace(DIMENSION_TABLE, _overridden(dimension, entries))
-        update.forget(CHANGES_TABLE)
-    else:
-        update.replace(CHANGES_TABLE, entries)
-
-
-def _current(tables: Snapshot) -> DataFrame:
-    dimension = tables.read(DIMENSION_TABLE)
-    return _overridden(dimension, tables.read(CHANGES_TABLE)) if CHANGES_TABLE in tables else dimension
-
-
-def _overridden(entries: DataFrame, newer: DataFrame) -> DataFrame:
-    return entries.join(newer, "product_id", "left_anti").unionByName(newer)

@@ -12,8 +12,8 @@ from tillbook.cleaning.fact import assess_sales, read_fact
 from tillbook.cleaning.master import product_lookup
 from tillbook.functions.dates import midnight
 from tillbook.operators.staging import scratch_folder, stage
-from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension
-from tillbook.schema import PRODUCT_COLUMNS, ROW_ID
+from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension, star_schema
+from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, PRODUCT_COLUMNS, ROW_ID, SALE_COLUMNS
 from tillbook.sources.tables import read_csv_files, read_inputs, read_master, read_workbooks
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
 from tillbook.storage.csv_exports import ExportFolder
@@ -22,6 +22,7 @@ from tillbook.storage.table_store import TableStore
 LOAD_BOUNDARIES = (date(2023, 12, 1), date(2024, 6, 1), date(2024, 12, 1))
 DIMENSION_BUILT_ON = date(2024, 1, 1)
 LAST_PUBLISHED_ON = date(2025, 1, 1)
+FAULTY_DELIVERIES = (FEED_NAMES[0], date(2024, 11, 1), date(2024, 12, 1))
 
 
 def retail_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +80,24 @@ def batch_run_restart(
 
     batch_run.run_batch(inputs.where(_loaded_before(published_on)), folder)
     stopped = exports.run()
-    stopped.write(dict(islice(batch_run.batch_outputs(batch_run.assess_once(stopped, inputs)).items(), stop_after)))
+    assessed, _ = batch_run.assess_once(stopped, inputs)
+    stopped.write(dict(islice(batch_run.batch_outputs(assessed).items(), stop_after)))
     after_stop = seen("after_stop")
     batch_run.run_batch(inputs, folder, run_id=stopped.run_id)
     return after_stop.union(seen("after_restart"))
 
 
+def publish_dashboard_source(spark: SparkSession, data_dir: str, published_on: date = LAST_PUBLISHED_ON) -> DataFrame:
+    """Publish all rows and then the year-end state at the dashboard's fixed paths, and return what a reader finds."""
+    inputs, folder = read_inputs(spark, data_dir), scratch_folder(spark, "exports")
+    exports, seen = ExportFolder(spark, folder), []
+    for run_no, rows in enumerate((inputs, inputs.where(_loaded_before(published_on))), 1):
+        batch_run.run_batch(rows, folder)
+        batch_run.refresh_dashboard(exports)
+        seen.append(stage(batch_run.dashboard_totals(exports).select(F.lit(run_no).alias("run_no"), "*")))
+    return DataFrame.union(*seen)
+
+
 def incremental_fact_merge(
     spark: SparkSession, data_dir: str, boundaries: Sequence[date] = LOAD_BOUNDARIES
 ) -> DataFrame:
@@ -94,7 +107,30 @@ def incremental_fact_merge(
     arrived = [F.lit(False), *map(_loaded_before, boundaries), F.lit(True)]
     for load_no, (earlier, by_now) in enumerate(pairwise(arrived), 1):
         fact_ledger.merge_load(store, load_no, inputs.sales.where(by_now & ~earlier), products)
-    return fact_ledger.change_log(store).select("load_no", *ROW_ID, "change", "transaction_id", "revenue")
+    changes = fact_ledger.change_log(store)
+    return changes.select(F.col("load_no").cast("int"), *ROW_ID, "change", "transaction_id", "revenue")
+
+
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, deliveries: fact_ledger.Deliveries = FAULTY_DELIVERIES
+) -> DataFrame:
+    """Take a month of one source's deliveries out of a stored fact, and show which sales stay, leave or return."""
+    inputs, store = read_inputs(spark, data_dir), TableStore(spark, scratch_folder(spark, "fact"))
+    products = stage(product_lookup(inputs.master))
+    fact_ledger.merge_load(store, 1, inputs.sales, products)
+    fact_ledger.withdraw_deliveries(store, deliveries, inputs.sales, products)
+    columns = (*ROW_ID, "transaction_id", "transaction_date", "revenue")
+    current = fact_ledger.FACT.current(store.snapshot()).where("valid")
+    held = current.selectExpr(*columns, "if(load_no IS NULL, 'restored', 'kept') AS outcome")
+    return held.union(fact_ledger.change_log(store).where("change = 'delete'").selectExpr(*columns, "'withdrawn'"))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact as sales with customer, product and calendar dimensions, and return them joined again."""
+    store = TableStore(spark, scratch_folder(spark, "star"))
+    star_schema.publish_star_schema(store, read_fact(spark, data_dir))
+    sales = star_schema.joined_sales(store.snapshot())
+    return sales.select(*ROW_ID, *star_schema.DIMENSIONS.values(), *SALE_COLUMNS, *DERIVED_COLUMNS)
 
 
 def product_master_upsert(spark: SparkSession, data_dir: str, built_on: date = DIMENSION_BUILT_ON) -> DataFrame:

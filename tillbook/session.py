@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -15,9 +17,7 @@ RECOMMENDED_SETTINGS = {
     # Recording the call site of every column operator makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state outgrows the heap, because no row may be dropped for being late.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -2,12 +2,13 @@
 
 An export folder holds ``runs/<run id>/<output>/<attempt>/part-*.csv`` and a commit log whose newest manifest
 maps each output to its current files. Publishing a run replaces what readers see; it deletes nothing.
+Tools that cannot follow a manifest read the copy in ``dashboard/<output>.csv/``.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+DASHBOARD_FOLDER = "dashboard"
+_RUN_MARKER = "_run_id"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one file per partition, each with a header. Sorted rows keep their order across the file names."""
@@ -89,6 +93,29 @@ class ExportFolder:
             for name, entry in self._published().items()
         }
 
+    def run_of(self, output: str) -> "ExportRun":
+        """The run that wrote a published output."""
+        return self.run(self._published()[output]["run_id"])
+
+    def show_on_dashboard(self, run: "ExportRun", outputs: Mapping[str, DataFrame]) -> None:
+        """Make a run's outputs the whole content of the dashboard folder, unless they already are.
+
+        They are written aside, and two renames then swap the folders, so a reader never finds two runs mixed. The
+        earlier copy goes back to its own run's folder. After a stop at any point, calling this again completes it.
+        """
+        dashboard = self.folder / DASHBOARD_FOLDER
+        shown = self.run((dashboard / _RUN_MARKER).require("Run id").read_text()) if dashboard.exists() else None
+        if shown and shown.run_id == run.run_id:
+            return
+        name = f"{DASHBOARD_FOLDER}-{uuid.uuid4().hex[:12]}"
+        draft = run.folder / name
+        targets = {output: (draft / f"{output}.csv").path for output in outputs}
+        run_concurrently(self.folder.spark, lambda output: write_csv(outputs[output], targets[output]), outputs)
+        (draft / _RUN_MARKER).create_text(run.run_id)
+        if shown:
+            dashboard.move_to(shown.folder / name)
+        draft.move_to(dashboard)
+
     def superseded_folders(self) -> list[str]:
         """The folders of runs of which no output is current, for a retention job to expire between runs."""
         current = {entry["run_id"] for entry in self._published().values()}
@@ -127,6 +154,25 @@ class ExportRun:
         path = (self.folder / name / receipt["attempt"]).path
         return self.folder.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(path)
 
+    def keep_together(self, name: str, tables: Callable[[], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+        """:meth:`keep` for tables that must describe the same input: a restart gets all of one attempt, or none."""
+        if not self.has(name):
+            attempt, parts = uuid.uuid4().hex[:12], tables()
+            folder = self.folder / name / attempt
+            run_concurrently(folder.spark, lambda part: parts[part].write.parquet((folder / part).path), parts)
+            schemas = {part: rows.schema.jsonValue() for part, rows in parts.items()}
+            self._receipt(name).create_text(json.dumps({"format": "parquet", "attempt": attempt, "parts": schemas}))
+        return self.kept_together(name)
+
+    def kept_together(self, name: str) -> dict[str, DataFrame]:
+        """The tables that this run has kept under one name."""
+        receipt = json.loads(self._receipt(name).read_text())
+        folder = self.folder / name / receipt["attempt"]
+        return {
+            part: folder.spark.read.schema(StructType.fromJson(schema)).parquet((folder / part).path)
+            for part, schema in receipt["parts"].items()
+        }
+
     def write(self, outputs: Mapping[str, DataFrame]) -> None:
         """Write the CSV outputs that are not finished yet, side by side."""
         pending = [name for name in outputs if not self.has(name)]

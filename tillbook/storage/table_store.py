@@ -6,17 +6,20 @@ swaps those of some partitions, so its cost follows its own size rather than the
 
 import copy
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import size_in_bytes
 from tillbook.storage.commit_log import CommitLog
 from tillbook.storage.files import Location
 
 _PARTITION = "part"
 _UNPARTITIONED = "0"
+# Who numbers the loads, unless a stream does.
+_CALLER = "caller"
 
 # Stores rows under a table name and returns them as stored.
 TableWriter = Callable[[str, DataFrame], DataFrame]
@@ -32,6 +35,14 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def written_in(self, name: str) -> int:
+        """The number of the last commit that wrote to a table, or 0 if there is no such table."""
+        return self._tables.get(name, {}).get("commit_no", 0)
+
+    def bytes_written(self, name: str) -> int:
+        """An upper bound on a table's size, for which none of its files has to be listed."""
+        return self._tables[name]["bytes"]
+
     def segments(self, name: str) -> dict[int, list[str]]:
         """The folders of each partition of a table, relative to the store."""
         if name not in self:
@@ -52,8 +63,17 @@ class Snapshot:
 class Update(Snapshot):
     """A load in progress. It reads its own writes; nobody else sees them before the commit."""
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return them as stored."""
+    def __init__(self, folder: Location, tables: dict[str, dict], commit_no: int):
+        super().__init__(folder, tables)
+        self.commit_no = commit_no
+
+    def append(
+        self, name: str, rows: DataFrame, partition: Column | None = None, cluster_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows to a table, creating it or adding columns to it if need be, and return them as stored.
+
+        :param cluster_by: columns by which to group the rows within a partition, so that filters on them skip the rest.
+        """
         segment = f"{name}/{uuid.uuid4().hex}"
         target = self._folder / segment
         if partition is None:
@@ -61,29 +81,29 @@ class Update(Snapshot):
             written = {_UNPARTITIONED: segment}
         else:
             # Rebalancing merges small partitions into few files and splits large ones over several tasks.
-            placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            placed.write.partitionBy(_PARTITION).parquet(target.path)
+            placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION, *cluster_by)
+            placed.sortWithinPartitions(_PARTITION, *cluster_by).write.partitionBy(_PARTITION).parquet(target.path)
             written = {child.split("=")[1]: f"{segment}/{child}" for child in target.names() if "=" in child}
-        table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "segments": {}})
+        table = self._tables.setdefault(name, {"schema": StructType().jsonValue(), "segments": {}})
+        known = {field["name"] for field in table["schema"]["fields"]}
+        table["schema"]["fields"] += [field.jsonValue() for field in rows.schema if field.name not in known]
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+        table.update(commit_no=self.commit_no, bytes=table.get("bytes", 0) + size_in_bytes(stored))
         for key, path in written.items():
             table["segments"].setdefault(key, []).append(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(target.path).drop(_PARTITION)
+        return stored.drop(_PARTITION)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.forget(name)
         return self.append(name, rows)
 
-    def forget(self, name: str) -> None:
-        """Leave a table, if there is one, out of the commit. Its files stay for readers of earlier commits."""
-        self._tables.pop(name, None)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition: Column, replaced: Collection[int]) -> None:
-        """Make ``rows`` the content of the ``replaced`` partitions. One that gets no rows disappears."""
-        if name in self:
-            for key in replaced:
-                self._tables[name]["segments"].pop(str(key), None)
-        self.append(name, rows, partition)
+    def forget(self, name: str, partitions: Collection[int] | None = None) -> None:
+        """Leave a table, or some of its partitions, out of the commit. The files stay for readers of earlier ones."""
+        if partitions is None:
+            self._tables.pop(name, None)
+        for key in partitions or ():
+            self._tables[name]["segments"].pop(str(key), None)
 
 
 class TableStore:
@@ -105,20 +125,24 @@ class TableStore:
         with self.update() as update:
             return update.replace(name, rows)
 
-    def has_load(self, load_no: int) -> bool:
-        """Whether this load or a later one is committed, so that a replay of it must be skipped."""
-        last = self._log.latest().manifest.get("load_no")
-        return last is not None and load_no <= last
+    def has_load(self, load_no: int, writer: str = _CALLER) -> bool:
+        """Whether this very load is committed, so that a replay of it must be skipped."""
+        runs = self._log.latest().manifest.get("loads", {}).get(writer, [])
+        return any(first <= load_no <= last for first, last in runs)
 
     @contextmanager
-    def update(self, load_no: int | None = None) -> Iterator[Update]:
-        """Commit everything written in the block at once, or nothing if the block fails."""
+    def update(self, load_no: int | None = None, writer: str = _CALLER) -> Iterator[Update]:
+        """Commit everything written in the block at once, or nothing if the block fails.
+
+        :param writer: whose load this is. Each writer numbers its loads on its own, and in any order.
+        """
         base = self._log.latest()
-        tables = copy.deepcopy(base.manifest.get("tables", {}))
-        yield Update(self.folder, tables)
-        last_load = base.manifest.get("load_no") if load_no is None else load_no
+        tables, loads = (copy.deepcopy(base.manifest.get(part, {})) for part in ("tables", "loads"))
+        yield Update(self.folder, tables, base.number + 1)
+        if load_no is not None:
+            loads[writer] = _with_number(loads.get(writer, []), load_no)
         known_tables = sorted({*base.manifest.get("known_tables", []), *tables})
-        manifest = {"load_no": last_load, "tables": tables, "known_tables": known_tables}
+        manifest = {"loads": loads, "tables": tables, "known_tables": known_tables}
         if manifest != base.manifest:
             self._log.append(base, manifest)
 
@@ -135,6 +159,17 @@ class TableStore:
         return superseded
 
 
+def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
+    """Numbers are kept as the first and last of each unbroken run, so a stream's take no more room as it goes on."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*runs, [number, number]]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return merged
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> set[int]:
     """The partitions that rows fall in. They are periods of time, so the calendar bounds their number."""
     return {row[0] for row in rows.select(partition).distinct().collect()}

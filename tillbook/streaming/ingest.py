@@ -1,53 +1,59 @@
 """Getting raw rows in: workbooks as they land, and feeds without their exact repeats."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.digest import row_digest
-from tillbook.operators.staging import stage
-from tillbook.schema import FEED_NAMES, SALE_COLUMNS, SALE_TYPES, ddl
-from tillbook.sources.deliveries import spread
+from tillbook.schema import FEED_NAMES, SALE_TYPES, ddl, quoted
+from tillbook.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
+from tillbook.sources.feeds import data_columns, extra_names
 from tillbook.sources.workbooks import SHEET_REPORT_TABLE, load_workbooks, raw_sales
 from tillbook.storage.table_store import Update
 from tillbook.streaming.sinks import checkpointed, start_into_store
+from tillbook.streaming.sources import Landing
 
 RAW_SALES_TABLE = "raw_sales"
 _DISTINCT_SALES_FOLDER = "distinct_sales"
 
 
-def ingest_workbooks(deliveries: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def ingest_workbooks(
+    deliveries: Landing, folder: str, every: str | None = None, extra_columns: Sequence[str] = ()
+) -> StreamingQuery:
     """Append each workbook's sales to ``RAW_SALES_TABLE`` and the state of its sheets to ``SHEET_REPORT_TABLE``.
 
     The report also records which files are in, so a ``file_id`` that is delivered again is not loaded again.
     """
 
     def load(update: Update, _batch_no: int, files: DataFrame) -> None:
-        if SHEET_REPORT_TABLE in update:
-            repeated = update.read(SHEET_REPORT_TABLE).join(files.select("file_id"), "file_id", "left_semi")
-            files = files.join(stage(repeated.select("file_id")), "file_id", "left_anti")
-        chunks = load_workbooks(spread(files).dropDuplicates(["file_id"]), update.append, FEED_NAMES)
-        update.append(RAW_SALES_TABLE, raw_sales(chunks))
+        chunks = load_workbooks(deliveries.unreported(files, update, SHEET_REPORT_TABLE), update.append, FEED_NAMES)
+        update.append(RAW_SALES_TABLE, raw_sales(chunks, extra_columns))
 
-    return start_into_store(deliveries, folder, load, every)
+    return start_into_store(deliveries.files, folder, load, every)
 
 
 def pass_distinct_sales(sales: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each distinct combination of the sale columns once, however late its repeats come.
+    """Append each distinct combination of the sale columns and any extra ones once, however late its repeats come.
 
     Every row seen must be remembered for good, so the state holds only a 32-byte digest of it, and no contact
-    details. Use the RocksDB state store, as :func:`tillbook.session.build_session` does, to keep that on disk.
+    details. It is kept on disk by RocksDB, unless the session has chosen a state store.
     """
-    rows = _without_nearby_repeats(sales.select(*SALE_COLUMNS))
-    distinct = rows.withColumn("digest", row_digest(rows.schema)).dropDuplicates(["digest"]).drop("digest")
-    return checkpointed(distinct, folder, every).start(f"{folder}/{_DISTINCT_SALES_FOLDER}", "parquet")
+    rows, settings = _without_nearby_repeats(sales.select(*data_columns(sales))), sales.sparkSession.conf
+    distinct = rows.withColumn("_digest", row_digest(rows.schema)).dropDuplicates(["_digest"]).drop("_digest")
+    with ExitStack() as restore:
+        if settings.get(STATE_STORE_SETTING, None) is None:
+            settings.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
+            restore.callback(settings.unset, STATE_STORE_SETTING)
+        return checkpointed(distinct, folder, every).start(f"{folder}/{_DISTINCT_SALES_FOLDER}", "parquet")
 
 
-def read_distinct_sales(spark: SparkSession, folder: str) -> DataFrame:
+def read_distinct_sales(spark: SparkSession, folder: str, extra_columns: Sequence[str] = ()) -> DataFrame:
     """What :func:`pass_distinct_sales` has committed under ``folder``."""
-    return spark.read.schema(ddl(SALE_TYPES)).parquet(f"{folder}/{_DISTINCT_SALES_FOLDER}")
+    types = SALE_TYPES | {quoted(name): "string" for name in extra_names(extra_columns)}
+    return spark.read.schema(ddl(types)).parquet(f"{folder}/{_DISTINCT_SALES_FOLDER}")
 
 
 def _without_nearby_repeats(rows: DataFrame) -> DataFrame:

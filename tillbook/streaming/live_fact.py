@@ -9,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.cleaning.fact import DEFAULT_OPTIONS, CleaningOptions
 from tillbook.cleaning.master import product_lookup
-from tillbook.operators.grouping import aggregate_by
 from tillbook.operators.ranking import top_ranked
 from tillbook.operators.staging import stage
-from tillbook.plans.fact_ledger import compact_months, enter_load
+from tillbook.plans.fact_ledger import FACT, enter_load
+from tillbook.plans.running_totals import merge_changes, read_totals
 from tillbook.reporting.kpis import CUSTOMER_KEYS, TOP_CUSTOMERS, best_first
+from tillbook.sources.csv_feeds import CSV_SOURCE, SCHEMA_REPORT_TABLE, load_csv
+from tillbook.sources.feeds import combine_feeds
+from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.table_store import Update
-from tillbook.streaming.sinks import start_into_store
-
-# A view's increments are folded into one set of totals once this many batches have added some.
-MAX_INCREMENTS = 16
+from tillbook.streaming.sinks import BatchHandler, start_into_store
+from tillbook.streaming.sources import Landing
 
 
 class LiveView(NamedTuple):
@@ -28,13 +29,17 @@ class LiveView(NamedTuple):
     keys: tuple[str, ...]
     present: Callable[[DataFrame], DataFrame]
 
+    @property
+    def totals(self) -> KeyedTable:
+        return KeyedTable(f"{self.table}_totals", f"{self.table}_changes", self.keys)
+
 
 DAILY_REVENUE = LiveView(
     "daily_revenue",
     ("sale_day", "category"),
     lambda totals: totals.withColumnsRenamed({"sale_rows": "transactions", "total_revenue": "revenue"}),
 )
-# Totals can fall, so all customers' are kept: anyone may be next on the list.
+# Totals can fall, so all customers' are kept: anyone may be next on the list. Picking the list shuffles none of them.
 LEADING_CUSTOMERS = LiveView(
     "top_customers",
     CUSTOMER_KEYS,
@@ -53,46 +58,53 @@ def maintain_fact(
 ) -> StreamingQuery:
     """Merge a stream of raw sales into the ledger under ``folder``, and update the ``views`` in the same commit.
 
-    The master is read once, at the start. Give the same views and options for the whole life of a folder.
+    The master is read once, at the start. Give the same options for the whole life of a folder. A view that has missed
+    changes, because it is new or because another job wrote to the fact, catches up with the next batch.
 
     :param views_only: nobody will read the fact itself, so clean and store only the columns that views need.
     """
+    return start_into_store(sales, folder, _merger(master, views, options, views_only), every)
+
+
+def maintain_fact_from_csv(
+    deliveries: Landing,
+    master: DataFrame,
+    folder: str,
+    extra_columns: Sequence[str] = (),
+    views: Sequence[LiveView] = (),
+    options: CleaningOptions = DEFAULT_OPTIONS,
+    every: str | None = None,
+) -> StreamingQuery:
+    """:func:`maintain_fact` for CSV files as they land, each read by its own headings and loaded once.
+
+    The schema report and the quarantine are part of each commit. The quarantine holds malformed records as they came,
+    contacts included, so protect that table's folder like the deliveries.
+    """
+    merge = _merger(master, views, options, views_only=False)
+
+    def load(update: Update, batch_no: int, files: DataFrame) -> None:
+        records = load_csv(deliveries.unreported(files, update, SCHEMA_REPORT_TABLE), update.append, extra_columns)
+        merge(update, batch_no, combine_feeds({CSV_SOURCE: records}))
+
+    return start_into_store(deliveries.files, folder, load, every)
+
+
+def _merger(master: DataFrame, views: Sequence[LiveView], options: CleaningOptions, views_only: bool) -> BatchHandler:
     products = stage(product_lookup(master))
 
-    def merge(update: Update, batch_no: int, batch: DataFrame) -> None:
-        changes = enter_load(update, batch_no, batch, products, options, totals_only=views_only)
+    def merge(update: Update, batch_no: int, sales: DataFrame) -> None:
+        behind = [view for view in views if update.written_in(view.table) < update.written_in(FACT.entries)]
+        changes = enter_load(update, batch_no, sales, products, options, totals_only=views_only)
+        for view in behind:
+            for table in view.totals.tables:
+                update.forget(table)
         for view in views:
-            _refresh(update, view, changes)
-        compact_months(update)
+            _refresh(update, view, FACT.changes(update) if view in behind else changes)
+        FACT.compact(update)
 
-    return start_into_store(sales, folder, merge, every)
+    return merge
 
 
 def _refresh(update: Update, view: LiveView, changes: DataFrame) -> None:
-    """Add a batch's inserts to the view and take its deletes back, without reading the fact again."""
-    increments = f"{view.table}_increments"
-    update.append(increments, _add_up(_signed(changes), view.keys))
-    totals = _add_up(update.read(increments), view.keys).where(F.col("sale_rows") > 0)
-    if sum(map(len, update.segments(increments).values())) >= MAX_INCREMENTS:
-        totals = update.replace(increments, totals)
-    revenue = F.zeroifnull("exact").cast("double") + F.zeroifnull("oversized")
-    update.replace(view.table, view.present(totals.select(*view.keys, "sale_rows", revenue.alias("total_revenue"))))
-
-
-def _signed(changes: DataFrame) -> DataFrame:
-    """Revenue is carried as a decimal, so that taking a sale back cancels it exactly, whatever the order."""
-    sign = F.when(F.col("change") == "insert", 1).otherwise(-1)
-    revenue = F.col("revenue") * sign
-    fits = F.abs(revenue) < 1e18
-    return changes.withColumns(
-        {
-            "sale_day": F.col("transaction_date").cast("date"),
-            "sale_rows": sign,
-            "exact": F.when(fits, revenue).cast("decimal(38, 10)"),
-            "oversized": F.when(~fits, revenue),
-        }
-    )
-
-
-def _add_up(increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return aggregate_by(increments, keys, **{name: F.sum(name) for name in ("sale_rows", "exact", "oversized")})
+    merge_changes(update, view.totals, changes.withColumn("sale_day", F.col("transaction_date").cast("date")))
+    update.replace(view.table, view.present(read_totals(update, view.totals)))

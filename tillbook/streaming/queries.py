@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.staging import scratch_folder
 from tillbook.plans.fact_ledger import current_fact
-from tillbook.schema import FACT_COLUMNS, FEED_NAMES
-from tillbook.sources.tables import WORKBOOK_ARCHIVE, read_master, table_path
+from tillbook.schema import DERIVED_COLUMNS, FACT_COLUMNS, FEED_NAMES, SALE_COLUMNS
+from tillbook.sources.tables import CSV_ARCHIVE, WORKBOOK_ARCHIVE, read_master, table_path
 from tillbook.storage.table_store import TableStore
 from tillbook.streaming import ingest, live_fact, monitors
 from tillbook.streaming.sources import stream_deliveries, stream_sales
@@ -31,6 +31,15 @@ def stream_cleaned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_fact(_maintained(spark, data_dir)).select(*FACT_COLUMNS)
 
 
+def stream_deliveries_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry CSV files from landing to the cleaned, masked fact, keeping their till codes."""
+    folder = scratch_folder(spark, "stream")
+    deliveries = stream_deliveries(spark, table_path(data_dir, CSV_ARCHIVE), "csv")
+    live_fact.maintain_fact_from_csv(deliveries, read_master(spark, data_dir), folder, ["till_code"]).awaitTermination()
+    fact = current_fact(TableStore(spark, folder))
+    return fact.selectExpr("file_id", "row_no AS record_no", *SALE_COLUMNS, *DERIVED_COLUMNS, "till_code")
+
+
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per sale day and category live, correcting past days for late rows and reversals."""
     return _maintained(spark, data_dir, live_fact.DAILY_REVENUE).read(live_fact.DAILY_REVENUE.table)

@@ -1,5 +1,6 @@
 """Exactly-once writes from a stream into a table store."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from tillbook.storage.table_store import TableStore, Update
 
 BatchHandler = Callable[[Update, int, DataFrame], None]
 
+_CHECKPOINT = "_checkpoint"
+
 
 def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
     """A writer that runs a batch ``every`` so often, as in ``"5 minutes"``, or else stops once it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/{_CHECKPOINT}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -23,16 +26,18 @@ def start_into_store(
     """Start a stream whose batches each become one commit to the tables under ``folder``.
 
     After a stop Spark repeats the last batch under its old number. If that batch was committed it is skipped;
-    if not, nothing of it was ever visible.
+    if not, nothing of it was ever visible. Batches are recorded under the stream's id, so the loads of other jobs and
+    the batches of an earlier stream are never taken for its own.
     """
     store = TableStore(stream.sparkSession, folder)
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        if store.has_load(batch_no):
+        stream_id = json.loads((store.folder / _CHECKPOINT / "metadata").read_text())["id"]
+        if store.has_load(batch_no, stream_id):
             # A skipped batch must still be computed, or the state of operators before the sink would fall behind.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(), store.update(batch_no) as update:
+        with scratch_scope(), store.update(batch_no, stream_id) as update:
             handle(update, batch_no, batch)
 
     return checkpointed(stream, folder, every).outputMode(output_mode).foreachBatch(commit).start()

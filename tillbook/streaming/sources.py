@@ -1,16 +1,24 @@
 """Landing folders as streams."""
 
 import posixpath
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from tillbook.schema import FEED_SCHEMA
-from tillbook.sources.deliveries import is_archive
-from tillbook.sources.feeds import combine_feeds
+from tillbook.functions.headings import normalize_heading
+from tillbook.operators.staging import stage
+from tillbook.schema import FEED_SCHEMA, SALE_COLUMNS, quoted
+from tillbook.sources.deliveries import DeliveryFolder, is_archive, spread
+from tillbook.sources.feeds import combine_feeds, extra_names
 from tillbook.storage.files import Location
+from tillbook.storage.table_store import Snapshot
 
 # A backlog is worked off in batches of about this many input bytes per source.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -18,34 +26,114 @@ BYTES_PER_BATCH = 64 * 1024**3
 _ARCHIVE_SCHEMA = "file_id bigint, file_name string, content binary"
 _FOLDER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# What Spark is told to read, instead of null, where a file lacks a column of each type.
+_ABSENT = {
+    "string": "'<no such column in this file>'",
+    "int": "-2147480003",
+    "bigint": "-9223372036854770003L",
+    "double": "-1.797693134862E308D",
+    "date": "DATE'9871-02-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9871-02-03 04:05:06'",
+}
+
+
+class Landing(NamedTuple):
+    """A stream of delivered ``files``, and a look at the files that lie there too but that Spark does not read."""
+
+    files: DataFrame
+    passed_over: Callable[[SparkSession], DataFrame] | None = None
+
+    def unreported(self, batch: DataFrame, tables: Snapshot, report: str) -> DataFrame:
+        """The files of a batch and those passed over, each once, unless the stored ``report`` has their ``file_id``."""
+        files = spread(batch.unionByName(self.passed_over(batch.sparkSession)) if self.passed_over else batch)
+        if report in tables:
+            repeated = tables.read(report).join(files.select("file_id"), "file_id", "left_semi")
+            files = files.join(stage(repeated.select("file_id")), "file_id", "left_anti")
+        return files.dropDuplicates(["file_id"])
+
 
 def stream_sales(
-    spark: SparkSession, feed_paths: Mapping[str, str], bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    feed_paths: Mapping[str, str],
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    extra_columns: Sequence[str] = (),
+    optional_columns: Collection[str] = (),
 ) -> DataFrame:
-    """The Parquet files that land at each source's path, as one stream of raw rows."""
-    feeds = {
-        source: _reader(spark, FEED_SCHEMA, bytes_per_batch).parquet(_watchable(spark, path))
-        for source, path in feed_paths.items()
-    }
-    return combine_feeds(feeds)
+    """The Parquet files that land at each source's path, as one stream of raw rows.
+
+    Each feed's schema is declared from the headings of the files that are there at the start, in all their spellings.
+    A column that none of them has is null, with a warning. A file that lacks one of the others stops the stream rather
+    than passing as nulls, unless the column is among ``optional_columns``. If the file just spells the heading in a new
+    way, starting again takes that up. Columns beyond the sale columns are kept, as text, only if named.
+    """
+    extras = extra_names(extra_columns)
+    optional = {"file_id", "row_no", *extras, *map(normalize_heading, optional_columns)}
+    read = partial(_stream_feed, spark, extras=extras, optional=optional, bytes_per_batch=bytes_per_batch)
+    return combine_feeds({source: read(path) for source, path in feed_paths.items()})
 
 
 def stream_deliveries(
     spark: SparkSession, path: str, extension: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The files that land in a folder or are added to an archive.
+) -> Landing:
+    """The files that land in a folder, with that extension in any case, or are added to an archive.
 
-    A file in a folder is identified by a hash of its path, which does not depend on when it arrives.
+    A file in a folder is identified by a hash of its path, which does not depend on when it arrives. Empty and hidden
+    files are named in a warning at the start, and handed on with the next batch to be reported.
     """
     if is_archive(path):
-        return _reader(spark, _ARCHIVE_SCHEMA, bytes_per_batch).parquet(_watchable(spark, path))
-    files = _reader(spark, _FOLDER_SCHEMA, bytes_per_batch).load(
-        _watchable(spark, path), "binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup=True
-    )
-    return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+        return Landing(_reader(spark, _ARCHIVE_SCHEMA, bytes_per_batch).parquet(_watchable(spark, path)))
+
+    def identified(files: DataFrame) -> DataFrame:
+        return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+
+    folder = DeliveryFolder(_watchable(spark, path), extension)
+    folder.passed_over(spark, warn=True)
+    files = _reader(spark, _FOLDER_SCHEMA, bytes_per_batch).load(folder.path, "binaryFile", **folder.options)
+    return Landing(identified(files), lambda session: identified(folder.passed_over(session)))
+
+
+def _stream_feed(
+    spark: SparkSession, path: str, extras: Sequence[str], optional: Collection[str], bytes_per_batch: int
+) -> DataFrame:
+    path, spellings = _watchable(spark, path), defaultdict(list)
+    for field in _landed_schema(spark, path):
+        if (name := normalize_heading(field.name)) in (*SALE_COLUMNS, "file_id", "row_no", "loaded_at", *extras):
+            absent = _ABSENT.get(field.dataType.simpleString())
+            spellings[name].append(StructField(field.name, field.dataType, True, absent and {"EXISTS_DEFAULT": absent}))
+    for name in extras:
+        spellings.setdefault(name, StructType().add(name, "string").fields)
+    columns = {name: _spelled_column(name, fields, name in optional) for name, fields in spellings.items()}
+    columns |= {name: columns[name].cast("string") for name in extras}
+    if "row_no" not in columns:
+        columns = {"file_id": F.xxhash64("_metadata.file_path"), "row_no": F.col("_metadata.row_index"), **columns}
+    columns.setdefault("loaded_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    schema = StructType([field for fields in spellings.values() for field in fields])
+    rows = _reader(spark, schema, bytes_per_batch).parquet(path)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _landed_schema(spark: SparkSession, path: str) -> StructType:
+    try:
+        return spark.read.parquet(path, mergeSchema=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType.fromDDL(FEED_SCHEMA)
+
+
+def _spelled_column(name: str, spellings: Sequence[StructField], is_optional: bool) -> Column:
+    """The column under whichever of its spellings a file has."""
+    cases = []
+    for field in spellings:
+        value, absent = quoted(field.name), field.metadata.get("EXISTS_DEFAULT", "NULL")
+        cases.append(f"WHEN NOT {value} <=> {absent} THEN {value}")
+        is_optional |= absent == "NULL"
+    advice = f" has no known heading for {name}. Restart to take up a new one, or make the column optional."
+    otherwise = "NULL" if is_optional else f"raise_error(_metadata.file_path || '{advice}')"
+    return F.expr(f"CASE {' '.join(cases)} ELSE {otherwise} END")
 
 
-def _reader(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: StructType | str, bytes_per_batch: int) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).option("maxFileAge", "36500d")
 
 
