@@ -1,6 +1,7 @@
 """Token ids for many texts at once, with each distinct word sent through the tokenizer only once."""
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ WORDS_PER_PHRASE = 100
 class WordTokenizer:
     """The ids that a ``tokenizers`` definition gives without adding special tokens, padding or truncating.
 
-    Byte-level BPE always starts a token at a space that precedes a visible character, and looks no further back. Texts
-    are cut there, and the ids of the words are remembered. Any other kind of tokenizer is given the whole texts.
+    Byte-level BPE always starts a token at a space that precedes a visible character, at a line break that follows one,
+    and at a comma or full stop that follows a letter. Texts are cut there, and the ids of the words are remembered. Any
+    other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -39,8 +41,11 @@ class WordTokenizer:
         texts = [text.decode(errors="replace").encode() for text in texts]
         data, text_starts = np.frombuffer(b"".join(texts), np.uint8), offsets_of(list(map(len, texts)))
         starts_word = np.zeros(len(data) + 1, bool)
-        starts_word[: len(data[1:])] = (data[:-1] == ord(" ")) & _starts_visible_character(data[1:])
+        before, after = data[:-1], data[1:]
+        starts_word[:-2] = (before == ord(" ")) & _starts_visible_character(after)
         starts_word[text_starts[text_starts > 0] - 1] = False
+        starts_word[1:-1] |= _between(before, "!", "~") & (after == ord("\n"))
+        starts_word[1:-1] |= _between(before, "a", "z") & ((after == ord(",")) | (after == ord(".")))
         starts_word[text_starts] = True
         word_starts = np.flatnonzero(starts_word)
         ids = self._look_up(cut_bytes(data, word_starts))
@@ -73,10 +78,15 @@ class WordTokenizer:
 
     def _encode_whole(self, texts: list[bytes]) -> pa.ListArray:
         decoded = (text.decode(errors="replace") for text in texts)
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
+        # Batches of one skip the tracking of offsets, yet keep the task on its own core.
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in decoded]
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
+
+
 def _starts_visible_character(data: np.ndarray) -> np.ndarray:
     """All white space in UTF-8 starts with a byte up to 0x20, with 0xC2, or with one from 0xE1 to 0xE3."""
     return (data > 0x20) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
@@ -88,7 +98,7 @@ _WORD_OPENINGS = {b" %c" % byte for byte in np.flatnonzero(_starts_visible_chara
 def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     is_plain = (
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"[\w<|/>]+", token["content"], re.ASCII) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     return (
