@@ -130,7 +130,7 @@ def test_a_folder_of_workbooks_becomes_eleven_masked_outputs(spark, tmp_path, ca
     (sheet_report,) = output.glob("runs/*/sheet_report/*")
     unreadable = spark.read.parquet(str(sheet_report)).where("status = 'unreadable'")
     assert {Path(name).name for (name,) in rows_of(unreadable, "file_name")} == {"c.xlsx"}
-    stored = [file.read_text() for file in output.rglob("*.csv")]
+    stored = [file.read_text() for file in output.rglob("*.csv") if file.is_file()]
     stored += [str(pq.read_table(file).to_pylist()) for file in output.rglob("*.parquet")]
     assert not any(unpriced[contact] in text for text in stored for contact in ("email", "phone"))
 

@@ -232,10 +232,11 @@ def test_staged_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def first_file(frame):
         return Path(urlparse(frame.inputFiles()[0]).path)
 
+    chosen_by_caller = spark.sparkContext.getCheckpointDir()
     outside = first_file(stage(spark.range(3)))
     with scratch_scope():
         inside = first_file(stage(spark.range(3)))
         assert inside.exists()
     assert inside.is_relative_to(urlparse(shared_folder(spark).path).path)
     assert outside.exists() and not inside.exists()
-    assert spark.sparkContext.getCheckpointDir() is None
+    assert spark.sparkContext.getCheckpointDir() == chosen_by_caller

@@ -7,7 +7,7 @@ as not ``valid``: they are no sales, but they must still keep out weaker reports
 
 All reports of a sale share their raw date. Entries and deletions lie in a folder per sale month and are clustered by
 sale day, so a load opens only its months and reads only its days. Of those rows it keeps the ones with its own keys,
-which it broadcasts if they are measured to be small. A ledger that is itself that small is simply read whole.
+which it broadcasts if they are measured to be small.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -20,7 +20,7 @@ from tillbook.cleaning.dedup import decisive_reports, prevailing_first
 from tillbook.cleaning.fact import CleaningOptions
 from tillbook.cleaning.steps import normalize_dates
 from tillbook.functions.dates import month_key
-from tillbook.operators.joins import broadcast_threshold, filter_by_keys
+from tillbook.operators.joins import filter_by_keys
 from tillbook.operators.ranking import Contest
 from tillbook.operators.staging import stage
 from tillbook.schema import ID_COLUMNS, LEDGER_COLUMNS
@@ -68,10 +68,7 @@ class Ledger:
 
         if self.entries not in update:
             return self._as_changes(insert_leaders(reports), "insert")
-        if update.bytes_written(self.entries) <= broadcast_threshold(sales.sparkSession):
-            holders = self.essentials(self.current(update))
-        else:
-            holders = stage(self.rivals(update, reports, options))
+        holders = stage(self.rivals(update, reports, options))
         defending = holders.select(*RAW_SALE_KEY, "payment_status", *source_order(holders), "commit_no")
         inserted = insert_leaders(reports.unionByName(defending, allowMissingColumns=True))
         deletes = self.delete(update, load_no, filter_by_keys(holders, inserted, RAW_SALE_KEY))

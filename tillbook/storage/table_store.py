@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import size_in_bytes
 from tillbook.storage.commit_log import CommitLog
 from tillbook.storage.files import Location
 
@@ -39,10 +38,6 @@ class Snapshot:
         """The number of the last commit that wrote to a table, or 0 if there is no such table."""
         return self._tables.get(name, {}).get("commit_no", 0)
 
-    def bytes_written(self, name: str) -> int:
-        """An upper bound on a table's size, for which none of its files has to be listed."""
-        return self._tables[name]["bytes"]
-
     def segments(self, name: str) -> dict[int, list[str]]:
         """The folders of each partition of a table, relative to the store."""
         if name not in self:
@@ -87,11 +82,10 @@ class Update(Snapshot):
         table = self._tables.setdefault(name, {"schema": StructType().jsonValue(), "segments": {}})
         known = {field["name"] for field in table["schema"]["fields"]}
         table["schema"]["fields"] += [field.jsonValue() for field in rows.schema if field.name not in known]
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(target.path)
-        table.update(commit_no=self.commit_no, bytes=table.get("bytes", 0) + size_in_bytes(stored))
+        table["commit_no"] = self.commit_no
         for key, path in written.items():
             table["segments"].setdefault(key, []).append(path)
-        return stored.drop(_PARTITION)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target.path).drop(_PARTITION)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
