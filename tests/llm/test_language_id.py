@@ -48,9 +48,9 @@ def test_the_whole_text_decides_and_doubtful_ones_are_rejected(spark, model):
     docs = with_clashing_columns(documents(spark, list(enumerate(texts))))
     results = rows_of(identify_languages(docs, model).orderBy("doc_id"), "lang_pred", "score")
     assert [lang for lang, _ in results[:2]] == ["fr", "en"] and results[2:5] == [("und", 0)] * 3
-    kept = keep_identified(docs, model, min_score=0.7)
+    kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes and sorted(rows_of(kept, "doc_id")) == [(0,), (1,)]
-    assert rows_of(keep_identified(docs, model, min_score=0.7, languages=["en"]), "doc_id") == [(1,)]
+    assert rows_of(keep_identified(docs, model, languages=["en"]), "doc_id") == [(1,)]
 
 
 def test_odd_rows_get_a_result_and_held_out_labels_teach_nothing(spark, tmp_path):

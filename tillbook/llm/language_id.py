@@ -136,9 +136,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Sequence[str] | None = None
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows that :func:`identify_languages` puts in one of ``languages`` (default: any it knows)."""
+    """The unchanged rows that :func:`identify_languages` puts in one of ``languages`` (default: any it knows).
+
+    Texts in an unknown language, and those that are half in one and half in another, mostly fall below ``min_score``.
+    """
     wanted = [language for family in model.languages for language in family] if languages is None else list(languages)
     prediction = model.prediction(docs.sparkSession)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
