@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import small_batches
 from tillbook.llm.documents import document_key, utf8
 from tillbook.llm.perfect_hash import PerfectHash
-from tillbook.operators.joins import salt_hot_keys
-from tillbook.operators.skew import hot_keys
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.staging import stage
 
 SHARD_ARRAYS = ("words", "level_words", "fingerprints", "counts", "owners")
@@ -122,11 +121,13 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> t
 
     hashed = _hashed_lines(docs.select("key", "text"), index.min_chars, once_per_document=False)
     probes = stage(hashed.withColumns({"shard": F.pmod("hash", F.lit(index.n_shards)), "task": F.spark_partition_id()}))
-    busy_shards = hot_keys(probes.groupBy("shard").count(), PROBES_PER_TASK)
-    probes, shards = salt_hot_keys(probes, index.shards, ["shard"], busy_shards, ["key", "task"], "salt")
+    salts = stage(probes.groupBy("shard").count().withColumn("salts", F.ceil(F.col("count") / PROBES_PER_TASK)))
+    probes = lookup_join(probes, salts, ["shard"], spread_by=["key", "task"], key_counts=salts.drop("salts"))
+    shards = index.shards.join(salts.selectExpr("shard", "explode(sequence(0, salts - 1)) AS salt"), "shard")
     lost = (
-        probes.groupBy("shard", F.col("salt").cast("long"))
-        .cogroup(shards.groupBy("shard", F.col("salt").cast("long")))
+        probes.select(*hashed.columns, "shard", F.pmod(F.xxhash64("key", "task"), "salts").alias("salt"))
+        .groupBy("shard", "salt")
+        .cogroup(shards.groupBy("shard", "salt"))
         .applyInArrow(lost_lines, probes.select("key", "line_no").schema)
         .groupBy("key")
         .agg(F.collect_set("line_no").alias("lost"))
