@@ -1,6 +1,6 @@
 """The cleaned sales fact: deduplicated, repaired, validated and masked.
 
-The whole job shuffles each feed row once, whether or not the product master is small enough to broadcast.
+One shuffle serves deduplication and, where the product master is too large to broadcast, usually the join with it too.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,6 +1,6 @@
 """The raw rows that do not reach the fact, each with its reason, for the source systems to correct."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.cleaning.dedup import precedence
@@ -9,6 +9,7 @@ from tillbook.cleaning.master import attach_listing, product_lookup
 from tillbook.cleaning.steps import mask_contacts, normalize_dates
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import first_per_group
+from tillbook.operators.skew import estimated_counts, hot_keys
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.schema import SALE_KEY, quoted
 from tillbook.sources.feeds import RawInputs, data_columns, source_order
@@ -40,23 +41,33 @@ def _suspects(sales: DataFrame, options: CleaningOptions) -> DataFrame:
 
     Most rows are neither, so all later steps handle only a fraction of the feeds.
     """
-    order, sale = source_order(sales), F.struct(*SALE_KEY).alias("_sale")
-    report = F.struct("source", *order)
-    contests = sales.groupBy(*SALE_KEY).agg(
-        F.count("*").alias("count"), F.max_by(report, precedence(sales, options.success_first)).alias("_kept")
-    )
-    contested = stage(contests.where(F.col("count") > 1).select(sale, "count", "_kept"))
-    joined = lookup_join(
-        sales.select("*", sale), contested.drop("count"), ["_sale"], spread_by=order, key_counts=contested.drop("_kept")
-    )
+    report = F.struct("source", *source_order(sales))
     return (
-        joined.withColumn("_raw", F.struct(*map(quoted, sales.columns)))
+        _with_kept_report(sales, report, options)
+        .withColumn("_raw", F.struct(*map(quoted, sales.columns)))
         .transform(normalize_dates, options.date_layouts, options.free_form_dates)
         .where(F.col("_kept").isNotNull() | ~is_valid())
         .select("_raw", "_kept", F.coalesce(F.col("_kept") != report, F.lit(False)).alias("_is_duplicate"))
     )
 
 
+def _with_kept_report(sales: DataFrame, report: Column, options: CleaningOptions) -> DataFrame:
+    """Give each row that shares its sale with another the report that is ``_kept``.
+
+    One window does that, unless a sample shows a sale with too many reports for one task.
+    """
+    order, sale = source_order(sales), F.struct(*SALE_KEY).alias("_sale")
+    reports, kept = F.count("*"), F.max_by(report, precedence(sales, options.success_first))
+    if hot_keys(estimated_counts(sales.select(F.xxhash64(*SALE_KEY).alias("sale")))).isEmpty():
+        of_sale = Window.partitionBy(*SALE_KEY)
+        return sales.withColumn("_kept", F.when(reports.over(of_sale) > 1, kept.over(of_sale)))
+    contests = sales.groupBy(*SALE_KEY).agg(reports.alias("count"), kept.alias("_kept"))
+    contested = stage(contests.where(F.col("count") > 1).select(sale, "count", "_kept"))
+    return lookup_join(
+        sales.select("*", sale), contested.drop("count"), ["_sale"], spread_by=order, key_counts=contested.drop("_kept")
+    )
+
+
 def _duplicates(suspects: DataFrame) -> DataFrame:
     """The reports that lost. The first of a set of identical ones is a key duplicate, the others are exact ones."""
     rivals = suspects.where(F.col("_kept").isNotNull()).select("_raw.*")
