@@ -5,7 +5,7 @@ a load writes only what it changes, even when its late rows reach into every pas
 entries out, and compaction removes them for good. Leading reports that fail a cleaning rule are entered too, marked
 as not ``valid``: they are no sales, but they must still keep out weaker reports that arrive later.
 
-All reports of a sale share their raw date. Entries and deletions lie in a folder per sale month and are clustered by
+All reports of a sale share their raw date. Entries and deletions lie in a folder per sale month and are sorted by
 sale day, so a load opens only its months and reads only its days. Of those rows it keeps the ones with its own keys,
 which it broadcasts if they are measured to be small.
 """
@@ -142,4 +142,4 @@ def _day_key() -> Column:
 
 
 def _append(update: Update, table: str, rows: DataFrame) -> DataFrame:
-    return update.append(table, rows, F.expr("day_key div 100"), cluster_by=["day_key"])
+    return update.append(table, rows, F.expr("day_key div 100"), sort_by=["day_key"])

@@ -63,11 +63,11 @@ class Update(Snapshot):
         self.commit_no = commit_no
 
     def append(
-        self, name: str, rows: DataFrame, partition: Column | None = None, cluster_by: Sequence[str] = ()
+        self, name: str, rows: DataFrame, partition: Column | None = None, sort_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows to a table, creating it or adding columns to it if need be, and return them as stored.
 
-        :param cluster_by: columns by which to group the rows within a partition, so that filters on them skip the rest.
+        :param sort_by: columns to sort each file by, so that filters on them skip its other row groups and pages.
         """
         segment = f"{name}/{uuid.uuid4().hex}"
         target = self._folder / segment
@@ -76,8 +76,8 @@ class Update(Snapshot):
             written = {_UNPARTITIONED: segment}
         else:
             # Rebalancing merges small partitions into few files and splits large ones over several tasks.
-            placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION, *cluster_by)
-            placed.sortWithinPartitions(_PARTITION, *cluster_by).write.partitionBy(_PARTITION).parquet(target.path)
+            placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            placed.sortWithinPartitions(_PARTITION, *sort_by).write.partitionBy(_PARTITION).parquet(target.path)
             written = {child.split("=")[1]: f"{segment}/{child}" for child in target.names() if "=" in child}
         table = self._tables.setdefault(name, {"schema": StructType().jsonValue(), "segments": {}})
         known = {field["name"] for field in table["schema"]["fields"]}
