@@ -32,6 +32,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td class=footer>Made in the north</table>",
     "interrupted": f'<body class="has-sidebar"><article><header><h1>{TITLE}</h1></header><p>{FIRST}<div class="ad">'
     f"{OPINION}</div><form><p>Your name<input></form><p>{SECOND}<footer>{OPINION}</footer></article>",
+    "in_a_form": f'<form id="pageForm"><div id="menu">{LINKS}</div><div id="content">{BODY}</div></form>',
+    "misleading": f'<div class="content-sidebar-wrap"><main><div class="post has-comments tag-ads">{BODY}</div></main>'
+    f'<ol class="commentlist"><li>{OPINION}</ol></div>',
     "bare": BODY,
 }
 

@@ -5,7 +5,7 @@ measures. Reading in both directions lets the whole page decide: a short line be
 fluent paragraph after "Comments" is not part of the article.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from zlib import crc32
 
@@ -21,7 +21,7 @@ STATE_WIDTH = 24
 # Without a limit, a cell could grow with the page until it no longer reacts to the end of a long article.
 CELL_LIMIT = 2.0
 PAGES_PER_STEP = 32
-LEARNING_RATE = 0.2
+LEARNING_RATE = 0.12
 DIRECTIONS = ("forwards", "backwards")
 
 Weights = dict[str, np.ndarray]
@@ -65,10 +65,16 @@ def article_probabilities(weights: Weights, pages: Pages) -> np.ndarray:
     return _read(weights, pages, _inputs(weights, pages))[0] if len(pages.n_words) else np.zeros(0)
 
 
-def train_labeller(examples: Sequence[tuple[Sequence[Block], Sequence[bool]]], epochs: int, seed: int = 0) -> Weights:
-    """Minimise the cross-entropy on pages with labelled blocks, by AdaGrad and backpropagation through time."""
+def train_labeller(
+    examples: Sequence[tuple[Sequence[Block], Sequence[bool]]], alike: Collection[str], epochs: int, seed: int = 0
+) -> Weights:
+    """Minimise the cross-entropy on pages with labelled blocks, by AdaGrad and backpropagation through time.
+
+    :param alike: marks that start from one and the same vector, so that the rare ones profit from the common ones.
+    """
     random = np.random.default_rng(seed)
     weights = initial_weights(random)
+    weights["marks"][_hashed([[mark.encode() for mark in alike]], MARK_BUCKETS)[0]] = random.normal(0, 2, MARK_WIDTH)
     squares = {name: np.full_like(values, 1e-2) for name, values in weights.items()}
     encoded = [(Pages.of([blocks]), np.array(labels, np.float32)) for blocks, labels in examples]
     for _ in range(epochs):

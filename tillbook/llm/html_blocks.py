@@ -33,6 +33,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names that say what an element comes with or is about, not what it is.
+_REMARK = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -90,6 +92,14 @@ def text_blocks(page: str) -> list[Block]:
             open_tags[tag] += 1
     parts.append(_decoded(page[position:]))
     end_block()
+    return _without_page_form(blocks)
+
+
+def _without_page_form(blocks: list[Block]) -> list[Block]:
+    """Some frameworks wrap the whole page, headline and all, in a form. That is no form to leave out."""
+    if all("form" in block.path for block in blocks) and any(block.tag == "h1" for block in blocks):
+        paths = (tuple(mark for mark in block.path if mark not in ("form", ".form")) for block in blocks)
+        return [block._replace(path=path) for block, path in zip(blocks, paths)]
     return blocks
 
 
@@ -99,12 +109,14 @@ def _decoded(text: str) -> str:
 
 
 def _extended(path: tuple[str, ...], tag: str, attributes: str) -> tuple[str, ...]:
-    # What is said of the whole page, such as the class "has-sidebar", tells none of its blocks apart.
+    # What is said of the whole page tells none of its blocks apart, and only wrappers may enclose the main element.
     if tag in ("html", "body"):
         return path
+    if tag == "main":
+        return (tag,)
     marks = [tag]
     if attributes:
-        names = " ".join(_NAMING_ATTRIBUTE.findall(attributes))
+        names = _REMARK.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes)))
         marks += [f".{word.lower()}" for word in _NAME_WORD.findall(names)]
         if "hidden" in _QUOTED.sub("", attributes).replace("=", " ").split() or _NOT_DISPLAYED.search(attributes):
             marks.append(".hidden")

@@ -7,6 +7,7 @@ lacks, the text of those articles is also set into made-up pages, whose labels a
 import html
 from collections.abc import Sequence
 from random import Random
+from typing import NamedTuple
 
 from tillbook.llm.html_blocks import Block, text_blocks
 
@@ -25,60 +26,69 @@ WRAPPERS = (
     'div class="col"', 'div id="app"', 'div class="layout"', 'div class="site"', 'div class="inner box"',
 )
 
-# The parts of a page that are not its article: the ways to open each, and what it typically says.
+
+class Surrounding(NamedTuple):
+    """A part of a page that is not its article: its own tags, its usual class names, and what it typically says."""
+
+    tags: str
+    names: str
+    phrases: tuple[str, ...]
+
+    @property
+    def marks(self) -> list[str]:
+        return [*self.tags.split(), *(f".{name}" for name in self.names.split())]
+
+
 SURROUNDINGS = {
-    "menu": (
-        ("nav", "menu", 'div class="menu"', 'div id="nav"', 'div class="navbar"', 'div role="navigation"',
-         'div class="breadcrumb"', 'div class="breadcrumbs"', 'div class="pagination"'),
+    "menu": Surrounding(
+        "nav menu",
+        "menu menubar nav navbar navigation topnav toolbar breadcrumb breadcrumbs crumbs pager pagination",
         ("Home", "About us", "News", "Contact", "Shop", "Log in", "Next page", "Skip to content"),
     ),
-    "header": (
-        ("header", 'header class="site-header"', 'div id="header"', 'div class="masthead"', 'div class="topbar"'),
+    "header": Surrounding(
+        "header",
+        "header masthead top topbar logo branding",
         ("Welcome to our site", "Sign in", "Search", "Your daily source of news"),
     ),
-    "footer": (
-        ("footer", 'div id="footer"', 'div role="contentinfo"', 'div class="copyright"', 'div class="legal"'),
-        ("© All rights reserved.", "Copyright", "Privacy policy", "Terms of use", "Imprint", "Powered by"),
+    "footer": Surrounding(
+        "footer",
+        "footer foot bottom colophon contentinfo copyright legal",
+        ("© All rights reserved.", "©", "Copyright", "Privacy policy", "Terms of use", "Imprint", "Powered by"),
     ),
-    "sidebar": (
-        ("aside", 'div class="sidebar"', 'div role="complementary"', 'div class="widget"', 'div class="related"',
-         'div class="share"', 'div class="social"', 'div class="tags"', 'div class="recommended"'),
+    "sidebar": Surrounding(
+        "aside",
+        "sidebar side aside rail complementary widget related recommended popular trending share sharing social tags",
         ("Related articles", "Most popular", "Share this", "Follow us", "Archives", "You may also like", "Read more"),
     ),
-    "notice": (
-        ("dialog", 'div class="cookie"', 'div id="cookies"', 'div class="consent"', 'div class="notice"',
-         'div class="modal"', 'div class="popup"', 'div role="alert"', 'div role="dialog"', "div hidden"),
-        ("We use cookies to improve your experience.", "By using this site you accept our cookies.", "Accept all",
-         "Please enable JavaScript in your browser."),
+    "notice": Surrounding(
+        "dialog",
+        "cookie cookies consent gdpr notice notification announcement alert dialog modal overlay popup hidden",
+        ("We use cookies to improve your experience.", "By using this site you accept our cookies.", "Accept all"),
     ),
-    "advert": (
-        ('div class="ad"', 'div class="ads"', 'div class="advert"', 'div class="advertisement"', 'div class="banner"',
-         'div class="promo"', 'div class="sponsor"', 'div class="sponsored"'),
+    "advert": Surrounding(
+        "",
+        "ad ads adbox advert adverts advertisement advertising banner promo promotion sponsor sponsored",
         ("Advertisement", "Sponsored", "Buy now and save!", "Special offer"),
     ),
-    "form": (
-        ("form", "button", "select", 'div class="newsletter"', 'div class="subscribe"', 'div class="signup"',
-         'div class="login"', 'div class="search"'),
+    "form": Surrounding(
+        "form button select",
+        "form newsletter subscribe signup login search",
         ("Subscribe to our newsletter", "Your email address", "Sign up", "Submit", "Password"),
     ),
-    "comments": (
-        ('section id="comments"', 'div class="comments"', 'div class="comment"', 'div class="replies"',
-         'div class="reply"', 'div class="discussion"', 'div class="responses"'),
+    "comments": Surrounding(
+        "",
+        "comments comment commentlist disqus replies reply respond responses discussion",
         ("Comments", "Reader comments", "Leave a reply", "Responses"),
     ),
 }
-STOCK_PHRASES = [phrase for _, phrases in SURROUNDINGS.values() for phrase in phrases]
+STOCK_PHRASES = [phrase for part in SURROUNDINGS.values() for phrase in part.phrases]
 BEFORE_ARTICLE = ("notice", "header", "menu", "advert", "sidebar", "form")
 WITHIN_ARTICLE = ("advert", "sidebar", "form", "notice", "menu")
 AFTER_ARTICLE = ("sidebar", "advert", "comments", "form", "menu", "footer", "notice")
 
 ARTICLE_MARKS = frozenset(("article", "main"))
-SURROUNDING_MARKS = frozenset(
-    text_blocks(f"<{opening}>text")[0].path[-1]
-    for kind, (openings, _) in SURROUNDINGS.items()
-    for opening in openings
-    if kind != "header"
-)
+# A header within an article holds its title.
+SURROUNDING_MARKS = frozenset(mark for kind, part in SURROUNDINGS.items() for mark in part.marks if kind != "header")
 MAX_EXAMPLE_WORDS = 150
 # Put before the text of article blocks while a page is composed, and taken off again once it is parsed.
 _ARTICLE_SIGN = "\N{PILCROW SIGN}"
@@ -145,15 +155,25 @@ class PageComposer:
             # Where the markup is clear, it outweighs the wording: an article may well quote a copyright line.
             if named and self._chance(0.2):
                 parts.append(f"<p>{_ARTICLE_SIGN}{self._random.choice(STOCK_PHRASES)}</p>")
-            parts += self._some(WITHIN_ARTICLE, 0.03, named=True)
+            if named and self._chance(0.04):
+                parts.append(f'<ul><li><a href="/">{_ARTICLE_SIGN}{self._prose(6)}</a></ul>{self._article_part()}')
+            parts += self._some(WITHIN_ARTICLE, 0.04, named=True)
         body = self._wrapped(ARTICLE_PARTS, "".join(parts)) if self._chance(0.3) else "".join(parts)
         title = self._wrapped(("h1", "h1", "h2", 'h1 class="title"'), _ARTICLE_SIGN + self._prose(10))
         title *= self._chance(0.8)
         if not named:
             return self._wrapped(("div", "div", "td", "body"), title + body)
-        if self._chance(0.15):
-            return self._wrapped(("article",), self._wrapped(("header", 'header class="entry-header"'), title) + body)
-        return self._wrapped(ARTICLES, "".join([title, body, *self._some(("footer", "comments"), 0.2, named=True)]))
+        if self._chance(0.2):
+            name = self._random.choice(("entry", "post", "article"))
+            heading = self._wrapped([f'{tag} class="{name}-header"' for tag in ("header", "div")], title)
+            return self._wrapped(ARTICLES, heading + body)
+        ending = "".join(self._some(("footer", "comments"), 0.2, named=True))
+        if self._chance(0.5):
+            return self._wrapped(ARTICLES, title + body + ending)
+        # Next to an article element, even fluent text that bears no name is something else.
+        before, after = (self._wrapped(("div", "p"), self._prose(40)) * self._chance(0.4) for _ in range(2))
+        heading = f"<header>{title}</header>" if self._chance(0.5) else title
+        return f"<div>{before}</div><article>{heading}{body}{ending}</article><div>{after}</div>"
 
     def _article_part(self) -> str:
         def text(longest: int) -> str:
@@ -175,7 +195,7 @@ class PageComposer:
         return self._random.choice(layouts)()
 
     def _surrounding(self, kind: str, named: bool) -> str:
-        openings, phrases = SURROUNDINGS[kind]
+        tags, names, phrases = SURROUNDINGS[kind]
         named = named or not self._chance(self._unnamed_share)
 
         def label() -> str:
@@ -202,4 +222,11 @@ class PageComposer:
             inner = "".join(part() for part in parts)
         if named and self._chance(0.2):
             inner = self._wrapped((*WRAPPERS, "article", 'div class="content"', 'div class="text"'), inner)
-        return self._wrapped(openings if named else ("div", "div", "td"), inner)
+        if not named:
+            return self._wrapped(("div", "div", "td"), inner)
+        if tags and self._chance(0.3):
+            return self._wrapped(tags.split(), inner)
+        name = self._random.choice(names.split())
+        if self._chance(0.15):
+            return f'<p class="{name}">{self._prose(40)}</p>'
+        return self._wrapped([f'{tag} class="{name}"' for tag in ("div", "div", "div", "section", "ul")], inner)

@@ -13,7 +13,7 @@ from tillbook.llm.arrays import runs_within
 from tillbook.llm.block_labeller import Pages, Weights, article_probabilities, train_labeller
 from tillbook.llm.documents import utf8
 from tillbook.llm.html_blocks import Block, text_blocks
-from tillbook.llm.html_examples import PageComposer, labels_from_markup
+from tillbook.llm.html_examples import SURROUNDING_MARKS, PageComposer, labels_from_markup
 from tillbook.llm.sampling import sample_rows
 
 HTML_BYTES_AT_A_TIME = 2 << 20
@@ -25,7 +25,7 @@ def fit_extractor(
     pages: DataFrame,
     sample_pages: int = 300,
     max_sample_page_bytes: int = 200_000,
-    composed_pages: int = 2000,
+    composed_pages: int = 3000,
     epochs: int = 3,
 ) -> Weights:
     """Train the labeller on at most ``sample_pages`` pages of bounded size, and on layouts composed from their text.
@@ -43,7 +43,7 @@ def fit_extractor(
             examples.append((blocks, labels))
     composer = PageComposer([block.text for example in examples for block in compress(*example)])
     examples += [composer.example() for _ in range(composed_pages)]
-    return train_labeller([(blocks, labels) for blocks, labels in examples if blocks], epochs)
+    return train_labeller([(blocks, labels) for blocks, labels in examples if blocks], SURROUNDING_MARKS, epochs)
 
 
 def extract_articles(pages: DataFrame, weights: Weights) -> DataFrame:
