@@ -101,11 +101,11 @@ class ExportFolder:
         """Make a run's outputs the whole content of the dashboard folder, unless they already are.
 
         They are written aside, and two renames then swap the folders, so a reader never finds two runs mixed. The
-        earlier copy goes back to its own run's folder. After a stop at any point, calling this again completes it.
+        earlier copy is kept in the new run's folder. After a stop at any point, calling this again completes it.
         """
         dashboard = self.folder / DASHBOARD_FOLDER
-        shown = self.run((dashboard / _RUN_MARKER).require("Run id").read_text()) if dashboard.exists() else None
-        if shown and shown.run_id == run.run_id:
+        shown = (dashboard / _RUN_MARKER).require("The dashboard's run id").read_text() if dashboard.exists() else None
+        if shown == run.run_id:
             return
         name = f"{DASHBOARD_FOLDER}-{uuid.uuid4().hex[:12]}"
         draft = run.folder / name
@@ -113,7 +113,7 @@ class ExportFolder:
         run_concurrently(self.folder.spark, lambda output: write_csv(outputs[output], targets[output]), outputs)
         (draft / _RUN_MARKER).create_text(run.run_id)
         if shown:
-            dashboard.move_to(shown.folder / name)
+            dashboard.move_to(run.folder / f"replaced-{name}")
         draft.move_to(dashboard)
 
     def superseded_folders(self) -> list[str]:

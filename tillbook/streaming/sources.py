@@ -65,6 +65,8 @@ def stream_sales(
     A column that none of them has is null, with a warning. A file that lacks one of the others stops the stream rather
     than passing as nulls, unless the column is among ``optional_columns``. If the file just spells the heading in a new
     way, starting again takes that up. Columns beyond the sale columns are kept, as text, only if named.
+
+    A feed without ``row_no`` is numbered file by file, and one without ``loaded_at`` is dated by its files.
     """
     extras = extra_names(extra_columns)
     optional = {"file_id", "row_no", *extras, *map(normalize_heading, optional_columns)}
