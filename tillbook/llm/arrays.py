@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 3 << 20
 
 
 def runs_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
@@ -22,6 +22,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
     for batch in batches:
         for run in runs_within(pc.binary_length(batch[column]).to_numpy(), BATCH_BYTES):
             yield batch[run]
+            # Arrow would keep what it freed, out of reach of NumPy and of the worker's next task.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:

@@ -2,14 +2,25 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import BATCH_BYTES
 from tillbook.operators.joins import broadcast_threshold
 from tillbook.operators.staging import stage
 
 # A table of keys with this many rows takes about 32 MB as a broadcast hash table.
 MAX_BROADCAST_KEYS = 500_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless its owner has chosen a size.
+
+    A batch exists several times over, in the JVM and in the worker, and none of those copies is on the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def utf8(column: str) -> Column:

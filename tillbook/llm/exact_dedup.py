@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import small_batches
-from tillbook.llm.documents import document_key, id_order, join_keys, kept_documents, utf8
+from tillbook.llm.documents import document_key, id_order, join_keys, kept_documents, use_small_batches, utf8
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.staging import stage
 
@@ -40,6 +40,7 @@ def exact_duplicates(docs: DataFrame, identifier_bytes: int = 12) -> DataFrame:
     :param identifier_bytes: the length of a chunk identifier. If two different chunks turn out to share one, the work
         starts again with twice the length.
     """
+    use_small_batches(docs.sparkSession)
     recipes = _recipes(docs, identifier_bytes)
     if _identifiers_collide(docs, recipes, identifier_bytes):
         return exact_duplicates(docs, 2 * identifier_bytes)

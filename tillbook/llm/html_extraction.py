@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import runs_within
 from tillbook.llm.block_labeller import Pages, Weights, article_probabilities, train_labeller
-from tillbook.llm.documents import utf8
+from tillbook.llm.documents import use_small_batches, utf8
 from tillbook.llm.html_blocks import Block, text_blocks
 from tillbook.llm.html_examples import SURROUNDING_MARKS, PageComposer, labels_from_markup
 from tillbook.llm.sampling import sample_rows
@@ -56,6 +56,7 @@ def extract_articles(pages: DataFrame, weights: Weights) -> DataFrame:
     pages are read to their end, and repeated rows get equal texts. Other columns pass through, unless they bear the
     name of a result column. An empty table stays empty.
     """
+    use_small_batches(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("string")

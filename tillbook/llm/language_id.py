@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import sigmoid, small_batches
-from tillbook.llm.documents import utf8, with_fields
+from tillbook.llm.documents import use_small_batches, utf8, with_fields
 from tillbook.llm.sampling import sample_per_class
 
 # ISO 639-1 codes by language family.
@@ -61,6 +61,7 @@ class LanguageModel:
 
     def prediction(self, spark: SparkSession) -> Column:
         """The struct of ``lang_pred`` and ``score`` for the column ``text``."""
+        use_small_batches(spark)
         languages, tournaments = self.languages, spark.sparkContext.broadcast(self.tournaments)
 
         def predict_one(text: bytes) -> tuple[str, float]:
@@ -92,6 +93,7 @@ def fit_language_model(
     languages, which also bounds the model at 128 kB per pair. Languages that ``families`` does not list form one more
     family. Rows with a null ``lang`` or without a letter teach nothing.
     """
+    use_small_batches(labelled.sparkSession)
     labelled = labelled.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
     family_of = {language: family for family, members in families.items() for language in members}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import small_batches
-from tillbook.llm.documents import document_key, utf8
+from tillbook.llm.documents import document_key, use_small_batches, utf8
 from tillbook.llm.perfect_hash import PerfectHash
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.staging import stage
@@ -61,6 +61,7 @@ def drop_repeated_lines(
     time, and rows that tie for the largest id all keep the line. A null id is the smallest. Other columns pass
     through, unless they bear the name of a result column. An empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     index = index_lines(docs, min_chars, min_documents, lines_per_shard)
     probe = _probe_in_place if index.n_lines * BYTES_PER_LINE <= max_broadcast_bytes else _probe_at_shards
     wrapped = docs.select(F.struct("*").alias("document"), document_key().alias("key"), utf8("text").alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import cut_bytes, offsets_of, ranges, small_batches
-from tillbook.llm.documents import utf8
+from tillbook.llm.documents import use_small_batches, utf8
 from tillbook.llm.round_robin import RoundRobin
 from tillbook.llm.tokenizing import WordTokenizer
 from tillbook.operators.joins import lookup_join
@@ -58,6 +58,7 @@ def pack_documents(
     """
     if window < 1 or min((weights or {None: 0}).values()) < 0:
         raise ValueError("The window must hold a token, and no weight can be negative")
+    use_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     id_type = np.min_scalar_type(max(separator_id, *Tokenizer.from_str(definition).get_vocab().values()))
     if weights is None:

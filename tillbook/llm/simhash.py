@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import runs_within, smallest_reachable
 from tillbook.llm.bk_trees import Forest
-from tillbook.llm.documents import document_key, id_order, kept_documents, utf8
+from tillbook.llm.documents import document_key, id_order, kept_documents, use_small_batches, utf8
 from tillbook.llm.groups import smallest_in_component
 from tillbook.operators.joins import fits_broadcast, lookup_join
 from tillbook.operators.staging import stage
@@ -54,6 +54,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     group only if all its ids are null. Of rows that tie for the smallest id, repeated ones included, just one is
     ``kept``. Other columns play no part, whatever their names. An empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import cut_bytes, offsets_of
 
-MAX_REMEMBERED_WORDS = 1_500_000
+MAX_REMEMBERED_WORDS = 1_000_000
 WORDS_AT_A_TIME = 20_000
 WORDS_PER_PHRASE = 100
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import scramble, sigmoid
-from tillbook.llm.documents import join_keys, utf8
+from tillbook.llm.documents import join_keys, use_small_batches, utf8
 from tillbook.llm.sampling import sample_per_class
 from tillbook.operators.ranking import first_per_group
 from tillbook.operators.staging import stage
@@ -81,6 +81,7 @@ def fit_toxicity_model(
     Each sampled document is weighted to stand for its share of its class. Where several texts bear a labelled id, one
     of them is used. Without any labelled text the model scores everything 0.
     """
+    use_small_batches(docs.sparkSession)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sizes = dict(labels.groupBy("toxic").count().collect())
     stands_for = {toxic: max(1.0, size / documents_per_class) for toxic, size in sizes.items()}
@@ -117,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     not dilute an insult. Repeated rows get equal scores. Other columns pass through, unless they bear the name of a
     result column. An empty table stays empty. Nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     sparse = docs.sparkSession.sparkContext.broadcast((model.features, model.weights))
 
     @F.arrow_udf("double")
