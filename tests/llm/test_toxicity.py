@@ -43,6 +43,19 @@ def test_a_sparse_model_learns_words_and_skip_grams(spark):
     assert len(model.features) < 200
 
 
+def test_an_unseen_form_of_a_learned_insult_is_caught(spark):
+    draw = random.Random(0)
+
+    def example(n):
+        """No form of the insult occurs twice."""
+        word = ("snollygoster", "gardener")[n % 2] + "".join(draw.choices("aeilnrst", k=8))
+        return n, f"{prose(draw, 20)} {word} {prose(draw, 20)}"
+
+    docs, known = documents(spark, [*map(example, range(400))]), labels(spark, [(n, 1 - n % 2) for n in range(300)])
+    scored = score_toxicity(docs.where("doc_id >= 300"), fit_toxicity_model(docs, known, learner=Ftrl(steps=3000)))
+    assert sorted(rows_of(scored, "doc_id", "predicted")) == [(n, 1 - n % 2) for n in range(300, 400)]
+
+
 def test_odd_documents_and_labels_all_get_scores(spark, as_if_large):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     odd_labels = [(0, 1), (0, 1), (3, 0), (3, 1), (30, 0), (31, 0), (5, None), (None, 1), (6, 7), (999, 1)]

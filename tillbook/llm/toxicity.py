@@ -1,4 +1,4 @@
-"""Toxicity scores from logistic regression on hashed words, word pairs and skip-grams.
+"""Toxicity scores from logistic regression on hashed words, their stems, word pairs and skip-grams.
 
 Training is FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013). Every feature has its
 own learning rate, so a rare slur is learned as quickly as a common word, and the L1 penalty keeps all but the telling
@@ -21,10 +21,12 @@ from tillbook.llm.sampling import sample_per_class
 from tillbook.operators.ranking import first_per_group
 from tillbook.operators.staging import stage
 
-# Words are hashed to the numbers below FIRST_PAIR, and pairs of words to as many numbers from there on.
+# Words and stems are hashed to the numbers below FIRST_PAIR, and pairs of words to as many numbers from there on.
 FEATURE_BITS = 22
 FIRST_PAIR = 1 << FEATURE_BITS
 INTERCEPT = 2 * FIRST_PAIR
+# A word also counts by its first letters, so that the rare forms of an inflected insult share their evidence.
+STEM_LETTERS = 5
 # How far apart the words of a pair are: neighbours, and skip-grams over one and two words.
 PAIR_GAPS = (1, 2, 3)
 # A text has many more distinct pairs than words, and most are noise, so a pair counts for less than a word's 1.
@@ -58,11 +60,13 @@ class ToxicityModel:
 
 
 def hashed_features(text: bytes) -> np.ndarray:
-    """The feature of every lower-case word and nearby pair of words, with repeats, and the intercept."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, _WORD.findall(text.decode(errors="replace").lower())), np.uint64)
+    """The feature of every lower-case word, stem and nearby pair of words, with repeats, and the intercept."""
+    spelled = _WORD.findall(text.decode(errors="replace").lower())
+    shortened = {f"{word[:STEM_LETTERS]}-" for word in set(spelled) if len(word) >= STEM_LETTERS}
+    words, stems = (np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64) for terms in (spelled, shortened))
     pairs = np.concatenate([words[:-gap] * np.uint64(3 if gap == 1 else 5) + words[gap:] for gap in PAIR_GAPS])
     shift = 64 - FEATURE_BITS
-    features = [words >> shift, (scramble(pairs) >> shift) + FIRST_PAIR, np.array([INTERCEPT], np.uint64)]
+    features = [words >> shift, stems >> shift, (scramble(pairs) >> shift) + FIRST_PAIR, np.uint64([INTERCEPT])]
     return np.concatenate(features).astype(np.int32)
 
 
