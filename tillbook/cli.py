@@ -15,7 +15,7 @@ from tillbook.cleaning.master import product_lookup
 from tillbook.cleaning.rejects import quarantine
 from tillbook.functions.dates import DATE_LAYOUTS, midnight
 from tillbook.functions.labels import CATEGORY_ALIASES
-from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension, star_schema
+from tillbook.plans import batch_run, erasure, fact_ledger, monthly_kpi, product_dimension, star_schema
 from tillbook.reporting.kpis import as_cards
 from tillbook.schema import FEED_NAMES, MASTER_NAME
 from tillbook.session import build_session
@@ -54,6 +54,7 @@ _ARGUMENTS = {
     },
     "--load-no": {"required": True, "type": int, "help": "number of this load; a repeated one is skipped"},
     "--since": {"type": date.fromisoformat, "metavar": "DAY", "help": "day of the last refresh; without it, rebuild"},
+    "--cutoff": {"required": True, "type": date.fromisoformat, "metavar": "DAY", "help": "no sale since means lapsed"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '5 minutes'; without it, catch up and stop"},
     "--save": {"metavar": "DIR", "help": "write the result to this new Parquet folder instead of showing it"},
     "name": {"help": "a name from 'tillbook list'"},
@@ -97,8 +98,8 @@ def outputs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that no current output or table uses, for a retention job to expire between runs."""
-    for results in (ExportFolder(spark, args.output), TableStore(spark, args.output)):
-        for path in results.superseded_folders():
+    for results in (ExportFolder, TableStore, erasure.ErasableFact):
+        for path in results(spark, args.output).superseded_folders():
             print(path)
 
 
@@ -128,6 +129,18 @@ def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     fact_ledger.withdraw_deliveries(store, deliveries, inputs.sales, products, _options(args))
 
 
+def store_fact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean stored feeds into a Parquet fact from which customers can later be erased."""
+    fact = clean_sales(read_inputs(spark, args.data, args.feeds, args.text_ids), _options(args))
+    erasure.ErasableFact(spark, args.output).replace(fact)
+
+
+def erase_lapsed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the details of customers who have stopped buying, and fail while earlier versions still hold them."""
+    if remaining := erasure.erase_lapsed(erasure.ErasableFact(spark, args.output), args.cutoff):
+        raise SystemExit("\n".join(["The current fact is erased. To finish, expire its earlier versions:", *remaining]))
+
+
 def build_model(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the fact as a sales table with customer, product and calendar dimensions."""
     fact = clean_sales(read_inputs(spark, args.data, args.feeds, args.text_ids), _options(args))
@@ -212,6 +225,8 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], tuple[str, .
     load_csv: ("--input", "--output", "--quarantine", "--extra-columns", "--text-ids"),
     merge_load: ("--data", "--output", "--load-no", "--feeds", *_CLEANING),
     withdraw: ("--data", "--output", "--source", "--period", "--feeds", *_CLEANING),
+    store_fact: ("--data", "--output", "--feeds", "--text-ids", *_CLEANING),
+    erase_lapsed: ("--output", "--cutoff"),
     build_model: ("--data", "--output", "--feeds", "--text-ids", *_CLEANING),
     merge_products: ("--data", "--output"),
     refresh_monthly: ("--data", "--output", "--since", "--feeds", *_CLEANING),

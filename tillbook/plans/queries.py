@@ -12,7 +12,7 @@ from tillbook.cleaning.fact import assess_sales, read_fact
 from tillbook.cleaning.master import product_lookup
 from tillbook.functions.dates import midnight
 from tillbook.operators.staging import scratch_folder, stage
-from tillbook.plans import batch_run, fact_ledger, monthly_kpi, product_dimension, star_schema
+from tillbook.plans import batch_run, erasure, fact_ledger, monthly_kpi, product_dimension, star_schema
 from tillbook.schema import DERIVED_COLUMNS, FEED_NAMES, PRODUCT_COLUMNS, ROW_ID, SALE_COLUMNS
 from tillbook.sources.tables import read_csv_files, read_inputs, read_master, read_workbooks
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
@@ -22,6 +22,7 @@ from tillbook.storage.table_store import TableStore
 LOAD_BOUNDARIES = (date(2023, 12, 1), date(2024, 6, 1), date(2024, 12, 1))
 DIMENSION_BUILT_ON = date(2024, 1, 1)
 LAST_PUBLISHED_ON = date(2025, 1, 1)
+LAPSED_BEFORE = date(2024, 1, 1)
 FAULTY_DELIVERIES = (FEED_NAMES[0], date(2024, 11, 1), date(2024, 12, 1))
 
 
@@ -125,6 +126,14 @@ def withdraw_deliveries(
     return held.union(fact_ledger.change_log(store).where("change = 'delete'").selectExpr(*columns, "'withdrawn'"))
 
 
+def erase_lapsed_customers(spark: SparkSession, data_dir: str, cutoff: date = LAPSED_BEFORE) -> DataFrame:
+    """Store the fact, erase the details of customers who have stopped buying, and return it as read back."""
+    stored = erasure.ErasableFact(spark, scratch_folder(spark, "fact"))
+    stored.replace(read_fact(spark, data_dir))
+    erasure.erase_lapsed(stored, cutoff)
+    return stored.read().select(*ROW_ID, *SALE_COLUMNS, *DERIVED_COLUMNS, "erased")
+
+
 def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact as sales with customer, product and calendar dimensions, and return them joined again."""
     store = TableStore(spark, scratch_folder(spark, "star"))
