@@ -17,6 +17,19 @@ def ids(frame):
     return sorted(row.id for row in frame.collect())
 
 
+def test_an_accumulating_table_keeps_all_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.storage.table_store.MERGE_WIDTH", 3)
+    store, folder_counts = TableStore(spark, str(tmp_path)), []
+    for load_no in range(10):
+        rows = spark.range(load_no, load_no + 1, numPartitions=1)
+        with store.update(load_no) as update:
+            stored = update.accumulate("log", rows.withColumn("note", F.lit("x")) if load_no == 4 else rows)
+        assert ids(stored) == [load_no]
+        folder_counts.append(len(store.snapshot().segments("log")[0]))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(rows_of(store.read("log"))) == [(n, "x" if n == 4 else None) for n in range(10)]
+
+
 def test_a_failed_update_leaves_no_trace(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.update(1) as update:

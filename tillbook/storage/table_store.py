@@ -19,6 +19,8 @@ _PARTITION = "part"
 _UNPARTITIONED = "0"
 # Who numbers the loads, unless a stream does.
 _CALLER = "caller"
+# How many folders of one generation an accumulating table merges into one of the next.
+MERGE_WIDTH = 16
 
 # Stores rows under a table name and returns them as stored.
 TableWriter = Callable[[str, DataFrame], DataFrame]
@@ -47,11 +49,15 @@ class Snapshot:
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or only some of its partitions; the folders of the others are not even listed."""
         paths = [
-            (self._folder / path).path
+            path
             for partition, paths in self.segments(name).items()
             if partitions is None or partition in partitions
             for path in paths
         ]
+        return self._read_folders(name, paths)
+
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        paths = [(self._folder / folder).path for folder in folders]
         return self._folder.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*paths)
 
 
@@ -87,6 +93,23 @@ class Update(Snapshot):
             table["segments"].setdefault(key, []).append(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(target.path).drop(_PARTITION)
 
+    def accumulate(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`append` to an unpartitioned table that gains rows for ever, as a stream's does.
+
+        Every ``MERGE_WIDTH`` folders of one generation are merged. The number of folders, and the number of times
+        that a row is rewritten, then grow only with the logarithm of the number of loads.
+        """
+        stored = self.append(name, rows)
+        table = self._tables[name]
+        table["additions"] = in_generation = table.get("additions", 0) + 1
+        folders = table["segments"][_UNPARTITIONED]
+        while in_generation % MERGE_WIDTH == 0:
+            youngest = self._read_folders(name, folders[-MERGE_WIDTH:])
+            del folders[-MERGE_WIDTH:]
+            self.append(name, youngest)
+            in_generation //= MERGE_WIDTH
+        return stored
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self.forget(name)

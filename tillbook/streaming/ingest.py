@@ -29,8 +29,9 @@ def ingest_workbooks(
     """
 
     def load(update: Update, _batch_no: int, files: DataFrame) -> None:
-        chunks = load_workbooks(deliveries.unreported(files, update, SHEET_REPORT_TABLE), update.append, FEED_NAMES)
-        update.append(RAW_SALES_TABLE, raw_sales(chunks, extra_columns))
+        new_files = deliveries.unreported(files, update, SHEET_REPORT_TABLE)
+        chunks = load_workbooks(new_files, update.accumulate, FEED_NAMES)
+        update.accumulate(RAW_SALES_TABLE, raw_sales(chunks, extra_columns))
 
     return start_into_store(deliveries.files, folder, load, every)
 

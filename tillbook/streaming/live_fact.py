@@ -83,7 +83,7 @@ def maintain_fact_from_csv(
     merge = _merger(master, views, options, views_only=False)
 
     def load(update: Update, batch_no: int, files: DataFrame) -> None:
-        records = load_csv(deliveries.unreported(files, update, SCHEMA_REPORT_TABLE), update.append, extra_columns)
+        records = load_csv(deliveries.unreported(files, update, SCHEMA_REPORT_TABLE), update.accumulate, extra_columns)
         merge(update, batch_no, combine_feeds({CSV_SOURCE: records}))
 
     return start_into_store(deliveries.files, folder, load, every)

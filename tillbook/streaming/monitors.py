@@ -85,7 +85,7 @@ def match_across_feeds(
         pairs = many_to_many_join(seeking, seen, keys, left_id=["arrival"], right_id=["row_no"])
         # Two rows of one batch find each other; only the second feed's find is kept.
         new_pairs = pairs.where(F.col("in_first") | (F.col("batch_no") < batch_no))
-        update.append(MATCHES_TABLE, _describe(new_pairs, reach))
+        update.accumulate(MATCHES_TABLE, _describe(new_pairs, reach))
 
     return start_into_store(lines, folder, match, every)
 
