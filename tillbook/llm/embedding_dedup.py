@@ -1,8 +1,10 @@
 """Near-duplicate embeddings, found by range search in a robust-pruned proximity graph.
 
 1. Identical vectors become one *node*. Every node joins the shards of its nearest few clusters.
-2. A shard is cut into *cells* of bounded size. Each cell builds a graph, and a node's adjacency lists are united.
-3. In every cell, and between every two cells of a shard, all nodes are searched for from the medoid.
+2. A shard is cut into *cells* of bounded size. Each cell builds a graph, and sends every edge to all shards that hold
+   both its ends, where a node's adjacency lists are united.
+3. In every *meeting*, which is one cell or two of a shard, all nodes are searched for from the medoid. Building and
+   searching read the same shuffle of the vectors; only edges travel between them.
 4. What a search finds is verified in double precision. A pair counts only in the first shard that holds both nodes,
    so a task reports one count and one link per node, never the pairs.
 5. An audit compares the counts of a sample with brute force. If recall falls short, the shards overlap more.
@@ -37,6 +39,8 @@ ROWS_AT_A_TIME = 1024
 # The search works in single precision, so it hands anything this close to the threshold on to verification.
 SEARCH_MARGIN = 1e-3
 GROUP = ["shard", "core"]
+ADJACENCY_LISTS = "node long, draw long, core long, shard long, neighbours array<long>"
+FINDINGS = "node long, linked_nodes long, linked_rows long, partner long"
 
 
 @dataclass(frozen=True)
@@ -125,34 +129,20 @@ def _search(nodes: DataFrame, n_nodes: int, sample: np.ndarray, threshold: float
 
     sizes = stage(placed.select(F.explode("shards").alias("shard"), "core").groupBy(*GROUP).count())
     cuts = sizes.select(*GROUP, F.ceil(F.col("count") / settings.cell_rows).alias("pieces"))
+    groups = stage(_meeting_groups(cuts, clusters))
 
-    def in_cells(table: DataFrame, groups: DataFrame) -> DataFrame:
-        members = table.withColumn("shard", F.explode("shards"))
-        members = lookup_join(members, groups, GROUP, "inner", spread_by=["node"], key_counts=sizes)
-        return members.withColumn("cell", F.struct("core", F.pmod("draw", "pieces").alias("piece")))
+    def build(cells: pa.Table) -> pa.Table:
+        return _build_graph(cells.sort_by("draw"), settings.degree) if cells["alone"][0].as_py() else pa.table({})
 
-    def build(cell: pa.Table) -> pa.Table:
-        return _build_graph(cell.sort_by("draw"), settings.degree)
+    def search(cells: pa.Table, lists: pa.Table) -> pa.Table:
+        within_core = cells["alone"][0].as_py() and cells["core"][0].as_py() != NO_CORE
+        return pa.table({}) if within_core else _search_cells(cells.sort_by("draw"), lists, threshold, settings.beam)
 
-    def search(cells: pa.Table) -> pa.Table:
-        return _search_cells(cells.sort_by("draw"), threshold, settings.beam)
-
-    adjacency = (
-        in_cells(placed, cuts)
-        .groupBy("shard", "cell")
-        .applyInArrow(build, "node long, neighbours array<long>")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
-    )
-    searched = (
-        in_cells(placed.join(adjacency, "node"), stage(_meeting_groups(cuts, clusters)))
-        .withColumn("other_piece", F.explode(F.sequence(F.lit(0), F.col("other_pieces") - 1)))
-        .withColumn("other", F.expr("struct(other_core AS core, other_piece AS piece)"))
-        .withColumns({"side": F.expr("cell > other"), "cells": F.array_sort(F.array("cell", "other"))})
-        .select(*placed.columns, "neighbours", "shard", "side", "cells")
-        .groupBy("shard", "cells")
-        .applyInArrow(search, "node long, linked_nodes long, linked_rows long, partner long")
-    )
+    members = _to_meetings(placed.withColumn("shard", F.explode("shards")), groups, sizes)
+    meetings = members.select(*placed.columns, "shard", "side", "alone", "meeting").repartition("meeting")
+    lists = meetings.groupBy("meeting").applyInArrow(build, ADJACENCY_LISTS)
+    lists = _to_meetings(lists, groups, sizes).select("meeting", "node", "neighbours")
+    searched = meetings.groupBy("meeting").cogroup(lists.groupBy("meeting")).applyInArrow(search, FINDINGS)
     in_core = placed.where(F.col("core") != NO_CORE)
     totals = in_core.groupBy("core").agg(*map(F.expr, ("count(*) nodes", "sum(count) rows", "min(node) partner")))
     counted = in_core.join(F.broadcast(totals), "core").selectExpr("node", "nodes - 1", "rows - count", "partner")
@@ -160,10 +150,26 @@ def _search(nodes: DataFrame, n_nodes: int, sample: np.ndarray, threshold: float
 
 
 def _meeting_groups(cuts: DataFrame, clusters: Clusters) -> DataFrame:
-    """Each group of a shard with every group of it that has to be searched: not its own core, nor distant ones."""
+    """Each group of a shard with itself and every other group of it, unless the two are distant cores."""
     touching = F.concat_ws(" ", "core", "other_core").isin([f"{a} {b}" for a, b in clusters.touching_cores()])
     pairs = cuts.join(cuts.toDF("shard", "other_core", "other_pieces"), "shard")
-    return pairs.where((F.least("core", "other_core") == NO_CORE) | touching)
+    return pairs.where((F.least("core", "other_core") == NO_CORE) | F.expr("core = other_core") | touching)
+
+
+def _to_meetings(rows: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Repeat a node's row for each ``meeting`` of its cell: ``alone``, and on one ``side`` of every other cell.
+
+    The cells of one core do not meet each other.
+    """
+    other_pieces = F.when(F.expr(f"core = other_core AND core != {NO_CORE}"), F.array("cell.piece"))
+    return (
+        lookup_join(rows, groups, GROUP, "inner", spread_by=["node"], key_counts=sizes)
+        .withColumn("cell", F.struct("core", F.pmod("draw", "pieces").alias("piece")))
+        .withColumn("other_piece", F.explode(other_pieces.otherwise(F.sequence(F.lit(0), F.col("other_pieces") - 1))))
+        .withColumn("other", F.expr("struct(other_core AS core, other_piece AS piece)"))
+        .withColumns({"side": F.expr("cell > other"), "alone": F.expr("cell = other")})
+        .withColumn("meeting", F.struct("shard", F.least("cell", "other"), F.greatest("cell", "other")).cast("string"))
+    )
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -186,31 +192,43 @@ def _place(batches: Iterator[pa.RecordBatch], clusters: Clusters, overlap: int)
 
 
 def _build_graph(cell: pa.Table, degree: int) -> pa.Table:
-    adjacency = robust_graph(_units(cell["vector"]).astype(np.float32), degree)
-    offsets = offsets_of((adjacency >= 0).sum(axis=1)).astype(np.int32)
-    neighbours = cell["node"].to_numpy()[adjacency[adjacency >= 0]]
-    return pa.table({"node": cell["node"], "neighbours": pa.ListArray.from_arrays(offsets, neighbours)})
+    """For each node and each of its shards, those of its ``neighbours`` in this cell that the shard holds too."""
+    adjacency, shards = robust_graph(_units(cell["vector"]).astype(np.float32), degree), _matrix(cell["shards"])
+    # The axes are the node, its shard and its neighbour.
+    held = (shards[:, :, None, None] == shards[adjacency][:, None]).any(axis=3) & (adjacency >= 0)[:, None]
+    neighbours = cell["node"].to_numpy()[np.broadcast_to(adjacency[:, None], held.shape)[held]]
+    degrees = held.sum(axis=2).ravel()
+    return (
+        cell.select(["node", "draw", "core"])
+        .take(np.repeat(np.arange(len(cell)), shards.shape[1]))
+        .append_column("shard", pa.array(shards.ravel()))
+        .append_column("neighbours", pa.ListArray.from_arrays(offsets_of(degrees).astype(np.int32), neighbours))
+        .filter(degrees > 0)
+    )
 
 
-def _local_adjacency(cells: pa.Table) -> np.ndarray:
-    """The united adjacency lists, as far as they lead to nodes in these cells."""
-    targets = pc.index_in(pc.list_flatten(cells["neighbours"]), cells["node"].combine_chunks()).fill_null(-1).to_numpy()
-    degrees = pc.list_value_length(cells["neighbours"]).to_numpy()
-    adjacency = np.full((len(cells), max(1, degrees.max())), -1)
-    adjacency[np.repeat(np.arange(len(cells)), degrees), ranges(0 * degrees, degrees)] = targets
-    return np.sort(adjacency, axis=1)
+def _united_adjacency(nodes: np.ndarray, lists: pa.Table) -> np.ndarray:
+    """The union of each node's adjacency lists, as far as they lead to one of ``nodes``."""
+    neighbours = lists["neighbours"].combine_chunks()
+    ends = lists["node"].take(pc.list_parent_indices(neighbours)), neighbours.flatten()
+    sources, targets = (pc.index_in(end, pa.array(nodes)).fill_null(-1).to_numpy().astype(np.int64) for end in ends)
+    sources, targets = np.divmod(np.unique((sources * len(nodes) + targets)[targets >= 0]), len(nodes))
+    degrees = np.bincount(sources, minlength=len(nodes))
+    adjacency = np.full((len(nodes), max(1, degrees.max())), -1)
+    adjacency[sources, ranges(0 * degrees, degrees)] = targets
+    return adjacency
 
 
-def _search_cells(cells: pa.Table, threshold: float, beam: int) -> pa.Table:
+def _search_cells(cells: pa.Table, lists: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Search one cell, or two that are told apart by ``side``, each for the nodes of the other."""
     units, shards = _units(cells["vector"]), _matrix(cells["shards"])
     node, count, core, side = (cells[name].to_numpy() for name in ("node", "count", "core", "side"))
-    first_cell, second_cell = cells["cells"][0].as_py()
+    adjacency = _united_adjacency(node, lists)
     entries = np.full(len(node), medoid(units))
     if side.any() and not side.all():
         for searched in (side, ~side):
             entries[~searched] = np.flatnonzero(searched)[medoid(units[searched])]
-    found = range_search(units.astype(np.float32), _local_adjacency(cells), entries, beam, threshold - SEARCH_MARGIN)
+    found = range_search(units.astype(np.float32), adjacency, entries, beam, threshold - SEARCH_MARGIN)
 
     left, right = np.triu(found | found.T, 1).nonzero()
     verified = pair_cosines(units, left, right) >= threshold
@@ -218,7 +236,7 @@ def _search_cells(cells: pa.Table, threshold: float, beam: int) -> pa.Table:
     partner = node[smallest_reachable(len(node), left, right)]
 
     counts_here = (core[left] != core[right]) | (core[left] == NO_CORE)
-    if first_cell != second_cell:
+    if not cells["alone"][0].as_py():
         counts_here &= side[left] != side[right]
     for earlier in np.where(shards < cells["shard"][0].as_py(), shards, -1).T:
         counts_here &= (earlier[left, None] != shards[right]).all(axis=1)
