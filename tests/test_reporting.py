@@ -1,12 +1,14 @@
 """Ties, slicers and drill-through on made-up facts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import read_rows
 from tillbook.cleaning.fact import read_fact
+from tillbook.operators.skew import HOT_KEY_SETTING
 from tillbook.operators.staging import stage
-from tillbook.reporting import kpis
+from tillbook.reporting import kpis, slicers
 from tillbook.reporting.slicers import apply_slicer, drill_through, drill_through_feeds, sales_by_slicer
 from tillbook.sources.tables import SLICER_TABLE, read_inputs, read_table
 
@@ -39,6 +41,35 @@ def test_one_slicer_selects_the_same_rows_as_when_saved(spark, odd_dir, fact):
         assert_same_rows(selected, [row[1:] for row in saved if row[0] == slicer_id])
 
 
+@pytest.mark.parametrize("customers", [1000, 3], ids=["small_customers", "hot_customers"])
+def test_more_sales_give_the_cube_more_tasks_rather_than_larger_ones(spark, configure, monkeypatch, customers):
+    monkeypatch.setattr(slicers, "CUBE_SALES_PER_TASK", 100, raising=False)
+    configure({HOT_KEY_SETTING: "100"})
+    context, tasks = spark.sparkContext, spark.sparkContext.defaultParallelism + 20
+    sales = spark.range(100 * tasks).selectExpr(
+        f"nullif(id % {customers}, 0) AS customer_id",
+        "make_timestamp_ntz(2024, id % 11 + 1, 15, 0, 0, 0) AS transaction_date",
+        "string(nullif(id % 7, 0)) AS city",
+        "string(id % 13) AS category",
+        "if(id % 2 = 0, 'UPI', '') AS payment_method",
+        "double(id) AS revenue",
+    )
+    cube, group = slicers.slicer_cube(sales), f"cube-{customers}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    cells = cube.collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    status = context.statusTracker()
+    stage_ids = {n for job in status.getJobIdsForGroup(group) for n in status.getJobInfo(job).stageIds}
+    assert max(info.numTasks for info in map(status.getStageInfo, stage_ids) if info) >= tasks
+    plain = (
+        sales.withColumn("month_start", F.trunc("transaction_date", "month"))
+        .cube(*slicers.CUBE_DIMENSIONS)
+        .agg(F.sum("revenue"), F.count("*"), F.count_distinct("customer_id"), F.grouping_id())
+    )
+    assert_same_rows(cells, [(rolled_up, *cell) for *cell, rolled_up in plain.collect()])
+
+
 @pytest.mark.parametrize("name", kpis.KPI_TABLES)
 def test_drilled_sales_add_up_to_their_kpi_rows(fact, name):
     table, sliced = kpis.KPI_TABLES[name], apply_slicer(fact, payment_methods=["UPI", "Card", ""])

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from tillbook.schema import ID_COLUMNS, quoted
 from tillbook.sources.feeds import RawInputs
 
 CUBE_DIMENSIONS = ("month_start", "city", "category", "payment_method")
+# A task holds up to sixteen cells in memory for each sale that it expands. This changes costs, never results.
+CUBE_SALES_PER_TASK = 50_000
 
 
 def apply_slicer(
@@ -92,28 +95,42 @@ def slicer_cube(fact: DataFrame) -> DataFrame:
 
     ``cube`` with a distinct count would shuffle every sale sixteen times. Instead each customer's sales are
     brought together, so that the expansion and the removal of repeated customers happen inside one task and only
-    counts per cell are shuffled. Hot customers, such as a walk-in account, are spread by cell instead.
+    counts per cell are shuffled. Hot customers, such as a walk-in account, are spread by cell instead. The number of
+    tasks follows the number of sales, so the memory of each stays the same as the fact grows.
     """
     dated = fact.withColumn("month_start", month_start(F.col("transaction_date")))
     customer_cubes = by_group_size(
         dated.select("customer_id", *CUBE_DIMENSIONS, "revenue"),
         ["customer_id"],
-        small=lambda sales: _cube_per_customer(sales.repartition("customer_id")),
-        hot=_cube_per_customer,
+        small=lambda sales: _cube_per_customer(_finest_cells(_deal_out(sales, F.col("customer_id"), sales.count()))),
+        hot=lambda sales: _cube_per_customer(
+            _deal_out(_finest_cells(sales), F.xxhash64("customer_id", *CUBE_DIMENSIONS), sales.count())
+        ),
     )
     customers = F.count("customer_id").alias("unique_customers")
     return customer_cubes.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(*_subtotals(), customers)
 
 
-def _cube_per_customer(sales: DataFrame) -> DataFrame:
+def _deal_out(rows: DataFrame, key: Column, sale_count: int) -> DataFrame:
+    """Left to itself, adaptive execution would size the tasks by their bytes before the expansion."""
+    if sale_count <= CUBE_SALES_PER_TASK:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(sale_count / CUBE_SALES_PER_TASK)), key)
+
+
+def _finest_cells(sales: DataFrame) -> DataFrame:
+    totals = F.sum("revenue").alias("total_revenue"), F.count("*").alias("total_transactions")
+    return sales.groupBy("customer_id", *CUBE_DIMENSIONS).agg(*totals)
+
+
+def _cube_per_customer(cells: DataFrame) -> DataFrame:
     kept = {
         name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
     return (
-        sales.groupBy("customer_id", *CUBE_DIMENSIONS)
-        .agg(F.sum("revenue").alias("total_revenue"), F.count("*").alias("total_transactions"))
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
+        cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))))
         .withColumns(kept)
         .groupBy("customer_id", "rolled_up", *CUBE_DIMENSIONS)
         .agg(*_subtotals())
