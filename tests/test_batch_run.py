@@ -11,7 +11,7 @@ from tests.support.tables import product, read_rows, sale, write_data_dir
 from tests.support.workbooks import product_sheet, sales_sheet, workbook
 from tillbook.cleaning import audit
 from tillbook.cli import main
-from tillbook.plans.batch_run import FACT_OUTPUT, control_totals, run_batch
+from tillbook.plans.batch_run import FACT_OUTPUT, control_totals, dashboard_totals, refresh_dashboard, run_batch
 from tillbook.plans.fact_ledger import current_fact
 from tillbook.plans.queries import LAST_PUBLISHED_ON, batch_run_restart, publish_dashboard_source
 from tillbook.reporting.kpis import KPI_TABLES
@@ -90,6 +90,17 @@ def test_the_dashboard_shows_each_run_at_the_same_paths(spark, odd_dir, year_end
     assert_same_rows(publish_dashboard_source(spark, odd_dir).collect(), expected)
 
 
+def test_the_dashboard_shows_a_run_without_writing_it_again(spark, tmp_path):
+    output = tmp_path / "output"
+    run_batch(read_inputs(spark, write_data_dir(tmp_path / "in", retail_data1=[sale()])), str(output))
+    written = sorted(file.name for file in output.rglob("part-*"))
+    exports = ExportFolder(spark, str(output))
+    refresh_dashboard(exports)
+    assert sorted(file.name for file in output.rglob("part-*")) == written
+    for totals in (dashboard_totals(exports), control_totals(exports)):
+        assert dict(rows_of(totals, "output_name", "revenue")) == dict.fromkeys(OUTPUTS, 100)
+
+
 def test_the_rehearsed_restart_shows_the_earlier_run_and_then_the_whole(spark, odd_dir, year_end_dir):
     inputs_at = {"after_stop": year_end_dir, "after_restart": odd_dir}
     expected = [

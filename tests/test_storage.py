@@ -1,6 +1,7 @@
 """Atomic commits of stored tables and CSV exports. The awkward texts are made up for the tests."""
 
 import csv
+import json
 import random
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tillbook.storage.csv_exports import ExportFolder
+from tillbook.storage.files import Location
 from tillbook.storage.table_store import TableStore
 
 
@@ -133,6 +135,40 @@ def test_the_dashboard_keeps_the_last_complete_run_until_the_next_is_whole(spark
     assert shown() == ["id\n"]
 
 
+@pytest.mark.parametrize("renames_before_stop", range(6))
+def test_published_outputs_stay_readable_wherever_a_dashboard_swap_stops(
+    spark, tmp_path, monkeypatch, renames_before_stop
+):
+    exports, move_to, renames = ExportFolder(spark, str(tmp_path)), Location.move_to, []
+    first, second = (dict.fromkeys("ab", spark.range(n, n + 1, numPartitions=1)) for n in (1, 2))
+
+    def texts(folders):
+        return [file.read_text() for folder in folders for file in (tmp_path / folder).glob("*.csv")]
+
+    def move_or_stop(source, target):
+        if len(renames) == renames_before_stop:
+            raise InterruptedError
+        renames.append(target)
+        move_to(source, target)
+
+    exports.publish({**first, "c": first["a"]})
+    exports.show_on_dashboard(exports.run_of("a"), {**first, "c": first["a"]})
+    exports.publish(second)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        exports.show_on_dashboard(exports.run_of("a"), second)
+    assert texts(exports.paths().values()) == ["id\n2\n", "id\n2\n", "id\n1\n"]
+    between_the_two_renames = renames_before_stop == 4
+    shown = [] if between_the_two_renames else ["id\n1\n"] * 3 if renames_before_stop < 4 else ["id\n2\n"] * 2
+    assert texts(tmp_path.glob("dashboard/*.csv")) == shown
+
+    exports.show_on_dashboard(exports.run_of("a"), second)
+    manifest = json.loads(max(tmp_path.glob("_commits/*.json")).read_text())
+    assert texts(entry["path"] for entry in manifest["outputs"].values()) == ["id\n2\n", "id\n2\n", "id\n1\n"]
+    assert texts(tmp_path.glob("dashboard/*.csv")) == ["id\n2\n"] * 2
+    assert len(list(tmp_path.rglob("part-*.csv"))) == 5
+
+
 def test_a_run_id_cannot_leave_the_export_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         ExportFolder(spark, str(tmp_path)).run("../elsewhere")

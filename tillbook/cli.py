@@ -38,7 +38,7 @@ _ARGUMENTS = {
     "--quarantine": {"required": True, "metavar": "DIR", "help": "folder for what is turned away"},
     "--extra-columns": {"nargs": "+", "default": (), "metavar": "NAME", "help": "further columns to pass through"},
     "--optional-columns": {"nargs": "+", "default": (), "metavar": "NAME", "help": "columns that a file may lack"},
-    "--no-dashboard": {"action": "store_true", "help": "do not also copy the outputs to <output>/dashboard/"},
+    "--no-dashboard": {"action": "store_true", "help": "do not move the outputs to <output>/dashboard/"},
     "--source": {"required": True, "metavar": "TABLE", "help": "the feed whose deliveries are faulty"},
     "--period": {"required": True, "nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST_DAY", "DAY_AFTER")},
     "--text-ids": {"action": "store_true", "help": "keep ids as text instead of reading them as numbers"},

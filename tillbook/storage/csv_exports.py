@@ -2,7 +2,7 @@
 
 An export folder holds ``runs/<run id>/<output>/<attempt>/part-*.csv`` and a commit log whose newest manifest
 maps each output to its current files. Publishing a run replaces what readers see; it deletes nothing.
-Tools that cannot follow a manifest read the copy in ``dashboard/<output>.csv/``.
+For tools that cannot follow a manifest, the files of one run are moved to ``dashboard/<output>.csv/``.
 """
 
 import json
@@ -84,13 +84,13 @@ class ExportFolder:
 
     def paths(self) -> dict[str, str]:
         """The folder of each published output, for a BI tool to load."""
-        return {name: (self.folder / entry["path"]).path for name, entry in self._published().items()}
+        return {name: (self.folder / entry["path"]).path for name, entry in self._located(self._published()).items()}
 
     def read(self) -> dict[str, DataFrame]:
         """Every published output, all from the same commit."""
         return {
             name: read_csv(self.folder.spark, (self.folder / entry["path"]).path, StructType.fromJson(entry["schema"]))
-            for name, entry in self._published().items()
+            for name, entry in self._located(self._published()).items()
         }
 
     def run_of(self, output: str) -> "ExportRun":
@@ -100,21 +100,21 @@ class ExportFolder:
     def show_on_dashboard(self, run: "ExportRun", outputs: Mapping[str, DataFrame]) -> None:
         """Make a run's outputs the whole content of the dashboard folder, unless they already are.
 
-        They are written aside, and two renames then swap the folders, so a reader never finds two runs mixed. The
-        earlier copy is kept in the new run's folder. After a stop at any point, calling this again completes it.
+        The run's files are gathered aside, and two renames then swap the folders, so a reader never finds two runs
+        mixed. The earlier files go back to their own run's folder, and the manifest follows the moves. After a stop
+        at any point, calling this again completes it.
         """
         dashboard = self.folder / DASHBOARD_FOLDER
         shown = (dashboard / _RUN_MARKER).require("The dashboard's run id").read_text() if dashboard.exists() else None
-        if shown == run.run_id:
-            return
-        name = f"{DASHBOARD_FOLDER}-{uuid.uuid4().hex[:12]}"
-        draft = run.folder / name
-        targets = {output: (draft / f"{output}.csv").path for output in outputs}
-        run_concurrently(self.folder.spark, lambda output: write_csv(outputs[output], targets[output]), outputs)
-        (draft / _RUN_MARKER).create_text(run.run_id)
-        if shown:
-            dashboard.move_to(run.folder / f"replaced-{name}")
-        draft.move_to(dashboard)
+        if shown != run.run_id:
+            draft = run.gather(outputs)
+            if shown:
+                dashboard.move_to(self.run(shown).folder.create_folder() / DASHBOARD_FOLDER)
+            draft.move_to(dashboard)
+        base = self._log.latest()
+        recorded = base.manifest.get("outputs", {})
+        if (located := self._located(recorded)) != recorded:
+            self._log.append(base, {**base.manifest, "outputs": located})
 
     def superseded_folders(self) -> list[str]:
         """The folders of runs of which no output is current, for a retention job to expire between runs."""
@@ -125,6 +125,20 @@ class ExportFolder:
     def _published(self) -> dict[str, dict]:
         return self._log.latest().manifest.get("outputs", {})
 
+    def _located(self, entries: Mapping[str, dict]) -> dict[str, dict]:
+        """Manifest entries with the paths that their files have now, even after a stop amid a dashboard swap."""
+        marker = self.folder / DASHBOARD_FOLDER / _RUN_MARKER
+        shown = marker.read_text() if marker.exists() else None
+
+        def path_of(name: str, entry: dict) -> str:
+            on_dashboard = f"{DASHBOARD_FOLDER}/{name}.csv"
+            if entry["run_id"] == shown and (self.folder / on_dashboard).exists():
+                return on_dashboard
+            aside = f"runs/{entry['run_id']}/{on_dashboard}"
+            return aside if entry["path"] == on_dashboard or (self.folder / aside).exists() else entry["path"]
+
+        return {name: {**entry, "path": path_of(name, entry)} for name, entry in entries.items()}
+
 
 class ExportRun:
     """Outputs on their way to publication. Each finished one leaves a receipt, so a restart can skip it."""
@@ -192,6 +206,27 @@ class ExportRun:
         published_runs = [*base.manifest.get("published_runs", []), self.run_id]
         self._log.append(base, {"outputs": outputs, "published_runs": published_runs})
 
+    def gather(self, outputs: Mapping[str, DataFrame]) -> Location:
+        """Move CSV outputs into one folder, each as ``<output>.csv``. Only those without files are written."""
+        draft = self.folder / DASHBOARD_FOLDER
+        if not (draft / _RUN_MARKER).exists():
+            (draft / _RUN_MARKER).create_text(self.run_id)
+        pending = [name for name in outputs if not (draft / f"{name}.csv").exists()]
+        folders = run_concurrently(draft.spark, lambda name: self._csv_folder(name, outputs[name]), pending)
+        for name, folder in zip(pending, folders):
+            folder.move_to(draft / f"{name}.csv")
+        return draft
+
+    def _csv_folder(self, name: str, rows: DataFrame) -> Location:
+        if self.has(name):
+            receipt = json.loads(self._receipt(name).read_text())
+            finished = self.folder / name / receipt["attempt"]
+            if receipt["format"] == "csv" and finished.exists():
+                return finished
+        fresh = self.folder / name / uuid.uuid4().hex[:12]
+        write_csv(rows, fresh.path)
+        return fresh
+
     def _write_once(self, name: str, rows: DataFrame, file_format: str) -> None:
         """Each attempt has a folder of its own, so the files of an interrupted one are never picked up."""
         attempt = uuid.uuid4().hex[:12]
