@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, defined_result, rows_of
+from tests.support.sessions import AS_IF_LARGE
 from tests.support.tables import product, read_rows, sale, write_data_dir
 from tests.support.workbooks import product_sheet, sales_sheet, workbook
 from tillbook.cleaning import audit
@@ -72,6 +73,15 @@ def test_a_restart_never_audits_two_inputs_together(spark, tmp_path, monkeypatch
     assert (counts["rows_combined"], counts["key_duplicates"], counts["rows_clean"]) == (3, 0, 3)
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_a_run_reports_the_counts_of_the_quality_audit(spark, odd_dir, tmp_path, configure, settings):
+    configure(settings)
+    counts = run_batch(read_inputs(spark, odd_dir), str(tmp_path))
+    assert counts == dict(defined_result(odd_dir, "quality_audit").fetchall())
+    exported = ExportFolder(spark, str(tmp_path)).read()[FACT_OUTPUT]
+    assert_same_rows(exported.collect(), defined_result(odd_dir, "export_cleaned").fetchall())
+
+
 @pytest.fixture
 def year_end_dir(odd_dir, tmp_path):
     earlier_rows = {

@@ -12,9 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tillbook.operators.compact import repartition_compactly
 from tillbook.operators.components import connected_components
 from tillbook.operators.itemsets import _pairs_shared_by_wide, frequent_itemsets
-from tillbook.operators.joins import lookup_join, many_to_many_join, winners_with_lookup
+from tillbook.operators.joins import (
+    VARIANTS,
+    counted_winners_with_lookup,
+    lookup_join,
+    many_to_many_join,
+    winners_with_lookup,
+)
 from tillbook.operators.ordered import as_of_join, first_after, group_total, last_before, scan_in_order, sum_before
 from tillbook.operators.ranking import Contest
 from tillbook.operators.similarity import edit_distance_join
@@ -70,6 +77,33 @@ def test_winners_meet_a_large_table_with_the_hot_key_spread(spark, as_if_large,
     assert len({task for task, key, *_ in found if key == 1}) > 4
 
 
+@pytest.mark.parametrize("flood", [0, 300])
+def test_winners_count_the_different_rows_of_small_and_hot_groups(spark, as_if_large, flood):
+    entries = [(1 if n < 300 else n // 3 % 7 or None, n // 3, n, "xxyz"[n % 4]) for n in range(360)]
+    entries += [(key, None, 1000 + n, str(n % 40)) for n in range(flood) for key in (1, None)]
+    rows = spark.createDataFrame(entries, "key int, sale int, n int, text string")
+    table = spark.createDataFrame([(1, "a"), (2, "b"), (99, "c")], "key int, value string")
+    joined = counted_winners_with_lookup(rows, Contest(["key", "sale"], [F.col("n")]), table, "key", F.col("text"))
+    groups = defaultdict(dict)
+    for key, sale, n, text in entries:
+        groups[key, sale][n] = text
+    expected = [
+        (key, *min(texts.items()), len(set(texts.values())), {1: "a", 2: "b"}.get(key))
+        for (key, _), texts in groups.items()
+    ]
+    assert_same_rows(rows_of(joined, "key", "n", "text", VARIANTS, "value"), expected)
+
+
+def test_a_compact_shuffle_gives_back_every_byte(spark):
+    # Texts made up for the test, with control characters and deliberately broken UTF-8.
+    texts = [None, b"", b" a ", b"\x1f", b"\x1b", b"\x1bn", b"\x1bs", b"\x1bes\x1f\x1f", b"\xe2\x82", "₹😀".encode()]
+    entries = [(first, n, second) for n, first in enumerate(texts) for second in texts]
+    rows = spark.createDataFrame(entries, "a binary, n int, b binary").selectExpr("string(a)", "n", "string(b) `b.c`")
+    moved = repartition_compactly(rows, "n")
+    assert moved.dtypes == rows.dtypes
+    assert Counter(rows_of(moved.selectExpr("binary(a)", "n", "binary(`b.c`)"))) == Counter(entries)
+
+
 @pytest.mark.parametrize(("groups", "hot_rows"), [(["group"], 5), (["group"], 100), (["group"], 1000), ([], 5)])
 def test_scan_in_order_equals_a_sequential_scan(spark, as_if_large, configure, groups, hot_rows):
     configure({HOT_KEY_SETTING: hot_rows})

@@ -1,19 +1,24 @@
 """The properties of the physical plans on which the jobs' behaviour at scale rests."""
 
+import random
 import re
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.tables import sale, write_data_dir
 from tillbook.catalog import all_queries
 from tillbook.cleaning.dedup import dedup_by_status, dedup_exact
 from tillbook.cleaning.fact import clean_sales, read_fact
 from tillbook.operators.skew import MAX_HOT_KEYS
 from tillbook.operators.staging import stage
+from tillbook.plans.batch_run import assess_once
+from tillbook.reporting import kpis
 from tillbook.reporting.slicers import apply_slicer
 from tillbook.sources.feeds import combine_feeds
-from tillbook.sources.tables import read_workbooks
+from tillbook.sources.tables import read_inputs, read_workbooks
 from tillbook.sources.workbooks import decode_workbooks, workbook_inputs
 
 QUERIES = all_queries()
@@ -96,3 +101,31 @@ def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, configure, dedup
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert node.metrics().apply("shuffleRecordsWritten").value() == 4
+
+
+def shuffled_bytes(frame):
+    def below(node):
+        own = node.metrics().apply("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_cleaning_and_auditing_a_run_shuffle_less_than_the_raw_rows_would(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    draw, labels = random.Random(3), ("customer_name", "product_name", "category", "city", "payment_method")
+    # Sales made up for the test.
+    sales = [sale(n, **{label: draw.choice(["upi", "mumbai", "net banking"]) for label in labels}) for n in range(5000)]
+    inputs = read_inputs(spark, write_data_dir(tmp_path, retail_data1=sales))
+    run = SimpleNamespace(keep_together=lambda _, parts: {name: shuffled_bytes(rows) for name, rows in parts().items()})
+    assert sum(assess_once(run, inputs)) < shuffled_bytes(inputs.sales.repartition("transaction_id"))
+
+
+@pytest.mark.parametrize("report", [kpis.summary, kpis.quarterly])
+def test_counting_customers_shuffles_no_amounts_per_customer(spark, configure, report):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    fact = spark.range(20_000, numPartitions=2).selectExpr(
+        "id % 10007 customer_id", "id transaction_id", "2024 year", "1 quarter", "sqrt(id) revenue", "sin(id) discount"
+    )
+    assert shuffled_bytes(report(fact)) < 2 * shuffled_bytes(fact.select("customer_id").distinct())

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.cleaning.fact import first_broken_rule, validity_rules
 from tillbook.functions.digest import row_digest
+from tillbook.functions.money import sum_or_zero
+from tillbook.operators.joins import VARIANTS
 from tillbook.schema import MASTER_NAME
 from tillbook.sources.feeds import RawInputs, data_columns
 
@@ -28,24 +30,27 @@ def quality_audit(inputs: RawInputs, assessed: DataFrame) -> DataFrame:
 
     :param assessed: the result of :func:`tillbook.cleaning.fact.assess_sales` for these inputs.
     """
-    return add_up(input_terms(inputs), outcome_terms(assessed))
+    terms = [input_terms(inputs), outcome_terms(assessed)]
+    if VARIANTS not in assessed.columns:
+        values = inputs.sales.select(*data_columns(inputs.sales))
+        terms.append(_metrics(values.select(row_digest(values.schema)).distinct(), _distinct_terms(F.count("*"))))
+    return add_up(*terms)
 
 
 def input_terms(inputs: RawInputs) -> DataFrame:
-    """What the raw rows contribute to each metric."""
+    """What the numbers of raw rows contribute to each metric."""
     rows = F.count("*")
     loaded = {f"rows_loaded_{source}": F.count_if(F.col("source") == source) for source in inputs.sources}
-    values = inputs.sales.select(*data_columns(inputs.sales))
-    distinct = values.select(row_digest(values.schema)).distinct()
-    return (
-        _metrics(inputs.master, {f"rows_loaded_{MASTER_NAME}": rows})
-        .union(_metrics(inputs.sales, {**loaded, "rows_combined": rows, "exact_duplicates": rows}))
-        .union(_metrics(distinct, {"exact_duplicates": -rows, "key_duplicates": rows}))
-    )
+    of_sales = _metrics(inputs.sales, {**loaded, "rows_combined": rows, "exact_duplicates": rows})
+    return _metrics(inputs.master, {f"rows_loaded_{MASTER_NAME}": rows}).union(of_sales)
+
+
+def _distinct_terms(distinct_rows: Column) -> dict[str, Column]:
+    return {"exact_duplicates": -distinct_rows, "key_duplicates": distinct_rows}
 
 
 def outcome_terms(assessed: DataFrame) -> DataFrame:
-    """What the deduplicated sales contribute to each metric."""
+    """What the deduplicated sales contribute to each metric, and the distinct rows too if they carry ``VARIANTS``."""
     rules = validity_rules()
     paid_and_dated = rules["failed_payment"] & rules["invalid_date"]
     verdicts = assessed.select(
@@ -60,7 +65,10 @@ def outcome_terms(assessed: DataFrame) -> DataFrame:
         "prices_imputed": F.count_if("price_imputed"),
         "rows_clean": F.count_if(F.col("reason").isNull()),
     }
-    return _metrics(verdicts, outcomes)
+    terms = _metrics(verdicts, outcomes)
+    if VARIANTS in assessed.columns:
+        return terms.union(_metrics(assessed, _distinct_terms(sum_or_zero(VARIANTS))))
+    return terms
 
 
 def add_up(*terms: DataFrame) -> DataFrame:

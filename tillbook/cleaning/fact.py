@@ -15,12 +15,14 @@ from tillbook.cleaning import steps
 from tillbook.cleaning.dedup import decisive_reports, prevailing_first
 from tillbook.cleaning.master import REPAIR_FLAGS, attach_listing, product_lookup, repair_from_master
 from tillbook.functions.dates import DATE_LAYOUTS
+from tillbook.functions.digest import row_digest
 from tillbook.functions.labels import CATEGORY_ALIASES, is_successful
 from tillbook.functions.reuse import built_once
+from tillbook.operators.joins import VARIANTS
 from tillbook.operators.projection import compile_apart
 from tillbook.operators.ranking import Contest
 from tillbook.schema import SALE_KEY
-from tillbook.sources.feeds import RawInputs
+from tillbook.sources.feeds import RawInputs, data_columns
 from tillbook.sources.tables import read_inputs
 
 
@@ -77,15 +79,22 @@ def repair_sales(listed: DataFrame, options: CleaningOptions = DEFAULT_OPTIONS)
     )
 
 
-def assess_sales(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """One repaired row per sale, valid or not. The fact and the audit both start from it."""
+def assess_sales(
+    inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS, *, count_variants: bool = False
+) -> DataFrame:
+    """One repaired row per sale, valid or not. The fact and the audit both start from it.
+
+    :param count_variants: add ``VARIANTS``, the number of different reports of the sale. That reads every column, but
+        spares a job that needs both whole rows and the audit a second shuffle of the feeds.
+    """
     contest = Contest(SALE_KEY, prevailing_first(inputs.sales, options.success_first))
-    return repair_sales(attach_listing(inputs.sales, product_lookup(inputs.master), contest), options)
+    variant = row_digest(inputs.sales.select(*data_columns(inputs.sales)).schema) if count_variants else None
+    return repair_sales(attach_listing(inputs.sales, product_lookup(inputs.master), contest, variant), options)
 
 
 def valid_sales(assessed: DataFrame) -> DataFrame:
     """The fact rows among assessed sales."""
-    return assessed.where(is_valid()).drop(*REPAIR_FLAGS)
+    return assessed.where(is_valid()).drop(*REPAIR_FLAGS, VARIANTS)
 
 
 def flagged_fact(inputs: RawInputs, options: CleaningOptions = DEFAULT_OPTIONS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import UNKNOWN_CATEGORY
 from tillbook.functions.reuse import built_once
 from tillbook.functions.text import title_case
-from tillbook.operators.joins import lookup_join, winners_with_lookup
+from tillbook.operators.joins import VARIANTS, counted_winners_with_lookup, lookup_join, winners_with_lookup
 from tillbook.operators.ranking import Contest, first_per_group
 from tillbook.schema import PRODUCT_COLUMNS, PRODUCT_VALUES, quoted
 from tillbook.sources.feeds import source_order
@@ -24,14 +24,20 @@ def product_lookup(master: DataFrame) -> DataFrame:
     return first_per_group(listed, ["product_id"], [F.desc(column) for column in order])
 
 
-def attach_listing(sales: DataFrame, products: DataFrame, contest: Contest | None = None) -> DataFrame:
+def attach_listing(
+    sales: DataFrame, products: DataFrame, contest: Contest | None = None, variant: Column | None = None
+) -> DataFrame:
     """Join each row to its product's entry, for :func:`repair_from_master` to use.
 
     :param products: one row per product, as :func:`product_lookup` gives it.
     :param contest: decides which rows to keep. All reports of a sale name one product, so this shares its shuffle
         with the join.
+    :param variant: what tells the rows of a contest apart, if each kept row is to carry its group's ``VARIANTS``.
     """
     listing = products.selectExpr("product_id", *(f"{value} AS {name}" for name, value in _LISTING.items()))
+    if contest and variant is not None:
+        counted = counted_winners_with_lookup(sales, contest, listing, "product_id", variant)
+        return counted.selectExpr(*map(quoted, sales.columns), VARIANTS, *_LISTING)
     if contest:
         joined = winners_with_lookup(sales, contest, listing, "product_id")
     else:

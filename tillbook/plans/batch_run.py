@@ -14,6 +14,7 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.operators.ordered import count_before, scan_in_order
 from tillbook.operators.staging import scratch_scope, stage
 from tillbook.reporting.kpis import KPI_INPUT_COLUMNS, KPI_TABLES, kpi_tables
+from tillbook.schema import PROVENANCE
 from tillbook.sources.csv_feeds import CSV_SOURCE, ingest_csv
 from tillbook.sources.feeds import RawInputs, data_columns
 from tillbook.sources.workbooks import load_workbooks, workbook_inputs
@@ -91,9 +92,13 @@ def assess_once(
 
     Each output reads only its columns of that table. The two are kept as one, so an audit never mixes two inputs.
     """
-    kept = run.keep_together(
-        _CLEANING, lambda: {"assessed_sales": assess_sales(inputs, options), "input_counts": audit.input_terms(inputs)}
-    )
+
+    def tables() -> dict[str, DataFrame]:
+        assessed = assess_sales(inputs, options, count_variants=True).drop(*PROVENANCE)
+        return {"assessed_sales": assessed, "input_counts": audit.input_terms(inputs)}
+
+    with scratch_scope():
+        kept = run.keep_together(_CLEANING, tables)
     return kept["assessed_sales"], kept["input_counts"]
 
 

@@ -34,12 +34,17 @@ def ranked_revenue(fact: DataFrame, *keys: str) -> DataFrame:
     return revenue_by(fact, *keys).orderBy(*best_first(keys))
 
 
+def _unique_customers() -> Column:
+    """With the filter, Spark totals the other aggregates apart instead of shuffling them once per customer."""
+    return F.expr("count(DISTINCT customer_id) FILTER (WHERE customer_id IS NOT NULL)")
+
+
 def headline_measures() -> list[Column]:
     """The five unrounded aggregates of the KPI cards. A transaction and an order are both one fact row."""
     return [
         sum_or_zero("revenue").alias("total_revenue"),
         F.count("*").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        _unique_customers().alias("unique_customers"),
         F.avg("revenue").alias("avg_order_value"),
         (F.avg("discount") * 100).alias("avg_discount_pct"),
     ]
@@ -109,7 +114,7 @@ def quarterly(fact: DataFrame) -> DataFrame:
         fact,
         ["year", "quarter"],
         **_transactions_and_revenue(),
-        unique_customers=F.count_distinct("customer_id"),
+        unique_customers=_unique_customers(),
         avg_discount=F.avg("discount"),
     ).orderBy("year", "quarter")
 

@@ -173,7 +173,9 @@ class ExportRun:
         if not self.has(name):
             attempt, parts = uuid.uuid4().hex[:12], tables()
             folder = self.folder / name / attempt
-            run_concurrently(folder.spark, lambda part: parts[part].write.parquet((folder / part).path), parts)
+            run_concurrently(
+                folder.spark, lambda part: parts[part].write.parquet((folder / part).path, compression="zstd"), parts
+            )
             schemas = {part: rows.schema.jsonValue() for part, rows in parts.items()}
             self._receipt(name).create_text(json.dumps({"format": "parquet", "attempt": attempt, "parts": schemas}))
         return self.kept_together(name)
